@@ -1,4 +1,4 @@
-"""Reading dates from text without guessing, and labelling periods."""
+"""Reading dates from text without guessing, labelling periods and placing arrivals."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,16 @@ def month_label(moment: ColumnOrName) -> Column:
     return F.substring_index(as_column(moment).cast("date").cast("string"), "-", 2)
 
 
+def arrival_day() -> Column:
+    """The date on which a row was ingested."""
+    return F.col("ingested_at").cast("date")
+
+
+def arrived_before(day: str) -> Column:
+    """Whether a row was ingested before the start of ``day``."""
+    return F.col("ingested_at") < F.lit(day).cast("timestamp_ntz")
+
+
 def padded_date_text(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) -> Column:
     """Three whole numbers written ``yyyy-MM-dd``."""
     return F.format_string("%04d-%02d-%02d", year, month, day)

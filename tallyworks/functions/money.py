@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import ColumnOrName, as_column
 
-_WIDE_INTEGER = "decimal(20, 0)"
+# Holds any bigint. Spark divides two of these to 19 decimals, too fine to create a false tie
+# for any divisor below 10^15.
+_WHOLE = "decimal(19, 0)"
 
 
 def is_finite(amount: ColumnOrName) -> Column:
@@ -32,19 +34,14 @@ def from_cents(cents: ColumnOrName) -> Column:
 
 def mean_amount(cents: ColumnOrName, count: ColumnOrName) -> Column:
     """Mean amount from a sum in cents, to the nearest cent; null if ``count`` is 0."""
-    return _hundredths(as_column(cents).cast(_WIDE_INTEGER), as_column(count).cast(_WIDE_INTEGER))
+    return from_cents(F.round(_ratio(cents, count)).cast("bigint"))
 
 
 def percent_change(cents: ColumnOrName, previous_cents: ColumnOrName) -> Column:
     """Change in percent, to two decimals; null if a side is null or the previous value is 0."""
-    previous = as_column(previous_cents).cast(_WIDE_INTEGER)
-    return _hundredths((as_column(cents) - previous) * 10_000, previous)
+    change = _ratio(as_column(cents) - as_column(previous_cents), previous_cents)
+    return (F.round(change, 4) * 100).cast("double")
 
 
-def _hundredths(numerator: Column, denominator: Column) -> Column:
-    """Round a ratio of whole numbers half away from zero, and read it as hundredths."""
-    divisor = F.when(denominator != 0, denominator)
-    # Moving the doubled numerator one divisor away from zero turns truncation into rounding.
-    shifted = numerator * 2 + F.when(numerator < 0, -F.abs(divisor)).otherwise(F.abs(divisor))
-    whole = (shifted - shifted % (divisor * 2)) / (divisor * 2)
-    return whole.cast("decimal(27, 0)").cast("double") / 100.0
+def _ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
+    return F.try_divide(as_column(numerator).cast(_WHOLE), as_column(denominator).cast(_WHOLE))

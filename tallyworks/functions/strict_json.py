@@ -38,10 +38,13 @@ def object_tokens(text: ColumnOrName, fields: Sequence[str]) -> Column:
     item = StructType([StructField(key, StringType()) for key in [*keys, "end"]])
     schema = StructType().add("items", ArrayType(item)).add("corrupt", StringType())
 
-    parsed = F.from_json(envelope, schema, _STRICT)
-    document, closer = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
-    is_object = parsed["corrupt"].isNull() & document.isNotNull() & closer["end"].isNotNull()
-    return F.when(is_object, F.struct(*[document[_TAG + name].alias(name) for name in fields]))
+    def unwrap(parsed: Column) -> Column:
+        document, closer = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
+        is_object = parsed["corrupt"].isNull() & document.isNotNull() & closer["end"].isNotNull()
+        return F.when(is_object, F.struct(*[document[_TAG + name].alias(name) for name in fields]))
+
+    # As the argument of a lambda the text is parsed once, instead of once for each mention.
+    return F.transform(F.array(F.from_json(envelope, schema, _STRICT)), unwrap)[0]
 
 
 def string_value(token: Column) -> Column:

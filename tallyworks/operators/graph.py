@@ -226,7 +226,8 @@ def _colours(links: DataFrame) -> DataFrame:
         F.max(F.when(forward, best)).alias("downstream"),
         F.max(F.when(~forward, best)).alias("upstream"),
     )
-    return least_reachable(graph, priorities).groupBy(name.alias("node")).agg(colour.alias("colour"))
+    reached = least_reachable(graph, priorities)
+    return reached.groupBy(name.alias("node")).agg(colour.alias("colour"))
 
 
 def _links_within(links: DataFrame, colours: DataFrame, link_count: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Rows as records: defaults, changed copies, equality, fingerprints and differences.
+"""Rows as records: defaults, changed copies, fingerprints, latest versions and differences.
 
 Two records are equal if all their fields are. Null equals null and NaN equals NaN, while case,
 spaces and the order of a list all matter.
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tallyworks.functions.columns import ColumnOrName, as_column, labels_where, no_labels
+from tallyworks.operators.windows import top_per_group
 
 
 def fill_defaults(df: DataFrame, defaults: Mapping[str, Any]) -> DataFrame:
@@ -64,6 +65,15 @@ def collapse_copies(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     return with_fingerprint(df.groupBy(*fields).agg(F.count("*").alias("copies")), fields)
 
 
+def keep_latest(df: DataFrame, keys: Sequence[str], by: str, ties: Sequence[str]) -> DataFrame:
+    """Each key's row with the largest ``by``; among several, the smallest in ``ties``, nulls last.
+
+    Each task keeps one row per key before the shuffle, so a much repeated key moves little data.
+    """
+    order = [F.desc(by), *map(F.asc_nulls_last, ties)]
+    return top_per_group(df, keys, order, 1, "_place").drop("_place")
+
+
 def changed_fields(before: ColumnOrName, after: ColumnOrName, fields: Sequence[str]) -> Column:
     """Names of the fields in which two structs differ, in the order of ``fields``."""
     old, new = as_column(before), as_column(after)

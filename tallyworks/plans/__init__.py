@@ -2,6 +2,8 @@
 
 Each module offers transformations from DataFrame to DataFrame, and *queries*: functions of
 ``(spark, data_dir)`` that run one over the tables of a data folder. A query that stores tables
-does so in a fresh folder of the shared workspace; call the job behind it to choose the place.
+also takes an ``output_dir``. It writes to a subfolder of its own there, so all jobs can share one
+``output_dir``; without one, it writes to a fresh folder of the shared workspace.
+
 The ``.sql`` file of a query's name states its result independently, in DuckDB's dialect.
 """

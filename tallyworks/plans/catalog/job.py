@@ -11,18 +11,20 @@ from tallyworks.plans.catalog.flows import FLOW_DEFAULTS
 from tallyworks.plans.catalog.products import is_critical
 from tallyworks.plans.contracts.validation import check_contracts, valid_contracts
 from tallyworks.plans.loads.requests import REQUEST_DEFAULTS
-from tallyworks.sinks.workspace import new_folder
+from tallyworks.sinks.workspace import output_path
 from tallyworks.sinks.writers import write_tables
 from tallyworks.sources.tables import inline_table, read_table
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Replace the six datasets in ``output_dir``; return the rows read and written for each."""
-    products = read_table(spark, input_dir, "data_products")
-    flows = read_table(spark, input_dir, "flow_definitions")
-    connections = read_table(spark, input_dir, "connection_configs")
-    loads = read_table(spark, input_dir, "load_configs")
-    contracts = read_table(spark, input_dir, "data_contracts")
+def catalog_publish_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replace the six datasets of ``catalog`` and count the rows read and written for each."""
+    products = read_table(spark, data_dir, "data_products")
+    flows = read_table(spark, data_dir, "flow_definitions")
+    connections = read_table(spark, data_dir, "connection_configs")
+    loads = read_table(spark, data_dir, "load_configs")
+    contracts = read_table(spark, data_dir, "data_contracts")
     quarantined = check_contracts(contracts).where(~F.col("accepted")).drop("accepted")
     datasets = {
         "critical_products": (products, products.where(is_critical())),
@@ -32,7 +34,8 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
         "contracts_accepted": (contracts, valid_contracts(contracts)),
         "contracts_quarantined": (contracts, quarantined),
     }
-    stored = write_tables({name: rows for name, (_, rows) in datasets.items()}, output_dir)
+    output = output_path(spark, output_dir, "catalog")
+    stored = write_tables({name: rows for name, (_, rows) in datasets.items()}, output)
 
     # A row of zeros for each dataset keeps the empty ones in the tally.
     schema = "dataset string, rows_read bigint, rows_written bigint"
@@ -42,8 +45,3 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
         marks.append(stored[name].select(F.lit(name), F.lit(0), F.lit(1)))
     sums = [F.sum(count).alias(count) for count in ("rows_read", "rows_written")]
     return reduce(DataFrame.union, marks).groupBy("dataset").agg(*sums)
-
-
-def catalog_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the catalogue's six datasets and count what went in and came out."""
-    return run(spark, data_dir, new_folder(spark, "catalog"))

@@ -14,7 +14,7 @@ from tallyworks.functions.strict_json import (
 from tallyworks.operators.projection import with_column_once
 from tallyworks.operators.windows import with_predecessor
 from tallyworks.plans.contracts.validation import SLA_NOT_POSITIVE
-from tallyworks.sinks.workspace import materialize, new_folder
+from tallyworks.sinks.workspace import materialize, output_path
 from tallyworks.sinks.writers import write_checked
 from tallyworks.sources.tables import read_table
 
@@ -101,10 +101,12 @@ def compare_versions(documents: DataFrame) -> DataFrame:
     )
 
 
-def contract_json_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_json_intake(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every submitted document, accepted with its values or quarantined with its reasons."""
     documents = read_table(spark, data_dir, "contract_documents")
-    return take_in(documents, new_folder(spark, "contract-intake"))
+    return take_in(documents, output_path(spark, output_dir, "contract_intake"))
 
 
 def contract_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import labels_where
 from tallyworks.operators.validation import check_rows, required
-from tallyworks.sinks.workspace import new_folder
+from tallyworks.sinks.workspace import output_path
 from tallyworks.sinks.writers import write_checked
 from tallyworks.sources.tables import read_table
 
@@ -62,10 +62,12 @@ def enforce(contracts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def contract_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """All contracts, stored as an accepted and a quarantined table and read back with reasons."""
     checked = check_contracts(read_table(spark, data_dir, "data_contracts"))
-    return write_checked(checked, new_folder(spark, "contracts"))
+    return write_checked(checked, output_path(spark, output_dir, "checked_contracts"))
 
 
 def contract_enforcement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.bands import Bands
-from tallyworks.sinks.workspace import new_folder
+from tallyworks.sinks.workspace import output_path
 from tallyworks.sinks.writers import write_tables
 from tallyworks.sources.tables import read_table
 
@@ -34,17 +34,6 @@ def summarize_domains(engineers: DataFrame) -> DataFrame:
     )
 
 
-def run(
-    spark: SparkSession, input_dir: str, output_dir: str, environment: str = "dev"
-) -> DataFrame:
-    """Replace ``roster`` and ``domains`` in ``<output_dir>/<environment>``; return ``domains``."""
-    if environment not in ENVIRONMENTS:
-        raise ValueError(f"environment must be one of {ENVIRONMENTS}, not {environment!r}")
-    engineers = read_table(spark, input_dir, "engineers")
-    tables = {"roster": grade(engineers), "domains": summarize_domains(engineers)}
-    return _heaviest_first(write_tables(tables, posixpath.join(output_dir, environment))["domains"])
-
-
 def engineer_seniority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every engineer graded Junior, Mid or Senior, busiest first."""
     return grade(read_table(spark, data_dir, "engineers"))
@@ -55,9 +44,19 @@ def domain_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     return _heaviest_first(summarize_domains(read_table(spark, data_dir, "engineers")))
 
 
-def engineer_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the graded roster and the domain summary for the development environment."""
-    return run(spark, data_dir, new_folder(spark, "engineer-reports"))
+def engineer_report_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, environment: str = "dev"
+) -> DataFrame:
+    """Store the graded roster and the domain summary of one environment; return the summary.
+
+    They replace ``roster`` and ``domains`` in ``engineer_reports/<environment>``.
+    """
+    if environment not in ENVIRONMENTS:
+        raise ValueError(f"environment must be one of {ENVIRONMENTS}, not {environment!r}")
+    engineers = read_table(spark, data_dir, "engineers")
+    tables = {"roster": grade(engineers), "domains": summarize_domains(engineers)}
+    output = posixpath.join(output_path(spark, output_dir, "engineer_reports"), environment)
+    return _heaviest_first(write_tables(tables, output)["domains"])
 
 
 def _heaviest_first(domains: DataFrame) -> DataFrame:

@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.dates import month_label
+from tallyworks.functions.dates import arrival_day, month_label
 from tallyworks.functions.money import from_cents
 from tallyworks.functions.text import ascii_letters
 from tallyworks.operators.sketches import frequent_values, with_approximate_rank
 from tallyworks.plans.sales import totals
 from tallyworks.plans.transactions.revenue import earned
-from tallyworks.plans.transactions.scoring import BASE_SCORING, completed, read_transactions
+from tallyworks.plans.transactions.scoring import BASE_SCORING, completed
 from tallyworks.sinks.workspace import materialize
+from tallyworks.sources.tables import read_sales, read_transactions
 
 # 2^15 registers give a standard error of 0.6%, in at most 32 KB per sketch.
 DISTINCT_SKETCH_BITS = 15
@@ -26,7 +27,7 @@ def distinct_per_tier(transactions: DataFrame) -> DataFrame:
 
     The overall rows merge the monthly sketches, so the table is read once.
     """
-    month = F.trunc(F.col("ingested_at").cast("date"), "month").alias("month")
+    month = F.trunc(arrival_day(), "month").alias("month")
     monthly = (
         completed(transactions)
         .groupBy(BASE_SCORING.tier().alias("tier"), month)
@@ -90,7 +91,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_customer_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's rank by completed sales to within one percent, without a sort."""
-    return rough_customer_ranks(totals.read_sales(spark, data_dir))
+    return rough_customer_ranks(read_sales(spark, data_dir))
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:

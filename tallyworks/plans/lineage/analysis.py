@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators import graph
-from tallyworks.operators.joins import hot_keys, spread_join
+from tallyworks.operators.joins import anti_join, hot_keys, spread_join
 from tallyworks.plans.catalog.products import is_critical
 from tallyworks.sources.tables import read_table
 
+PRODUCTION = "prod"
 
-def table_links(flows: DataFrame, environment: str = "prod") -> DataFrame:
+
+def table_links(flows: DataFrame, environment: str = PRODUCTION) -> DataFrame:
     """The distinct links between two different, named tables in one environment."""
     in_use = (F.col("environment") == environment) & (F.col("source") != F.col("target"))
     return flows.where(in_use).select("source", "target").distinct()
@@ -52,6 +54,18 @@ def inherit_slas(links: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def unfed_tables(products: DataFrame, links: DataFrame) -> DataFrame:
+    """The tables that products list but no link leads to, with their products and tightest SLA."""
+    names = F.array_distinct(F.array_compact("tables"))
+    listed = (
+        products.select(F.explode(names).alias("table_name"), "sla_hours")
+        .groupBy("table_name")
+        .agg(F.count("*").alias("products"), F.min("sla_hours").alias("sla_hours"))
+    )
+    fed = links.select(F.col("target").alias("table_name"))
+    return anti_join(listed, fed, "table_name").withColumn("critical", is_critical())
+
+
 def lineage_downstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impact analysis: everything that depends on each table in production."""
     return downstream_tables(_production_links(spark, data_dir))
@@ -73,5 +87,11 @@ def lineage_inherited_sla(spark: SparkSession, data_dir: str) -> DataFrame:
     return inherit_slas(_production_links(spark, data_dir), products)
 
 
+def unfed_product_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables that data products promise but no production flow fills."""
+    products = read_table(spark, data_dir, "data_products")
+    return unfed_tables(products, _production_links(spark, data_dir))
+
+
 def _production_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_links(read_table(spark, data_dir, "flow_definitions"))

@@ -14,7 +14,7 @@ sources AS (
     UNION ALL
     SELECT 'vip_customers', count(*) FROM vip_customers
 ),
-judged AS (
+vetted AS (
     SELECT
         *,
         CASE WHEN source_rows IS NULL THEN 'bad_source'
@@ -25,7 +25,7 @@ judged AS (
     FROM requests LEFT JOIN sources USING (source_table)
 ),
 targets AS (
-    SELECT target_table, count(*) AS claims FROM judged WHERE fault IS NULL GROUP BY ALL
+    SELECT target_table, count(*) AS claims FROM vetted WHERE fault IS NULL GROUP BY ALL
 )
 SELECT
     source_table,
@@ -34,4 +34,4 @@ SELECT
     mode,
     coalesce(fault, CASE WHEN claims > 1 THEN 'conflict' ELSE 'loaded' END) AS outcome,
     CASE WHEN outcome = 'loaded' THEN source_rows * if(mode = 'append', 2, 1) END AS target_rows
-FROM judged LEFT JOIN targets USING (target_table)
+FROM vetted LEFT JOIN targets USING (target_table)

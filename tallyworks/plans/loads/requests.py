@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.quality import outside
 from tallyworks.operators.records import fill_defaults
-from tallyworks.session import run_together
+from tallyworks.session import fetch_list, run_together
 from tallyworks.sinks.loads import DEFAULT_BATCH_SIZE, DEFAULT_MODE, MODES, Load
-from tallyworks.sinks.workspace import new_folder
+from tallyworks.sinks.workspace import new_folder, output_path
 from tallyworks.sources.tables import SCHEMAS, inline_table, read_table, table_path
 
 REQUEST_DEFAULTS = {"batch_size": DEFAULT_BATCH_SIZE, "mode": DEFAULT_MODE}
@@ -21,7 +21,7 @@ LOADED = "loaded"
 _TARGET_NAME = r"\A[a-z0-9_]+\.[a-z0-9_]+\z"
 
 
-def judge_requests(requests: DataFrame, sources: Sequence[str] = LOADABLE_TABLES) -> DataFrame:
+def vet_requests(requests: DataFrame, sources: Sequence[str] = LOADABLE_TABLES) -> DataFrame:
     """The distinct requests, defaults filled in, with the ``outcome`` that each will have.
 
     Requests that are sound but claim the same target are all refused as a ``conflict``.
@@ -37,34 +37,38 @@ def judge_requests(requests: DataFrame, sources: Sequence[str] = LOADABLE_TABLES
     return fill_defaults(requests, REQUEST_DEFAULTS).distinct().withColumn("outcome", outcome)
 
 
-def run_requests(requests: DataFrame, input_dir: str, output_dir: str) -> DataFrame:
-    """Judge all requests, then load the sound ones into ``<output_dir>/<layer>/<name>``.
+def run_requests(requests: DataFrame, data_dir: str, output: str) -> DataFrame:
+    """Vet all requests, then load the sound ones into ``<output>/<layer>/<name>``.
 
     Returns every request with its outcome and, if it was loaded, the rows now in its target.
     """
     spark = requests.sparkSession
-    judged = judge_requests(requests)
+    vetted = vet_requests(requests)
 
     def carry_out(request: Row) -> tuple[str, str, int]:
-        source = table_path(input_dir, request.source_table)
-        target = posixpath.join(output_dir, *request.target_table.split("."))
+        source = table_path(data_dir, request.source_table)
+        target = posixpath.join(output, *request.target_table.split("."))
         load = Load(source, target, request.batch_size, request.mode)
         return request.target_table, LOADED, load.run(spark, SCHEMAS[request.source_table]).count()
 
-    done = run_together(spark, carry_out, judged.where(F.col("outcome") == LOADED).collect())
+    sound = fetch_list(vetted.where(F.col("outcome") == LOADED), "load requests")
+    done = run_together(spark, carry_out, sound)
     counts = inline_table(spark, done, "target_table string, outcome string, target_rows bigint")
-    return judged.join(counts, ["target_table", "outcome"], "left").select(
-        *judged.columns, "target_rows"
+    return vetted.join(counts, ["target_table", "outcome"], "left").select(
+        *vetted.columns, "target_rows"
     )
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Carry out the requests in the data folder's ``load_configs`` once."""
-    return run_requests(read_table(spark, input_dir, "load_configs"), input_dir, output_dir)
+def load_requested_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Carry out the sound requests in ``load_configs`` and say why the others cannot run."""
+    requests = read_table(spark, data_dir, "load_configs")
+    return run_requests(requests, data_dir, output_path(spark, output_dir, "loaded_tables"))
 
 
 def config_driven_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every load request after two runs: appended targets double and overwritten ones do not."""
-    output_dir = new_folder(spark, "requested-loads")
-    run(spark, data_dir, output_dir)
-    return run(spark, data_dir, output_dir)
+    """Rehearse the requested loads twice in the workspace, to see what a rerun does to each."""
+    output_dir = new_folder(spark, "load-rehearsal")
+    load_requested_tables(spark, data_dir, output_dir)
+    return load_requested_tables(spark, data_dir, output_dir)

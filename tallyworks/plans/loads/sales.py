@@ -1,64 +1,50 @@
 """Loading the sales table, and compacting what daily appends leave behind."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.dates import month_label
 from tallyworks.functions.money import from_cents, to_cents
-from tallyworks.plans.loads.transactions import arrived_before
-from tallyworks.plans.sales.totals import read_sales
-from tallyworks.sinks.balanced import DEFAULT_ROWS_PER_FILE, deal_to_writers
+from tallyworks.sinks.balanced import DEFAULT_ROWS_PER_FILE
 from tallyworks.sinks.compaction import compact
-from tallyworks.sinks.loads import DEFAULT_BATCH_SIZE, Load
-from tallyworks.sinks.workspace import new_folder
-from tallyworks.sinks.writers import write_table
+from tallyworks.sinks.loads import DEFAULT_BATCH_SIZE, DEFAULT_MODE, Load
+from tallyworks.sinks.workspace import new_folder, output_path
 from tallyworks.sources.tables import SCHEMAS, table_path
 
 SALES_SCHEMA = SCHEMAS["customer_sales"]
 
 
-def write_daily_files(sales: DataFrame, table: str, batch_size: int = DEFAULT_BATCH_SIZE) -> None:
-    """Lay sales out as daily appends would: monthly folders, and no file with two arrival days."""
-    dated = sales.withColumn("day", F.col("ingested_at").cast("date"))
-    by_day = deal_to_writers(dated, "day", DEFAULT_ROWS_PER_FILE)
-    monthly = by_day.withColumn("month", month_label("day")).drop("day")
-    write_table(monthly, table, folders_by="month", max_rows_per_file=batch_size)
-
-
 def compact_sales(
     spark: SparkSession, table: str, max_rows_per_file: int = DEFAULT_ROWS_PER_FILE
 ) -> DataFrame:
     """Compact a sales table of monthly folders; report each month's rows, total and files."""
-    before = compact(spark, table, SALES_SCHEMA, "month", max_rows_per_file)
+    layout = compact(spark, table, SALES_SCHEMA, "month", max_rows_per_file)
+    before = layout.select("month", F.col("files").alias("files_before"))
     stored = spark.read.schema(f"{SALES_SCHEMA}, month string").parquet(table)
     after = stored.groupBy("month").agg(
         F.count("*").alias("row_count"),
         from_cents(F.sum(to_cents("amount"))).alias("total"),
         F.count_distinct("_metadata.file_name").alias("files_after"),
     )
-    return after.join(before.select("month", F.col("files").alias("files_before")), "month").select(
+    return after.join(before, "month").select(
         "month", "row_count", "total", "files_before", "files_after"
     )
 
 
-def sales_load_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new target after two default loads of the sales, which append: every row is there twice."""
-    load = Load(table_path(data_dir, "customer_sales"), new_folder(spark, "appended-sales"))
-    load.run(spark, SALES_SCHEMA)
+def load_sales(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    mode: str = DEFAULT_MODE,
+) -> DataFrame:
+    """Append the sales to ``loaded_sales`` or overwrite it with them; return the whole target."""
+    source = table_path(data_dir, "customer_sales")
+    load = Load(source, output_path(spark, output_dir, "loaded_sales"), batch_size, mode)
     return load.run(spark, SALES_SCHEMA)
 
 
-def sales_load_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A target that held the first half-year's sales, after a full refresh."""
-    load = Load(table_path(data_dir, "customer_sales"), new_folder(spark, "refreshed-sales"))
-    load.run(spark, SALES_SCHEMA, where=arrived_before())
-    return replace(load, mode="overwrite").run(spark, SALES_SCHEMA)
-
-
-def sales_file_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly folders of a sales table before and after its daily files are compacted."""
-    table = new_folder(spark, "daily-sales")
-    write_daily_files(read_sales(spark, data_dir), table)
-    return compact_sales(spark, table)
+def sales_load_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse the default sales load twice in the workspace: it appends, so all rows double."""
+    output_dir = new_folder(spark, "load-rehearsal")
+    load_sales(spark, data_dir, output_dir)
+    return load_sales(spark, data_dir, output_dir)

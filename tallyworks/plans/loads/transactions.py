@@ -1,23 +1,15 @@
 """Storing transactions: in balanced files, month by month, or as current versions."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_label
-from tallyworks.plans.transactions.scoring import read_transactions
 from tallyworks.plans.transactions.versions import latest_versions
 from tallyworks.sinks.balanced import DEFAULT_ROWS_PER_FILE, describe_layout, write_balanced
 from tallyworks.sinks.keyed import KeyedTable
 from tallyworks.sinks.resumable import ResumableLoad
-from tallyworks.sinks.workspace import new_folder
-from tallyworks.sources.tables import SCHEMAS
-
-MID_YEAR = "2026-07-01"
-
-
-def arrived_before(day: str = MID_YEAR) -> Column:
-    """Whether a row was ingested before the start of ``day``."""
-    return F.col("ingested_at") < F.lit(day).cast("timestamp_ntz")
+from tallyworks.sinks.workspace import output_path
+from tallyworks.sources.tables import SCHEMAS, read_transactions
 
 
 def write_monthly(
@@ -54,32 +46,32 @@ def merge_delivery(table: KeyedTable, delivery: DataFrame) -> None:
     table.upsert(latest_versions(contenders, "delivered").where("delivered").drop("delivered"))
 
 
-def transactions_balanced_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and files of each monthly folder after a size-balanced write."""
-    target = new_folder(spark, "balanced-transactions")
-    return write_monthly(read_transactions(spark, data_dir), target)
-
-
-def transactions_resumable_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: a monthly load stopped inside its third month, resumed and run again."""
-    transactions = read_transactions(spark, data_dir)
-    target = new_folder(spark, "monthly-transactions")
+def transactions_balanced_write(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_rows_per_file: int = DEFAULT_ROWS_PER_FILE,
+) -> DataFrame:
+    """Store the transactions in monthly folders of well-filled files, and describe each folder."""
+    target = output_path(spark, output_dir, "balanced_transactions")
+    transactions = read_transactions(spark, data_dir, row_ids=True)
+    return write_monthly(transactions, target, max_rows_per_file)
 
-    def before_third(month: str, months: list[str]) -> bool:
-        return month != months[:3][-1]
 
-    monthly_load(transactions, target).run(confirm=before_third)
-    monthly_load(transactions, target).run()
-    finished = monthly_load(transactions, target)
-    finished.run()
-    return finished.read()
+def load_transaction_months(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Append the months that ``monthly_transactions`` lacks, resuming a load that was stopped."""
+    target = output_path(spark, output_dir, "monthly_transactions")
+    load = monthly_load(read_transactions(spark, data_dir), target)
+    load.run()
+    return load.read()
 
 
-def transactions_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A replay drill: the current versions after two half-year deliveries and the first again."""
-    transactions = read_transactions(spark, data_dir)
-    first, second = transactions.where(arrived_before()), transactions.where(~arrived_before())
-    table = current_versions(spark, new_folder(spark, "current-transactions"))
-    for delivery in (first, second, first):
-        merge_delivery(table, delivery)
+def merge_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the folder's transactions into ``current_transactions``; a replay changes nothing."""
+    table = current_versions(spark, output_path(spark, output_dir, "current_transactions"))
+    merge_delivery(table, read_transactions(spark, data_dir))
     return table.read()

@@ -5,19 +5,17 @@ Points are pooled on a fine grid, and k-means runs on the weighted grid cells, s
 do not grow with the number of customers. The model is a table with one row per tier.
 """
 
-import posixpath
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.money import from_cents
-from tallyworks.plans.sales.totals import completed, read_sales, roll_up
+from tallyworks.plans.sales.totals import completed, roll_up
 from tallyworks.session import run_together
-from tallyworks.sinks.workspace import materialize, new_folder
+from tallyworks.sinks.workspace import materialize, output_path
 from tallyworks.sinks.writers import write_table
-from tallyworks.sources.tables import inline_table
+from tallyworks.sources.tables import inline_table, read_sales
 
 TIER_COUNT = 3
 MEASURES = ("total_txns", "avg_amount")
@@ -65,16 +63,16 @@ def assign_tiers(profiles: DataFrame, model: DataFrame) -> DataFrame:
     return profiles.withColumn("tier", _nearest(point, {row.tier: row.centre for row in tiers}))
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Learn the tiers, store them as ``<output_dir>/model`` and return each customer's tier."""
-    profiles = materialize(customer_profiles(read_sales(spark, input_dir)), "customer-profiles")
-    model = write_table(learn_tiers(profiles).coalesce(1), posixpath.join(output_dir, "model"))
-    return assign_tiers(profiles, model)
-
+def learned_customer_tiers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every paying customer in one of three tiers learned from activity and spending.
 
-def learned_customer_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every paying customer in one of three tiers learned from activity and spending."""
-    return run(spark, data_dir, new_folder(spark, "customer-tiers"))
+    The model is stored as the table ``customer_tier_model``, for :func:`assign_tiers`.
+    """
+    profiles = materialize(customer_profiles(read_sales(spark, data_dir)), "customer-profiles")
+    model_path = output_path(spark, output_dir, "customer_tier_model")
+    return assign_tiers(profiles, write_table(learn_tiers(profiles).coalesce(1), model_path))
 
 
 def _standardisation(profiles: DataFrame) -> tuple[Point, Point]:

@@ -1,8 +1,8 @@
 """Learning the chance that a transaction fails, from its amount and channel.
 
 The inputs are reduced to a few categories, so the training rows collapse into weighted cells in
-a single pass. The logistic regression then iterates over the cells, whose number depends on the
-channels in use and not on the size of the table.
+a single pass. The logistic regression then iterates over the cells, whose number is bounded
+whatever the size of the table.
 """
 
 import posixpath
@@ -13,20 +13,21 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions.dates import arrived_before
 from tallyworks.functions.money import is_finite
-from tallyworks.functions.text import ascii_letters
-from tallyworks.plans.loads.transactions import arrived_before
-from tallyworks.plans.transactions.scoring import BASE_SCORING, COMPLETED, FAILED, read_transactions
-from tallyworks.sinks.workspace import materialize, new_folder
+from tallyworks.plans.transactions.scoring import BASE_SCORING, COMPLETED, FAILED
+from tallyworks.sinks.workspace import materialize, output_path
 from tallyworks.sinks.writers import write_table
-from tallyworks.sources.tables import inline_table
+from tallyworks.sources.tables import inline_table, read_transactions
 
 HOLD_OUT_FROM = "2026-10-01"
 # Amounts are cut into steps of this size, up to this many; larger ones share a last step.
 AMOUNT_STEP = 500
 AMOUNT_STEPS = 10
+# Channels have a growing tail of spellings and tags, so they are hashed into this many groups.
+CHANNEL_GROUPS = 2048
 # The hand-set score is an input too: it carries the interplay of amount and channel.
-FEATURES = ("amount_band", "channel_norm", "risk_score")
+FEATURES = ("amount_band", "channel_group", "risk_score")
 HASH_BUCKETS = 2**14
 # Strength of the pull of each weight towards zero, in rows. It tames rarely seen channels.
 SHRINKAGE = 4.0
@@ -48,7 +49,7 @@ def with_features(transactions: DataFrame) -> DataFrame:
     return transactions.withColumns(
         {
             "amount_band": F.when(is_finite(amount) & (amount > 0), step).otherwise("unusable"),
-            "channel_norm": F.coalesce(ascii_letters("channel"), F.lit("missing")),
+            "channel_group": F.pmod(F.xxhash64("channel"), F.lit(CHANNEL_GROUPS)),
             "risk_score": BASE_SCORING.risk_score(),
         }
     )
@@ -75,9 +76,9 @@ def predict(model: LogisticRegressionModel, featured: DataFrame) -> DataFrame:
     return scored.select(*featured.columns, bounded.alias("failure_probability"))
 
 
-def score(transactions: DataFrame, output_dir: str) -> DataFrame:
-    """Score any transactions with the model that :func:`run` stored, without training."""
-    model = LogisticRegressionModel.load(posixpath.join(output_dir, "model"))
+def score(transactions: DataFrame, model_path: str) -> DataFrame:
+    """Score any transactions with a stored model, without training."""
+    model = LogisticRegressionModel.load(model_path)
     scored = predict(model, with_features(transactions))
     return scored.select(*transactions.columns, "failure_probability")
 
@@ -110,32 +111,31 @@ def measure_quality(cells: DataFrame, scores: list[str]) -> DataFrame:
     )
 
 
-def run(
-    spark: SparkSession, input_dir: str, output_dir: str, hold_out_from: str = HOLD_OUT_FROM
+def learned_failure_risk(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    hold_out_from: str = HOLD_OUT_FROM,
 ) -> DataFrame:
-    """Train on the earlier arrivals and return the later ones, scored.
+    """Train on the earlier arrivals and give the later ones a probability of failure.
 
-    Stores the ``model``, and its held-out ``quality`` beside that of the hand-set score.
+    ``failure_risk`` gets the ``model``, and its held-out ``quality`` beside the hand-set score's.
     """
-    outcomes = with_features(settled(read_transactions(spark, input_dir)))
+    output = output_path(spark, output_dir, "failure_risk")
+    outcomes = with_features(settled(read_transactions(spark, data_dir)))
     outcomes = outcomes.withColumn("held_out", ~arrived_before(hold_out_from))
     cells = materialize(outcomes.groupBy("held_out", *FEATURES, "failed").count(), "risk-cells")
 
     model = train(cells.where(~F.col("held_out")))
-    model.write().overwrite().save(posixpath.join(output_dir, "model"))
+    model.write().overwrite().save(posixpath.join(output, "model"))
     tested = predict(model, cells.where("held_out"))
     quality = measure_quality(tested, ["failure_probability", "risk_score"])
-    write_table(quality, posixpath.join(output_dir, "quality"))
+    write_table(quality, posixpath.join(output, "quality"))
     return predict(model, outcomes.where("held_out")).select(
         "transaction_id", "amount", "channel", "failed", "risk_score", "failure_probability"
     )
 
 
-def learned_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out transactions with a learned failure probability beside the hand-set score."""
-    return run(spark, data_dir, new_folder(spark, "failure-risk"))
-
-
 def _hashed(featured: DataFrame) -> DataFrame:
     hasher = FeatureHasher(
         numFeatures=HASH_BUCKETS,

@@ -5,13 +5,13 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.dates import arrival_day
 from tallyworks.operators.joins import anti_join, flag_members
 from tallyworks.operators.validation import validate_nulls
 from tallyworks.plans.quality.transactions import TOLERATED_SHARE
-from tallyworks.plans.sales.totals import read_sales
-from tallyworks.plans.transactions.scoring import read_transactions
-from tallyworks.sinks.workspace import new_folder
+from tallyworks.sinks.workspace import output_path
 from tallyworks.sinks.writers import write_split, write_table
+from tallyworks.sources.tables import read_sales, read_transactions
 
 GATED_COLUMNS = ("customer_id", "amount", "sale_date")
 CHECKED_COLUMNS = (*GATED_COLUMNS, "status")
@@ -19,27 +19,26 @@ PUBLISHED, HELD = "published", "held"
 
 
 def load_passing_days(
-    sales: DataFrame, output_dir: str, tolerance: float = TOLERATED_SHARE
+    sales: DataFrame, output: str, tolerance: float = TOLERATED_SHARE
 ) -> DataFrame:
     """Publish each arrival day whole if its share of nulls is tolerable, else hold it whole.
 
     The verdicts are stored first, as ``verdicts``, and decide between ``sales/route=published``
     and ``sales/route=held``. They are returned with the rows found in each of the two.
     """
-    ingest_day = F.col("ingested_at").cast("date")
-    dated = sales.withColumn("ingest_day", ingest_day)
+    dated = sales.withColumn("ingest_day", arrival_day())
     checked = validate_nulls(dated, GATED_COLUMNS, by=["ingest_day"], tolerance=tolerance)
     verdicts = write_table(
         checked.select("ingest_day", "verdict.*").drop("error_count"),
-        posixpath.join(output_dir, "verdicts"),
+        posixpath.join(output, "verdicts"),
     )
 
     gated = flag_members(dated, verdicts.where("passed"), "ingest_day", "passed")
     route = F.when(F.col("passed"), PUBLISHED).otherwise(HELD).alias("route")
     routed = gated.select(*sales.columns, route)
-    stored = write_split(routed, posixpath.join(output_dir, "sales"), "route", [PUBLISHED, HELD])
+    stored = write_split(routed, posixpath.join(output, "sales"), "route", [PUBLISHED, HELD])
 
-    landed = stored.groupBy(ingest_day.alias("ingest_day")).agg(
+    landed = stored.groupBy(arrival_day().alias("ingest_day")).agg(
         F.count_if(F.col("route") == PUBLISHED).alias("published_rows"),
         F.count_if(F.col("route") == HELD).alias("held_rows"),
     )
@@ -59,9 +58,15 @@ def sales_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_nulls(read_sales(spark, data_dir), CHECKED_COLUMNS).select("verdict.*")
 
 
-def sales_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_gated_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tolerance: float = TOLERATED_SHARE,
+) -> DataFrame:
     """Each arrival day of sales with its verdict and the rows published or held back."""
-    return load_passing_days(read_sales(spark, data_dir), new_folder(spark, "gated-sales"))
+    output = output_path(spark, output_dir, "gated_sales")
+    return load_passing_days(read_sales(spark, data_dir), output, tolerance)
 
 
 def customers_without_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ from tallyworks.functions.dates import strict_date
 from tallyworks.functions.money import is_finite
 from tallyworks.operators import quality
 from tallyworks.operators.validation import check_rows, required
-from tallyworks.plans.sales.totals import read_sales
-from tallyworks.plans.transactions.scoring import RECORD, STATUSES, read_transactions
-from tallyworks.sinks.workspace import new_folder
+from tallyworks.plans.transactions.scoring import RECORD, STATUSES
+from tallyworks.sinks.workspace import output_path
 from tallyworks.sinks.writers import write_checked
+from tallyworks.sources.tables import read_sales, read_transactions
 
 TOLERATED_SHARE = 0.05
 
@@ -70,8 +70,10 @@ def transaction_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_table(read_transactions(spark, data_dir), rules)
 
 
-def transaction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """All transactions, stored as an accepted and a quarantined table and read back."""
     checked = check_values(read_transactions(spark, data_dir))
-    stored = write_checked(checked, new_folder(spark, "checked-transactions"))
+    stored = write_checked(checked, output_path(spark, output_dir, "checked_transactions"))
     return stored.select(*RECORD, "accepted", "errors")

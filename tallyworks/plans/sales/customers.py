@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import month_label
 from tallyworks.functions.money import from_cents, mean_amount
 from tallyworks.operators.windows import with_ranks
-from tallyworks.plans.sales.totals import completed, read_sales, roll_up
+from tallyworks.plans.sales.totals import completed, roll_up
 from tallyworks.sinks.workspace import materialize
+from tallyworks.sources.tables import read_sales
 
 # A customer is active with more sales than this, at a mean amount above this.
 ACTIVE_TXNS = 3

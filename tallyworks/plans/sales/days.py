@@ -12,7 +12,8 @@ from tallyworks.functions.draws import DEFAULT_SEED
 from tallyworks.functions.money import from_cents, percent_change
 from tallyworks.operators.sampling import sample_per_group
 from tallyworks.operators.windows import running_sum, top_per_group
-from tallyworks.plans.sales.totals import completed, read_sales, roll_up
+from tallyworks.plans.sales.totals import completed, roll_up
+from tallyworks.sources.tables import read_sales
 
 
 def customer_timeline() -> WindowSpec:
@@ -114,6 +115,8 @@ def calendar_day_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_calendar(completed(read_sales(spark, data_dir)))
 
 
-def daily_customer_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_customer_sample(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Two to five randomly drawn customers for each sales day, the same on every run."""
-    return spot_check_customers(read_sales(spark, data_dir))
+    return spot_check_customers(read_sales(spark, data_dir), seed=seed)

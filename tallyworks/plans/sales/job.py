@@ -12,7 +12,7 @@ from tallyworks.plans.sales.days import best_days
 from tallyworks.plans.sales.running import first_running_totals
 from tallyworks.plans.sales.totals import is_completed, roll_up, with_measures
 from tallyworks.plans.sales.vip import count_listed, count_unlisted
-from tallyworks.sinks.workspace import materialize, new_folder
+from tallyworks.sinks.workspace import materialize, output_path
 from tallyworks.sinks.writers import write_tables
 from tallyworks.sources.tables import register_views
 
@@ -27,13 +27,15 @@ CONTROL_COLUMNS = {
 }
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Store each report as ``<output_dir>/<report>``, replacing it, and return its controls.
+def sales_report_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the six sales reports and give the size and control total of each.
 
-    Five of the reports come from one stored roll-up by customer and day. The two inputs stay
-    registered as SQL views for follow-up questions.
+    Each report replaces ``sales_reports/<report>``. Five of them come from one stored roll-up by
+    customer and day. The two inputs stay registered as SQL views for follow-up questions.
     """
-    sales, vips = register_views(spark, input_dir, ["customer_sales", "vip_customers"])
+    sales, vips = register_views(spark, data_dir, ["customer_sales", "vip_customers"])
     log_input("customer_sales", sales)
 
     keys = ("customer_id", "sale_day", is_completed().alias("completed"))
@@ -47,15 +49,10 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
         "vip_customer_txns": count_listed(all_days, vips),
         "non_vip_customer_txns": count_unlisted(all_days, vips),
     }
-    stored = write_tables(reports, output_dir)
+    stored = write_tables(reports, output_path(spark, output_dir, "sales_reports"))
     return reduce(DataFrame.union, [_controls(name, report) for name, report in stored.items()])
 
 
-def sales_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the six sales reports and give the size and control total of each."""
-    return run(spark, data_dir, new_folder(spark, "sales-reports"))
-
-
 def _controls(name: str, report: DataFrame) -> DataFrame:
     return report.agg(
         F.lit(name).alias("report"),

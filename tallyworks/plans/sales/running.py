@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 
 from tallyworks.functions.money import from_cents, to_cents
 from tallyworks.operators.windows import running_sum, with_running_total
-from tallyworks.plans.sales.totals import is_completed, read_sales
+from tallyworks.plans.sales.totals import is_completed
+from tallyworks.sources.tables import read_sales
 
 SALE_ORDER = ("sale_date", "sale_id", "amount")
 

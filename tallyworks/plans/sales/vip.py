@@ -7,10 +7,10 @@ from tallyworks.functions.money import from_cents
 from tallyworks.operators.joins import anti_join, flag_members, semi_join
 from tallyworks.operators.windows import with_ranks
 from tallyworks.plans.sales.customers import keep_active
-from tallyworks.plans.sales.totals import completed, read_sales, roll_up, with_measures
-from tallyworks.sinks.workspace import materialize, new_folder
+from tallyworks.plans.sales.totals import completed, roll_up, with_measures
+from tallyworks.sinks.workspace import materialize, output_path
 from tallyworks.sinks.writers import write_split
-from tallyworks.sources.tables import read_table
+from tallyworks.sources.tables import read_sales, read_table
 
 
 def count_listed(measured: DataFrame, vips: DataFrame) -> DataFrame:
@@ -62,10 +62,11 @@ def vip_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_candidates(completed(read_sales(spark, data_dir)), vips)
 
 
-def vip_sales_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def vip_sales_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All sales, stored in a VIP and a regular table and read back."""
     vips = read_table(spark, data_dir, "vip_customers")
-    return split_by_segment(read_sales(spark, data_dir), vips, new_folder(spark, "sales-segments"))
+    output = output_path(spark, output_dir, "sales_segments")
+    return split_by_segment(read_sales(spark, data_dir), vips, output)
 
 
 def _sales_counts(measured: DataFrame) -> DataFrame:

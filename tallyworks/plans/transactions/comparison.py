@@ -4,20 +4,21 @@ import time
 from collections.abc import Mapping, Sequence
 from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.python_rules import PythonRule
 from tallyworks.plans.transactions.enrichment import base_columns
-from tallyworks.plans.transactions.scoring import completed, read_transactions
+from tallyworks.plans.transactions.scoring import completed
 from tallyworks.plans.transactions.tiers import summarize
 from tallyworks.plans.transactions.user_rules import BATCH_RULES, ROW_RULES
-from tallyworks.sources.tables import inline_table
+from tallyworks.sources.tables import inline_table, read_transactions
 
 RuleSets = Mapping[str, Sequence[PythonRule]]
 
 BASE = "base"
 PYTHON_RULE_SETS: RuleSets = {"row": ROW_RULES, "batch": BATCH_RULES}
+TIMED_RUNS = 3
 
 
 def count_disagreements(
@@ -27,26 +28,19 @@ def count_disagreements(
 
     All rules are evaluated side by side in one pass, so repeated ids need no join.
     """
-    columns, pairs = base_columns(), []
+    columns, differences = base_columns(), []
     for rule_set, rules in rule_sets.items():
         for rule in rules:
             other = f"{rule_set}_{rule.output}"
             columns[other] = rule.column()
-            pairs.append(
-                F.struct(
-                    F.lit(rule_set).alias("rule_set"),
-                    F.lit(rule.output).alias("field"),
-                    F.col(rule.output).cast("string").alias("base_value"),
-                    F.col(other).cast("string").alias("other_value"),
-                )
-            )
-    compared = completed(transactions).withColumns(columns).select(F.inline(F.array(*pairs)))
-    differing = compared.where(~F.col("base_value").eqNullSafe(F.col("other_value")))
+            differences.append(_difference(rule_set, rule.output, other))
+    compared = completed(transactions).withColumns(columns).select(F.inline(F.array(*differences)))
+    differing = compared.where(F.isnotnull("rule_set"))
     return differing.groupBy(*differing.columns).agg(F.count("*").alias("txns"))
 
 
 def time_rule_sets(
-    transactions: DataFrame, rule_sets: RuleSets = PYTHON_RULE_SETS, runs: int = 3
+    transactions: DataFrame, rule_sets: RuleSets = PYTHON_RULE_SETS, runs: int = TIMED_RUNS
 ) -> DataFrame:
     """Seconds that the tier summary takes under each rule set, and the slow-down from the base.
 
@@ -79,6 +73,20 @@ def rule_set_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_disagreements(read_transactions(spark, data_dir))
 
 
-def rule_set_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_set_timing(spark: SparkSession, data_dir: str, runs: int = TIMED_RUNS) -> DataFrame:
     """The tier summary timed three times under the base, row and batch rules."""
-    return time_rule_sets(read_transactions(spark, data_dir))
+    return time_rule_sets(read_transactions(spark, data_dir), runs=runs)
+
+
+def _difference(rule_set: str, field: str, other: str) -> Column:
+    """The base column ``field`` and the column ``other`` as text, or null if they agree."""
+    base_value, other_value = F.col(field).cast("string"), F.col(other).cast("string")
+    return F.when(
+        ~base_value.eqNullSafe(other_value),
+        F.struct(
+            F.lit(rule_set).alias("rule_set"),
+            F.lit(field).alias("field"),
+            base_value.alias("base_value"),
+            other_value.alias("other_value"),
+        ),
+    )

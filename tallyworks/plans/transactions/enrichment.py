@@ -14,13 +14,13 @@ from tallyworks.plans.transactions.scoring import (
     RECORD,
     Scoring,
     completed,
-    read_transactions,
 )
 from tallyworks.plans.transactions.user_rules import BATCH_RULES, ROW_RULES
+from tallyworks.sources.tables import read_transactions
 
 # Revenue is high above the first amount by default, and above the second in the standard report.
-HIGH_REVENUE = 1000
-REPORTED_HIGH_REVENUE = 1500
+HIGH_REVENUE = 1000.0
+REPORTED_HIGH_REVENUE = 1500.0
 
 
 def base_columns(scoring: Scoring = BASE_SCORING) -> dict[str, Column]:
@@ -107,9 +107,11 @@ def enrich_with_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_without_nulls(read_transactions(spark, data_dir))
 
 
-def flag_high_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions completed in any case or padding, flagged if their amount is above 1500."""
-    return flag_revenue(read_transactions(spark, data_dir))
+def flag_high_revenue(
+    spark: SparkSession, data_dir: str, threshold: float = REPORTED_HIGH_REVENUE
+) -> DataFrame:
+    """Transactions completed in any case or padding, flagged if their amount is high."""
+    return flag_revenue(read_transactions(spark, data_dir), threshold)
 
 
 def transaction_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,21 +9,27 @@ from pyspark.sql import functions as F
 from tallyworks.plans.inspection import log_input
 from tallyworks.plans.transactions.comparison import BASE, PYTHON_RULE_SETS
 from tallyworks.plans.transactions.enrichment import enrich, enrich_with_rules, flag_revenue
-from tallyworks.plans.transactions.scoring import read_transactions
 from tallyworks.plans.transactions.tiers import summarize_enriched
-from tallyworks.sinks.workspace import new_folder
+from tallyworks.sinks.workspace import output_path
 from tallyworks.sinks.writers import write_table, write_tables
+from tallyworks.sources.tables import read_transactions
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Replace ``enriched_<rule set>``, ``flagged`` and ``summary``, and return the summary."""
-    transactions = read_transactions(spark, input_dir)
+def transaction_report_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the transactions under all three rule sets and set their tier summaries together.
+
+    Replaces ``enriched_<rule set>``, ``flagged`` and ``summary`` in ``transaction_reports``.
+    """
+    output = output_path(spark, output_dir, "transaction_reports")
+    transactions = read_transactions(spark, data_dir)
     log_input("raw_transactions", transactions)
 
     tables = {f"enriched_{BASE}": enrich(transactions), "flagged": flag_revenue(transactions)}
     for name, rules in PYTHON_RULE_SETS.items():
         tables[f"enriched_{name}"] = enrich_with_rules(transactions, rules)
-    stored = write_tables(tables, output_dir)
+    stored = write_tables(tables, output)
 
     enriched = reduce(
         lambda both, table: both.unionByName(table, allowMissingColumns=True),
@@ -32,12 +38,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
             for name in (BASE, *PYTHON_RULE_SETS)
         ],
     )
-    return write_table(_side_by_side(enriched), posixpath.join(output_dir, "summary"))
-
-
-def transaction_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the transactions under all three rule sets and set their tier summaries together."""
-    return run(spark, data_dir, new_folder(spark, "transaction-reports"))
+    return write_table(_side_by_side(enriched), posixpath.join(output, "summary"))
 
 
 def _side_by_side(enriched: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ from tallyworks.functions.dates import strict_date
 from tallyworks.functions.money import from_cents, is_finite, to_cents
 from tallyworks.functions.text import ascii_letters, clean_label
 from tallyworks.operators.validation import check_rows, required
-from tallyworks.plans.transactions.scoring import BASE_SCORING, COMPLETED, read_transactions
+from tallyworks.plans.transactions.scoring import BASE_SCORING, COMPLETED
 from tallyworks.plans.transactions.versions import latest_versions
-from tallyworks.sinks.workspace import new_folder
+from tallyworks.sinks.workspace import output_path
 from tallyworks.sinks.writers import write_split, write_table
+from tallyworks.sources.tables import read_transactions
 
 SILVER, QUARANTINE = "silver", "quarantine"
 
@@ -46,19 +47,16 @@ def monthly_revenue(silver: DataFrame) -> DataFrame:
     )
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Write ``refined/layer=silver``, ``refined/layer=quarantine`` and ``gold``; return gold.
+def transactions_raw_to_gold(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Monthly revenue by tier and channel, by way of a stored, validated silver table.
 
-    Each step replaces its output in full, so a stopped run is simply started again.
+    ``transaction_layers`` gets ``refined/layer=silver``, ``refined/layer=quarantine`` and
+    ``gold``. Each step replaces its output in full, so a stopped run is simply started again.
     """
-    refined = refine(read_transactions(spark, input_dir))
-    stored = write_split(
-        refined, posixpath.join(output_dir, "refined"), "layer", [SILVER, QUARANTINE]
-    )
+    output = output_path(spark, output_dir, "transaction_layers")
+    refined = refine(read_transactions(spark, data_dir))
+    stored = write_split(refined, posixpath.join(output, "refined"), "layer", [SILVER, QUARANTINE])
     gold = monthly_revenue(stored.where(F.col("layer") == SILVER))
-    return write_table(gold, posixpath.join(output_dir, "gold"))
-
-
-def transactions_raw_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue by tier and channel, by way of a stored, validated silver table."""
-    return run(spark, data_dir, new_folder(spark, "transaction-layers"))
+    return write_table(gold, posixpath.join(output, "gold"))

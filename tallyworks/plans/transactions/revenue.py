@@ -8,7 +8,8 @@ from tallyworks.functions.money import from_cents, is_finite, percent_change, to
 from tallyworks.functions.text import ascii_letters
 from tallyworks.operators.projection import with_column_once
 from tallyworks.operators.windows import running_sum, top_per_group, with_ranks
-from tallyworks.plans.transactions.scoring import completed, read_transactions
+from tallyworks.plans.transactions.scoring import completed
+from tallyworks.sources.tables import read_transactions
 
 
 def earned(transactions: DataFrame) -> DataFrame:

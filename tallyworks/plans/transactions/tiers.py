@@ -8,13 +8,9 @@ from pyspark.sql import functions as F
 from tallyworks.functions.text import ascii_letters
 from tallyworks.operators.python_rules import PythonRule
 from tallyworks.plans.transactions.enrichment import enrich_with_rules
-from tallyworks.plans.transactions.scoring import (
-    BASE_SCORING,
-    Scoring,
-    completed,
-    read_transactions,
-)
+from tallyworks.plans.transactions.scoring import BASE_SCORING, Scoring, completed
 from tallyworks.plans.transactions.user_rules import BATCH_RULES, ROW_RULES
+from tallyworks.sources.tables import read_transactions
 
 
 def tier_counts(transactions: DataFrame, scoring: Scoring = BASE_SCORING) -> DataFrame:

@@ -3,26 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import ColumnOrName
-from tallyworks.operators.records import changed_fields, collapse_copies
-from tallyworks.operators.windows import top_per_group
+from tallyworks.operators.records import changed_fields, collapse_copies, keep_latest
 from tallyworks.plans.transactions.enrichment import enrich
-from tallyworks.plans.transactions.scoring import (
-    BASE_SCORING,
-    COMPLETED,
-    FAILED,
-    RECORD,
-    read_transactions,
-)
+from tallyworks.plans.transactions.scoring import BASE_SCORING, COMPLETED, FAILED, RECORD
+from tallyworks.sources.tables import read_transactions
 
 # Among versions that arrived together, the smallest in these fields wins, nulls last.
 TIE_BREAK = ("status", "amount", "customer_id", "transaction_date", "channel")
 
 
-def latest_versions(transactions: DataFrame, *then_by: ColumnOrName) -> DataFrame:
+def latest_versions(transactions: DataFrame, *then_by: str) -> DataFrame:
     """The last delivered row of each transaction. ``then_by`` chooses among identical rows."""
-    order = [F.desc("ingested_at"), *map(F.asc_nulls_last, TIE_BREAK), *then_by]
-    return top_per_group(transactions, ["transaction_id"], order, 1, "_place").drop("_place")
+    return keep_latest(transactions, ["transaction_id"], "ingested_at", [*TIE_BREAK, *then_by])
 
 
 def compare_revisions(transactions: DataFrame) -> DataFrame:

@@ -5,28 +5,39 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from pathlib import Path
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallyworks import plans, streaming
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 
 def find_queries() -> dict[str, Query]:
-    """Every public function of exactly ``(spark, data_dir)`` in the plans and the streams."""
+    """Every public function in the plans and streams that needs just ``(spark, data_dir)``."""
     queries = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
-                parameters = list(inspect.signature(function).parameters)
-                if parameters == ["spark", "data_dir"] and not name.startswith("_"):
+                if function.__module__ == found.name and _is_query(function):
                     queries[name] = function
     return dict(sorted(queries.items()))
 
 
+def options_of(query: Query) -> dict[str, Any]:
+    """The optional parameters of a query, with their defaults."""
+    parameters = inspect.signature(query).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}
+
+
 def expected_sql(query: Query) -> str | None:
     """The DuckDB statement of a query's result, if SQL can state it."""
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None
+
+
+def _is_query(function: Callable) -> bool:
+    needed = inspect.signature(function).parameters.keys() - options_of(function).keys()
+    return needed == {"spark", "data_dir"} and not function.__name__.startswith("_")

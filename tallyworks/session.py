@@ -5,12 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+DEFAULT_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
 MAX_CONCURRENT_ACTIONS = 8
+MAX_FETCHED_ROWS = 100_000
 
 
 def build_session(
@@ -18,11 +20,11 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start a session in UTC. Sizing is left to ``spark-submit`` or to ``settings``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
+    """Start a session with ``settings`` over the defaults. Sizing is left to ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def run_together(
@@ -36,3 +38,11 @@ def run_together(
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def fetch_list(df: DataFrame, what: str, most: int = MAX_FETCHED_ROWS) -> list[Row]:
+    """All rows of a work list, such as a table's folders. A list that is too long is refused."""
+    rows = df.limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"there are more than {most} {what}")
+    return rows

@@ -9,17 +9,16 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tallyworks.session import fetch_list
 from tallyworks.sinks.writers import write_table
-from tallyworks.sources.tables import inline_table
+from tallyworks.sources.tables import ROW_ID, inline_table
 
 DEFAULT_ROWS_PER_FILE = 1_000_000
 # Rows are dealt by hash, so files are planned a little short of full to leave room for chance.
 PLANNED_FILL = 0.95
 # Beyond this many files a task writes several, which keeps the shuffle manageable.
 MAX_WRITERS = 50_000
-MAX_FOLDERS = 100_000
 
 
 def planned_files(rows: int, max_rows_per_file: int) -> int:
@@ -29,19 +28,14 @@ def planned_files(rows: int, max_rows_per_file: int) -> int:
     return math.ceil(rows / (max_rows_per_file * PLANNED_FILL))
 
 
-def collect_folders(per_folder: DataFrame) -> list:
-    """Fetch a table of one row per folder, refusing more folders than a table should have."""
-    folders = per_folder.limit(MAX_FOLDERS + 1).collect()
-    if len(folders) > MAX_FOLDERS:
-        raise ValueError(f"{per_folder.columns[0]} has too many values to make a folder of each")
-    return folders
-
-
 def deal_to_writers(df: DataFrame, by: str, max_rows_per_file: int) -> DataFrame:
-    """Repartition so that each task holds one value of ``by`` and about a file's worth of rows."""
+    """Repartition so that each task holds one value of ``by`` and about a file's worth of rows.
+
+    If the table carries ``ROW_ID``, even identical rows of one input file are dealt out evenly.
+    """
     if max_rows_per_file < 1:
         raise ValueError(f"a file must be allowed at least one row, not {max_rows_per_file}")
-    sizes = collect_folders(df.groupBy(by).count())
+    sizes = fetch_list(df.groupBy(by).count(), f"values of {by}")
     files_per_writer = math.ceil(sum(rows for _, rows in sizes) / max_rows_per_file / MAX_WRITERS)
     shares, writers = [], 0
     for value, rows in sizes:
@@ -49,16 +43,17 @@ def deal_to_writers(df: DataFrame, by: str, max_rows_per_file: int) -> DataFrame
         shares.append((value, writers, share))
         writers += share
 
-    schema = StructType().add("_value", df.schema[by].dataType)
-    plan = inline_table(df.sparkSession, shares, schema.add("_first", "integer").add("_share", "integer"))
+    schema = f"_value {df.schema[by].dataType.simpleString()}, _first int, _share int"
+    plan = inline_table(df.sparkSession, shares, schema)
     # The partition number also parts identical rows, and stays the same when a task is retried.
     lot = F.xxhash64(*df.columns, F.spark_partition_id())
+    writer = F.col("_first") + F.pmod("_lot", "_share").cast("int")
     return (
         df.withColumn("_lot", lot)
         .join(F.broadcast(plan), F.col(by).eqNullSafe(F.col("_value")))
-        .select(*df.columns, (F.col("_first") + F.pmod("_lot", "_share")).cast("int").alias("_task"))
-        .repartitionById(max(writers, 1), "_task")
-        .drop("_task")
+        .select(*df.drop(ROW_ID).columns, writer.alias("_writer"))
+        .repartitionById(max(writers, 1), "_writer")
+        .drop("_writer")
     )
 
 

@@ -19,10 +19,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.session import run_together
+from tallyworks.session import fetch_list, run_together
 from tallyworks.sinks.balanced import (
     DEFAULT_ROWS_PER_FILE,
-    collect_folders,
     describe_layout,
     planned_files,
     write_balanced,
@@ -48,7 +47,7 @@ def compact(
     finish_compactions(spark, table)
     stored = spark.read.schema(f"{schema}, {folders_by} string").parquet(table)
     layout = describe_layout(stored, folders_by)
-    folders = collect_folders(layout)
+    folders = fetch_list(layout, f"folders in {table}")
     untidy = {
         folder[folders_by]
         for folder in folders

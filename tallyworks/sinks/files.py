@@ -1,6 +1,8 @@
 """The few file operations the sinks need, on any file system that Spark can write to."""
 
 import os
+import posixpath
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -52,6 +54,18 @@ class Files:
         return qualified.rstrip("/") + "/"
 
 
+class ScratchFolder(Files):
+    """A folder under a fresh name in ``parent``: the only kind that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, parent)
+        self.path = posixpath.join(parent, uuid.uuid4().hex)
+
+    def discard(self) -> None:
+        """Remove the folder with everything in it."""
+        self._system.delete(self._path(self.path), True)
+
+
 def ensure_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target that is the source, lies inside it or contains it."""
     read, written = (Files(spark, path).canonical(path) for path in (source, target))

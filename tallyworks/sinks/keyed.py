@@ -50,7 +50,8 @@ class KeyedTable:
         if end == 0:
             return self._empty
         commits = range((end - 1) // FULL_EVERY * FULL_EVERY, end)
-        parts = [self._spark.read.schema(self._empty.schema).parquet(self._slot(n)) for n in commits]
+        reader = self._spark.read.schema(self._empty.schema)
+        parts = [reader.parquet(self._slot(commit)) for commit in commits]
         if matching is not None:
             parts = [_join_on_keys(part, matching.distinct(), "left_semi") for part in parts]
         return self._overlay(parts[0], parts[1:])

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.sinks.balanced import collect_folders
+from tallyworks.session import fetch_list
 from tallyworks.sinks.files import Files
 from tallyworks.sinks.writers import write_table
 
@@ -20,7 +20,7 @@ class ResumableLoad:
     """Loads ``rows`` into ``target``, one folder for each value of the column ``unit``.
 
     Units are never-null labels that sort in load order and can name a folder, like ``2026-01``.
-    A finished unit is closed: rows that reach the source for it later are not picked up.
+    A unit is closed once it is staged: rows that reach the source for it later are not picked up.
     """
 
     def __init__(self, rows: DataFrame, unit: str, target: str) -> None:
@@ -35,7 +35,7 @@ class ResumableLoad:
 
     def pending_units(self) -> list[str]:
         """The source's other units, oldest first."""
-        units = collect_folders(self._rows.select(self._unit).distinct())
+        units = fetch_list(self._rows.select(self._unit).distinct(), f"values of {self._unit}")
         return sorted({unit for (unit,) in units} - set(self.finished_units()))
 
     def run(self, confirm: Callable[[str, list[str]], bool] | None = None) -> list[str]:

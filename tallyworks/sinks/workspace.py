@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallyworks.sinks.files import Files
+from tallyworks.sinks.files import ScratchFolder
 from tallyworks.sinks.writers import write_table
 
 
@@ -19,29 +19,31 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return posixpath.join(_workspace(spark), "tallyworks", f"{label}-{uuid.uuid4().hex}")
 
 
+def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """``<output_dir>/<name>``, or a fresh workspace folder if the caller named no place."""
+    return posixpath.join(output_dir, name) if output_dir else new_folder(spark, name)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Store a table that is costly to compute and is about to be read several times."""
     return write_table(df, new_folder(df.sparkSession, label))
 
 
-class LoopState(Files):
+class LoopState:
     """The table that a loop refines. Each version replaces the one written before it."""
 
     def __init__(self, spark: SparkSession, label: str) -> None:
         self._folder = new_folder(spark, label)
-        self._steps = 0
-        super().__init__(spark, self._folder)
+        self._current: ScratchFolder | None = None
 
     def advance(self, df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
         """Store the next version; return it and its aggregates ``measures``."""
-        stored = write_table(df, self._version(self._steps))
-        if self._steps:
-            self._system.delete(self._path(self._version(self._steps - 1)), True)
-        self._steps += 1
-        return stored, dict(zip(measures, stored.agg(*measures.values()).collect()[0], strict=True))
-
-    def _version(self, step: int) -> str:
-        return posixpath.join(self._folder, f"step-{step}")
+        outdated, self._current = self._current, ScratchFolder(df.sparkSession, self._folder)
+        stored = write_table(df, self._current.path)
+        if outdated:
+            outdated.discard()
+        (measured,) = stored.agg(*measures.values()).collect()
+        return stored, dict(zip(measures, measured, strict=True))
 
 
 def _workspace(spark: SparkSession) -> str:
@@ -49,7 +51,7 @@ def _workspace(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyworks-"))
     return context.getCheckpointDir()

@@ -49,7 +49,7 @@ def read_table(
     """Read an input table with its declared schema.
 
     With ``row_ids`` each row also gets ``ROW_ID``, a hash of its place in its file. It is the
-    same on every read, which lets ordered operators deal identical rows out to several tasks.
+    same on every read, which lets operators deal identical rows out to several tasks.
     """
     table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     if row_ids:
@@ -57,6 +57,16 @@ def read_table(
     return table
 
 
+def read_sales(spark: SparkSession, data_dir: str, *, row_ids: bool = False) -> DataFrame:
+    """The ``customer_sales`` table."""
+    return read_table(spark, data_dir, "customer_sales", row_ids=row_ids)
+
+
+def read_transactions(spark: SparkSession, data_dir: str, *, row_ids: bool = False) -> DataFrame:
+    """The ``raw_transactions`` table."""
+    return read_table(spark, data_dir, "raw_transactions", row_ids=row_ids)
+
+
 def register_views(spark: SparkSession, data_dir: str, names: Iterable[str]) -> list[DataFrame]:
     """Make tables queryable by name in ``spark.sql`` and return them in the order asked for."""
     tables = []

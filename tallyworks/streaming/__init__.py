@@ -3,4 +3,6 @@
 Each ``start_*`` function takes a streaming DataFrame and an output folder, which also holds the
 checkpoint. Starting it again on the same folder resumes it without losing or doubling a row.
 There are no watermarks: a row counts however late it arrives.
+
+The ``stream_*`` queries run one over a table of a data folder, as :meth:`runner.Report.run` says.
 """

@@ -10,7 +10,7 @@ from tallyworks.plans.contracts.documents import parse_documents
 from tallyworks.sinks.batch_log import BatchLog
 from tallyworks.sinks.keyed import KeyedTable
 from tallyworks.sources.tables import SCHEMAS
-from tallyworks.streaming.runner import replay, start
+from tallyworks.streaming.runner import Report, start
 
 # `ingested_at` is kept so that a late, older document can be told from a newer one.
 REGISTRY_SCHEMA = (
@@ -20,14 +20,14 @@ REGISTRY_SCHEMA = (
 QUARANTINE_SCHEMA = f"{SCHEMAS['contract_documents']}, errors array<string>"
 
 
-def registry_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def registry_table(spark: SparkSession, output: str) -> KeyedTable:
     """The current version of each contract name."""
-    return KeyedTable(spark, posixpath.join(output_dir, "registry"), REGISTRY_SCHEMA, ["name"])
+    return KeyedTable(spark, posixpath.join(output, "registry"), REGISTRY_SCHEMA, ["name"])
 
 
-def quarantine_table(spark: SparkSession, output_dir: str) -> BatchLog:
+def quarantine_table(spark: SparkSession, output: str) -> BatchLog:
     """The rejected documents, with their untouched payload and their errors."""
-    return BatchLog(spark, posixpath.join(output_dir, "quarantine"), QUARANTINE_SCHEMA)
+    return BatchLog(spark, posixpath.join(output, "quarantine"), QUARANTINE_SCHEMA)
 
 
 def register(entries: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -44,12 +44,10 @@ def register(entries: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def start_registry(
-    documents: DataFrame, output_dir: str, every: str | None = None
-) -> StreamingQuery:
+def start_registry(documents: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Validate arriving documents, quarantine the rejected and register the accepted."""
-    registry = registry_table(documents.sparkSession, output_dir)
-    quarantine = quarantine_table(documents.sparkSession, output_dir)
+    registry = registry_table(documents.sparkSession, output)
+    quarantine = quarantine_table(documents.sparkSession, output)
 
     def store(parsed: DataFrame, batch: int) -> None:
         parsed.persist()
@@ -62,10 +60,12 @@ def start_registry(
         finally:
             parsed.unpersist()
 
-    return start(parse_documents(documents), output_dir, store, every=every)
+    return start(parse_documents(documents), output, store, every=every)
 
 
-def stream_contract_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest accepted version of each contract after documents arrived in several batches."""
-    registry = replay(spark, data_dir, "contract_documents", start_registry, registry_table)
-    return registry.drop("ingested_at")
+def stream_contract_registry(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Validate JSON contracts as they arrive and keep the latest accepted version of each."""
+    report = Report("live_contracts", "contract_documents", start_registry, registry_table)
+    return report.run(spark, data_dir, output_dir, every).drop("ingested_at")

@@ -9,15 +9,15 @@ from tallyworks.sinks.writers import write_table
 from tallyworks.sources.tables import SCHEMAS, read_table, table_path
 
 REPLAY_BATCHES = 3
+# A backlog is worked off in batches of this many files, so that a failure repeats little of it.
+MAX_FILES_PER_BATCH = 10_000
 
 
 def watch_folder(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, read with the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips a file that is dated a week before the newest one it has seen.
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
@@ -34,4 +34,4 @@ def stream_table(
     if files < max(batches, 2):
         folder, rows_per_file = new_folder(spark, table), math.ceil(rows.count() / batches)
         files = len(write_table(rows, folder, max_rows_per_file=rows_per_file).inputFiles())
-    return watch_folder(spark, folder, table, math.ceil(files / batches))
+    return watch_folder(spark, folder, table, min(math.ceil(files / batches), MAX_FILES_PER_BATCH))

@@ -3,14 +3,16 @@
 import posixpath
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.sinks.batch_log import BatchLog
 from tallyworks.sinks.keyed import KeyedTable
-from tallyworks.sinks.workspace import new_folder
-from tallyworks.streaming.feeds import stream_table
+from tallyworks.sinks.workspace import output_path
+from tallyworks.sources.tables import table_path
+from tallyworks.streaming.feeds import stream_table, watch_folder
 
 # State grows with the keys seen, so it is kept on disk rather than on the heap, and each batch
 # checkpoints only its changes. A value that the session sets itself takes precedence.
@@ -25,7 +27,7 @@ STATE_DEFAULTS = {
 
 def start(
     stream: DataFrame,
-    output_dir: str,
+    output: str,
     store_batch: Callable[[DataFrame, int], None],
     *,
     mode: str = "append",
@@ -39,24 +41,37 @@ def start(
     writer = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(store_batch)
-        .option("checkpointLocation", posixpath.join(output_dir, "checkpoint"))
+        .option("checkpointLocation", posixpath.join(output, "checkpoint"))
         .trigger(**trigger)
     )
     with _defaults(stream.sparkSession, STATE_DEFAULTS):
         return writer.start()
 
 
-def replay(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    start_report: Callable[[DataFrame, str], StreamingQuery],
-    open_result: Callable[[SparkSession, str], BatchLog | KeyedTable],
-) -> DataFrame:
-    """Stream a stored table through a report, in a fresh workspace folder, and read the result."""
-    output_dir = new_folder(spark, "stream")
-    start_report(stream_table(spark, data_dir, table), output_dir).awaitTermination()
-    return open_result(spark, output_dir).read()
+@dataclass(frozen=True)
+class Report:
+    """A streaming report: its folder's name, its input table, and how to start and read it."""
+
+    name: str
+    table: str
+    start: Callable[[DataFrame, str, str | None], StreamingQuery]
+    result: Callable[[SparkSession, str], BatchLog | KeyedTable]
+
+    def run(
+        self, spark: SparkSession, data_dir: str, output_dir: str | None, every: str | None
+    ) -> DataFrame:
+        """Bring the report up to date and return it, or keep it so at the interval ``every``.
+
+        With an ``output_dir`` the input table must be a folder, and each run takes in the files
+        that arrived since the last. Without one, the whole table is replayed into the workspace.
+        """
+        if output_dir:
+            feed = watch_folder(spark, table_path(data_dir, self.table), self.table)
+        else:
+            feed = stream_table(spark, data_dir, self.table)
+        output = output_path(spark, output_dir, self.name)
+        self.start(feed, output, every).awaitTermination()
+        return self.result(spark, output).read()
 
 
 @contextmanager

@@ -14,7 +14,7 @@ from tallyworks.plans.sales.days import customer_timeline
 from tallyworks.plans.sales.totals import completed
 from tallyworks.sinks.keyed import KeyedTable
 from tallyworks.sources.tables import read_table
-from tallyworks.streaming.runner import replay, start
+from tallyworks.streaming.runner import Report, start
 
 # `cents` is the exact form of `daily_total`, which later sales of the day are added to.
 DAYS_SCHEMA = (
@@ -24,15 +24,15 @@ DAYS_SCHEMA = (
 COUNTS_SCHEMA = "customer_id bigint, is_vip boolean, txns bigint, last_sale_date date"
 
 
-def days_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def days_table(spark: SparkSession, output: str) -> KeyedTable:
     """What :func:`start_running_totals` keeps current."""
-    path = posixpath.join(output_dir, "days")
+    path = posixpath.join(output, "days")
     return KeyedTable(spark, path, DAYS_SCHEMA, ["customer_id", "sale_day"])
 
 
-def counts_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def counts_table(spark: SparkSession, output: str) -> KeyedTable:
     """What :func:`start_vip_counts` keeps current."""
-    return KeyedTable(spark, posixpath.join(output_dir, "counts"), COUNTS_SCHEMA, ["customer_id"])
+    return KeyedTable(spark, posixpath.join(output, "counts"), COUNTS_SCHEMA, ["customer_id"])
 
 
 def revise_days(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -52,28 +52,26 @@ def revise_days(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     ).where(F.col("arrivals") > 0)
 
 
-def start_running_totals(
-    sales: DataFrame, output_dir: str, every: str | None = None
-) -> StreamingQuery:
+def start_running_totals(sales: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep daily and running totals current, reworking only the customers in each batch."""
-    table = days_table(sales.sparkSession, output_dir)
+    table = days_table(sales.sparkSession, output)
 
     def store(arrivals: DataFrame, batch: int) -> None:
         stored = table.read(before=batch, matching=arrivals.select("customer_id"))
         table.upsert(revise_days(stored, arrivals), batch)
 
     arrivals = completed(sales).select("customer_id", "sale_day", "txns", "cents")
-    return start(arrivals, output_dir, store, every=every)
+    return start(arrivals, output, store, every=every)
 
 
 def start_vip_counts(
-    sales: DataFrame, output_dir: str, every: str | None = None, *, vips: DataFrame
+    sales: DataFrame, output: str, every: str | None = None, *, vips: DataFrame
 ) -> StreamingQuery:
     """Keep each customer's number of sales current, marked against a standing VIP list.
 
     The list is joined to the changed counts, not to the sales, so a hot customer is one row.
     """
-    table = counts_table(sales.sparkSession, output_dir)
+    table = counts_table(sales.sparkSession, output)
 
     def store(changed: DataFrame, batch: int) -> None:
         table.upsert(flag_members(changed, vips, "customer_id", "is_vip", unique_keys=True), batch)
@@ -81,15 +79,21 @@ def start_vip_counts(
     counts = sales.groupBy("customer_id").agg(
         F.count("*").alias("txns"), F.max("sale_date").alias("last_sale_date")
     )
-    return start(counts, output_dir, store, mode="update", every=every)
+    return start(counts, output, store, mode="update", every=every)
 
 
-def stream_daily_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's daily and running totals after sales have arrived in several batches."""
-    return replay(spark, data_dir, "customer_sales", start_running_totals, days_table).drop("cents")
+def stream_daily_running_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep each customer's daily and running totals current, revising them for late sales."""
+    report = Report("live_running_totals", "customer_sales", start_running_totals, days_table)
+    return report.run(spark, data_dir, output_dir, every).drop("cents")
 
 
-def stream_vip_txns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's sales count and VIP mark after sales have arrived in several batches."""
+def stream_vip_txns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep each customer's number of sales current, marked against the standing VIP list."""
     start_counts = partial(start_vip_counts, vips=read_table(spark, data_dir, "vip_customers"))
-    return replay(spark, data_dir, "customer_sales", start_counts, counts_table)
+    report = Report("live_sales_counts", "customer_sales", start_counts, counts_table)
+    return report.run(spark, data_dir, output_dir, every)

@@ -14,7 +14,7 @@ from tallyworks.plans.transactions.scoring import RECORD
 from tallyworks.plans.transactions.tiers import summarize_counts, tier_counts
 from tallyworks.sinks.batch_log import BatchLog
 from tallyworks.sinks.keyed import KeyedTable
-from tallyworks.streaming.runner import replay, start
+from tallyworks.streaming.runner import Report, start
 
 RECORD_SCHEMA = (
     "transaction_id bigint, customer_id bigint, amount double, status string, "
@@ -30,37 +30,37 @@ CHECKS_SCHEMA = (
 )
 
 
-def enriched_table(spark: SparkSession, output_dir: str) -> BatchLog:
+def enriched_table(spark: SparkSession, output: str) -> BatchLog:
     """Where :func:`start_enrichment` appends."""
-    return BatchLog(spark, posixpath.join(output_dir, "enriched"), ENRICHED_SCHEMA)
+    return BatchLog(spark, posixpath.join(output, "enriched"), ENRICHED_SCHEMA)
 
 
-def records_table(spark: SparkSession, output_dir: str) -> BatchLog:
+def records_table(spark: SparkSession, output: str) -> BatchLog:
     """Where :func:`start_deduplication` appends."""
-    return BatchLog(spark, posixpath.join(output_dir, "records"), RECORD_SCHEMA)
+    return BatchLog(spark, posixpath.join(output, "records"), RECORD_SCHEMA)
 
 
-def summary_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def summary_table(spark: SparkSession, output: str) -> KeyedTable:
     """What :func:`start_tier_summary` keeps current."""
-    return KeyedTable(spark, posixpath.join(output_dir, "tiers"), SUMMARY_SCHEMA, ["tier"])
+    return KeyedTable(spark, posixpath.join(output, "tiers"), SUMMARY_SCHEMA, ["tier"])
 
 
-def checks_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def checks_table(spark: SparkSession, output: str) -> KeyedTable:
     """What :func:`start_quality_monitor` keeps current."""
-    path = posixpath.join(output_dir, "checks")
+    path = posixpath.join(output, "checks")
     return KeyedTable(spark, path, CHECKS_SCHEMA, ["ingest_day", "rule_name"])
 
 
 def start_enrichment(
-    transactions: DataFrame, output_dir: str, every: str | None = None
+    transactions: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Append every completed transaction, enriched by the base rules. Needs no state."""
-    table = enriched_table(transactions.sparkSession, output_dir)
-    return start(enrich(transactions), output_dir, table.append, every=every)
+    table = enriched_table(transactions.sparkSession, output)
+    return start(enrich(transactions), output, table.append, every=every)
 
 
 def start_deduplication(
-    transactions: DataFrame, output_dir: str, every: str | None = None
+    transactions: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each distinct record the first time that it is seen.
 
@@ -68,57 +68,69 @@ def start_deduplication(
     record to one task. A record is new if it was first and last seen in the same batch; a batch
     keeps its timestamp when it is replayed.
     """
-    table = records_table(transactions.sparkSession, output_dir)
+    table = records_table(transactions.sparkSession, output)
     sightings = transactions.withColumn("seen", F.current_timestamp()).groupBy(*RECORD)
     records = sightings.agg((F.min("seen") == F.max("seen")).alias("is_new"))
     new_records = records.where("is_new").drop("is_new")
-    return start(new_records, output_dir, table.append, mode="update", every=every)
+    return start(new_records, output, table.append, mode="update", every=every)
 
 
 def start_tier_summary(
-    transactions: DataFrame, output_dir: str, every: str | None = None
+    transactions: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the tier summary current.
 
     The state is a count per tier, score and channel, which is all that an exact number of
     distinct channels needs.
     """
-    table = summary_table(transactions.sparkSession, output_dir)
+    table = summary_table(transactions.sparkSession, output)
 
     def store(counts: DataFrame, batch: int) -> None:
         table.upsert(summarize_counts(counts), batch)
 
-    return start(tier_counts(transactions), output_dir, store, mode="complete", every=every)
+    return start(tier_counts(transactions), output, store, mode="complete", every=every)
 
 
 def start_quality_monitor(
     transactions: DataFrame,
-    output_dir: str,
+    output: str,
     every: str | None = None,
     rules: Sequence[Rule] | None = None,
 ) -> StreamingQuery:
     """Keep each arrival day's quality results current. A batch updates only the days it touches."""
-    table = checks_table(transactions.sparkSession, output_dir)
+    table = checks_table(transactions.sparkSession, output)
     dated = transactions.withColumn("ingest_day", F.col("ingested_at").cast("date"))
     results = check_groups(dated, rules or daily_rules(), ["ingest_day"])
-    return start(results, output_dir, table.upsert, mode="update", every=every)
+    return start(results, output, table.upsert, mode="update", every=every)
 
 
-def stream_enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched table after the transactions have arrived in several batches."""
-    return replay(spark, data_dir, "raw_transactions", start_enrichment, enriched_table)
+def stream_enrich_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Enrich completed transactions as they arrive and append each exactly once."""
+    report = Report("live_enrichment", "raw_transactions", start_enrichment, enriched_table)
+    return report.run(spark, data_dir, output_dir, every)
 
 
-def stream_distinct_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction record once, however its copies were spread over the batches."""
-    return replay(spark, data_dir, "raw_transactions", start_deduplication, records_table)
+def stream_distinct_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Pass each transaction record on once, however far apart its copies arrive."""
+    report = Report("live_records", "raw_transactions", start_deduplication, records_table)
+    return report.run(spark, data_dir, output_dir, every)
 
 
-def stream_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tier summary after the transactions have arrived in several batches."""
-    return replay(spark, data_dir, "raw_transactions", start_tier_summary, summary_table)
+def stream_tier_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep the tier summary, with its exact number of channels, current as transactions arrive."""
+    report = Report("live_tier_summary", "raw_transactions", start_tier_summary, summary_table)
+    return report.run(spark, data_dir, output_dir, every)
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three quality rules for each arrival day, to show when the feed broke."""
-    return replay(spark, data_dir, "raw_transactions", start_quality_monitor, checks_table)
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep three quality rules current for each arrival day, to show when the feed broke."""
+    report = Report("live_quality", "raw_transactions", start_quality_monitor, checks_table)
+    return report.run(spark, data_dir, output_dir, every)
