@@ -1,4 +1,4 @@
-"""Small tables crowded with ties, nulls, repeats and malformed values, all made up for the tests."""
+"""Small tables full of ties, nulls, repeats and malformed values, all made up for the tests."""
 
 import json
 import math
@@ -78,6 +78,7 @@ def tables(seed=7):
     environments = [None, "dev", "prod", "prod", "prod", "Prod"]
     sources = [None, "unknown", "customer_sales", "engineers", "engineers", "vip_customers"]
     targets = [None, "a", "a.b\n", "A.b", "../a.b", "_a._b", *[f"gold.t{n}" for n in range(14)]]
+    modes = [None, "append", "overwrite", "Append"]
     return {
         "raw_transactions": rows(
             900,
@@ -107,9 +108,7 @@ def tables(seed=7):
             environments,
         ),
         "connection_configs": rows(20, [None, "", " Host"], [None, -1, 5432], [None, 0, 30]),
-        "load_configs": rows(
-            40, sources, targets, [None, None, 0, 50, 10_000], [None, "append", "overwrite", "Append"]
-        ),
+        "load_configs": rows(40, sources, targets, [None, None, 0, 50, 10_000], modes),
         "data_contracts": rows(150, NAMES, [None, "", "team"], SLAS, lambda: some(COLUMN_NAMES)),
         "contract_documents": [(number, payload(), pick(ARRIVALS)) for number in range(800)],
     }

@@ -1,28 +1,38 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tallyworks.session import build_session
+from tallyworks.sources.tables import inline_table
 from tests import awkward_data
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.ui.enabled": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("tallyworks-tests", "local[*]", settings)
+    # Every task gets a second attempt, as it would on a cluster.
+    session = build_session("tallyworks-tests", "local[*,2]", settings)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("workspace")))
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def table(spark):
+    """Makes a DataFrame of ``(rows, schema)``."""
+    return partial(inline_table, spark)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
@@ -41,3 +51,9 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return awkward_data.write_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["medium", "awkward", "empty"])
+def any_dir(request):
+    """A regular, an awkward and an empty data folder in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")

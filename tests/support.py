@@ -6,9 +6,13 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tallyworks.sources.tables import SCHEMAS, table_path
 
+# A mean of binary fractions depends on the order of summing. All other values compare exactly.
+INEXACT_COLUMNS = {"avg_risk_score"}
+
 
 def comparable(value):
     """A hashable form of a value in which NaN equals NaN."""
@@ -22,6 +26,11 @@ def bag(rows):
     return Counter(map(comparable, rows.collect() if hasattr(rows, "collect") else rows))
 
 
+def values(df, column):
+    """One expression for each row of a small table, in the table's order."""
+    return [value for (value,) in df.select(column).collect()]
+
+
 def in_order(df):
     return [tuple(row) for row in df.collect()]
 
@@ -35,6 +44,22 @@ def run_sql(data_dir, sql):
         return [column[0] for column in result.description], result.fetchall()
 
 
+def assert_matches_sql(result, data_dir, sql):
+    """The DataFrame must have exactly the columns and rows that DuckDB gives for the statement."""
+    columns, rows = run_sql(data_dir, sql)
+
+    def settled(row):
+        return [
+            round(value, 12) if name in INEXACT_COLUMNS and value is not None else value
+            for name, value in zip(columns, row, strict=True)
+        ]
+
+    assert result.columns == columns, f"{result.columns} instead of {columns}"
+    actual, expected = bag(map(settled, result.collect())), bag(map(settled, rows))
+    surplus, missing = list(actual - expected), list(expected - actual)
+    assert not surplus and not missing, f"surplus {surplus[:5]}, missing {missing[:5]}"
+
+
 def data_files(folder):
     """Rows per Parquet file that a reader of the folder would see."""
     root = Path(folder)
@@ -45,5 +70,10 @@ def data_files(folder):
     }
 
 
+def partition_sizes(df):
+    """Rows in each partition that has any."""
+    return [rows for _, rows in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()

@@ -3,31 +3,12 @@
 import pytest
 
 from tallyworks.registry import expected_sql, find_queries
-from tests.support import bag, run_sql
+from tests.support import assert_matches_sql
 
 STATED = {name: query for name, query in find_queries().items() if expected_sql(query)}
-# A mean of binary fractions depends on the order of summing. All other values compare exactly.
-INEXACT_COLUMNS = {"avg_risk_score"}
-
-
-def settled(columns, rows):
-    return bag(
-        [
-            round(value, 12) if name in INEXACT_COLUMNS and value is not None else value
-            for name, value in zip(columns, row, strict=True)
-        ]
-        for row in rows
-    )
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, folder, name):
-    data_dir = request.getfixturevalue(folder)
-    columns, rows = run_sql(data_dir, expected_sql(STATED[name]))
-    result = STATED[name](spark, data_dir)
-
-    assert result.columns == columns
-    actual, expected = settled(columns, result.collect()), settled(columns, rows)
-    surplus, missing = list(actual - expected)[:5], list(expected - actual)[:5]
-    assert (surplus, missing) == ([], [])
+def test_query_matches_its_sql(spark, any_dir, name):
+    query = STATED[name]
+    assert_matches_sql(query(spark, any_dir), any_dir, expected_sql(query))
