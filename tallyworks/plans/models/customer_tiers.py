@@ -104,7 +104,9 @@ def _best_centres(cells: DataFrame, tiers: int) -> list[Point]:
     points = cells.withColumn("features", array_to_vector(F.array(*MEASURES)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=tiers, weightCol="customers", maxIter=50, tol=2e-3, seed=seed).fit(points)
+        # Unlike the block solver, this one copes with fewer different points than tiers.
+        learner = KMeans(k=tiers, weightCol="customers", maxIter=50, tol=2e-3, solver="row")
+        return learner.setSeed(seed).fit(points)
 
     fits = run_together(cells.sparkSession, fit, SEEDS)
     best = min(fits, key=lambda model: model.summary.trainingCost)

@@ -131,7 +131,11 @@ def learned_failure_risk(
     tested = predict(model, cells.where("held_out"))
     quality = measure_quality(tested, ["failure_probability", "risk_score"])
     write_table(quality, posixpath.join(output, "quality"))
-    return predict(model, outcomes.where("held_out")).select(
+
+    # The features have at most 3 * (AMOUNT_STEPS + 2) * CHANNEL_GROUPS combinations.
+    chances = F.broadcast(tested.select(*FEATURES, "failure_probability").distinct())
+    scored = outcomes.where("held_out").join(chances, list(FEATURES))
+    return scored.select(
         "transaction_id", "amount", "channel", "failed", "risk_score", "failure_probability"
     )
 
