@@ -11,3 +11,12 @@ def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     for each mention. It cannot do so through a generator, here one that yields a single row.
     """
     return df.withColumn(name, F.explode_outer(F.array(value)))
+
+
+def on_every_core(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a scan with too few splits out over all cores, ahead of work that is costly per row.
+
+    ``key`` must be unique or nearly so. A table with more splits than cores is left where it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)

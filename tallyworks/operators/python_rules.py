@@ -4,13 +4,22 @@ Both kinds send only their input columns to Python, in Arrow batches, and rules
 a single trip. Built-in expressions are fastest, batch rules come next and row rules last.
 """
 
+import sys
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+# What runs in a task travels with the plan, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass(frozen=True)
@@ -24,7 +33,12 @@ class RowRule:
 
     def column(self) -> Column:
         """The rule as an expression."""
-        return F.udf(self.function, self.result_type, useArrow=True)(*self.inputs)
+        function, arrow_type = self.function, to_arrow_type(DataType.fromDDL(self.result_type))
+
+        def row_rule(*batches: pa.Array) -> pa.Array:
+            return pa.array(list(map(function, *map(_python_values, batches))), arrow_type)
+
+        return F.arrow_udf(row_rule, self.result_type)(*self.inputs)
 
 
 @dataclass(frozen=True)
@@ -58,3 +72,13 @@ def apply_rules(df: DataFrame, rules: Iterable[PythonRule]) -> DataFrame:
     for rule in rules:
         df = df.withColumn(rule.output, rule.column())
     return df
+
+
+def _python_values(batch: pa.Array) -> Iterable:
+    """The batch as plain values. Numbers and text take the much faster way through NumPy."""
+    kind = batch.type
+    if not (pa.types.is_integer(kind) or pa.types.is_floating(kind) or pa.types.is_string(kind)):
+        return batch.to_pylist()
+    values = np.full(len(batch), None, dtype=object)
+    values[np.asarray(batch.is_valid())] = np.asarray(batch.drop_null())
+    return values

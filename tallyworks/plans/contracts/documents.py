@@ -11,7 +11,7 @@ from tallyworks.functions.strict_json import (
     object_tokens,
     string_value,
 )
-from tallyworks.operators.projection import with_column_once
+from tallyworks.operators.projection import on_every_core, with_column_once
 from tallyworks.operators.windows import with_predecessor
 from tallyworks.plans.contracts.validation import SLA_NOT_POSITIVE
 from tallyworks.sinks.workspace import materialize, output_path
@@ -105,10 +105,14 @@ def contract_json_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Every submitted document, accepted with its values or quarantined with its reasons."""
-    documents = read_table(spark, data_dir, "contract_documents")
+    documents = _read_documents(spark, data_dir)
     return take_in(documents, output_path(spark, output_dir, "contract_intake"))
 
 
 def contract_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each accepted contract version changed, and whether that breaks its consumers."""
-    return compare_versions(read_table(spark, data_dir, "contract_documents"))
+    return compare_versions(_read_documents(spark, data_dir))
+
+
+def _read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_every_core(read_table(spark, data_dir, "contract_documents"), "document_id")

@@ -80,13 +80,13 @@ def rule_set_timing(spark: SparkSession, data_dir: str, runs: int = TIMED_RUNS)
 
 def _difference(rule_set: str, field: str, other: str) -> Column:
     """The base column ``field`` and the column ``other`` as text, or null if they agree."""
-    base_value, other_value = F.col(field).cast("string"), F.col(other).cast("string")
+    base_value, other_value = F.col(field), F.col(other)
     return F.when(
         ~base_value.eqNullSafe(other_value),
         F.struct(
             F.lit(rule_set).alias("rule_set"),
             F.lit(field).alias("field"),
-            base_value.alias("base_value"),
-            other_value.alias("other_value"),
+            base_value.cast("string").alias("base_value"),
+            other_value.cast("string").alias("other_value"),
         ),
     )
