@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.bands import Bands
 from tallyworks.sinks.workspace import output_path
 from tallyworks.sinks.writers import write_tables
-from tallyworks.sources.tables import read_table
+from tallyworks.sources.tables import ROW_ID, read_table
 
 # Grades by the number of flows managed, and the environments a job can run in.
 SENIORITY = Bands(labels=("Junior", "Mid", "Senior"), bounds=(150, 250), inclusive=True)
@@ -19,10 +19,12 @@ WORKLOAD = "pipelines_managed"
 def grade(engineers: DataFrame, seniority: Bands = SENIORITY) -> DataFrame:
     """The roster with ``seniority`` and ``domain_upper``, busiest first.
 
-    Names follow in the sort, which lets it split a very common count over several tasks.
+    Names follow in the sort, and ``ROW_ID`` if the table carries it, so that a very common count
+    or a much repeated row is split over several tasks.
     """
+    ties = [name for name in engineers.columns if name != WORKLOAD]
     added = {"seniority": seniority.grade(WORKLOAD), "domain_upper": F.upper("domain")}
-    return engineers.orderBy(F.desc(WORKLOAD), "engineer", "domain").withColumns(added)
+    return engineers.orderBy(F.desc(WORKLOAD), *ties).drop(ROW_ID).withColumns(added)
 
 
 def summarize_domains(engineers: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def summarize_domains(engineers: DataFrame) -> DataFrame:
 
 def engineer_seniority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every engineer graded Junior, Mid or Senior, busiest first."""
-    return grade(read_table(spark, data_dir, "engineers"))
+    return grade(read_table(spark, data_dir, "engineers", row_ids=True))
 
 
 def domain_workload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def engineer_report_job(
     """
     if environment not in ENVIRONMENTS:
         raise ValueError(f"environment must be one of {ENVIRONMENTS}, not {environment!r}")
-    engineers = read_table(spark, data_dir, "engineers")
+    engineers = read_table(spark, data_dir, "engineers", row_ids=True)
     tables = {"roster": grade(engineers), "domains": summarize_domains(engineers)}
     output = posixpath.join(output_path(spark, output_dir, "engineer_reports"), environment)
     return _heaviest_first(write_tables(tables, output)["domains"])

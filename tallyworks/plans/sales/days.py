@@ -24,10 +24,13 @@ def customer_timeline() -> WindowSpec:
 def best_days(measured: DataFrame, count: int = 5) -> DataFrame:
     """Each customer's ``count`` best days, with the change against the previous active day.
 
-    The previous day is looked up before the cut, as it need not be among the best itself.
+    The previous day is looked up before the cut, as it need not be among the best itself. One
+    shuffle by ranges of customers serves both windows and the final order.
     """
-    days = roll_up(measured, "customer_id", "sale_day").withColumn(
-        "previous", F.lag("cents").over(customer_timeline())
+    days = (
+        roll_up(measured, "customer_id", "sale_day")
+        .repartitionByRange("customer_id")
+        .withColumn("previous", F.lag("cents").over(customer_timeline()))
     )
     best = top_per_group(days, ["customer_id"], [F.desc("cents"), "sale_day"], count)
     return best.orderBy("customer_id", "place").select(

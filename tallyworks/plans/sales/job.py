@@ -1,5 +1,6 @@
 """The sales job: six stored reports, with control totals to reconcile them by."""
 
+import posixpath
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,23 +8,20 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.money import from_cents, to_cents
 from tallyworks.plans.inspection import log_input
-from tallyworks.plans.sales.customers import list_active, rank_customers
-from tallyworks.plans.sales.days import best_days
-from tallyworks.plans.sales.running import first_running_totals
-from tallyworks.plans.sales.totals import is_completed, roll_up, with_measures
-from tallyworks.plans.sales.vip import count_listed, count_unlisted
-from tallyworks.sinks.workspace import materialize, output_path
-from tallyworks.sinks.writers import write_tables
+from tallyworks.plans.sales import customers, days, running, vip
+from tallyworks.session import run_together
+from tallyworks.sinks.workspace import output_path
+from tallyworks.sinks.writers import write_table
 from tallyworks.sources.tables import register_views
 
-# The column whose sum stands for each report in a reconciliation.
-CONTROL_COLUMNS = {
-    "top_sales_days": "daily_total",
-    "running_total_first20": "running_total",
-    "customer_total_ranks": "total",
-    "active_customers": "avg_amount",
-    "vip_customer_txns": "txns",
-    "non_vip_customer_txns": "txns",
+# Each report's query, and the column whose sum stands for it in a reconciliation.
+REPORTS = {
+    "top_sales_days": (days.top_sales_days, "daily_total"),
+    "running_total_first20": (running.running_total_first20, "running_total"),
+    "customer_total_ranks": (customers.customer_total_ranks, "total"),
+    "active_customers": (customers.active_customers, "avg_amount"),
+    "vip_customer_txns": (vip.vip_customer_txns, "txns"),
+    "non_vip_customer_txns": (vip.non_vip_customer_txns, "txns"),
 }
 
 
@@ -32,31 +30,25 @@ def sales_report_job(
 ) -> DataFrame:
     """Store the six sales reports and give the size and control total of each.
 
-    Each report replaces ``sales_reports/<report>``. Five of them come from one stored roll-up by
-    customer and day. The two inputs stay registered as SQL views for follow-up questions.
+    Each report replaces ``sales_reports/<report>``. The two inputs stay registered as SQL views
+    for follow-up questions.
     """
-    sales, vips = register_views(spark, data_dir, ["customer_sales", "vip_customers"])
+    output = output_path(spark, output_dir, "sales_reports")
+    sales, _ = register_views(spark, data_dir, ["customer_sales", "vip_customers"])
     log_input("customer_sales", sales)
 
-    keys = ("customer_id", "sale_day", is_completed().alias("completed"))
-    all_days = materialize(roll_up(with_measures(sales), *keys), "customer-days")
-    completed_days = all_days.where("completed")
-    reports = {
-        "top_sales_days": best_days(completed_days),
-        "running_total_first20": first_running_totals(sales),
-        "customer_total_ranks": rank_customers(completed_days),
-        "active_customers": list_active(completed_days),
-        "vip_customer_txns": count_listed(all_days, vips),
-        "non_vip_customer_txns": count_unlisted(all_days, vips),
-    }
-    stored = write_tables(reports, output_path(spark, output_dir, "sales_reports"))
-    return reduce(DataFrame.union, [_controls(name, report) for name, report in stored.items()])
-
-
-def _controls(name: str, report: DataFrame) -> DataFrame:
+    def publish(name: str) -> DataFrame:
+        query, control_column = REPORTS[name]
+        stored = write_table(query(spark, data_dir), posixpath.join(output, name))
+        return _controls(name, stored, control_column)
+
+    return reduce(DataFrame.union, run_together(spark, publish, REPORTS))
+
+
+def _controls(name: str, report: DataFrame, control_column: str) -> DataFrame:
     return report.agg(
         F.lit(name).alias("report"),
         F.count("*").alias("row_count"),
         F.count_distinct("customer_id").alias("customers"),
-        from_cents(F.zeroifnull(F.sum(to_cents(CONTROL_COLUMNS[name])))).alias("control_total"),
+        from_cents(F.zeroifnull(F.sum(to_cents(control_column)))).alias("control_total"),
     )

@@ -7,7 +7,7 @@ import pytest
 from tallyworks.plans.catalog.job import catalog_publish_job
 from tallyworks.plans.contracts.documents import contract_json_intake
 from tallyworks.plans.engineers.roster import engineer_report_job, engineer_seniority
-from tallyworks.plans.sales.job import CONTROL_COLUMNS, sales_report_job
+from tallyworks.plans.sales.job import REPORTS, sales_report_job
 from tallyworks.plans.sales.vip import vip_sales_split
 from tallyworks.plans.transactions.job import transaction_report_job
 from tallyworks.plans.transactions.layers import transactions_raw_to_gold
@@ -33,7 +33,7 @@ def rerun(spark, small_dir, awkward_dir, tmp_path):
 def test_the_sales_job_stores_six_reports(spark, rerun, awkward_dir, caplog):
     caplog.set_level(logging.INFO, "tallyworks")
     stored = rerun(sales_report_job)
-    for name in CONTROL_COLUMNS:
+    for name in REPORTS:
         report = stored(f"sales_reports/{name}")
         assert_matches_sql(report, awkward_dir, expected_sql(QUERIES[name]))
 
