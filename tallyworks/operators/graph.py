@@ -10,6 +10,7 @@ of about as many rows as the graph has links, whatever hubs and cycles it holds.
 """
 
 from collections.abc import Callable
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,24 +97,29 @@ def longest_paths(links: DataFrame) -> DataFrame:
 def cycle_groups(links: DataFrame) -> DataFrame:
     """Each ``node`` on a cycle, with a ``group`` shared by the nodes that reach one another.
 
-    Nodes get a pseudo-random priority, and each learns the best one downstream and the best one
+    The nodes that reach no cycle are dropped, and then those that no cycle reaches. The others
+    get a pseudo-random priority, and each learns the best one downstream and the best one
     upstream of it. Where the two are the same node, it lies on a cycle with that node. A link
-    whose ends disagree on either lies on no cycle and is dropped, and the search is repeated on
-    the links that are left.
+    whose ends disagree on either lies on no cycle, and the search is repeated without such links.
     """
     state = LoopState(links.sparkSession, "cycle-groups")
     members = links.select(F.col("source").alias("node"), F.col("source").alias("group")).limit(0)
-    while True:
+    for step in cycle(("trim", "trim", "colour")):
         links, counts = state.advance(links, links=F.count("*"))
         if not counts["links"]:
-            leaders = members.select(F.col("group").alias("node"), "group").distinct()
-            return members.union(leaders)
-        links, _ = state.advance(_between_cycles(links), links=F.count("*"))
-        colours = materialize(_colours(links), "cycle-colours")
-        grouped = F.col("colour.downstream") == F.col("colour.upstream")
-        found = colours.where(grouped).select("node", F.col("colour.upstream").alias("group"))
-        members = members.union(found.where(F.col("node") != F.col("group")))
-        links = _links_within(links, colours.where(~grouped), counts["links"])
+            break
+        if step == "trim":
+            # Turning the graph round keeps its cycles, and lets the next trim take the other end.
+            endless = longest_paths(links).where(F.isnull("length")).select("node", F.lit(True))
+            links = reverse(_links_within(links, endless, counts["links"]))
+        else:
+            colours = materialize(_colours(links), "cycle-colours")
+            grouped = F.col("colour.downstream") == F.col("colour.upstream")
+            found = colours.where(grouped).select("node", F.col("colour.upstream").alias("group"))
+            members = members.union(found.where(F.col("node") != F.col("group")))
+            links = _links_within(links, colours.where(~grouped), counts["links"])
+    leaders = members.select(F.col("group").alias("node"), "group").distinct()
+    return members.union(leaders)
 
 
 def _junctions(heads: DataFrame, tails: DataFrame) -> list:
@@ -208,14 +214,6 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return forward.union(backward)
 
 
-def _between_cycles(links: DataFrame) -> DataFrame:
-    """The links among nodes that both reach a cycle and are reached from one."""
-    endless = longest_paths(_both_ways(links)).where(F.isnull("length"))
-    directions = endless.groupBy(F.col("node.name").alias("node")).agg(F.count("*").alias("colour"))
-    core = materialize(directions.where(F.col("colour") == 2), "cycle-core")
-    return _links_within(links, core, links.count())
-
-
 def _colours(links: DataFrame) -> DataFrame:
     """Each node's ``colour``: the nodes of best priority ``downstream`` and ``upstream`` of it."""
     graph = _both_ways(links)

@@ -4,13 +4,15 @@ A null key matches nothing: semi joins drop it and anti joins keep it, whatever
 holds. That is why an anti join must never be rewritten as ``NOT IN``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A member list of at most this many numeric keys takes some tens of MB as a broadcast.
 BROADCAST_KEYS = 2_000_000
+# Keys of text must also stay within this many bytes.
+BROADCAST_TEXT_BYTES = 32 * 2**20
 # A key is hot beyond this many rows. The heaviest are spread; the rest join the ordinary way.
 HOT_KEY_ROWS = 500_000
 MAX_SPREAD_KEYS = 10_000
@@ -48,6 +50,30 @@ def flag_members(
     return joined.select(*df.columns, F.isnotnull(flag).alias(flag))
 
 
+def key_filter(keys: DataFrame, *, exact: bool = True) -> Callable[[DataFrame], DataFrame]:
+    """A step that narrows a stored table to the values of the one-column table ``keys``.
+
+    The range of the keys reaches the scan, which skips the files outside it. The rest is matched
+    by broadcast if the keys are few, and otherwise by shuffle; here null does match null. A caller
+    about to shuffle the rows anyway can do without ``exact``, and then gets the whole range.
+    """
+    ((name, kind),) = keys.dtypes
+    key, wanted = F.col(name), keys.distinct()
+    width = F.octet_length(key) if kind == "string" else F.lit(0)
+    sizes = [F.min(key), F.max(key), F.count("*"), F.zeroifnull(F.sum(width))]
+    low, high, count, text_bytes = (wanted if exact else keys).agg(*sizes).first()
+    few = count <= BROADCAST_KEYS and text_bytes <= BROADCAST_TEXT_BYTES
+    wanted = (F.broadcast(wanted) if few else wanted).toDF("_wanted")
+
+    def narrow(stored: DataFrame) -> DataFrame:
+        in_range = stored.where(key.between(low, high) | key.isNull())
+        if few or exact:
+            return in_range.join(wanted, key.eqNullSafe(F.col("_wanted")), "left_semi")
+        return in_range
+
+    return narrow
+
+
 def hot_keys(df: DataFrame, key: str) -> list:
     """Key values, null included, that hold more than about ``HOT_KEY_ROWS`` rows."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)

@@ -65,6 +65,16 @@ def collapse_copies(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     return with_fingerprint(df.groupBy(*fields).agg(F.count("*").alias("copies")), fields)
 
 
+def unseen_records(arrivals: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct records of ``arrivals`` that are not in ``seen``.
+
+    ``subtract`` gives the same, but sends every copy of a record to one task before it joins.
+    """
+    both = arrivals.withColumn("_new", F.lit(True)).union(seen.withColumn("_new", F.lit(False)))
+    records = both.groupBy(*arrivals.columns).agg(F.bool_and("_new").alias("_new"))
+    return records.where("_new").drop("_new")
+
+
 def keep_latest(df: DataFrame, keys: Sequence[str], by: str, ties: Sequence[str]) -> DataFrame:
     """Each key's row with the largest ``by``; among several, the smallest in ``ties``, nulls last.
 

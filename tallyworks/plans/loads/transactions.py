@@ -39,7 +39,7 @@ def merge_delivery(table: KeyedTable, delivery: DataFrame) -> None:
 
     A stored row beats an identical delivered one, so a replayed delivery writes no rows.
     """
-    stored = table.read(matching=delivery.select("transaction_id"))
+    stored = table.read_versions(matching=delivery.select("transaction_id"))
     contenders = delivery.withColumn("delivered", F.lit(True)).unionByName(
         stored.withColumn("delivered", F.lit(False))
     )

@@ -6,6 +6,8 @@ rows.
 """
 
 import math
+from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,17 +30,20 @@ def planned_files(rows: int, max_rows_per_file: int) -> int:
     return math.ceil(rows / (max_rows_per_file * PLANNED_FILL))
 
 
-def deal_to_writers(df: DataFrame, by: str, max_rows_per_file: int) -> DataFrame:
+def deal_to_writers(
+    df: DataFrame, by: str, max_rows_per_file: int, sizes: Mapping[Any, int] | None = None
+) -> DataFrame:
     """Repartition so that each task holds one value of ``by`` and about a file's worth of rows.
 
-    If the table carries ``ROW_ID``, even identical rows of one input file are dealt out evenly.
+    The rows of every value are counted first, unless the caller knows these ``sizes``. If the
+    table carries ``ROW_ID``, even identical rows of one input file are dealt out evenly.
     """
     if max_rows_per_file < 1:
         raise ValueError(f"a file must be allowed at least one row, not {max_rows_per_file}")
-    sizes = fetch_list(df.groupBy(by).count(), f"values of {by}")
-    files_per_writer = math.ceil(sum(rows for _, rows in sizes) / max_rows_per_file / MAX_WRITERS)
+    sizes = sizes or dict(fetch_list(df.groupBy(by).count(), f"values of {by}"))
+    files_per_writer = math.ceil(sum(sizes.values()) / max_rows_per_file / MAX_WRITERS)
     shares, writers = [], 0
-    for value, rows in sizes:
+    for value, rows in sizes.items():
         share = planned_files(rows, max_rows_per_file * files_per_writer)
         shares.append((value, writers, share))
         writers += share
@@ -46,7 +51,7 @@ def deal_to_writers(df: DataFrame, by: str, max_rows_per_file: int) -> DataFrame
     schema = f"_value {df.schema[by].dataType.simpleString()}, _first int, _share int"
     plan = inline_table(df.sparkSession, shares, schema)
     # The partition number also parts identical rows, and stays the same when a task is retried.
-    lot = F.xxhash64(*df.columns, F.spark_partition_id())
+    lot = F.col(ROW_ID) if ROW_ID in df.columns else F.xxhash64(*df.columns, F.spark_partition_id())
     writer = F.col("_first") + F.pmod("_lot", "_share").cast("int")
     return (
         df.withColumn("_lot", lot)
@@ -58,10 +63,14 @@ def deal_to_writers(df: DataFrame, by: str, max_rows_per_file: int) -> DataFrame
 
 
 def write_balanced(
-    df: DataFrame, path: str, folders_by: str, max_rows_per_file: int = DEFAULT_ROWS_PER_FILE
+    df: DataFrame,
+    path: str,
+    folders_by: str,
+    max_rows_per_file: int = DEFAULT_ROWS_PER_FILE,
+    sizes: Mapping[Any, int] | None = None,
 ) -> DataFrame:
     """Write one folder per value, with no file empty or over the limit and few to spare."""
-    dealt = deal_to_writers(df, folders_by, max_rows_per_file)
+    dealt = deal_to_writers(df, folders_by, max_rows_per_file, sizes)
     return write_table(dealt, path, folders_by=folders_by, max_rows_per_file=max_rows_per_file)
 
 

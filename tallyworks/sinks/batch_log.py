@@ -3,6 +3,7 @@
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.sinks.files import Files
 from tallyworks.sinks.writers import write_table
@@ -19,8 +20,9 @@ class BatchLog:
         """Add a batch. Repeating its number replaces it instead of doubling it."""
         write_table(rows, posixpath.join(self._path, f"batch={batch}"))
 
-    def read(self) -> DataFrame:
-        """The rows of all batches; none before the first."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those ``before`` one."""
         if not Files(self._spark, self._path).exists(self._path):
             return inline_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(self._path).drop("batch")
+        rows = self._spark.read.schema(f"{self._schema}, batch bigint").parquet(self._path)
+        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")

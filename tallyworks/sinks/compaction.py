@@ -14,6 +14,7 @@ table's retention policy to clear.
 import json
 import posixpath
 import uuid
+from collections.abc import Container
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,15 +50,15 @@ def compact(
     layout = describe_layout(stored, folders_by)
     folders = fetch_list(layout, f"folders in {table}")
     untidy = {
-        folder[folders_by]
+        folder[folders_by]: folder.row_count
         for folder in folders
         if folder.files > planned_files(folder.row_count, max_rows_per_file)
         or folder.largest_file_rows > max_rows_per_file
     }
     if untidy:
         work = posixpath.join(table, _WORK, uuid.uuid4().hex)
-        rows = stored.where(F.col(folders_by).isin(untidy))
-        write_balanced(rows, f"{work}/new", folders_by, max_rows_per_file)
+        rows = stored.where(F.col(folders_by).isin(*untidy))
+        write_balanced(rows, f"{work}/new", folders_by, max_rows_per_file, sizes=untidy)
         files = Files(spark, table)
         files.write_text(f"{work}/draft", json.dumps(_files_read(stored, untidy)))
         files.move(f"{work}/draft", f"{work}/pending")
@@ -74,7 +75,7 @@ def finish_compactions(spark: SparkSession, table: str) -> None:
             _swap(spark, table, work)
 
 
-def _files_read(stored: DataFrame, values: set[str]) -> dict[str, list[str]]:
+def _files_read(stored: DataFrame, values: Container[str]) -> dict[str, list[str]]:
     """Folder name to file names, for the folders of ``values``."""
     listing: dict[str, list[str]] = {}
     for address in stored.inputFiles():

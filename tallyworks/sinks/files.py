@@ -1,8 +1,6 @@
 """The few file operations the sinks need, on any file system that Spark can write to."""
 
 import os
-import posixpath
-import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -54,12 +52,15 @@ class Files:
         return qualified.rstrip("/") + "/"
 
 
-class ScratchFolder(Files):
-    """A folder under a fresh name in ``parent``: the only kind that this library ever removes."""
+class OwnFolder(Files):
+    """A folder that is made here and now: the only kind that this library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, parent)
-        self.path = posixpath.join(parent, uuid.uuid4().hex)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        if self.exists(path):
+            raise FileExistsError(path)
+        self.make_folder(path)
+        self.path = path
 
     def discard(self) -> None:
         """Remove the folder with everything in it."""

@@ -2,8 +2,10 @@
 
 Each upsert is a numbered commit: a folder of new and changed rows, which counts once its marker
 is written. Every ``FULL_EVERY``-th commit holds the whole table instead, so a reader combines one
-full copy with a few folders of changes. Folders are reused in a ring of twice that length, which
-bounds the space taken and never touches a folder that the current table needs.
+full copy with a few folders of changes.
+
+A writer clears away its own commits once they have been out of use for a while. What earlier runs
+left before the last full copy is never read again, and is for a retention policy to clear.
 """
 
 import posixpath
@@ -14,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import all_of
+from tallyworks.operators.joins import key_filter
 from tallyworks.operators.windows import top_per_group
-from tallyworks.sinks.files import Files
+from tallyworks.sinks.files import Files, OwnFolder
 from tallyworks.sinks.writers import write_table
 from tallyworks.sources.tables import inline_table
 
 FULL_EVERY = 16
-_MARKERS = "_commit"
+_PREFIX = "commit-"
+_MARKER = "_COMMITTED"
 
 
 class KeyedTable:
@@ -30,31 +34,33 @@ class KeyedTable:
         self._spark, self._path, self._keys = spark, path, list(keys)
         self._empty = inline_table(spark, [], schema)
         self._files = Files(spark, path)
+        self._own_commits: dict[int, OwnFolder] = {}
 
     def next_commit(self) -> int:
         """The number of commits so far, which is the number that the next one gets."""
-        commits = [
-            int(name)
-            for slot in self._files.names_in(self._path)
-            for name in self._files.names_in(posixpath.join(self._path, slot, _MARKERS))
-        ]
-        return max(commits, default=-1) + 1
+        folders = [name for name in self._files.names_in(self._path) if name.startswith(_PREFIX)]
+        last = max((int(name.removeprefix(_PREFIX)) for name in folders), default=0)
+        return last + 1 if self._files.exists(self._marker(last)) else last
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was ``before`` a commit.
 
-        ``matching`` holds some of the key columns, and narrows the result to its values before
+        ``matching`` holds one of the key columns, and narrows the result to its values before
         anything is merged.
         """
-        end = self.next_commit() if before is None else before
-        if end == 0:
-            return self._empty
-        commits = range((end - 1) // FULL_EVERY * FULL_EVERY, end)
-        reader = self._spark.read.schema(self._empty.schema)
-        parts = [reader.parquet(self._slot(commit)) for commit in commits]
-        if matching is not None:
-            parts = [_join_on_keys(part, matching.distinct(), "left_semi") for part in parts]
-        return self._overlay(parts[0], parts[1:])
+        full, *changes = self._parts(before, matching)
+        if not changes:
+            return full
+        changed = reduce(DataFrame.union, changes).select(F.struct(*self._keys).alias("_key"))
+        same_key = all_of(F.col(name).eqNullSafe(F.col("_key")[name]) for name in self._keys)
+        return full.join(changed, same_key, "left_anti").union(self._newest(changes))
+
+    def read_versions(self, matching: DataFrame) -> DataFrame:
+        """At least the current rows of these keys, without a shuffle.
+
+        Rows that they replaced, and rows of other keys, may come with them.
+        """
+        return reduce(DataFrame.union, self._parts(None, matching, exact=False))
 
     def upsert(self, rows: DataFrame, commit: int | None = None) -> None:
         """Insert or replace ``rows``, which hold each key once.
@@ -68,15 +74,27 @@ class KeyedTable:
             raise ValueError(f"{self._path} expects commit {expected}, not {commit}")
         rows = rows.to(self._empty.schema)
         if commit and commit % FULL_EVERY == 0:
-            rows = self._newest([self.read(before=commit), rows])
-        write_table(rows, self._slot(commit))
-        self._files.write_text(posixpath.join(self._slot(commit), _MARKERS, str(commit)))
-
-    def _overlay(self, full: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
-        if not changes:
-            return full
-        changed_keys = reduce(DataFrame.union, changes).select(*self._keys)
-        return _join_on_keys(full, changed_keys, "left_anti").union(self._newest(changes))
+            rows = self._newest([*self._parts(commit), rows])
+
+        folder = self._folder(commit)
+        if not self._files.exists(folder):
+            self._own_commits[commit] = OwnFolder(self._spark, folder)
+        write_table(rows, folder)
+        self._files.write_text(self._marker(commit))
+        if outdated := self._own_commits.pop(commit - 2 * FULL_EVERY, None):
+            outdated.discard()
+
+    def _parts(
+        self, before: int | None, matching: DataFrame | None = None, exact: bool = True
+    ) -> list[DataFrame]:
+        """The last full copy, and then the changes since."""
+        end = self.next_commit() if before is None else before
+        if end == 0:
+            return [self._empty]
+        reader = self._spark.read.schema(self._empty.schema)
+        commits = range((end - 1) // FULL_EVERY * FULL_EVERY, end)
+        parts = [reader.parquet(self._folder(commit)) for commit in commits]
+        return parts if matching is None else list(map(key_filter(matching, exact=exact), parts))
 
     def _newest(self, parts: Sequence[DataFrame]) -> DataFrame:
         """Each key's row from the last part that has one."""
@@ -86,10 +104,8 @@ class KeyedTable:
         newest = top_per_group(reduce(DataFrame.union, aged), self._keys, ["_age"], 1, "_place")
         return newest.drop("_age", "_place")
 
-    def _slot(self, commit: int) -> str:
-        return posixpath.join(self._path, f"slot-{commit % (2 * FULL_EVERY)}")
-
+    def _folder(self, commit: int) -> str:
+        return posixpath.join(self._path, f"{_PREFIX}{commit}")
 
-def _join_on_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    same = all_of(F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns)
-    return rows.join(keys.toDF(*[f"_{name}" for name in keys.columns]), same, how)
+    def _marker(self, commit: int) -> str:
+        return posixpath.join(self._folder(commit), _MARKER)

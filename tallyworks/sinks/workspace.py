@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallyworks.sinks.files import ScratchFolder
+from tallyworks.sinks.files import OwnFolder
 from tallyworks.sinks.writers import write_table
 
 
@@ -34,12 +34,13 @@ class LoopState:
 
     def __init__(self, spark: SparkSession, label: str) -> None:
         self._folder = new_folder(spark, label)
-        self._current: ScratchFolder | None = None
+        self._current: OwnFolder | None = None
 
     def advance(self, df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
         """Store the next version; return it and its aggregates ``measures``."""
-        outdated, self._current = self._current, ScratchFolder(df.sparkSession, self._folder)
-        stored = write_table(df, self._current.path)
+        path = posixpath.join(self._folder, uuid.uuid4().hex)
+        outdated, self._current = self._current, OwnFolder(df.sparkSession, path)
+        stored = write_table(df, path)
         if outdated:
             outdated.discard()
         (measured,) = stored.agg(*measures.values()).collect()

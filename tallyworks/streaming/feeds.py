@@ -9,6 +9,8 @@ from tallyworks.sinks.writers import write_table
 from tallyworks.sources.tables import SCHEMAS, read_table, table_path
 
 REPLAY_BATCHES = 3
+# A copied batch is cut into a file per core, but not into files of fewer rows than this.
+MIN_ROWS_PER_FILE = 10_000
 # A backlog is worked off in batches of this many files, so that a failure repeats little of it.
 MAX_FILES_PER_BATCH = 10_000
 
@@ -32,6 +34,8 @@ def stream_table(
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
     files = len(rows.inputFiles())
     if files < max(batches, 2):
-        folder, rows_per_file = new_folder(spark, table), math.ceil(rows.count() / batches)
-        files = len(write_table(rows, folder, max_rows_per_file=rows_per_file).inputFiles())
+        folder, batch_rows = new_folder(spark, table), math.ceil(rows.count() / batches)
+        pieces = min(spark.sparkContext.defaultParallelism, batch_rows // MIN_ROWS_PER_FILE)
+        copy = write_table(rows, folder, max_rows_per_file=math.ceil(batch_rows / max(pieces, 1)))
+        files = len(copy.inputFiles())
     return watch_folder(spark, folder, table, min(math.ceil(files / batches), MAX_FILES_PER_BATCH))

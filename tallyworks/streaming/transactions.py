@@ -4,10 +4,12 @@ import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyworks.functions.dates import arrival_day
+from tallyworks.operators.joins import key_filter
 from tallyworks.operators.quality import Rule, check_groups
+from tallyworks.operators.records import unseen_records
 from tallyworks.plans.quality.transactions import daily_rules
 from tallyworks.plans.transactions.enrichment import enrich
 from tallyworks.plans.transactions.scoring import RECORD
@@ -64,15 +66,16 @@ def start_deduplication(
 ) -> StreamingQuery:
     """Append each distinct record the first time that it is seen.
 
-    This is an aggregation rather than ``dropDuplicates``, which would shuffle every copy of a
-    record to one task. A record is new if it was first and last seen in the same batch; a batch
-    keeps its timestamp when it is replayed.
+    The stored table is the memory: as no copy is ever too late, a state store would have to hold
+    all of it a second time. A batch looks only at the stored rows in its own range of ids.
     """
     table = records_table(transactions.sparkSession, output)
-    sightings = transactions.withColumn("seen", F.current_timestamp()).groupBy(*RECORD)
-    records = sightings.agg((F.min("seen") == F.max("seen")).alias("is_new"))
-    new_records = records.where("is_new").drop("is_new")
-    return start(new_records, output, table.append, mode="update", every=every)
+
+    def store(arrivals: DataFrame, batch: int) -> None:
+        same_ids = key_filter(arrivals.select("transaction_id"), exact=False)
+        table.append(unseen_records(arrivals, same_ids(table.read(before=batch))), batch)
+
+    return start(transactions.select(*RECORD), output, store, every=every)
 
 
 def start_tier_summary(
@@ -99,7 +102,7 @@ def start_quality_monitor(
 ) -> StreamingQuery:
     """Keep each arrival day's quality results current. A batch updates only the days it touches."""
     table = checks_table(transactions.sparkSession, output)
-    dated = transactions.withColumn("ingest_day", F.col("ingested_at").cast("date"))
+    dated = transactions.withColumn("ingest_day", arrival_day())
     results = check_groups(dated, rules or daily_rules(), ["ingest_day"])
     return start(results, output, table.upsert, mode="update", every=every)
 
