@@ -1,15 +1,23 @@
 """Estimates with a stated error, from summaries whose size does not grow with the table."""
 
-import json
 import math
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.slices import SortKey, with_cuts_passed
+from tallyworks.operators.slices import Cuts, SortKey
 
-# Per-task summaries are merged in this many groups first, so no task has to merge them all.
-_MERGE_GROUPS = 64
+_MERGE_GROUPS = 256
+
+
+def merge_group() -> Column:
+    """An extra key for the first level of a sketch aggregation.
+
+    Every task yields a sketch of a hot group. Merging these in two levels keeps a single task
+    from having to read them all.
+    """
+    return F.spark_partition_id() % _MERGE_GROUPS
 
 
 def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
@@ -21,7 +29,7 @@ def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
     counters = math.ceil(16 / share)
     sketches = (
         df.where(F.isnotnull(column))
-        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy(merge_group())
         .agg(
             F.call_function("approx_top_k_accumulate", column, F.lit(counters)).alias("sketch"),
             F.count("*").alias("rows"),
@@ -50,9 +58,7 @@ def with_approximate_rank(df: DataFrame, by: str, error: float) -> DataFrame:
     shares = F.expr(f"array({', '.join(f'{k / steps}D' for k in range(steps - 1, 0, -1))})")
     value = F.col(by).cast("double")
     quantiles, rows = df.agg(F.percentile_approx(value, shares, 20 * steps), F.count("*")).first()
-    cuts = [json.dumps({"_value": quantile}) for quantile in quantiles or []]
-    placed = with_cuts_passed(
-        df.withColumn("_value", value), [SortKey("_value", descending=True)], cuts, "_above"
-    )
+    points = pa.table({"_value": pa.array(quantiles or [], pa.float64())})
+    cuts = Cuts(df.withColumn("_value", value), [SortKey("_value", descending=True)], points)
     rank = F.floor(F.col("_above") * (rows / steps)) + 1
-    return placed.select(*df.columns, rank.alias("approx_rank"))
+    return cuts.locate("_above").select(*df.columns, rank.alias("approx_rank"))

@@ -5,7 +5,7 @@ Slices are consecutive stretches of the sort order that ignore group borders, so
 third of the rows gets a third of the tasks. A window then runs inside each slice, and the few
 groups that lie across a cut are corrected from a per-slice summary.
 
-The cuts come from a sample and are fixed in the plan as a literal. The sample affects only the
+The cuts come from a sample and are fixed before any row moves. The sample affects only the
 balance, never the result, and every pass and every retried task sees the same slices.
 """
 
@@ -13,6 +13,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -39,6 +40,40 @@ class SortKey:
         return F.desc(self.column) if self.descending else F.asc(self.column)
 
 
+class Cuts:
+    """Points in the sort order of ``df``, given as a small table of its ``keys`` in that order."""
+
+    def __init__(self, df: DataFrame, keys: Sequence[SortKey], points: pa.Table) -> None:
+        self._df, self._keys = df, keys
+        self.count = points.num_rows
+        cut_type = StructType([df.schema[key.column] for key in keys])
+        structs = points.to_struct_array().combine_chunks()
+        in_one_row = df.sparkSession.createDataFrame(
+            pa.table({"cuts": pa.ListArray.from_arrays([0, self.count], structs)}),
+            StructType().add("cuts", ArrayType(cut_type)),
+        )
+        # A subquery is held once, where a literal would be spelt out at each mention in the plan.
+        self._array = in_one_row.scalar()
+
+    def at(self, index: Column) -> Column:
+        """The keys of a cut as a struct; null if there is no such cut."""
+        return F.get(self._array, index)
+
+    def locate(self, output: str) -> DataFrame:
+        """The table with ``output``: how many cuts lie strictly before each row.
+
+        The binary search is unrolled into projections, so it runs as generated code.
+        """
+        past_cut, passed = F.expr(_past_cut_sql(self._keys)), F.col(output)
+        searched = self._df.withColumn(output, F.lit(0))
+        for bit in reversed(range(self.count.bit_length())):
+            step = 1 << bit
+            searched = searched.withColumn("_cut", self.at(passed + (step - 1))).withColumn(
+                output, F.when(past_cut, passed + step).otherwise(passed)
+            )
+        return with_column_once(searched.drop("_cut"), output, passed)
+
+
 class Slices:
     """A table cut along its groups (``within``) and the order inside them (``order_by``).
 
@@ -58,14 +93,12 @@ class Slices:
         keys = [*map(SortKey, within), *order_by]
         if ROW_ID in df.columns:
             keys.append(SortKey(ROW_ID))
-        cuts = _choose_cuts(df, keys, slices)
-        self._count = len(cuts) + 1
-        self._cuts = _cut_array(df, keys, cuts)
-        self._rows = with_cuts_passed(df, keys, cuts, SLICE).drop(ROW_ID)
+        self._cuts = Cuts(df, keys, _even_points(df, keys, slices))
+        self._rows = self._cuts.locate(SLICE).drop(ROW_ID)
 
     def rows(self) -> DataFrame:
         """The rows with their ``SLICE`` number, one slice per partition."""
-        return self._rows.repartitionById(self._count, SLICE)
+        return self._rows.repartitionById(self._cuts.count + 1, SLICE)
 
     def inside(self) -> WindowSpec:
         """Window over the part of a group that lies in one slice. It needs no further shuffle."""
@@ -78,11 +111,11 @@ class Slices:
 
     def closing_cut(self) -> Column:
         """The sort keys at which a row's slice ends, as a struct; null in the last slice."""
-        return F.get(self._cuts, F.col(SLICE))
+        return self._cuts.at(F.col(SLICE))
 
     def summarize(self, *aggregates: Column) -> DataFrame:
         """Aggregate, slice by slice, the groups that touch a cut: at most two rows per slice."""
-        opening, closing = F.get(self._cuts, F.col(SLICE) - 1), self.closing_cut()
+        opening, closing = self._cuts.at(F.col(SLICE) - 1), self.closing_cut()
         touching = self._rows.where(self._same_group(opening) | self._same_group(closing))
         return touching.groupBy(*self._within, SLICE).agg(*aggregates)
 
@@ -102,47 +135,25 @@ class Slices:
         return all_of(F.col(name).eqNullSafe(other[name]) for name in self._within)
 
 
-def with_cuts_passed(
-    df: DataFrame, keys: Sequence[SortKey], cuts: Sequence[str], output: str
-) -> DataFrame:
-    """Add how many ``cuts``, sorted JSON objects of the keys, lie strictly before each row.
+def _even_points(df: DataFrame, keys: Sequence[SortKey], slices: int | None) -> pa.Table:
+    """Evenly spaced rows of a sorted sample of the keys.
 
-    The binary search is unrolled into projections, so it runs as generated code.
+    One task sorts the sample: about ``SAMPLE_ROWS_PER_SLICE`` rows for each of at most
+    ``MAX_SLICES`` slices, whatever the size of the table.
     """
-    array, past_cut, passed = _cut_array(df, keys, cuts), F.expr(_past_cut_sql(keys)), F.col(output)
-    searched = df.withColumn(output, F.lit(0))
-    for bit in reversed(range(len(cuts).bit_length())):
-        step = 1 << bit
-        searched = searched.withColumn("_cut", F.get(array, passed + (step - 1))).withColumn(
-            output, F.when(past_cut, passed + step).otherwise(passed)
-        )
-    return with_column_once(searched.drop("_cut"), output, passed)
-
-
-def _cut_array(df: DataFrame, keys: Sequence[SortKey], cuts: Sequence[str]) -> Column:
-    """The cuts as one array of structs, which Spark folds into a constant."""
-    cut_type = StructType([df.schema[key.column] for key in keys])
-    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(cut_type))
-
-
-def _choose_cuts(df: DataFrame, keys: Sequence[SortKey], slices: int | None) -> list[str]:
-    """Evenly spaced rows of a sorted sample, as JSON. The sample's size depends on ``slices``."""
-    rows = df.count()
+    rows = max(df.count(), 1)
     cores = df.sparkSession.sparkContext.defaultParallelism
     slices = min(slices or max(cores, math.ceil(rows / ROWS_PER_SLICE)), rows, MAX_SLICES)
-    if slices <= 1:
-        return []
     sample_rows = min(rows, slices * SAMPLE_ROWS_PER_SLICE)
     spacing = math.ceil(sample_rows / slices)
-    cuts = (
+    points = (
         df.select(*[key.column for key in keys])
         .sample(fraction=sample_rows / rows, seed=0)
         .repartition(1)
         .sortWithinPartitions(*[key.order() for key in keys])
         .where((F.monotonically_increasing_id() + 1) % spacing == 0)
-        .select(F.to_json(F.struct("*")))
     )
-    return [cut for (cut,) in cuts.collect()[: slices - 1]]
+    return points.toArrow()[: slices - 1]
 
 
 def _past_cut_sql(keys: Sequence[SortKey]) -> str:

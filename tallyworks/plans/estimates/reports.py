@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import arrival_day, month_label
 from tallyworks.functions.money import from_cents
 from tallyworks.functions.text import ascii_letters
-from tallyworks.operators.sketches import frequent_values, with_approximate_rank
+from tallyworks.operators.sketches import frequent_values, merge_group, with_approximate_rank
 from tallyworks.plans.sales import totals
 from tallyworks.plans.transactions.revenue import earned
 from tallyworks.plans.transactions.scoring import BASE_SCORING, completed
@@ -17,8 +17,8 @@ from tallyworks.sources.tables import read_sales, read_transactions
 
 # 2^15 registers give a standard error of 0.6%, in at most 32 KB per sketch.
 DISTINCT_SKETCH_BITS = 15
-# A quantile's position is off by at most the group's rows divided by this.
-QUANTILE_ACCURACY = 4000
+# A KLL sketch of this size misplaces a quantile by about 0.01% of the rows, in at most 300 KB.
+QUANTILE_SKETCH_SIZE = 12_000
 PERCENTS = (25, 50, 75, 90, 99)
 
 
@@ -30,7 +30,7 @@ def distinct_per_tier(transactions: DataFrame) -> DataFrame:
     month = F.trunc(arrival_day(), "month").alias("month")
     monthly = (
         completed(transactions)
-        .groupBy(BASE_SCORING.tier().alias("tier"), month)
+        .groupBy(BASE_SCORING.tier().alias("tier"), month, merge_group())
         .agg(
             F.count("*").alias("txns"),
             F.hll_sketch_agg("customer_id", DISTINCT_SKETCH_BITS).alias("customers"),
@@ -50,20 +50,20 @@ def distinct_per_tier(transactions: DataFrame) -> DataFrame:
 
 def amount_quantiles(transactions: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """For each normalised channel, an actual amount near each of the given percentiles."""
-    shares = [percent / 100 for percent in percents]
+    sketch = F.kll_sketch_agg_double("amount", QUANTILE_SKETCH_SIZE)
     channels = (
         earned(transactions)
+        .groupBy("channel", merge_group())
+        .agg(F.count("*").alias("txns"), sketch.alias("amounts"))
         .groupBy(ascii_letters("channel").alias("channel_norm"))
-        .agg(
-            F.count("*").alias("txns"),
-            F.lit(list(percents)).alias("percent"),
-            F.percentile_approx("amount", shares, QUANTILE_ACCURACY).alias("approx_amount"),
-        )
+        .agg(F.sum("txns").alias("txns"), F.kll_merge_agg_double("amounts").alias("amounts"))
     )
-    rows = channels.select(
-        "channel_norm", "txns", F.inline(F.arrays_zip("percent", "approx_amount"))
-    )
-    return rows.select("channel_norm", "percent", "txns", "approx_amount")
+
+    def quantile(percent: int) -> Column:
+        amount = F.kll_sketch_get_quantile_double("amounts", F.lit(percent / 100))
+        return F.struct(F.lit(percent).alias("percent"), "txns", amount.alias("approx_amount"))
+
+    return channels.select("channel_norm", F.inline(F.array(*map(quantile, percents))))
 
 
 def rough_customer_ranks(sales: DataFrame, error: float = 0.01) -> DataFrame:

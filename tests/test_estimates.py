@@ -57,6 +57,17 @@ def test_quantiles_are_actual_amounts_near_their_position(spark, any_dir):
             assert bisect_right(amounts, quantile) >= target - slack
 
 
+def test_quantiles_hold_for_far_more_rows_than_a_sketch_keeps(spark):
+    rows = 3_000_000
+    transactions = spark.range(0, rows, numPartitions=12).selectExpr(
+        "double(id) AS amount", "'completed' AS status", "concat('web', id % 5) AS channel"
+    )
+    quantiles = reports.amount_quantiles(transactions).collect()
+    assert [row[:3] for row in quantiles] == [("WEB", share, rows) for share in reports.PERCENTS]
+    for row in quantiles:
+        assert row.approx_amount == pytest.approx(rows * row.percent / 100, abs=rows / 1000)
+
+
 def test_rough_ranks_are_within_one_percent_and_keep_the_order(spark, any_dir):
     _, exact = run_sql(
         any_dir,

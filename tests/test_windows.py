@@ -10,10 +10,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators import windows
-from tallyworks.operators.slices import Slices, SortKey
+from tallyworks.operators.slices import MAX_SLICES, Slices, SortKey
 from tallyworks.sources.tables import read_sales
 from tests import awkward_data
-from tests.support import bag, partition_sizes, values
+from tests.support import bag, partition_sizes, physical_plan, values
 
 SLICE_COUNTS = [1, 2, 7, 40]
 
@@ -81,6 +81,27 @@ def test_a_hot_group_is_spread_over_tasks(spark):
     assert max(sizes) < 2 * 40_000 / 20
 
 
+@pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz"])
+def test_rows_of_one_microsecond_are_spread_by_the_next_key(spark, kind):
+    df = spark.range(4000).withColumn("at", F.lit("2026-03-08 02:30:00.000123").cast(kind))
+    sizes = partition_sizes(Slices(df, [], [SortKey("at"), SortKey("id")], slices=10).rows())
+    assert max(sizes) < 2 * 4000 / 10
+
+
+def test_local_times_keep_their_order_where_the_clocks_change(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    night = F.expr("TIMESTAMP_NTZ '2026-03-08 01:00' + INTERVAL 1 MINUTE * id")
+    df = session.range(180).withColumn("at", night)
+    paired = windows.with_predecessor(df, ["id"], order_by=["at"], slices=12)
+    assert bag(paired.select("id", "position")) == bag((n, n + 1) for n in range(180))
+
+
+def test_the_plan_does_not_grow_with_the_number_of_slices(spark):
+    ranked = windows.with_ranks(spark.range(100_000), "id", slices=MAX_SLICES)
+    assert len(physical_plan(ranked)) < 100_000
+
+
 def test_identical_rows_of_a_stored_table_are_spread_and_still_advance(spark, tmp_path):
     copies = [(1, 1, 2.0, date(2026, 1, 1), "COMPLETED", datetime(2026, 1, 1))] * 3000
     data_dir = awkward_data.write_folder(tmp_path, {"customer_sales": copies})
