@@ -122,11 +122,14 @@ def cycle_groups(links: DataFrame) -> DataFrame:
     return members.union(leaders)
 
 
-def _junctions(heads: DataFrame, tails: DataFrame) -> list:
-    """Nodes where so many paths meet that combining them is too much for one task."""
+def _junctions(heads: DataFrame, tails: DataFrame) -> joins.HotKeys:
+    """Nodes where so many paths end, start or meet that it is too much for one task."""
     ends = heads.select("via", F.lit(True).alias("inward")).union(tails.select("via", F.lit(False)))
-    combinations = F.count_if("inward").cast("double") * F.count_if(~F.col("inward"))
-    return joins.heaviest_keys(ends.groupBy("via").agg(combinations.alias("load")), "via")
+    inward = F.col("inward")
+    paths = ends.groupBy("via").agg(
+        F.count_if(inward).alias("ending"), F.count_if(~inward).alias("starting")
+    )
+    return joins.heaviest_keys(paths, "via", F.col("ending"), F.col("starting"))
 
 
 def _link_terms(links: DataFrame, value: Column) -> DataFrame:
@@ -197,7 +200,7 @@ def _offers(terms: DataFrame, most_links: int) -> DataFrame:
 
 
 def _lookup(rows: DataFrame, per_node: DataFrame, key: str, row_count: int) -> DataFrame:
-    hot = joins.hot_keys(rows, key) if row_count > joins.HOT_KEY_ROWS else []
+    hot = joins.hot_keys(rows, key) if row_count > joins.HOT_KEY_ROWS else {}
     return joins.spread_join(rows, per_node, key, hot)
 
 

@@ -4,11 +4,17 @@ A null key matches nothing: semi joins drop it and anti joins keep it, whatever
 holds. That is why an anti join must never be rewritten as ``NOT IN``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.sources.tables import inline_table
+
+# For each hot key, the pieces that its left and its right rows are cut into. One of them is 1.
+HotKeys = Mapping[Any, tuple[int, int]]
+
 # A member list of at most this many numeric keys takes some tens of MB as a broadcast.
 BROADCAST_KEYS = 2_000_000
 # Keys of text must also stay within this many bytes.
@@ -17,6 +23,7 @@ BROADCAST_TEXT_BYTES = 32 * 2**20
 HOT_KEY_ROWS = 500_000
 MAX_SPREAD_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
+_PIECES_AT_THRESHOLD = 4
 
 
 def semi_join(df: DataFrame, members: DataFrame, key: str) -> DataFrame:
@@ -74,39 +81,64 @@ def key_filter(keys: DataFrame, *, exact: bool = True) -> Callable[[DataFrame],
     return narrow
 
 
-def hot_keys(df: DataFrame, key: str) -> list:
-    """Key values, null included, that hold more than about ``HOT_KEY_ROWS`` rows."""
+def hot_keys(df: DataFrame, key: str) -> HotKeys:
+    """The keys, null included, with more than about ``HOT_KEY_ROWS`` rows, found by a sample.
+
+    They are planned for a join of ``df``, on the left, to a table with a few rows per key.
+    """
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
-    sample = df.select(key).sample(fraction=fraction, seed=0)
-    return heaviest_keys(sample.groupBy(key).agg((F.count("*") / fraction).alias("load")), key)
+    counts = df.select(key).sample(fraction=fraction, seed=0).groupBy(key).count()
+    return heaviest_keys(counts, key, F.col("count") / fraction, F.lit(1))
+
 
+def heaviest_keys(sizes: DataFrame, key: str, left_rows: Column, right_rows: Column) -> HotKeys:
+    """The keys worth spreading, from a table with each key's rows on the two sides of a join.
 
-def heaviest_keys(loads: DataFrame, key: str) -> list:
-    """The keys worth spreading, from a table with the rows that each key causes as ``load``."""
-    heavy = loads.where(F.col("load") > HOT_KEY_ROWS).orderBy(F.desc("load"))
-    return [row[key] for row in heavy.limit(MAX_SPREAD_KEYS).collect()]
+    A key's larger side is cut, into as many pieces as the work of joining that key calls for.
+    """
+    tasks = _shuffle_tasks(sizes)
+    work = F.greatest(left_rows, F.lit(1.0)) * F.greatest(right_rows, F.lit(1.0))
+    pieces = F.ceil(F.least(work * _PIECES_AT_THRESHOLD / HOT_KEY_ROWS, F.lit(tasks)))
+    heavy = sizes.where(work > HOT_KEY_ROWS).orderBy(work.desc()).limit(MAX_SPREAD_KEYS)
+    return {
+        value: (count, 1) if cut_left else (1, count)
+        for value, count, cut_left in heavy.select(key, pieces, left_rows >= right_rows).collect()
+    }
 
 
 def spread_join(
-    left: DataFrame, right: DataFrame, key: str, hot: Sequence, how: str = "inner"
+    left: DataFrame, right: DataFrame, key: str, hot: HotKeys, how: str = "inner"
 ) -> DataFrame:
     """An inner or left join in which the ``hot`` keys are salted.
 
-    Their left rows are dealt out over all tasks and their right rows copied to each. The result
-    is that of the plain join for any choice of ``hot``.
+    On one side their rows are dealt out into pieces, and on the other copied to each piece. The
+    result is that of the plain join for any choice of ``hot``.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"copied right rows would show in a {how} join")
+    if how != "inner" and (how != "left" or any(pieces > 1 for _, pieces in hot.values())):
+        raise ValueError(f"copied rows would show in this {how} join")
     if not hot:
         return left.join(right, key, how)
-    ways = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
-    # The partition number also parts identical rows, and stays the same when a task is retried.
-    dealt = F.pmod(F.hash(*left.columns, F.spark_partition_id()), F.lit(ways))
-    salted = left.withColumn("_salt", F.when(is_hot | F.isnull(key), dealt).otherwise(0))
-    copies = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
-    copied = right.withColumn("_salt", F.explode(copies))
-    return salted.repartition(ways, key, "_salt").join(copied, [key, "_salt"], how).drop("_salt")
+    schema = f"_hot {left.schema[key].dataType.simpleString()}, _left int, _right int"
+    plan = inline_table(left.sparkSession, [(value, *cut) for value, cut in hot.items()], schema)
+
+    def salted(df: DataFrame, own_pieces: str, other_pieces: str) -> DataFrame:
+        # The partition number also parts identical rows, and stays the same in a retried task.
+        piece = F.pmod(F.hash(*df.columns, "_partition"), own_pieces)
+        return (
+            df.withColumn("_partition", F.spark_partition_id())
+            .join(F.broadcast(plan), F.col(key).eqNullSafe(F.col("_hot")), "left")
+            .fillna(1, [own_pieces, other_pieces])
+            .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col(other_pieces) - 1)))
+            .select(*df.columns, (piece + F.col("_copy")).alias("_salt"))
+            .repartition(_shuffle_tasks(df), key, "_salt")
+        )
+
+    left, right = salted(left, "_left", "_right"), salted(right, "_right", "_left")
+    return left.join(right, [key, "_salt"], how).drop("_salt")
+
+
+def _shuffle_tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _distinct_keys(members: DataFrame, key: str) -> DataFrame:

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.operators import joins
+from tallyworks.sinks.writers import write_table
+from tallyworks.sources.tables import inline_table
 from tests.support import bag, partition_sizes, physical_plan
 
 
@@ -72,6 +74,46 @@ def test_hot_keys_are_found_and_spread(shuffling, monkeypatch):
     assert max(sizes) < sum(sizes) / 7
 
 
-def test_joins_that_would_show_the_copies_are_refused(orders, members):
-    with pytest.raises(ValueError, match="full"):
-        joins.spread_join(orders, members, "id", [1], "full")
+def test_the_larger_side_of_each_key_is_cut_and_the_smaller_copied(shuffling, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
+    rows = [("fan_in", 3000, 2), ("fan_out", 2, 3000), ("dead_end", 2000, 0), ("small", 9, 9)]
+    sizes = inline_table(shuffling, rows, "key string, lefts int, rights int")
+    hot = joins.heaviest_keys(sizes, "key", F.col("lefts"), F.col("rights"))
+    assert hot == {"fan_in": (24, 1), "fan_out": (1, 24), "dead_end": (8, 1)}
+
+    left, right = (
+        sizes.where(f"{side} > 0").selectExpr("key", f"explode(sequence(1, {side})) AS {side}")
+        for side in ("lefts", "rights")
+    )
+    joined = joins.spread_join(left, right, "key", hot)
+    assert bag(joined) == bag(left.join(right, "key"))
+    assert max(partition_sizes(joined)) < 2000
+
+
+@pytest.mark.parametrize(("how", "pieces"), [("full", (2, 1)), ("left", (1, 2))])
+def test_joins_that_would_show_the_copies_are_refused(orders, members, how, pieces):
+    with pytest.raises(ValueError, match=how):
+        joins.spread_join(orders, members, "id", {1: pieces}, how)
+
+
+@pytest.mark.parametrize("limit", ["BROADCAST_KEYS", "BROADCAST_TEXT_BYTES", None])
+def test_a_key_filter_broadcasts_only_within_both_limits(shuffling, monkeypatch, limit):
+    if limit:
+        monkeypatch.setattr(joins, limit, 1)
+    stored, keys = (
+        inline_table(shuffling, [(name,) for name in [None, *names]], "name string")
+        for names in ("abcde", "bdd")
+    )
+    matched = stored.transform(joins.key_filter(keys))
+    assert ("Broadcast" in physical_plan(matched)) == (limit is None)
+    assert bag(matched) == bag(keys.distinct())
+
+    roughly = stored.transform(joins.key_filter(keys, exact=False))
+    assert bag(roughly) - bag(matched) == bag([("c",)] if limit else [])
+    assert stored.transform(joins.key_filter(keys.limit(0))).isEmpty()
+
+
+def test_a_key_filter_hands_its_range_to_the_scan(spark, tmp_path):
+    stored = write_table(spark.range(100), str(tmp_path))
+    narrowed = stored.transform(joins.key_filter(spark.range(20, 31)))
+    assert "GreaterThanOrEqual(id,20),LessThanOrEqual(id,30)" in physical_plan(narrowed)
