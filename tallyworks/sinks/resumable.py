@@ -1,7 +1,7 @@
 """Appending a table unit by unit, so that a stopped load resumes where it was.
 
 All state lies in the target, in folders that readers ignore. ``_staged`` holds the units that
-are not published yet, split off in one pass rather than one scan of the source per unit.
+are not published yet, split off together rather than by one scan of the source per unit.
 ``_finished`` holds a marker for each unit that is complete.
 """
 
@@ -11,20 +11,31 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.session import fetch_list
+from tallyworks.session import MAX_FETCHED_ROWS, fetch_list
 from tallyworks.sinks.files import Files
 from tallyworks.sinks.writers import write_table
 
+ALL_UNITS = MAX_FETCHED_ROWS
+_READY = "_READY"
+
 
 class ResumableLoad:
     """Loads ``rows`` into ``target``, one folder for each value of the column ``unit``.
 
     Units are never-null labels that sort in load order and can name a folder, like ``2026-01``.
     A unit is closed once it is staged: rows that reach the source for it later are not picked up.
+
+    One pass over the source stages all pending units. With ``units_per_pass`` there are more
+    passes, but a stop in the middle of one costs only its own units.
     """
 
-    def __init__(self, rows: DataFrame, unit: str, target: str) -> None:
+    def __init__(
+        self, rows: DataFrame, unit: str, target: str, units_per_pass: int = ALL_UNITS
+    ) -> None:
+        if units_per_pass < 1:
+            raise ValueError(f"a pass must stage at least one unit, not {units_per_pass}")
         self._rows, self._unit, self._target = rows, unit, target
+        self._units_per_pass = units_per_pass
         self._files = Files(rows.sparkSession, target)
         self._staged = posixpath.join(target, "_staged")
         self._finished = posixpath.join(target, "_finished")
@@ -47,7 +58,7 @@ class ResumableLoad:
         self._files.make_folder(self._finished)
         pending = self.pending_units()
         present = set(self._files.names_in(self._target))
-        self._stage([unit for unit in pending if self._folder(unit) not in present])
+        absent = [unit for unit in pending if self._folder(unit) not in present]
         for position, unit in enumerate(pending):
             folder = self._folder(unit)
             destination = posixpath.join(self._target, folder)
@@ -56,6 +67,8 @@ class ResumableLoad:
                 rows = self._rows.where(F.col(self._unit) == unit)
                 write_table(rows.drop(self._unit), destination)
             else:
+                if not self._is_staged(unit):
+                    self._stage(absent[absent.index(unit) :][: self._units_per_pass])
                 self._files.move(posixpath.join(self._staged, folder), destination)
             if confirm and not confirm(unit, pending):
                 return pending[:position]
@@ -66,12 +79,14 @@ class ResumableLoad:
         """The rows that are in the target."""
         return self._rows.sparkSession.read.schema(self._rows.schema).parquet(self._target)
 
+    def _is_staged(self, unit: str) -> bool:
+        needed = (_READY, self._folder(unit))
+        return all(self._files.exists(posixpath.join(self._staged, name)) for name in needed)
+
     def _stage(self, units: list[str]) -> None:
-        needed = {"_READY", *map(self._folder, units)}
-        if units and not needed <= set(self._files.names_in(self._staged)):
-            rows = self._rows.where(F.col(self._unit).isin(units))
-            write_table(rows, self._staged, folders_by=self._unit)
-            self._files.write_text(posixpath.join(self._staged, "_READY"))
+        rows = self._rows.where(F.col(self._unit).isin(units))
+        write_table(rows, self._staged, folders_by=self._unit)
+        self._files.write_text(posixpath.join(self._staged, _READY))
 
     def _folder(self, unit: str) -> str:
         return f"{self._unit}={unit}"

@@ -1,6 +1,7 @@
 """Input tables as streams."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,17 +26,22 @@ def watch_folder(
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    batches: int = REPLAY_BATCHES,
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, for backfills and rehearsals.
 
     A table of enough files is streamed where it lies. Only one with fewer is copied into more.
     """
-    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
+    rows, folder = read_table(spark, data_dir, table).select(*columns), table_path(data_dir, table)
     files = len(rows.inputFiles())
     if files < max(batches, 2):
         folder, batch_rows = new_folder(spark, table), math.ceil(rows.count() / batches)
         pieces = min(spark.sparkContext.defaultParallelism, batch_rows // MIN_ROWS_PER_FILE)
         copy = write_table(rows, folder, max_rows_per_file=math.ceil(batch_rows / max(pieces, 1)))
         files = len(copy.inputFiles())
-    return watch_folder(spark, folder, table, min(math.ceil(files / batches), MAX_FILES_PER_BATCH))
+    files_per_batch = min(math.ceil(files / batches), MAX_FILES_PER_BATCH)
+    return watch_folder(spark, folder, table, files_per_batch).select(*columns)

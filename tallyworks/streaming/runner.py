@@ -1,7 +1,7 @@
 """Starting a streaming query with the settings that all the streaming reports share."""
 
 import posixpath
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -23,6 +23,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Every batch commits every partition of the state. A state that is known to stay small is kept
+# in a few, instead of in the thousands that a large cluster shuffles with.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 def start(
@@ -32,6 +35,7 @@ def start(
     *,
     mode: str = "append",
     every: str | None = None,
+    small_state: bool = False,
 ) -> StreamingQuery:
     """Hand each batch and its number to ``store_batch``, which must tolerate a repeated number.
 
@@ -44,18 +48,24 @@ def start(
         .option("checkpointLocation", posixpath.join(output, "checkpoint"))
         .trigger(**trigger)
     )
-    with _defaults(stream.sparkSession, STATE_DEFAULTS):
+    conf = stream.sparkSession.conf
+    unset = {name: value for name, value in STATE_DEFAULTS.items() if conf.get(name, None) is None}
+    with _settings(stream.sparkSession, SMALL_STATE if small_state else unset):
         return writer.start()
 
 
 @dataclass(frozen=True)
 class Report:
-    """A streaming report: its folder's name, its input table, and how to start and read it."""
+    """A streaming report: its folder's name, its input table, and how to start and read it.
+
+    ``columns`` are those of the table that it needs.
+    """
 
     name: str
     table: str
     start: Callable[[DataFrame, str, str | None], StreamingQuery]
     result: Callable[[SparkSession, str], BatchLog | KeyedTable]
+    columns: Sequence[str] = ("*",)
 
     def run(
         self, spark: SparkSession, data_dir: str, output_dir: str | None, every: str | None
@@ -68,20 +78,23 @@ class Report:
         if output_dir:
             feed = watch_folder(spark, table_path(data_dir, self.table), self.table)
         else:
-            feed = stream_table(spark, data_dir, self.table)
+            feed = stream_table(spark, data_dir, self.table, columns=self.columns)
         output = output_path(spark, output_dir, self.name)
         self.start(feed, output, every).awaitTermination()
         return self.result(spark, output).read()
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Supply unset settings for a moment. A query keeps those that were in force at its start."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a moment. A query keeps those that were in force at its start."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

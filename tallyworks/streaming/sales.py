@@ -16,6 +16,7 @@ from tallyworks.sinks.keyed import KeyedTable
 from tallyworks.sources.tables import read_table
 from tallyworks.streaming.runner import Report, start
 
+FEED = "customer_sales"
 # `cents` is the exact form of `daily_total`, which later sales of the day are added to.
 DAYS_SCHEMA = (
     "customer_id bigint, sale_day date, txn_count bigint, daily_total double, "
@@ -86,7 +87,8 @@ def stream_daily_running_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each customer's daily and running totals current, revising them for late sales."""
-    report = Report("live_running_totals", "customer_sales", start_running_totals, days_table)
+    columns = ("customer_id", "amount", "sale_date", "status")
+    report = Report("live_running_totals", FEED, start_running_totals, days_table, columns)
     return report.run(spark, data_dir, output_dir, every).drop("cents")
 
 
@@ -95,5 +97,6 @@ def stream_vip_txns(
 ) -> DataFrame:
     """Keep each customer's number of sales current, marked against the standing VIP list."""
     start_counts = partial(start_vip_counts, vips=read_table(spark, data_dir, "vip_customers"))
-    report = Report("live_sales_counts", "customer_sales", start_counts, counts_table)
+    columns = ("customer_id", "sale_date")
+    report = Report("live_sales_counts", FEED, start_counts, counts_table, columns)
     return report.run(spark, data_dir, output_dir, every)

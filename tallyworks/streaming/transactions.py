@@ -18,6 +18,7 @@ from tallyworks.sinks.batch_log import BatchLog
 from tallyworks.sinks.keyed import KeyedTable
 from tallyworks.streaming.runner import Report, start
 
+FEED = "raw_transactions"
 RECORD_SCHEMA = (
     "transaction_id bigint, customer_id bigint, amount double, status string, "
     "transaction_date string, channel string"
@@ -104,14 +105,14 @@ def start_quality_monitor(
     table = checks_table(transactions.sparkSession, output)
     dated = transactions.withColumn("ingest_day", arrival_day())
     results = check_groups(dated, rules or daily_rules(), ["ingest_day"])
-    return start(results, output, table.upsert, mode="update", every=every)
+    return start(results, output, table.upsert, mode="update", every=every, small_state=True)
 
 
 def stream_enrich_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Enrich completed transactions as they arrive and append each exactly once."""
-    report = Report("live_enrichment", "raw_transactions", start_enrichment, enriched_table)
+    report = Report("live_enrichment", FEED, start_enrichment, enriched_table, RECORD)
     return report.run(spark, data_dir, output_dir, every)
 
 
@@ -119,7 +120,7 @@ def stream_distinct_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Pass each transaction record on once, however far apart its copies arrive."""
-    report = Report("live_records", "raw_transactions", start_deduplication, records_table)
+    report = Report("live_records", FEED, start_deduplication, records_table, RECORD)
     return report.run(spark, data_dir, output_dir, every)
 
 
@@ -127,7 +128,8 @@ def stream_tier_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the tier summary, with its exact number of channels, current as transactions arrive."""
-    report = Report("live_tier_summary", "raw_transactions", start_tier_summary, summary_table)
+    columns = ("amount", "status", "channel")
+    report = Report("live_tier_summary", FEED, start_tier_summary, summary_table, columns)
     return report.run(spark, data_dir, output_dir, every)
 
 
@@ -135,5 +137,6 @@ def stream_quality_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep three quality rules current for each arrival day, to show when the feed broke."""
-    report = Report("live_quality", "raw_transactions", start_quality_monitor, checks_table)
+    columns = ("customer_id", "amount", "status", "ingested_at")
+    report = Report("live_quality", FEED, start_quality_monitor, checks_table, columns)
     return report.run(spark, data_dir, output_dir, every)

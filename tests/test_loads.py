@@ -12,6 +12,7 @@ from tallyworks.plans.loads.sales import load_sales
 from tallyworks.plans.loads.transactions import monthly_load, transactions_balanced_write
 from tallyworks.sinks.balanced import write_balanced
 from tallyworks.sinks.loads import Load
+from tallyworks.sinks.resumable import ALL_UNITS
 from tallyworks.sources.tables import SCHEMAS, read_sales, read_table, read_transactions
 from tests import awkward_data
 from tests.support import bag, data_files
@@ -107,12 +108,15 @@ def test_the_balanced_write_describes_what_it_stored(spark, any_dir, tmp_path):
     assert bag(stored.drop("month")) == bag(transactions)
 
 
+@pytest.mark.parametrize("per_pass", [2, ALL_UNITS])
 @pytest.mark.parametrize("stop_at", [0, 2, -1])
-def test_a_stopped_load_resumes_from_its_target_alone(spark, awkward_dir, tmp_path, stop_at):
+def test_a_stopped_load_resumes_from_its_target_alone(
+    spark, awkward_dir, tmp_path, stop_at, per_pass
+):
     transactions = read_transactions(spark, awkward_dir)
 
     def load():
-        return monthly_load(transactions, str(tmp_path))
+        return monthly_load(transactions, str(tmp_path), per_pass)
 
     months = load().pending_units()
     done = load().run(confirm=lambda month, _: month != months[stop_at])
