@@ -11,9 +11,10 @@ from tallyworks.plans.loads.sales import compact_sales
 from tallyworks.registry import Query, find_queries, options_of
 from tallyworks.session import build_session
 from tallyworks.sinks.balanced import DEFAULT_ROWS_PER_FILE
+from tallyworks.sinks.files import Files
 from tallyworks.sinks.loads import DEFAULT_BATCH_SIZE, DEFAULT_MODE, MODES, Load
 from tallyworks.sources.synthetic import generate_sales, generate_transactions
-from tallyworks.sources.tables import SCHEMAS, register_views
+from tallyworks.sources.tables import SCHEMAS, register_views, table_path
 
 GENERATORS = {"customer_sales": generate_sales, "raw_transactions": generate_transactions}
 
@@ -59,7 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
     sql = _add_command(commands, "sql", "Run a Spark SQL statement over input tables.", _sql)
     sql.add_argument("statement")
     sql.add_argument("--data-dir", required=True, help="folder of the input tables")
-    sql.add_argument("--tables", nargs="+", choices=SCHEMAS, default=list(SCHEMAS), metavar="NAME")
+    sql.add_argument("--tables", nargs="+", choices=SCHEMAS, metavar="NAME", help="default: all")
 
     load = _add_command(commands, "load", "Copy any Parquet table into a target.", _load)
     load.add_argument("source")
@@ -106,7 +107,9 @@ def _running(query: Query) -> Action:
 
 
 def _sql(spark: SparkSession, chosen: argparse.Namespace) -> DataFrame:
-    register_views(spark, chosen.data_dir, chosen.tables)
+    files = Files(spark, chosen.data_dir)
+    present = [name for name in SCHEMAS if files.exists(table_path(chosen.data_dir, name))]
+    register_views(spark, chosen.data_dir, chosen.tables or present)
     return spark.sql(chosen.statement)
 
 

@@ -49,7 +49,7 @@ def with_ranks(
     edge = sliced.closing_cut()[by]
     summary = sliced.summarize(
         F.count("*").alias("_rows"),
-        F.count_distinct(F.isnull(by), F.coalesce(by, F.lit(0))).alias("_values"),
+        (F.count_distinct(by) + F.bool_or(F.isnull(by)).cast("int")).alias("_values"),
         F.max(by).alias("_first"),
         F.first(edge).alias("_edge"),
         F.count_if(edge.eqNullSafe(F.col(by))).alias("_on_edge"),

@@ -28,9 +28,9 @@ def summarize_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     if "risk_score" in counts.columns:
         # Summed as decimals, so that the mean does not depend on the order of the rows.
         score = F.col("risk_score").cast("decimal(22, 15)")
-        total = F.sum(score * F.col("count").cast("decimal(15, 0)")).cast("double")
+        total = F.sum(score * F.col("count").cast("decimal(15, 0)")).cast("decimal(33, 15)")
         scored = F.sum(F.when(score.isNotNull(), F.col("count")))
-        measures.insert(0, (total / scored).alias("avg_risk_score"))
+        measures.insert(0, (total / scored).cast("double").alias("avg_risk_score"))
     return counts.groupBy(*by, "tier").agg(*measures)
 
 

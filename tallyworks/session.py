@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-DEFAULT_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A job of several reports generates more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 MAX_CONCURRENT_ACTIONS = 8
 MAX_FETCHED_ROWS = 100_000
 

@@ -1,5 +1,7 @@
 """The command line, run inside the tests' session."""
 
+from pathlib import Path
+
 import pytest
 
 from tallyworks import cli
@@ -26,6 +28,11 @@ def test_the_help_lists_every_query(capsys):
     assert set(find_queries()) <= set(capsys.readouterr().out.split())
 
 
+def test_the_readme_describes_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert not [name for name in find_queries() if f"`{name}`" not in readme]
+
+
 @pytest.mark.parametrize("extra", [["--output-dir", "out"], ["--conf", "no_value"]])
 def test_options_that_do_not_apply_are_refused(extra):
     with pytest.raises(SystemExit):
@@ -52,6 +59,7 @@ def test_generated_data_can_be_queried_and_loaded(run, tmp_path):
     run("generate", "raw_transactions", 321, "--save", source)
     count = "SELECT count(*) FROM raw_transactions"
     assert "321" in run("sql", count, "--data-dir", tmp_path, "--tables", "raw_transactions")
+    assert "321" in run("sql", count, "--data-dir", tmp_path)
 
     run("load", source, tmp_path / "copy", "--batch-size", 30)
     sizes = data_files(tmp_path / "copy").values()

@@ -84,6 +84,20 @@ def test_the_rule_sets_agree_on_clean_rows(spark):
     assert comparison.count_disagreements(generate_transactions(spark, 10_000)).isEmpty()
 
 
+def test_the_mean_of_equal_scores_is_that_score(table):
+    schema = "tier string, risk_score double, channel_norm string, count bigint"
+    counts = table([("basic", 0.1, "WEB", 13_581), ("top", 0.9, "WEB", 10**13 + 1)], schema)
+    assert sorted(values(tiers.summarize_counts(counts), "avg_risk_score")) == [0.1, 0.9]
+
+
+def test_row_rules_get_plain_python_values(table):
+    row = (2**53 + 1, math.nan, "é", True, datetime(2026, 1, 2), ["a", None])
+    schema = "a bigint, b double, c string, d boolean, e timestamp_ntz, f array<string>"
+    rule = RowRule("seen", lambda *given: repr(given), tuple("abcdef"))
+    seen = values(apply_rules(table([row, (None,) * 6], schema).coalesce(1), [rule]), "seen")
+    assert seen == [repr(row), repr((None,) * 6)]
+
+
 def test_callers_can_chain_rules_of_their_own(table):
     rules = [
         RowRule("parts", lambda text, mark: text.split(mark), ("text", "mark"), "array<string>"),
