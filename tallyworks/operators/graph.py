@@ -10,7 +10,6 @@ of about as many rows as the graph has links, whatever hubs and cycles it holds.
 """
 
 from collections.abc import Callable
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,21 +102,23 @@ def cycle_groups(links: DataFrame) -> DataFrame:
     whose ends disagree on either lies on no cycle, and the search is repeated without such links.
     """
     state = LoopState(links.sparkSession, "cycle-groups")
+
+    def store(remaining: DataFrame) -> tuple[DataFrame, int]:
+        stored, counts = state.advance(remaining, links=F.count("*"))
+        return stored, counts["links"]
+
     members = links.select(F.col("source").alias("node"), F.col("source").alias("group")).limit(0)
-    for step in cycle(("trim", "trim", "colour")):
-        links, counts = state.advance(links, links=F.count("*"))
-        if not counts["links"]:
-            break
-        if step == "trim":
-            # Turning the graph round keeps its cycles, and lets the next trim take the other end.
+    links, count = store(links)
+    while count:
+        # Reversing the graph keeps its cycles, and lets the second pass trim the other end.
+        for _ in range(2):
             endless = longest_paths(links).where(F.isnull("length")).select("node", F.lit(True))
-            links = reverse(_links_within(links, endless, counts["links"]))
-        else:
-            colours = materialize(_colours(links), "cycle-colours")
-            grouped = F.col("colour.downstream") == F.col("colour.upstream")
-            found = colours.where(grouped).select("node", F.col("colour.upstream").alias("group"))
-            members = members.union(found.where(F.col("node") != F.col("group")))
-            links = _links_within(links, colours.where(~grouped), counts["links"])
+            links, count = store(reverse(_links_within(links, endless, count)))
+        colours = materialize(_colours(links), "cycle-colours")
+        grouped = F.col("colour.downstream") == F.col("colour.upstream")
+        found = colours.where(grouped).select("node", F.col("colour.upstream").alias("group"))
+        members = members.union(found.where(F.col("node") != F.col("group")))
+        links, count = store(_links_within(links, colours.where(~grouped), count))
     leaders = members.select(F.col("group").alias("node"), "group").distinct()
     return members.union(leaders)
 

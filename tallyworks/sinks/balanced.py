@@ -52,10 +52,10 @@ def deal_to_writers(
     plan = inline_table(df.sparkSession, shares, schema)
     # The partition number also parts identical rows, and stays the same when a task is retried.
     lot = F.col(ROW_ID) if ROW_ID in df.columns else F.xxhash64(*df.columns, F.spark_partition_id())
-    writer = F.col("_first") + F.pmod("_lot", "_share").cast("int")
+    writer = F.zeroifnull(F.col("_first") + F.pmod("_lot", "_share").cast("int"))
     return (
         df.withColumn("_lot", lot)
-        .join(F.broadcast(plan), F.col(by).eqNullSafe(F.col("_value")))
+        .join(F.broadcast(plan), F.col(by).eqNullSafe(F.col("_value")), "left")
         .select(*df.drop(ROW_ID).columns, writer.alias("_writer"))
         .repartitionById(max(writers, 1), "_writer")
         .drop("_writer")

@@ -18,6 +18,10 @@ class Files:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether there is a file, and not a folder, at the path."""
+        return self._system.isFile(self._path(path))
+
     def names_in(self, folder: str) -> list[str]:
         """Sorted names of the folder's entries; none if it does not exist."""
         if not self.exists(folder):

@@ -1,10 +1,12 @@
 """Input tables as streams."""
 
 import math
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.sinks.files import Files
 from tallyworks.sinks.workspace import new_folder
 from tallyworks.sinks.writers import write_table
 from tallyworks.sources.tables import SCHEMAS, read_table, table_path
@@ -20,6 +22,10 @@ def watch_folder(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, read with the declared schema of ``table``."""
+    if Files(spark, folder).is_file(folder):
+        # Spark streams a table of a single file only if a pattern names it.
+        parent, name = posixpath.split(folder)
+        folder = posixpath.join(parent, "{" + name + "}")
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips a file that is dated a week before the newest one it has seen.
     return reader.option("maxFileAge", "36500d").parquet(folder)

@@ -40,6 +40,7 @@ def start(
     """Hand each batch and its number to ``store_batch``, which must tolerate a repeated number.
 
     The query catches up and ends, or keeps running if ``every`` is an interval like ``1 minute``.
+    The session's settings change while it starts, so plan nothing on another thread meanwhile.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
@@ -72,8 +73,8 @@ class Report:
     ) -> DataFrame:
         """Bring the report up to date and return it, or keep it so at the interval ``every``.
 
-        With an ``output_dir`` the input table must be a folder, and each run takes in the files
-        that arrived since the last. Without one, the whole table is replayed into the workspace.
+        With an ``output_dir`` each run takes in the files that arrived since the last. Without
+        one, the whole table is replayed into the workspace.
         """
         if output_dir:
             feed = watch_folder(spark, table_path(data_dir, self.table), self.table)

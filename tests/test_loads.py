@@ -90,6 +90,12 @@ def test_balanced_files_whatever_the_split_and_skew(spark, tmp_path):
     assert_well_filled(folders["part=large"], 500)
 
 
+def test_outdated_sizes_lose_no_row_and_break_no_limit(spark, tmp_path):
+    rows = spark.range(90).withColumn("part", F.col("id") % 3)
+    assert bag(write_balanced(rows, str(tmp_path), "part", 20, sizes={0: 1})) == bag(rows)
+    assert max(data_files(tmp_path).values()) <= 20
+
+
 def test_the_balanced_write_describes_what_it_stored(spark, any_dir, tmp_path):
     transactions = read_transactions(spark, any_dir)
     limit = transactions.count() // 30 + 1

@@ -9,6 +9,7 @@ from tallyworks.sources.tables import read_table, table_path
 from tallyworks.streaming.contracts import quarantine_table, stream_contract_registry
 from tallyworks.streaming.feeds import stream_table
 from tallyworks.streaming.runner import STATE_DEFAULTS, start
+from tallyworks.streaming.transactions import stream_quality_monitor
 from tests import awkward_data
 from tests.support import assert_matches_sql, bag, values
 
@@ -59,6 +60,14 @@ def test_each_document_is_either_registered_or_quarantined_untouched(spark, tmp_
     assert all(values(quarantined, "errors"))
 
 
+def test_a_table_of_one_file_is_taken_in_once(spark, awkward_dir, tmp_path):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    for _ in range(2):
+        checks = stream_quality_monitor(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(checks, awkward_dir, expected_sql(stream_quality_monitor))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 def test_a_stored_table_is_replayed_whole_in_several_batches(spark, small_dir, tmp_path):
     sizes = []
     stream = stream_table(spark, small_dir, "customer_sales", batches=4)
