@@ -5,6 +5,7 @@ a single trip. Built-in expressions are fastest, batch rules come next and row r
 """
 
 import sys
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Any
@@ -23,39 +24,40 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass(frozen=True)
-class RowRule:
-    """``function`` is called once per row with the values of ``inputs``; null is ``None``."""
+class PythonRule(ABC):
+    """A ``function`` of the columns ``inputs`` that gives the column ``output``."""
 
     output: str
     function: Callable[..., Any]
     inputs: tuple[str, ...]
-    result_type: str = "string"
+    result_type: DataType | str = "string"
 
+    @abstractmethod
     def column(self) -> Column:
         """The rule as an expression."""
-        function, arrow_type = self.function, to_arrow_type(DataType.fromDDL(self.result_type))
+
+
+class RowRule(PythonRule):
+    """``function`` is called once per row with the values of ``inputs``; null is ``None``."""
+
+    def column(self) -> Column:
+        function, kind = self.function, self.result_type
+        arrow_type = to_arrow_type(DataType.fromDDL(kind) if isinstance(kind, str) else kind)
 
         def row_rule(*batches: pa.Array) -> pa.Array:
             return pa.array(list(map(function, *map(_python_values, batches))), arrow_type)
 
-        return F.arrow_udf(row_rule, self.result_type)(*self.inputs)
+        return F.arrow_udf(row_rule, kind)(*self.inputs)
 
 
-@dataclass(frozen=True)
-class BatchRule:
+class BatchRule(PythonRule):
     """``function`` maps one pandas Series per input to as many results.
 
     As always in pandas, a null number arrives as NaN. Batches are cut anywhere, so a result must
     depend on its own row only.
     """
 
-    output: str
-    function: Callable[..., Any]
-    inputs: tuple[str, ...]
-    result_type: str = "string"
-
     def column(self) -> Column:
-        """The rule as an expression."""
         function = self.function
 
         def batch_rule(*batches: pd.Series) -> pd.Series:
@@ -64,9 +66,6 @@ class BatchRule:
         return F.pandas_udf(batch_rule, self.result_type)(*self.inputs)
 
 
-PythonRule = RowRule | BatchRule
-
-
 def apply_rules(df: DataFrame, rules: Iterable[PythonRule]) -> DataFrame:
     """Add each rule's output column. A rule may read the output of an earlier one."""
     for rule in rules:

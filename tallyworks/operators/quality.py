@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.money import is_finite
+from tallyworks.operators.distinct import count_different
 from tallyworks.operators.joins import anti_join
 
 
@@ -58,9 +59,13 @@ def enough_rows(name: str, threshold: float = 1) -> Rule:
 
 
 def repeated_keys(name: str, key: str, threshold: float = 0) -> Rule:
-    """At most this many rows may repeat the key of another. Only the key is shuffled."""
-    surplus = F.zeroifnull(F.sum(F.col("count") - 1))
-    return Rule(name, surplus, threshold, prepare=lambda df: df.groupBy(key).count())
+    """At most this many rows may repeat the key of another. Null is a key too."""
+    surplus = F.col("rows") - F.col("keys") - (F.col("nulls") > 0).cast("int")
+
+    def counted(df: DataFrame) -> DataFrame:
+        return count_different(df, key, "keys", rows=F.lit(1), nulls=F.isnull(key).cast("int"))
+
+    return Rule(name, F.zeroifnull(F.sum(surplus)), threshold, prepare=counted)
 
 
 def orphans(name: str, key: str, parents: DataFrame, threshold: float = 0) -> Rule:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_label
+from tallyworks.operators.distinct import count_different
 from tallyworks.plans.transactions.versions import latest_versions
 from tallyworks.sinks.balanced import DEFAULT_ROWS_PER_FILE, describe_layout, write_balanced
 from tallyworks.sinks.keyed import KeyedTable
@@ -18,7 +19,7 @@ def write_monthly(
     """Write a folder of well-filled files per arrival month, and describe what is stored."""
     monthly = transactions.withColumn("month", month_label("ingested_at"))
     stored = write_balanced(monthly, target, "month", max_rows_per_file)
-    ids = stored.groupBy("month").agg(F.count_distinct("transaction_id").alias("transactions"))
+    ids = count_different(stored, "transaction_id", "transactions", by=["month"])
     described = describe_layout(stored, "month").join(ids, "month")
     return described.select("month", "row_count", "transactions", "files", "largest_file_rows")
 

@@ -11,7 +11,7 @@ from tallyworks.functions.money import from_cents
 from tallyworks.operators.joins import flag_members
 from tallyworks.operators.windows import running_sum
 from tallyworks.plans.sales.days import customer_timeline
-from tallyworks.plans.sales.totals import completed
+from tallyworks.plans.sales.totals import completed, roll_up
 from tallyworks.sinks.keyed import KeyedTable
 from tallyworks.sources.tables import read_table
 from tallyworks.streaming.runner import Report, start
@@ -37,13 +37,17 @@ def counts_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def revise_days(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The customer days that new completed sales change: their own and every later one."""
+    """The customer days that new completed sales change: their own and every later one.
+
+    The new sales are summed by day first. The calendar then bounds every customer, and the stored
+    days are shuffled once, for the merge and the running total together.
+    """
     keys = ["customer_id", "sale_day"]
     old = stored.select(*keys, "txn_count", "cents", F.lit(0).alias("arrivals"))
-    new = arrivals.select(*keys, "txns", "cents", F.lit(1))
+    new = roll_up(arrivals, *keys).select(*keys, "txns", "cents", F.lit(1))
     sums = [F.sum(name).alias(name) for name in ("txn_count", "cents", "arrivals")]
     timeline = customer_timeline()
-    days = old.union(new).groupBy(*keys).agg(*sums)
+    days = old.union(new).repartition("customer_id").groupBy(*keys).agg(*sums)
     return days.withColumns(
         {
             "daily_total": from_cents("cents"),
@@ -61,7 +65,7 @@ def start_running_totals(sales: DataFrame, output: str, every: str | None = None
         stored = table.read(before=batch, matching=arrivals.select("customer_id"))
         table.upsert(revise_days(stored, arrivals), batch)
 
-    arrivals = completed(sales).select("customer_id", "sale_day", "txns", "cents")
+    arrivals = completed(sales).select("customer_id", "sale_day", "txns", "priced", "cents")
     return start(arrivals, output, store, every=every)
 
 

@@ -3,7 +3,9 @@
 import math
 from datetime import datetime
 
+import pandas as pd
 import pytest
+from pyspark.sql.types import DoubleType, StringType
 
 from tallyworks.functions.bands import Bands
 from tallyworks.operators.python_rules import BatchRule, RowRule, apply_rules
@@ -98,6 +100,16 @@ def test_row_rules_get_plain_python_values(table):
     assert seen == [repr(row), repr((None,) * 6)]
 
 
+def test_rules_can_declare_spark_types_and_return_categories(table):
+    rules = [
+        RowRule("half", lambda n: n and n / 2, ("n",), DoubleType()),
+        BatchRule("size", lambda n: pd.cut(n, [0, 5, 9], labels=["S", "L"]), ("n",), StringType()),
+    ]
+    assert bag(apply_rules(table([(5,), (6,), (None,)], "n int"), rules)) == bag(
+        [(5, 2.5, "S"), (6, 3.0, "L"), (None, None, None)]
+    )
+
+
 def test_callers_can_chain_rules_of_their_own(table):
     rules = [
         RowRule("parts", lambda text, mark: text.split(mark), ("text", "mark"), "array<string>"),
