@@ -81,40 +81,33 @@ def least_reachable(links: DataFrame, labels: DataFrame) -> DataFrame:
 
 def longest_paths(links: DataFrame) -> DataFrame:
     """The ``length`` of the longest path from each ``node``; null if it reaches a cycle."""
-    starts = nodes_of(links).withColumn("value", F.lit(0).cast("bigint"))
-    terms = _link_terms(links, F.lit(1)).unionByName(starts, allowMissingColumns=True)
-    # Each step finishes at least one node, unless all that are still waiting reach a cycle.
-    solved = _solve(
-        terms,
-        best=F.max,
-        extend=lambda near, far: F.least(near + far, F.lit(_ENDLESS)),
-        settled=lambda before, after: after["waiting"] == before.get("waiting"),
-    )
-    return solved.groupBy("node").agg(F.when(F.count("via") == 0, F.max("value")).alias("length"))
+    length = F.when(F.count("via") == 0, F.max("value"))
+    return _follow_paths(links).groupBy("node").agg(length.alias("length"))
 
 
 def cycle_groups(links: DataFrame) -> DataFrame:
     """Each ``node`` on a cycle, with a ``group`` shared by the nodes that reach one another.
 
-    The nodes that reach no cycle are dropped, and then those that no cycle reaches. The others
-    get a pseudo-random priority, and each learns the best one downstream and the best one
-    upstream of it. Where the two are the same node, it lies on a cycle with that node. A link
-    whose ends disagree on either lies on no cycle, and the search is repeated without such links.
+    All paths are followed until only endless ones are left. Every group then holds the tip of
+    one. The tips get a pseudo-random priority, and each node learns the best one downstream and
+    the best one upstream of it. Where the two are the same, it lies on a cycle with that tip.
+    A link whose ends disagree on either lies on no cycle, and the search is repeated without it.
     """
     state = LoopState(links.sparkSession, "cycle-groups")
 
     def store(remaining: DataFrame) -> tuple[DataFrame, int]:
-        stored, counts = state.advance(remaining, links=F.count("*"))
+        stored, counts = state.advance(remaining.select("source", "target"), links=F.count("*"))
         return stored, counts["links"]
 
     members = links.select(F.col("source").alias("node"), F.col("source").alias("group")).limit(0)
     links, count = store(links)
     while count:
-        # Reversing the graph keeps its cycles, and lets the second pass trim the other end.
-        for _ in range(2):
-            endless = longest_paths(links).where(F.isnull("length")).select("node", F.lit(True))
-            links, count = store(reverse(_links_within(links, endless, count)))
-        colours = materialize(_colours(links), "cycle-colours")
+        endless = _follow_paths(links).where(F.isnotnull("via"))
+        starts = endless.select(F.col("node").alias("target")).distinct()
+        links, count = store(_lookup(links, starts, "target", count))
+        if not count:
+            break
+        colours = materialize(_colours(links, endless.select("via").distinct()), "cycle-colours")
         grouped = F.col("colour.downstream") == F.col("colour.upstream")
         found = colours.where(grouped).select("node", F.col("colour.upstream").alias("group"))
         members = members.union(found.where(F.col("node") != F.col("group")))
@@ -139,6 +132,19 @@ def _link_terms(links: DataFrame, value: Column) -> DataFrame:
     )
 
 
+def _follow_paths(links: DataFrame) -> DataFrame:
+    """The terms of each node's longest path. Only a node that reaches a cycle keeps a ``via``."""
+    starts = nodes_of(links).withColumn("value", F.lit(0).cast("bigint"))
+    terms = _link_terms(links, F.lit(1)).unionByName(starts, allowMissingColumns=True)
+    # Each step finishes at least one node, unless all that are still waiting reach a cycle.
+    return _solve(
+        terms,
+        best=F.max,
+        extend=lambda near, far: F.least(near + far, F.lit(_ENDLESS)),
+        settled=lambda before, after: after["waiting"] == before.get("waiting"),
+    )
+
+
 def _solve(
     terms: DataFrame,
     best: Callable[[Column], Column],
@@ -218,17 +224,20 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return forward.union(backward)
 
 
-def _colours(links: DataFrame) -> DataFrame:
-    """Each node's ``colour``: the nodes of best priority ``downstream`` and ``upstream`` of it."""
-    graph = _both_ways(links)
+def _colours(links: DataFrame, tips: DataFrame) -> DataFrame:
+    """Each node's ``colour``: the best of the ``tips`` ``downstream`` and ``upstream`` of it."""
     name, forward = F.col("node.name"), F.col("node.forward")
-    priorities = nodes_of(graph).withColumn("value", F.struct(F.xxhash64(name).alias("lot"), name))
+    priorities = (
+        tips.withColumn("way", F.explode(F.lit([True, False])))
+        .select(_facing("via", F.col("way")).alias("node"))
+        .withColumn("value", F.struct(F.xxhash64(name).alias("lot"), name))
+    )
     best = F.col("value.name")
     colour = F.struct(
         F.max(F.when(forward, best)).alias("downstream"),
         F.max(F.when(~forward, best)).alias("upstream"),
     )
-    reached = least_reachable(graph, priorities)
+    reached = least_reachable(_both_ways(links), priorities)
     return reached.groupBy(name.alias("node")).agg(colour.alias("colour"))
 
 
@@ -237,5 +246,4 @@ def _links_within(links: DataFrame, colours: DataFrame, link_count: int) -> Data
     coloured = links
     for end in ("source", "target"):
         coloured = _lookup(coloured, colours.toDF(end, f"{end}_colour"), end, link_count)
-    same_colour = F.col("source_colour") == F.col("target_colour")
-    return coloured.where(same_colour).select("source", "target")
+    return coloured.where(F.col("source_colour") == F.col("target_colour"))

@@ -76,6 +76,8 @@ class Report:
         With an ``output_dir`` each run takes in the files that arrived since the last. Without
         one, the whole table is replayed into the workspace.
         """
+        if every and not output_dir:
+            raise ValueError("a report that keeps running needs an output_dir to resume from")
         if output_dir:
             feed = watch_folder(spark, table_path(data_dir, self.table), self.table)
         else:

@@ -68,13 +68,14 @@ def start_deduplication(
     """Append each distinct record the first time that it is seen.
 
     The stored table is the memory: as no copy is ever too late, a state store would have to hold
-    all of it a second time. A batch looks only at the stored rows in its own range of ids.
+    all of it a second time. Its files are sorted by id, so a batch reads only its own id range.
     """
     table = records_table(transactions.sparkSession, output)
 
     def store(arrivals: DataFrame, batch: int) -> None:
         same_ids = key_filter(arrivals.select("transaction_id"), exact=False)
-        table.append(unseen_records(arrivals, same_ids(table.read(before=batch))), batch)
+        unseen = unseen_records(arrivals, same_ids(table.read(before=batch)))
+        table.append(unseen.sortWithinPartitions("transaction_id"), batch)
 
     return start(transactions.select(*RECORD), output, store, every=every)
 

@@ -74,6 +74,11 @@ def test_groups_are_trimmed_before_the_shuffle(plan_of, name):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(name))
 
 
+def test_the_best_days_need_one_shuffle_after_the_daily_sums(plan_of):
+    shuffles = re.findall(r"Exchange (\w+)", plan_of("top_sales_days"))
+    assert shuffles == ["rangepartitioning", "hashpartitioning"]
+
+
 def test_the_first_rows_are_taken_without_a_shuffle(plan_of):
     plan = plan_of("running_total_first20")
     assert "TakeOrderedAndProject" in plan

@@ -68,6 +68,11 @@ def test_a_table_of_one_file_is_taken_in_once(spark, awkward_dir, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
 
 
+def test_a_replay_cannot_be_kept_running(spark, awkward_dir):
+    with pytest.raises(ValueError, match="output_dir"):
+        stream_quality_monitor(spark, awkward_dir, every="1 second")
+
+
 def test_a_stored_table_is_replayed_whole_in_several_batches(spark, small_dir, tmp_path):
     sizes = []
     stream = stream_table(spark, small_dir, "customer_sales", batches=4)

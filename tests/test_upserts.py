@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tallyworks.operators import joins
 from tallyworks.plans.loads.transactions import current_versions, merge_delivery
 from tallyworks.plans.transactions.versions import latest_versions
 from tallyworks.sinks import keyed
@@ -33,6 +34,16 @@ def test_upserts_behave_like_a_dictionary_in_bounded_space(table, stored, tmp_pa
     assert len(list((tmp_path / "table").iterdir())) == 6
 
 
+def test_a_writer_never_removes_the_commits_of_another(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "FULL_EVERY", 1)
+    for commits in ([0], [1, 2, 3]):
+        writer = keyed.KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+        for commit in commits:
+            writer.upsert(table([(commit, "kept")], SCHEMA))
+    assert {folder.name for folder in tmp_path.iterdir()} == {"commit-0", "commit-2", "commit-3"}
+    assert bag(writer.read()) == bag((commit, "kept") for commit in range(4))
+
+
 def test_a_repeated_commit_replaces_itself_and_a_gap_is_refused(table, stored):
     stored.upsert(table([(1, "kept")], SCHEMA), 0)
     stored.upsert(table([(2, "first try")], SCHEMA), 1)
@@ -57,7 +68,11 @@ def test_an_upsert_that_stops_halfway_does_not_show(table, stored, monkeypatch):
     assert bag(stored.read()) == bag([(1, "old"), (2, "new")])
 
 
-def test_deliveries_merge_in_any_order_and_a_replay_writes_no_row(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("broadcast_keys", [0, joins.BROADCAST_KEYS])
+def test_deliveries_merge_in_any_order_and_a_replay_writes_no_row(
+    spark, awkward_dir, tmp_path, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", broadcast_keys)
     transactions = read_transactions(spark, awkward_dir)
     target = current_versions(spark, str(tmp_path))
     for part in (2, 0, 1):

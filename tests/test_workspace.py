@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.session import fetch_list, run_together
+from tallyworks.sinks.files import OwnFolder
 from tallyworks.sinks.workspace import LoopState, new_folder
 
 
@@ -38,6 +39,11 @@ def test_a_loop_keeps_only_its_latest_version(spark):
     assert not Path(first_file.removeprefix("file:")).exists()
 
 
+def test_a_folder_that_exists_already_cannot_be_claimed_for_removal(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        OwnFolder(spark, str(tmp_path))
+
+
 def test_all_actions_finish_before_a_failure_is_raised(spark):
     seen = []
 
