@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tallyworks.sources.tables import inline_table
 
@@ -42,7 +43,7 @@ def anti_join(df: DataFrame, members: DataFrame, key: str) -> DataFrame:
 def flag_members(
     df: DataFrame, members: DataFrame, key: str, flag: str, *, unique_keys: bool = False
 ) -> DataFrame:
-    """Add the boolean ``flag``: whether the row's fixed-width key occurs in ``members``.
+    """Add the boolean ``flag``: whether the row's key occurs in ``members``.
 
     A short list is broadcast, and the rows do not move. A long one is joined by shuffle with
     the hot keys of ``df`` spread out. ``unique_keys`` promises that there are none to look for.
@@ -50,7 +51,7 @@ def flag_members(
     marked = _distinct_keys(members, key).withColumn(flag, F.lit(True))
     if unique_keys:
         joined = df.join(marked, key, "left")
-    elif members.count() <= BROADCAST_KEYS:
+    elif members.agg(_fit_to_broadcast(members, key)).first()[0]:
         joined = df.join(F.broadcast(marked), key, "left")
     else:
         joined = spread_join(df, marked, key, hot_keys(df, key), "left")
@@ -66,10 +67,10 @@ def key_filter(keys: DataFrame, *, exact: bool = True) -> Callable[[DataFrame],
     """
     ((name, kind),) = keys.dtypes
     key, wanted = F.col(name), keys.distinct()
-    width = F.octet_length(key) if kind == "string" else F.lit(0)
-    sizes = [F.min(key), F.max(key), F.count("*"), F.zeroifnull(F.sum(width))]
-    low, high, count, text_bytes = (wanted if exact else keys).agg(*sizes).first()
-    few = count <= BROADCAST_KEYS and text_bytes <= BROADCAST_TEXT_BYTES
+    # The ends are fetched as text, which keeps Python's time zone away from them.
+    ends = [end(key).cast("string") for end in (F.min, F.max)]
+    few, *texts = (wanted if exact else keys).agg(_fit_to_broadcast(keys, name), *ends).first()
+    low, high = (F.lit(text).cast(kind) for text in texts)
     wanted = (F.broadcast(wanted) if few else wanted).toDF("_wanted")
 
     def narrow(stored: DataFrame) -> DataFrame:
@@ -137,6 +138,12 @@ def spread_join(
     return left.join(right, [key, "_salt"], how).drop("_salt")
 
 
+def _fit_to_broadcast(df: DataFrame, key: str) -> Column:
+    """An aggregate: whether the table's keys are few and short enough."""
+    width = F.octet_length(key) if isinstance(df.schema[key].dataType, StringType) else F.lit(0)
+    return (F.count("*") <= BROADCAST_KEYS) & (F.zeroifnull(F.sum(width)) <= BROADCAST_TEXT_BYTES)
+
+
 def _shuffle_tasks(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

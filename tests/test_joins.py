@@ -61,6 +61,12 @@ def test_a_long_list_is_not_broadcast(shuffling, monkeypatch):
     assert "Broadcast" not in physical_plan(long)
 
 
+def test_a_short_list_of_long_text_is_not_broadcast(shuffling, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_TEXT_BYTES", 100)
+    names = shuffling.range(3).selectExpr("repeat(string(id), 40) AS name")
+    assert "Broadcast" not in physical_plan(joins.flag_members(names, names, "name", "listed"))
+
+
 def test_hot_keys_are_found_and_spread(shuffling, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
     left = skewed(shuffling, 30_000)
@@ -117,3 +123,9 @@ def test_a_key_filter_hands_its_range_to_the_scan(spark, tmp_path):
     stored = write_table(spark.range(100), str(tmp_path))
     narrowed = stored.transform(joins.key_filter(spark.range(20, 31)))
     assert "GreaterThanOrEqual(id,20),LessThanOrEqual(id,30)" in physical_plan(narrowed)
+
+
+def test_a_key_filter_does_not_depend_on_the_time_zone(shuffling):
+    shuffling.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    hours = shuffling.range(24).selectExpr("TIMESTAMP_NTZ '2026-01-01' + INTERVAL 1 HOUR * id AS t")
+    assert bag(hours.transform(joins.key_filter(hours))) == bag(hours)
