@@ -139,3 +139,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     tails = first_bytes(chunks[starts[word] + 8 * place], lengths[word] - 8 * place)
     np.add.at(hashes, word, mix(mix(tails) + place.view(np.uint64)))
     return mix(hashes + lengths.view(np.uint64)), np.searchsorted(starts, offsets)
+
+
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    """Log odds as probabilities, in a form that cannot overflow."""
+    return (1 + np.tanh(log_odds / 2)) / 2

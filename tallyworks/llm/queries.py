@@ -1,17 +1,23 @@
 """Each corpus operator applied to the whole of its table, with one row of figures per document."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.corpus import read_documents
+from tallyworks.llm.corpus import read_corpus_table, read_documents
+from tallyworks.llm.decontamination import find_contamination
+from tallyworks.llm.language_model import score_documents
+from tallyworks.llm.licenses import scan_licenses
 from tallyworks.llm.mixing import mix_sources
 from tallyworks.llm.near_duplicates import near_duplicate_classes
+from tallyworks.llm.pages.extraction import extract_main_text
+from tallyworks.llm.quality_model import train_quality_model
 from tallyworks.llm.quality_rules import judge_quality
 from tallyworks.llm.repeats import remove_repeats
 from tallyworks.llm.sharding import write_shuffled_shards
 from tallyworks.sinks.workspace import output_path
 
 SHARDS = 40
+QUALITY_CUTOFF = 0.3
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +43,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and its length."""
+    texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality. The labels of a fifth of the ids are held out."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0, of=5)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scores = train_quality_model(docs, labels, metadata=["n_chars"]).score(docs)
+    predicted = (F.col("score") >= QUALITY_CUTOFF).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether the rules of its language and source keep it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -44,6 +65,16 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and the sentences that show them."""
+    return scan_licenses(read_documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a model of the corpus. A seventh of the ids is held out."""
+    return score_documents(read_documents(spark, data_dir), _in_fold(2, of=7))
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the documents as 40 shuffled shards of equal length, and list what the files hold."""
     path = output_path(spark, output_dir, "shards")
@@ -60,7 +91,18 @@ def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes the benchmark, and which of its items."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return find_contamination(read_documents(spark, data_dir), benchmark)
+
+
 def cyclic_weights(docs: DataFrame) -> DataFrame:
     """The weights 1, 2, 3, 1, ... for the sources in the order of their names, null last."""
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
     return docs.select("source").distinct().withColumn("weight", (place - 1) % 3 + 1)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the checksum of ``doc_id`` leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
