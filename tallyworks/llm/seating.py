@@ -92,9 +92,10 @@ def _step(
     """
     bounds = arrays.offsets_of(seating.tables)
     first, last = bounds[:-1], bounds[1:] - 1
-    passed = (np.cumsum(seating.sizes) + random.integers(STEPS_PER_SWEEP)) // STEPS_PER_SWEEP
-    sizes = seating.sizes - np.diff(passed, prepend=0)
-    movers = np.diff(passed[last], prepend=0)
+    phase = np.repeat(random.integers(STEPS_PER_SWEEP, size=len(first)), seating.tables)
+    ends = np.cumsum(seating.sizes) + phase
+    leaving = ends // STEPS_PER_SWEEP - (ends - seating.sizes) // STEPS_PER_SWEEP
+    sizes, movers = seating.sizes - leaving, np.add.reduceat(leaving, first)
 
     appeal = np.maximum(sizes - prior.discount, 0)
     occupied = np.diff(np.cumsum(sizes > 0)[last], prepend=0)
