@@ -13,10 +13,10 @@ import numpy as np
 from tallyworks.llm import arrays
 
 _BATCH_ROWS = 32
-_LEARNING_RATE = 0.08
+_LEARNING_RATE = 0.2
 _VECTOR_RATE = 0.01
 _DECAY = 0.02
-_LEAST_UPDATES = 400
+_LEAST_UPDATES = 150
 
 
 class SparseRows(NamedTuple):

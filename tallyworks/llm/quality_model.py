@@ -1,6 +1,6 @@
 """A quality classifier: a factorisation machine over hashed words, structure and metadata.
 
-Each structure statistic is one of several features, by its order of magnitude. The interactions
+Each structure statistic is a feature itself, and another by its order of magnitude. The interactions
 let the model learn, for example, that many symbols are fine beside some words and not others.
 """
 
@@ -34,8 +34,10 @@ BYTE_CLASSES = (
     b" \t",
 )
 _STATISTICS = len(BYTE_CLASSES) + 4
-_MAGNITUDES = 32
-FEATURES = WORD_FEATURES + METADATA_FEATURES + _STATISTICS * _MAGNITUDES
+_MAGNITUDES = 20
+FEATURES = WORD_FEATURES + METADATA_FEATURES + _STATISTICS * (_MAGNITUDES + 1)
+# Brings a share of a few percent to about the size of the other features.
+_SHARE_SCALE = 4
 
 
 @dataclass(frozen=True)
@@ -108,14 +110,16 @@ def features(texts: pa.Array, metadata: pa.Array) -> SparseRows:
             np.column_stack([*of_words, lengths > 0]) / np.maximum(lengths, 1)[:, None],
         ]
     )
-    magnitude = np.minimum(-1.5 * np.log2(np.maximum(shares, 1e-9)), _MAGNITUDES - 1).astype(int)
+    magnitude = np.minimum(-np.log2(np.maximum(shares, 1e-9)), _MAGNITUDES - 1).astype(int)
     structure = WORD_FEATURES + METADATA_FEATURES + np.arange(_STATISTICS) * _MAGNITUDES + magnitude
     described = WORD_FEATURES + metadata.flatten().to_numpy().reshape(len(texts), -1)
-    others = (everyone[:, None] * FEATURES + np.hstack([described, structure])).ravel()
+    graded = np.broadcast_to(np.arange(FEATURES - _STATISTICS, FEATURES), shares.shape)
+    others = (everyone[:, None] * FEATURES + np.hstack([described, structure, graded])).ravel()
+    sizes = np.hstack([np.ones(described.shape), np.ones(shares.shape), _SHARE_SCALE * shares**0.5])
 
     after = np.searchsorted(keys, others)
     keys = np.insert(keys, after, others)
-    values = np.insert(np.sqrt(repeats / lengths[row]), after, 1).astype(np.float32)
+    values = np.insert(np.sqrt(repeats / lengths[row]), after, sizes.ravel()).astype(np.float32)
     row_offsets = arrays.offsets_of(np.bincount(keys // FEATURES))
     return SparseRows((keys % FEATURES).astype(np.int32), values, row_offsets)
 

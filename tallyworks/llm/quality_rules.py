@@ -48,7 +48,7 @@ RULES = (
     Rule("symbols", "n_symbols", "n_words", 0.03),
     Rule("capitals", "n_capitals", "word_chars", 0.06),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", 0.1),
-    Rule("word_length", "word_chars", "n_words", 0.7, both_sides=True),
+    Rule("word_length", "word_chars", "n_words", 1.0, both_sides=True),
 )
 
 
