@@ -1,7 +1,7 @@
 """Small helpers shared by the column builders."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -20,6 +20,16 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Disjunction of any number of conditions; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often and wherever it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
 def no_labels() -> Column:
     """An empty list of text."""
     return F.array().cast("array<string>")

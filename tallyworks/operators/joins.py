@@ -9,8 +9,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegralType, StringType
 
+from tallyworks.functions.columns import any_of
 from tallyworks.sources.tables import inline_table
 
 # For each hot key, the pieces that its left and its right rows are cut into. One of them is 1.
@@ -20,11 +21,12 @@ HotKeys = Mapping[Any, tuple[int, int]]
 BROADCAST_KEYS = 2_000_000
 # Keys of text must also stay within this many bytes.
 BROADCAST_TEXT_BYTES = 32 * 2**20
-# A key is hot beyond this many rows. The heaviest are spread; the rest join the ordinary way.
+# A key is hot beyond this many rows.
 HOT_KEY_ROWS = 500_000
-MAX_SPREAD_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _PIECES_AT_THRESHOLD = 4
+# Keys this close to the median share its range.
+_NEAR_KEYS = 1024
 
 
 def semi_join(df: DataFrame, members: DataFrame, key: str) -> DataFrame:
@@ -40,41 +42,50 @@ def anti_join(df: DataFrame, members: DataFrame, key: str) -> DataFrame:
     return df.join(_distinct_keys(members, key), key, "left_anti")
 
 
-def flag_members(
-    df: DataFrame, members: DataFrame, key: str, flag: str, *, unique_keys: bool = False
-) -> DataFrame:
-    """Add the boolean ``flag``: whether the row's key occurs in ``members``.
+def attach(df: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """Left join to a table with one narrow row per key.
 
-    A short list is broadcast, and the rows do not move. A long one is joined by shuffle with
-    the hot keys of ``df`` spread out. ``unique_keys`` promises that there are none to look for.
+    A short table is broadcast, and the rows do not move. A long one is joined by shuffle with
+    the hot keys of ``df`` spread out.
     """
+    if per_key.agg(_fit_to_broadcast(per_key, key)).first()[0]:
+        return df.join(F.broadcast(per_key), key, "left")
+    return spread_join(df, per_key, key, hot_keys(df, key), "left")
+
+
+def flag_members(df: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add the boolean ``flag``: whether the row's key occurs in ``members``."""
     marked = _distinct_keys(members, key).withColumn(flag, F.lit(True))
-    if unique_keys:
-        joined = df.join(marked, key, "left")
-    elif members.agg(_fit_to_broadcast(members, key)).first()[0]:
-        joined = df.join(F.broadcast(marked), key, "left")
-    else:
-        joined = spread_join(df, marked, key, hot_keys(df, key), "left")
-    return joined.select(*df.columns, F.isnotnull(flag).alias(flag))
+    return attach(df, marked, key).select(*df.columns, F.isnotnull(flag).alias(flag))
 
 
 def key_filter(keys: DataFrame, *, exact: bool = True) -> Callable[[DataFrame], DataFrame]:
     """A step that narrows a stored table to the values of the one-column table ``keys``.
 
-    The range of the keys reaches the scan, which skips the files outside it. The rest is matched
-    by broadcast if the keys are few, and otherwise by shuffle; here null does match null. A caller
-    about to shuffle the rows anyway can do without ``exact``, and then gets the whole range.
+    Ranges that cover the keys reach the scan, which skips the files and pages outside them. Whole
+    numbers get a range for each order of magnitude of their distance from the median, so a stray
+    id does not drag in everything between itself and the others. The rest is matched by broadcast
+    if the keys are few, and otherwise by shuffle; here null does match null. A caller about to
+    shuffle the rows anyway can do without ``exact``, and then gets the whole ranges.
     """
     ((name, kind),) = keys.dtypes
-    key, wanted = F.col(name), keys.distinct()
+    key, band = F.col(name), F.isnull(name)
+    if isinstance(keys.schema[name].dataType, IntegralType):
+        distance = key.cast("double") - (keys.agg(F.percentile_approx(key, 0.5)).first()[0] or 0)
+        band = F.signum(distance) * F.floor(F.log2(F.abs(distance) / _NEAR_KEYS + 1))
     # The ends are fetched as text, which keeps Python's time zone away from them.
     ends = [end(key).cast("string") for end in (F.min, F.max)]
-    few, *texts = (wanted if exact else keys).agg(_fit_to_broadcast(keys, name), *ends).first()
-    low, high = (F.lit(text).cast(kind) for text in texts)
+    wanted = keys.distinct()
+    bands = (wanted if exact else keys).groupBy(band).agg(*ends, *_extent(keys, name)).collect()
+    covered = any_of(
+        key.isNull() if low is None else key.between(F.lit(low).cast(kind), F.lit(high).cast(kind))
+        for _, low, high, *_ in bands
+    )
+    few = _within_limits(sum(each.rows for each in bands), sum(each.bytes for each in bands))
     wanted = (F.broadcast(wanted) if few else wanted).toDF("_wanted")
 
     def narrow(stored: DataFrame) -> DataFrame:
-        in_range = stored.where(key.between(low, high) | key.isNull())
+        in_range = stored.where(covered)
         if few or exact:
             return in_range.join(wanted, key.eqNullSafe(F.col("_wanted")), "left_semi")
         return in_range
@@ -96,11 +107,12 @@ def heaviest_keys(sizes: DataFrame, key: str, left_rows: Column, right_rows: Col
     """The keys worth spreading, from a table with each key's rows on the two sides of a join.
 
     A key's larger side is cut, into as many pieces as the work of joining that key calls for.
+    There are no more of them than tasks: any further key is less than an average task's work.
     """
     tasks = _shuffle_tasks(sizes)
     work = F.greatest(left_rows, F.lit(1.0)) * F.greatest(right_rows, F.lit(1.0))
     pieces = F.ceil(F.least(work * _PIECES_AT_THRESHOLD / HOT_KEY_ROWS, F.lit(tasks)))
-    heavy = sizes.where(work > HOT_KEY_ROWS).orderBy(work.desc()).limit(MAX_SPREAD_KEYS)
+    heavy = sizes.where(work > HOT_KEY_ROWS).orderBy(work.desc()).limit(tasks)
     return {
         value: (count, 1) if cut_left else (1, count)
         for value, count, cut_left in heavy.select(key, pieces, left_rows >= right_rows).collect()
@@ -140,8 +152,16 @@ def spread_join(
 
 def _fit_to_broadcast(df: DataFrame, key: str) -> Column:
     """An aggregate: whether the table's keys are few and short enough."""
+    return _within_limits(*_extent(df, key))
+
+
+def _extent(df: DataFrame, key: str) -> tuple[Column, Column]:
     width = F.octet_length(key) if isinstance(df.schema[key].dataType, StringType) else F.lit(0)
-    return (F.count("*") <= BROADCAST_KEYS) & (F.zeroifnull(F.sum(width)) <= BROADCAST_TEXT_BYTES)
+    return F.count("*").alias("rows"), F.zeroifnull(F.sum(width)).alias("bytes")
+
+
+def _within_limits(rows: Column | int, text_bytes: Column | int) -> Column | bool:
+    return (rows <= BROADCAST_KEYS) & (text_bytes <= BROADCAST_TEXT_BYTES)
 
 
 def _shuffle_tasks(df: DataFrame) -> int:

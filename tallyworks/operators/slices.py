@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tallyworks.functions.columns import all_of
+from tallyworks.operators.joins import BROADCAST_KEYS
 from tallyworks.operators.projection import with_column_once
 from tallyworks.sources.tables import ROW_ID
 
 SLICE = "_slice"
 ROWS_PER_SLICE = 4_000_000
-MAX_SLICES = 16_384
 SAMPLE_ROWS_PER_SLICE = 100
 
 
@@ -122,14 +122,16 @@ class Slices:
     def attach(self, rows: DataFrame, summary: DataFrame, **carried: Column) -> DataFrame:
         """Give ``rows`` the columns ``carried``, computed on the summary; null if uncut.
 
-        The summary has at most ``2 * MAX_SLICES`` rows, so it is always safe to broadcast.
+        The summary has at most two rows per slice, and is broadcast unless there are millions.
         """
         carry = summary.withColumns(carried).select(
             F.struct(*self._within, SLICE).alias("_part"), *carried
         )
         part = F.col("_part")
         same_part = (F.col(SLICE) == part[SLICE]) & self._same_group(part)
-        return rows.join(F.broadcast(carry), same_part, "left").drop("_part", SLICE)
+        if 2 * self._cuts.count < BROADCAST_KEYS:
+            carry = F.broadcast(carry)
+        return rows.join(carry, same_part, "left").drop("_part", SLICE)
 
     def _same_group(self, other: Column) -> Column:
         return all_of(F.col(name).eqNullSafe(other[name]) for name in self._within)
@@ -138,19 +140,19 @@ class Slices:
 def _even_points(df: DataFrame, keys: Sequence[SortKey], slices: int | None) -> pa.Table:
     """Evenly spaced rows of a sorted sample of the keys.
 
-    One task sorts the sample: about ``SAMPLE_ROWS_PER_SLICE`` rows for each of at most
-    ``MAX_SLICES`` slices, whatever the size of the table.
+    The number of slices follows the table, and no task sorts more of the sample than a slice holds.
     """
     rows = max(df.count(), 1)
     cores = df.sparkSession.sparkContext.defaultParallelism
-    slices = min(slices or max(cores, math.ceil(rows / ROWS_PER_SLICE)), rows, MAX_SLICES)
+    slices = min(slices or max(cores, math.ceil(rows / ROWS_PER_SLICE)), rows)
     sample_rows = min(rows, slices * SAMPLE_ROWS_PER_SLICE)
     spacing = math.ceil(sample_rows / slices)
+    order = [key.order() for key in keys]
     points = (
         df.select(*[key.column for key in keys])
         .sample(fraction=sample_rows / rows, seed=0)
-        .repartition(1)
-        .sortWithinPartitions(*[key.order() for key in keys])
+        .repartitionByRange(math.ceil(sample_rows / ROWS_PER_SLICE), *order)
+        .sortWithinPartitions(*order)
         .where((F.monotonically_increasing_id() + 1) % spacing == 0)
     )
     return points.toArrow()[: slices - 1]

@@ -95,16 +95,19 @@ def with_running_total(
     within: Sequence[str] = (),
     order_by: Sequence[str],
     output: str = "running_total",
+    carried_as: str | None = None,
     slices: int | None = None,
 ) -> DataFrame:
     """Add the sum of ``value`` over a group's rows up to and including each row.
 
-    The total advances row by row, also across ties, and is null until a value is met.
+    The total advances row by row, also across ties, and is null until a value is met. If it
+    can outgrow the type of one slice's sum, ``carried_as`` names a wider one.
     """
     sliced = Slices(df, within, [*map(SortKey, order_by)], slices)
+    slice_sum = F.sum(value).cast(carried_as) if carried_as else F.sum(value)
     carried = sliced.attach(
         sliced.rows().withColumn(output, running_sum(value, sliced.inside())),
-        sliced.summarize(F.sum(value).alias("_sum")),
+        sliced.summarize(slice_sum.alias("_sum")),
         _before=_sum_before("_sum", sliced.across()),
     )
     total = F.coalesce(F.col("_before") + F.col(output), output, "_before")

@@ -8,8 +8,6 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tallyworks.sources.tables import SCHEMAS, table_path
-
 # A mean of binary fractions depends on the order of summing. All other values compare exactly.
 INEXACT_COLUMNS = {"avg_risk_score"}
 
@@ -38,8 +36,8 @@ def in_order(df):
 def run_sql(data_dir, sql):
     """Column names and rows of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(table_path(data_dir, name)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         result = database.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
@@ -50,7 +48,7 @@ def assert_matches_sql(result, data_dir, sql):
 
     def settled(row):
         return [
-            round(value, 12) if name in INEXACT_COLUMNS and value is not None else value
+            float(f"{value:.12g}") if name in INEXACT_COLUMNS and value is not None else value
             for name, value in zip(columns, row, strict=True)
         ]
 
@@ -77,3 +75,20 @@ def partition_sizes(df):
 
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def scanned_rows(df):
+    """Run a query, and count the rows that its Parquet scans could not skip."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        return sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())

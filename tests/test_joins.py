@@ -119,10 +119,11 @@ def test_a_key_filter_broadcasts_only_within_both_limits(shuffling, monkeypatch,
     assert stored.transform(joins.key_filter(keys.limit(0))).isEmpty()
 
 
-def test_a_key_filter_hands_its_range_to_the_scan(spark, tmp_path):
-    stored = write_table(spark.range(100), str(tmp_path))
-    narrowed = stored.transform(joins.key_filter(spark.range(20, 31)))
-    assert "GreaterThanOrEqual(id,20),LessThanOrEqual(id,30)" in physical_plan(narrowed)
+def test_a_key_filter_hands_its_range_to_the_scan(shuffling, tmp_path):
+    shuffling.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    stored = write_table(shuffling.range(100), str(tmp_path))
+    narrowed = stored.transform(joins.key_filter(shuffling.range(20, 31)))
+    assert "GreaterThanOrEqual(id,20), LessThanOrEqual(id,30)" in physical_plan(narrowed)
 
 
 def test_a_key_filter_does_not_depend_on_the_time_zone(shuffling):

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -9,8 +10,9 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyworks.operators import slices as slicing
 from tallyworks.operators import windows
-from tallyworks.operators.slices import MAX_SLICES, Slices, SortKey
+from tallyworks.operators.slices import Slices, SortKey
 from tallyworks.sources.tables import read_sales
 from tests import awkward_data
 from tests.support import bag, partition_sizes, physical_plan, values
@@ -98,10 +100,18 @@ def test_local_times_keep_their_order_where_the_clocks_change(spark):
 
 
 def test_the_plan_does_not_grow_with_the_number_of_slices(spark):
-    ranked = windows.with_ranks(spark.range(100_000), "id", slices=MAX_SLICES)
+    ranked = windows.with_ranks(spark.range(100_000), "id", slices=40_000)
     assert len(physical_plan(ranked)) < 100_000
 
 
+def test_the_number_of_slices_follows_the_table(spark, monkeypatch):
+    monkeypatch.setattr(slicing, "ROWS_PER_SLICE", 10_000)
+    monkeypatch.setattr(slicing, "SAMPLE_ROWS_PER_SLICE", 2)
+    rows = Slices(spark.range(2 * 10**8), [], [SortKey("id")]).rows()
+    (tasks,) = re.findall(r"_slice#\d+\), (\d+)\)", physical_plan(rows))
+    assert 19_000 < int(tasks) <= 20_000
+
+
 def test_identical_rows_of_a_stored_table_are_spread_and_still_advance(spark, tmp_path):
     copies = [(1, 1, 2.0, date(2026, 1, 1), "COMPLETED", datetime(2026, 1, 1))] * 3000
     data_dir = awkward_data.write_folder(tmp_path, {"customer_sales": copies})
