@@ -1,8 +1,9 @@
 """Exact money arithmetic.
 
 Amounts arrive as doubles, whose sums depend on the order of the rows. They are summed as whole
-cents in a ``bigint`` instead, which is exact, as fast as summing doubles and holds totals up to
-9 * 10^16. Ratios are rounded from their exact value, so a tie never falls the wrong way.
+cents instead, which is exact. A single amount is a ``bigint``, and a total is a decimal, as the
+sum over a large table can outgrow 64 bits. Ratios are rounded from their exact value, so a tie
+never falls the wrong way.
 """
 
 import math
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import ColumnOrName, as_column
 
-# Holds any bigint. Spark divides two of these to 19 decimals, too fine to create a false tie
-# for any divisor below 10^15.
-_WHOLE = "decimal(19, 0)"
+TOTAL = "decimal(38, 0)"
+# Spark divides two of the first to 19 decimals, too fine to create a false tie for any divisor
+# below 10^15. The second, with 12 decimals, is for the totals that do not fit the first.
+_DIVIDED_AS = ("decimal(19, 0)", "decimal(26, 0)")
+_LOW_BITS = 18
 
 
 def is_finite(amount: ColumnOrName) -> Column:
@@ -27,21 +30,34 @@ def to_cents(amount: ColumnOrName) -> Column:
     return F.when(is_finite(amount), F.rint(as_column(amount) * 100).cast("bigint"))
 
 
+def sum_cents(cents: ColumnOrName) -> Column:
+    """The ``TOTAL`` of single amounts in cents; null if there is none.
+
+    Summing decimals row by row is several times slower than summing whole numbers. So the high and
+    the low bits are summed apart, which holds 10^13 amounts of any size below 10^9.
+    """
+    high = F.sum(F.shiftright(cents, _LOW_BITS)).cast("decimal(19, 0)")
+    return (high * 2**_LOW_BITS + F.sum(as_column(cents).bitwiseAND(2**_LOW_BITS - 1))).cast(TOTAL)
+
+
 def from_cents(cents: ColumnOrName) -> Column:
     """Whole cents as an amount."""
-    return as_column(cents) / 100.0
+    return as_column(cents).cast("double") / 100
 
 
 def mean_amount(cents: ColumnOrName, count: ColumnOrName) -> Column:
     """Mean amount from a sum in cents, to the nearest cent; null if ``count`` is 0."""
-    return from_cents(F.round(_ratio(cents, count)).cast("bigint"))
+    return from_cents(_rounded_ratio(as_column(cents), as_column(count), 0))
 
 
 def percent_change(cents: ColumnOrName, previous_cents: ColumnOrName) -> Column:
     """Change in percent, to two decimals; null if a side is null or the previous value is 0."""
-    change = _ratio(as_column(cents) - as_column(previous_cents), previous_cents)
-    return (F.round(change, 4) * 100).cast("double")
+    previous = as_column(previous_cents)
+    return (_rounded_ratio(as_column(cents) - previous, previous, 4) * 100).cast("double")
 
 
-def _ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
-    return F.try_divide(as_column(numerator).cast(_WHOLE), as_column(denominator).cast(_WHOLE))
+def _rounded_ratio(numerator: Column, denominator: Column, decimals: int) -> Column:
+    ratios = [
+        F.try_divide(numerator.try_cast(kind), denominator.try_cast(kind)) for kind in _DIVIDED_AS
+    ]
+    return F.coalesce(*[F.round(ratio, decimals) for ratio in ratios])

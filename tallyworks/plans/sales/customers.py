@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import month_label
 from tallyworks.functions.money import from_cents, mean_amount
 from tallyworks.operators.windows import with_ranks
-from tallyworks.plans.sales.totals import completed, roll_up
+from tallyworks.plans.sales.totals import completed, measure_sums, roll_up
 from tallyworks.sinks.workspace import materialize
 from tallyworks.sources.tables import read_sales
 
@@ -53,10 +53,7 @@ def list_active(
 ) -> DataFrame:
     """The active customers with their days, sales and mean sale, highest mean first."""
     totals = measured.groupBy("customer_id").agg(
-        F.count_distinct("sale_day").alias("active_days"),
-        F.sum("txns").alias("txns"),
-        F.sum("priced").alias("priced"),
-        F.sum("cents").alias("cents"),
+        F.count_distinct("sale_day").alias("active_days"), *measure_sums(measured)
     )
     return (
         keep_active(totals, min_txns, min_amount)

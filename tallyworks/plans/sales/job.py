@@ -6,22 +6,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.money import from_cents, to_cents
+from tallyworks.functions.money import TOTAL, from_cents
 from tallyworks.plans.inspection import log_input
 from tallyworks.plans.sales import customers, days, running, vip
+from tallyworks.plans.sales.totals import is_completed, roll_up, with_measures
 from tallyworks.session import run_together
-from tallyworks.sinks.workspace import output_path
+from tallyworks.sinks.workspace import materialize, output_path
 from tallyworks.sinks.writers import write_table
 from tallyworks.sources.tables import register_views
 
-# Each report's query, and the column whose sum stands for it in a reconciliation.
+# Each report, and the column whose sum stands for it in a reconciliation.
 REPORTS = {
-    "top_sales_days": (days.top_sales_days, "daily_total"),
-    "running_total_first20": (running.running_total_first20, "running_total"),
-    "customer_total_ranks": (customers.customer_total_ranks, "total"),
-    "active_customers": (customers.active_customers, "avg_amount"),
-    "vip_customer_txns": (vip.vip_customer_txns, "txns"),
-    "non_vip_customer_txns": (vip.non_vip_customer_txns, "txns"),
+    "top_sales_days": "daily_total",
+    "running_total_first20": "running_total",
+    "customer_total_ranks": "total",
+    "active_customers": "avg_amount",
+    "vip_customer_txns": "txns",
+    "non_vip_customer_txns": "txns",
 }
 
 
@@ -31,24 +32,40 @@ def sales_report_job(
     """Store the six sales reports and give the size and control total of each.
 
     Each report replaces ``sales_reports/<report>``. The two inputs stay registered as SQL views
-    for follow-up questions.
+    for follow-up questions. Five reports come from one stored roll-up by customer and day, so the
+    sales are scanned twice.
     """
     output = output_path(spark, output_dir, "sales_reports")
-    sales, _ = register_views(spark, data_dir, ["customer_sales", "vip_customers"])
+    sales, vips = register_views(spark, data_dir, ["customer_sales", "vip_customers"])
     log_input("customer_sales", sales)
 
+    # The other sales are only ever counted by customer, so their days are not kept apart.
+    done = is_completed().eqNullSafe(True)
+    day = F.when(done, F.col("sale_day")).alias("sale_day")
+    summed = roll_up(with_measures(sales), "customer_id", day, done.alias("completed"))
+    summed = materialize(summed, "daily-sales")
+    completed = summed.where("completed")
+    reports = {
+        "top_sales_days": lambda: days.best_days(completed),
+        "running_total_first20": lambda: running.first_running_totals(sales),
+        "customer_total_ranks": lambda: customers.rank_customers(completed),
+        "active_customers": lambda: customers.list_active(completed),
+        "vip_customer_txns": lambda: vip.count_listed(summed, vips),
+        "non_vip_customer_txns": lambda: vip.count_unlisted(summed, vips),
+    }
+
     def publish(name: str) -> DataFrame:
-        query, control_column = REPORTS[name]
-        stored = write_table(query(spark, data_dir), posixpath.join(output, name))
-        return _controls(name, stored, control_column)
+        stored = write_table(reports[name](), posixpath.join(output, name))
+        return _controls(name, stored, REPORTS[name])
 
     return reduce(DataFrame.union, run_together(spark, publish, REPORTS))
 
 
 def _controls(name: str, report: DataFrame, control_column: str) -> DataFrame:
+    cents = F.rint(F.col(control_column) * 100).cast(TOTAL)
     return report.agg(
         F.lit(name).alias("report"),
         F.count("*").alias("row_count"),
         F.count_distinct("customer_id").alias("customers"),
-        from_cents(F.zeroifnull(F.sum(to_cents(control_column)))).alias("control_total"),
+        from_cents(F.zeroifnull(F.sum(cents))).alias("control_total"),
     )

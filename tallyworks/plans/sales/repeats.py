@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_label
-from tallyworks.functions.money import from_cents
+from tallyworks.functions.money import from_cents, sum_cents
 from tallyworks.operators.records import keep_latest
 from tallyworks.plans.sales.totals import completed
 from tallyworks.sources.tables import read_sales
@@ -18,8 +18,8 @@ def weigh_repeats(sales: DataFrame) -> DataFrame:
     latest = keep_latest(sales, ["sale_id"], "ingested_at", TIE_BREAK)
     both = sales.withColumn("latest", F.lit(False)).union(latest.withColumn("latest", F.lit(True)))
     is_latest, cents = F.col("latest"), F.col("cents")
-    delivered = F.zeroifnull(F.sum(F.when(~is_latest, cents)))
-    current = F.zeroifnull(F.sum(F.when(is_latest, cents)))
+    delivered = F.zeroifnull(sum_cents(F.when(~is_latest, cents)))
+    current = F.zeroifnull(sum_cents(F.when(is_latest, cents)))
     return (
         completed(both)
         .groupBy(F.trunc("sale_day", "month").alias("month"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 
-from tallyworks.functions.money import from_cents, to_cents
+from tallyworks.functions.money import TOTAL, from_cents, to_cents
 from tallyworks.operators.windows import running_sum, with_running_total
 from tallyworks.plans.sales.totals import is_completed
 from tallyworks.sources.tables import read_sales
@@ -18,6 +18,7 @@ def running_totals(sales: DataFrame) -> DataFrame:
         within=["customer_id"],
         order_by=SALE_ORDER,
         output="cents",
+        carried_as=TOTAL,
     )
     return totalled.select(
         "sale_id", "customer_id", "sale_date", "amount", from_cents("cents").alias("running_total")

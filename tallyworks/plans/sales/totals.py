@@ -7,9 +7,10 @@ Summing first also means that a customer with a third of the sales is just one r
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tallyworks.functions.columns import ColumnOrName
-from tallyworks.functions.money import to_cents
+from tallyworks.functions.money import sum_cents, to_cents
 
 COMPLETED = "COMPLETED"
 
@@ -33,5 +34,11 @@ def completed(sales: DataFrame) -> DataFrame:
 
 def roll_up(measured: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Sum the measures of a finer level by ``keys``."""
-    sums = [F.sum(measure).alias(measure) for measure in ("txns", "priced", "cents")]
-    return measured.groupBy(*keys).agg(*sums)
+    return measured.groupBy(*keys).agg(*measure_sums(measured))
+
+
+def measure_sums(measured: DataFrame) -> list[Column]:
+    """The aggregates that take the measures of single sales, or of any level, to a coarser one."""
+    add_cents = F.sum if isinstance(measured.schema["cents"].dataType, DecimalType) else sum_cents
+    counts = [F.sum(measure).alias(measure) for measure in ("txns", "priced")]
+    return [*counts, add_cents("cents").alias("cents")]

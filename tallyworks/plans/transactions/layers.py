@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import strict_date
-from tallyworks.functions.money import from_cents, is_finite, to_cents
+from tallyworks.functions.money import from_cents, is_finite, sum_cents, to_cents
 from tallyworks.functions.text import ascii_letters, clean_label
 from tallyworks.operators.validation import check_rows, required
 from tallyworks.plans.transactions.scoring import BASE_SCORING, COMPLETED
@@ -42,7 +42,7 @@ def monthly_revenue(silver: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("txns"),
             F.count_distinct("customer_id").alias("customers"),
-            from_cents(F.sum(to_cents("amount"))).alias("revenue"),
+            from_cents(sum_cents(to_cents("amount"))).alias("revenue"),
         )
     )
 

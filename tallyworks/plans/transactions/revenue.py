@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_label, strict_date
-from tallyworks.functions.money import from_cents, is_finite, percent_change, to_cents
+from tallyworks.functions.money import from_cents, is_finite, percent_change, sum_cents, to_cents
 from tallyworks.functions.text import ascii_letters
 from tallyworks.operators.projection import with_column_once
 from tallyworks.operators.windows import running_sum, top_per_group, with_ranks
@@ -38,7 +38,7 @@ def channel_trend(transactions: DataFrame) -> DataFrame:
     """
     by_text = earned(transactions).groupBy("channel", "transaction_date")
     months = (
-        by_text.agg(F.count("*").alias("txns"), F.sum(to_cents("amount")).alias("cents"))
+        by_text.agg(F.count("*").alias("txns"), sum_cents(to_cents("amount")).alias("cents"))
         .transform(with_column_once, "month", month_label(strict_date("transaction_date")))
         .where(F.isnotnull("month"))
         .groupBy(ascii_letters("channel").alias("channel_norm"), "month")

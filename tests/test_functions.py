@@ -32,6 +32,14 @@ def test_a_sum_in_cents_does_not_drift(spark):
     assert dimes.agg(money.from_cents(F.sum(money.to_cents("amount")))).first()[0] == 100.0
 
 
+def test_totals_outgrow_64_bits(spark):
+    rows, largest = 100_000_000, 99_999_999_999
+    cents = F.when(F.col("id") > 0, largest).otherwise(-7)
+    total = spark.range(rows + 1).agg(money.sum_cents(cents).alias("cents"))
+    mean = money.mean_amount("cents", F.lit(rows))
+    assert tuple(total.select("cents", mean).first()) == (rows * largest - 7, 999_999_999.99)
+
+
 def test_ratios_agree_with_exact_fractions(table):
     chance = random.Random(1)
     ties = [(20_001, 20_000), (19_999, 20_000), (-20_001, -20_000), (201, 2), (-201, 2)]
