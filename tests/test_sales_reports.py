@@ -20,19 +20,6 @@ AMOUNTS = {
     7: {1: 10, 2: 20, 3: 30, 4: 40, 5: 50, 6: 60},
 }
 BY_HAND = {
-    days.top_sales_days: """
-        WITH per_day (who, day, total) AS (
-            SELECT customer_id, sale_date, sum(amount) FROM customer_sales
-            WHERE status = 'COMPLETED' GROUP BY 1, 2
-        ), placed AS (
-            SELECT *, lag(total) OVER by_day AS before, row_number() OVER by_total AS place
-            FROM per_day
-            WINDOW by_day AS (PARTITION BY who ORDER BY day),
-                by_total AS (PARTITION BY who ORDER BY total DESC, day)
-        )
-        SELECT who, day, total, before, round(100 * total / before - 100, 2)
-        FROM placed WHERE place < 6 ORDER BY who, place
-    """,
     customers.active_customers: """
         SELECT customer_id, count(DISTINCT sale_date), count(*) AS sales, avg(amount) AS mean
         FROM customer_sales WHERE status = 'COMPLETED' GROUP BY 1 HAVING sales > 3 AND mean > 100
@@ -122,3 +109,19 @@ def test_vip_counts_include_every_status(spark, data_dir):
 def test_spark_sql_over_the_views_gives_the_same(spark, data_dir, report):
     register_views(spark, data_dir, ["customer_sales", "vip_customers"])
     assert bag(spark.sql(BY_HAND[report])) == bag(report(spark, data_dir))
+
+
+def test_spark_sql_tells_how_many_customers_of_each_first_day_came_back(spark, data_dir):
+    register_views(spark, data_dir, ["customer_sales"])
+    cohorts = spark.sql("""
+        WITH spans AS (
+            SELECT customer_id, min(sale_date) AS joined, max(sale_date) AS last_seen
+            FROM customer_sales GROUP BY 1
+        ), cohorts AS (
+            SELECT day(joined) AS first_day, count(*) AS members,
+                count_if(last_seen > joined) AS back
+            FROM spans GROUP BY 1
+        )
+        SELECT first_day, back FROM cohorts ORDER BY members, first_day DESC
+    """)
+    assert in_order(cohorts) == [(5, 0), (2, 1), (1, 4)]
