@@ -1,6 +1,7 @@
 """An append-only Parquet table that takes each numbered batch exactly once."""
 
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,15 @@ from tallyworks.sources.tables import inline_table
 class BatchLog:
     """A table with one folder per batch, which any Parquet reader can read."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self._spark, self._path, self._schema = spark, path, schema
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, searched_by: Sequence[str] = ()
+    ) -> None:
+        self._spark, self._path, self._schema, self._searched_by = spark, path, schema, searched_by
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Add a batch. Repeating its number replaces it instead of doubling it."""
-        write_table(rows, posixpath.join(self._path, f"batch={batch}"))
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Add a batch and return it as stored. Repeating its number replaces it."""
+        folder = posixpath.join(self._path, f"batch={batch}")
+        return write_table(rows, folder, searched_by=self._searched_by)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those ``before`` one."""

@@ -43,6 +43,15 @@ class Files:
         with closing(self._system.create(self._path(path))) as stream:
             stream.write(bytearray(text.encode()))
 
+    def publish_text(self, path: str, text: str = "") -> None:
+        """Write a small file under a free name, so that it is there whole or not at all."""
+        self.write_text(f"{path}.draft", text)
+        self.move(f"{path}.draft", path)
+
+    def size_of(self, folder: str) -> int:
+        """The bytes of all files in a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def read_text(self, path: str) -> str:
         """Read a small file."""
         with closing(self._system.open(self._path(path))) as stream:
@@ -71,8 +80,7 @@ class OwnFolder(Files):
         self._system.delete(self._path(self.path), True)
 
 
-def ensure_apart(spark: SparkSession, source: str, target: str) -> None:
-    """Refuse a target that is the source, lies inside it or contains it."""
-    read, written = (Files(spark, path).canonical(path) for path in (source, target))
-    if read.startswith(written) or written.startswith(read):
-        raise ValueError(f"target {target} overlaps the source {source} that is being read")
+def overlap(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two locations are the same, or one lies inside the other."""
+    one, other = (Files(spark, path).canonical(path) for path in (first, second))
+    return one.startswith(other) or other.startswith(one)

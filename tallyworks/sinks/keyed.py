@@ -1,40 +1,57 @@
-"""Upserts on plain Parquet that write only what changed.
+"""Upserts on plain Parquet that read and write only what a batch touches.
 
-Each upsert is a numbered commit: a folder of new and changed rows, which counts once its marker
-is written. Every ``FULL_EVERY``-th commit holds the whole table instead, so a reader combines one
-full copy with a few folders of changes.
+Each upsert is a numbered commit: a folder of new and changed rows, sorted so that a search by key
+skips most of it. A commit counts once its marker is written, which lists the commits that make up
+the table. When the latest few are of about one size, the next commit takes their rows along. So a
+row is rewritten only as often as the table multiplies, and a large commit never for a small change.
 
 A writer clears away its own commits once they have been out of use for a while. What earlier runs
-left before the last full copy is never read again, and is for a retention policy to clear.
+left and no marker lists any more is for a retention policy to clear.
 """
 
+import json
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import all_of
+from tallyworks.functions.columns import ColumnOrName, all_of
 from tallyworks.operators.joins import key_filter
 from tallyworks.operators.windows import top_per_group
 from tallyworks.sinks.files import Files, OwnFolder
 from tallyworks.sinks.writers import write_table
 from tallyworks.sources.tables import inline_table
 
-FULL_EVERY = 16
+# So many commits are folded at least, and only if the oldest is at most this share of their bytes.
+FOLD_COMMITS = 8
+FOLD_SHARE = 0.25
+# A folded commit stays for readers during this many further commits.
+GRACE_COMMITS = 16
 _PREFIX = "commit-"
 _MARKER = "_COMMITTED"
 
 
 class KeyedTable:
-    """A stored table with one row per key, for one writer at a time. Null is a key value too."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
-        self._spark, self._path, self._keys = spark, path, list(keys)
+    """A stored table with one row per key, for one writer at a time. Null is a key value too.
+
+    Its files are sorted by the keys, unless they are to be searched in another ``order``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        order: Sequence[ColumnOrName] = (),
+    ) -> None:
+        self._spark, self._path, self._keys, self._order = spark, path, list(keys), order or keys
         self._empty = inline_table(spark, [], schema)
         self._files = Files(spark, path)
         self._own_commits: dict[int, OwnFolder] = {}
+        self._folded_by: dict[int, list[int]] = {}
 
     def next_commit(self) -> int:
         """The number of commits so far, which is the number that the next one gets."""
@@ -42,13 +59,18 @@ class KeyedTable:
         last = max((int(name.removeprefix(_PREFIX)) for name in folders), default=0)
         return last + 1 if self._files.exists(self._marker(last)) else last
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        where: Column | str = "true",
+    ) -> DataFrame:
         """The table as it is, or as it was ``before`` a commit.
 
-        ``matching`` holds one of the key columns, and narrows the result to its values before
-        anything is merged.
+        ``matching`` holds values of one key column, and ``where`` is a condition on the keys.
+        Both narrow the result before anything is merged.
         """
-        full, *changes = self._parts(before, matching)
+        full, *changes = (part.where(where) for part in self._parts(self._sizes(before), matching))
         if not changes:
             return full
         changed = reduce(DataFrame.union, changes).select(F.struct(*self._keys).alias("_key"))
@@ -60,7 +82,11 @@ class KeyedTable:
 
         Rows that they replaced, and rows of other keys, may come with them.
         """
-        return reduce(DataFrame.union, self._parts(None, matching, exact=False))
+        return reduce(DataFrame.union, self._parts(self._sizes(None), matching, exact=False))
+
+    def export(self, path: str) -> DataFrame:
+        """Write the current rows as a plain Parquet table, for readers without this library."""
+        return write_table(self.read(), path)
 
     def upsert(self, rows: DataFrame, commit: int | None = None) -> None:
         """Insert or replace ``rows``, which hold each key once.
@@ -72,27 +98,33 @@ class KeyedTable:
         commit = expected if commit is None else commit
         if commit not in (expected - 1, expected):
             raise ValueError(f"{self._path} expects commit {expected}, not {commit}")
-        rows = rows.to(self._empty.schema)
-        if commit and commit % FULL_EVERY == 0:
-            rows = self._newest([*self._parts(commit), rows])
+        rows, sizes = rows.to(self._empty.schema), self._sizes(commit)
+        self._folded_by[commit] = folded = _due_for_folding(sizes)
+        if folded:
+            rows = self._newest([*self._parts(folded), rows])
 
         folder = self._folder(commit)
         if not self._files.exists(folder):
             self._own_commits[commit] = OwnFolder(self._spark, folder)
-        write_table(rows, folder)
-        self._files.write_text(self._marker(commit))
-        if outdated := self._own_commits.pop(commit - 2 * FULL_EVERY, None):
-            outdated.discard()
+        write_table(rows, folder, searched_by=self._order)
+        live = [entry for entry in sizes.items() if entry[0] not in folded]
+        listed = json.dumps([*live, (commit, self._files.size_of(folder))])
+        self._files.publish_text(self._marker(commit), listed)
+        for outdated in self._folded_by.pop(commit - GRACE_COMMITS, []):
+            if outdated in self._own_commits:
+                self._own_commits.pop(outdated).discard()
+
+    def _sizes(self, before: int | None) -> dict[int, int]:
+        """The commits that make up the table, oldest first, with their bytes."""
+        end = self.next_commit() if before is None else before
+        return dict(json.loads(self._files.read_text(self._marker(end - 1)))) if end else {}
 
     def _parts(
-        self, before: int | None, matching: DataFrame | None = None, exact: bool = True
+        self, commits: Collection[int], matching: DataFrame | None = None, exact: bool = True
     ) -> list[DataFrame]:
-        """The last full copy, and then the changes since."""
-        end = self.next_commit() if before is None else before
-        if end == 0:
+        if not commits:
             return [self._empty]
         reader = self._spark.read.schema(self._empty.schema)
-        commits = range((end - 1) // FULL_EVERY * FULL_EVERY, end)
         parts = [reader.parquet(self._folder(commit)) for commit in commits]
         return parts if matching is None else list(map(key_filter(matching, exact=exact), parts))
 
@@ -109,3 +141,11 @@ class KeyedTable:
 
     def _marker(self, commit: int) -> str:
         return posixpath.join(self._folder(commit), _MARKER)
+
+
+def _due_for_folding(sizes: dict[int, int]) -> list[int]:
+    commits, weights = list(sizes), list(sizes.values())
+    for start in range(len(commits) - FOLD_COMMITS + 1):
+        if weights[start] <= FOLD_SHARE * sum(weights[start:]):
+            return commits[start:]
+    return []

@@ -6,18 +6,33 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.columns import ColumnOrName
 from tallyworks.session import run_together
 from tallyworks.sinks.files import Files
 
 ROUTE = "route"
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
+SEARCHED_PAGE_ROWS = 2000
 
 
 def write_table(
-    df: DataFrame, path: str, *, folders_by: str | None = None, max_rows_per_file: int | None = None
+    df: DataFrame,
+    path: str,
+    *,
+    folders_by: str | None = None,
+    max_rows_per_file: int | None = None,
+    searched_by: Sequence[ColumnOrName] = (),
 ) -> DataFrame:
-    """Write a Parquet table, optionally as one folder per value of the column ``folders_by``."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    """Write a Parquet table, optionally as one folder per value of the column ``folders_by``.
+
+    For a table that is ``searched_by`` some columns, each file is sorted by them and cut into
+    small pages, which a filter on them can skip.
+    """
+    writer = df.write
+    if searched_by:
+        writer = df.sortWithinPartitions(*searched_by).write
+        writer = writer.option("parquet.page.row.count.limit", SEARCHED_PAGE_ROWS)
+    writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
     if max_rows_per_file:
         writer = writer.option("maxRecordsPerFile", max_rows_per_file)
     writer.parquet(path, partitionBy=folders_by)
@@ -37,12 +52,13 @@ def write_split(df: DataFrame, path: str, by: str, parts: Sequence[str]) -> Data
     """Route every row to one of the tables ``<path>/<by>=<part>``.
 
     All tables come from one pass and one commit: the input is computed once, and no row can end
-    up in two of them or in none. A part without rows is an empty folder.
+    up in two of them or in none. A part without rows gets a file with just the columns.
     """
     stored = write_table(df, path, folders_by=by)
     files = Files(df.sparkSession, path)
     for part in parts:
-        files.make_folder(posixpath.join(path, f"{by}={part}"))
+        if not files.exists(folder := posixpath.join(path, f"{by}={part}")):
+            write_table(stored.drop(by).limit(0), folder)
     return stored
 
 

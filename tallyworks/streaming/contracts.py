@@ -10,7 +10,7 @@ from tallyworks.plans.contracts.documents import parse_documents
 from tallyworks.sinks.batch_log import BatchLog
 from tallyworks.sinks.keyed import KeyedTable
 from tallyworks.sources.tables import SCHEMAS
-from tallyworks.streaming.runner import Report, start
+from tallyworks.streaming.runner import Report, kept_in_memory, start
 
 # `ingested_at` is kept so that a late, older document can be told from a newer one.
 REGISTRY_SCHEMA = (
@@ -50,15 +50,12 @@ def start_registry(documents: DataFrame, output: str, every: str | None = None)
     quarantine = quarantine_table(documents.sparkSession, output)
 
     def store(parsed: DataFrame, batch: int) -> None:
-        parsed.persist()
-        try:
+        with kept_in_memory(parsed):
             rejected = parsed.where(~F.col("accepted"))
             quarantine.append(rejected.select(*documents.columns, "errors"), batch)
             accepted = parsed.where("accepted")
             entries = registry.read(before=batch, matching=accepted.select("name"))
             registry.upsert(register(entries, accepted), batch)
-        finally:
-            parsed.unpersist()
 
     return start(parse_documents(documents), output, store, every=every)
 

@@ -31,7 +31,7 @@ SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 def start(
     stream: DataFrame,
     output: str,
-    store_batch: Callable[[DataFrame, int], None],
+    store_batch: Callable[[DataFrame, int], object],
     *,
     mode: str = "append",
     every: str | None = None,
@@ -87,6 +87,15 @@ class Report:
         return self.result(spark, output).read()
 
 
+@contextmanager
+def kept_in_memory(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache what a batch reads several times. A block that is lost is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for a moment. A query keeps those that were in force at its start."""

@@ -3,32 +3,40 @@
 import posixpath
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.functions.money import from_cents
-from tallyworks.operators.joins import flag_members
+from tallyworks.functions.money import TOTAL, from_cents
 from tallyworks.operators.windows import running_sum
 from tallyworks.plans.sales.days import customer_timeline
 from tallyworks.plans.sales.totals import completed, roll_up
+from tallyworks.session import run_together
 from tallyworks.sinks.keyed import KeyedTable
+from tallyworks.sinks.workspace import materialize
 from tallyworks.sources.tables import read_table
-from tallyworks.streaming.runner import Report, start
+from tallyworks.streaming.runner import Report, kept_in_memory, start
 
 FEED = "customer_sales"
-# `cents` is the exact form of `daily_total`, which later sales of the day are added to.
+DAY = ["customer_id", "sale_day"]
+# `priced` and `cents` are the exact form of a total, which later sales are added to.
 DAYS_SCHEMA = (
     "customer_id bigint, sale_day date, txn_count bigint, daily_total double, "
-    "running_total double, cents bigint"
+    f"running_total double, priced bigint, cents {TOTAL}"
 )
+TOTALS_SCHEMA = f"customer_id bigint, txns bigint, priced bigint, cents {TOTAL}"
 COUNTS_SCHEMA = "customer_id bigint, is_vip boolean, txns bigint, last_sale_date date"
 
 
 def days_table(spark: SparkSession, output: str) -> KeyedTable:
-    """What :func:`start_running_totals` keeps current."""
-    path = posixpath.join(output, "days")
-    return KeyedTable(spark, path, DAYS_SCHEMA, ["customer_id", "sale_day"])
+    """What :func:`start_running_totals` keeps current, to be searched by day or by customer."""
+    order = [F.trunc("sale_day", "week"), "customer_id"]
+    return KeyedTable(spark, posixpath.join(output, "days"), DAYS_SCHEMA, DAY, order)
+
+
+def totals_table(spark: SparkSession, output: str) -> KeyedTable:
+    """Each customer's total over all days, which spares a batch the reading of their past."""
+    return KeyedTable(spark, posixpath.join(output, "totals"), TOTALS_SCHEMA, ["customer_id"])
 
 
 def counts_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -36,37 +44,69 @@ def counts_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, posixpath.join(output, "counts"), COUNTS_SCHEMA, ["customer_id"])
 
 
-def revise_days(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The customer days that new completed sales change: their own and every later one.
+def days_at_stake(table: KeyedTable, arrivals: DataFrame, before: int) -> DataFrame:
+    """The arriving customers' stored days, from the earliest arriving day on.
 
-    The new sales are summed by day first. The calendar then bounds every customer, and the stored
-    days are shuffled once, for the merge and the running total together.
+    A sale without a date precedes all days, so its customer's older days are read as well.
     """
-    keys = ["customer_id", "sale_day"]
-    old = stored.select(*keys, "txn_count", "cents", F.lit(0).alias("arrivals"))
-    new = roll_up(arrivals, *keys).select(*keys, "txns", "cents", F.lit(1))
-    sums = [F.sum(name).alias(name) for name in ("txn_count", "cents", "arrivals")]
-    timeline = customer_timeline()
-    days = old.union(new).repartition("customer_id").groupBy(*keys).agg(*sums)
+    day = F.col("sale_day")
+    earliest = F.lit(arrivals.agg(F.min(day).cast("string")).first()[0]).cast("date")
+    customers = arrivals.select("customer_id")
+    undated = arrivals.where(day.isNull()).select("customer_id")
+    older = day.isNull() | earliest.isNull() | (day < earliest)
+    return table.read(before, customers, day >= earliest).union(table.read(before, undated, older))
+
+
+def revise_days(stored: DataFrame, arrivals: DataFrame, totals: DataFrame) -> DataFrame:
+    """The customer days that new daily sums change: their own and every later one.
+
+    A running total is the customer's new total less the days after it, so earlier days are not
+    needed. The calendar bounds every customer, and one shuffle serves the merge and the windows.
+    """
+    old = stored.select(*DAY, "txn_count", "priced", "cents", F.lit(0).alias("arrivals"))
+    new = arrivals.select(*DAY, "txns", "priced", "cents", F.lit(1))
+    # Each total rides along in the undated day, which comes first.
+    whole = totals.select("customer_id", F.struct("priced", "cents").alias("whole"))
+    rows = old.union(new).unionByName(whole, allowMissingColumns=True)
+    days = (
+        rows.repartition("customer_id")
+        .groupBy(*DAY)
+        .agg(
+            *[F.sum(name).alias(name) for name in ("txn_count", "priced", "cents", "arrivals")],
+            *[F.sum(f"whole.{name}").alias(f"all_{name}") for name in ("priced", "cents")],
+        )
+    )
+    timeline, customer = customer_timeline(), Window.partitionBy("customer_id")
+
+    def so_far(name: str) -> Column:
+        value = F.zeroifnull(name)
+        unread = F.sum(F.zeroifnull(f"all_{name}") - value).over(customer)
+        return unread + running_sum(value, timeline)
+
     return days.withColumns(
         {
             "daily_total": from_cents("cents"),
-            "running_total": from_cents(running_sum("cents", timeline)),
+            "running_total": F.when(so_far("priced") > 0, from_cents(so_far("cents"))),
             "arrivals": running_sum("arrivals", timeline),
         }
     ).where(F.col("arrivals") > 0)
 
 
 def start_running_totals(sales: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep daily and running totals current, reworking only the customers in each batch."""
-    table = days_table(sales.sparkSession, output)
+    """Keep daily and running totals current. Only a late sale makes a batch read earlier days."""
+    spark = sales.sparkSession
+    days, totals = days_table(spark, output), totals_table(spark, output)
 
-    def store(arrivals: DataFrame, batch: int) -> None:
-        stored = table.read(before=batch, matching=arrivals.select("customer_id"))
-        table.upsert(revise_days(stored, arrivals), batch)
+    def store(sold: DataFrame, batch: int) -> None:
+        with kept_in_memory(roll_up(sold, *DAY)) as arrivals:
+            known = totals.read(batch, arrivals.select("customer_id"))
+            summed = roll_up(known.unionByName(arrivals.drop("sale_day")), "customer_id")
+            revised = revise_days(days_at_stake(days, arrivals, batch), arrivals, summed)
+            changes = {totals: summed, days: revised}
+            run_together(spark, lambda table: table.upsert(changes[table], batch), changes)
 
-    arrivals = completed(sales).select("customer_id", "sale_day", "txns", "priced", "cents")
-    return start(arrivals, output, store, every=every)
+    measured = completed(sales).select(*DAY, "txns", "priced", "cents")
+    return start(measured, output, store, every=every)
 
 
 def start_vip_counts(
@@ -74,12 +114,13 @@ def start_vip_counts(
 ) -> StreamingQuery:
     """Keep each customer's number of sales current, marked against a standing VIP list.
 
-    The list is joined to the changed counts, not to the sales, so a hot customer is one row.
+    The list is prepared once. It is joined to the changed counts, so a hot customer is one row.
     """
     table = counts_table(sales.sparkSession, output)
+    listed = materialize(vips.select("customer_id", F.lit(True).alias("is_vip")).distinct(), "vips")
 
     def store(changed: DataFrame, batch: int) -> None:
-        table.upsert(flag_members(changed, vips, "customer_id", "is_vip", unique_keys=True), batch)
+        table.upsert(changed.join(listed, "customer_id", "left").fillna(False, "is_vip"), batch)
 
     counts = sales.groupBy("customer_id").agg(
         F.count("*").alias("txns"), F.max("sale_date").alias("last_sale_date")
@@ -93,7 +134,7 @@ def stream_daily_running_totals(
     """Keep each customer's daily and running totals current, revising them for late sales."""
     columns = ("customer_id", "amount", "sale_date", "status")
     report = Report("live_running_totals", FEED, start_running_totals, days_table, columns)
-    return report.run(spark, data_dir, output_dir, every).drop("cents")
+    return report.run(spark, data_dir, output_dir, every).drop("priced", "cents")
 
 
 def stream_vip_txns(

@@ -2,8 +2,10 @@
 
 import posixpath
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.dates import arrival_day
@@ -13,10 +15,10 @@ from tallyworks.operators.records import unseen_records
 from tallyworks.plans.quality.transactions import daily_rules
 from tallyworks.plans.transactions.enrichment import enrich
 from tallyworks.plans.transactions.scoring import RECORD
-from tallyworks.plans.transactions.tiers import summarize_counts, tier_counts
+from tallyworks.plans.transactions.tiers import tier_counts
 from tallyworks.sinks.batch_log import BatchLog
 from tallyworks.sinks.keyed import KeyedTable
-from tallyworks.streaming.runner import Report, start
+from tallyworks.streaming.runner import Report, kept_in_memory, start
 
 FEED = "raw_transactions"
 RECORD_SCHEMA = (
@@ -26,7 +28,10 @@ RECORD_SCHEMA = (
 ENRICHED_SCHEMA = (
     f"{RECORD_SCHEMA}, tier string, risk_score double, channel_norm string, row_key string"
 )
-SUMMARY_SCHEMA = "tier string, avg_risk_score double, txns bigint, channels bigint"
+# `score_sum` is exact, so the mean does not drift from batch to batch.
+SUMMARY_SCHEMA = (
+    "tier string, avg_risk_score double, txns bigint, channels bigint, score_sum decimal(38, 6)"
+)
 CHECKS_SCHEMA = (
     "ingest_day date, rule_name string, passed boolean, value double, threshold double, "
     "row_count bigint"
@@ -40,7 +45,7 @@ def enriched_table(spark: SparkSession, output: str) -> BatchLog:
 
 def records_table(spark: SparkSession, output: str) -> BatchLog:
     """Where :func:`start_deduplication` appends."""
-    return BatchLog(spark, posixpath.join(output, "records"), RECORD_SCHEMA)
+    return BatchLog(spark, posixpath.join(output, "records"), RECORD_SCHEMA, ["transaction_id"])
 
 
 def summary_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -48,6 +53,12 @@ def summary_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, posixpath.join(output, "tiers"), SUMMARY_SCHEMA, ["tier"])
 
 
+def channels_table(spark: SparkSession, output: str) -> BatchLog:
+    """The channels behind the counts of :func:`start_tier_summary`."""
+    schema = "tier string, channel_norm string"
+    return BatchLog(spark, posixpath.join(output, "channels"), schema, ["channel_norm"])
+
+
 def checks_table(spark: SparkSession, output: str) -> KeyedTable:
     """What :func:`start_quality_monitor` keeps current."""
     path = posixpath.join(output, "checks")
@@ -68,14 +79,14 @@ def start_deduplication(
     """Append each distinct record the first time that it is seen.
 
     The stored table is the memory: as no copy is ever too late, a state store would have to hold
-    all of it a second time. Its files are sorted by id, so a batch reads only its own id range.
+    all of it a second time. Its files are sorted by id, so a batch reads only around its own ids.
     """
     table = records_table(transactions.sparkSession, output)
 
     def store(arrivals: DataFrame, batch: int) -> None:
         same_ids = key_filter(arrivals.select("transaction_id"), exact=False)
         unseen = unseen_records(arrivals, same_ids(table.read(before=batch)))
-        table.append(unseen.sortWithinPartitions("transaction_id"), batch)
+        table.append(unseen, batch)
 
     return start(transactions.select(*RECORD), output, store, every=every)
 
@@ -85,15 +96,35 @@ def start_tier_summary(
 ) -> StreamingQuery:
     """Keep the tier summary current.
 
-    The state is a count per tier, score and channel, which is all that an exact number of
-    distinct channels needs.
+    A batch adds its own sums to the stored ones. The normalised channels that each tier has seen
+    are a stored table too, of which a batch looks up its own and counts those that are new.
     """
-    table = summary_table(transactions.sparkSession, output)
+    spark = transactions.sparkSession
+    table, seen = summary_table(spark, output), channels_table(spark, output)
 
-    def store(counts: DataFrame, batch: int) -> None:
-        table.upsert(summarize_counts(counts), batch)
-
-    return start(tier_counts(transactions), output, store, mode="complete", every=every)
+    def store(arrivals: DataFrame, batch: int) -> None:
+        with kept_in_memory(tier_counts(arrivals)) as counts:
+            channels = counts.select("tier", "channel_norm").dropna()
+            same_channels = key_filter(channels.select("channel_norm"), exact=False)
+            known = same_channels(seen.read(before=batch))
+            new = seen.append(unseen_records(channels, known), batch)
+            table.upsert(add_to_summary(table.read(before=batch), counts, new), batch)
+
+    return start(transactions.select("amount", "status", "channel"), output, store, every=every)
+
+
+def add_to_summary(summary: DataFrame, counts: DataFrame, new_channels: DataFrame) -> DataFrame:
+    """The summary after a batch's counts and the channels that it brought to each tier."""
+    scores = F.col("risk_score").cast("decimal(9, 6)") * F.col("count")
+    parts = [
+        summary,
+        counts.select("tier", F.col("count").alias("txns"), scores.alias("score_sum")),
+        new_channels.select("tier", F.lit(1).alias("channels")),
+    ]
+    both = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("txns", "channels", "score_sum")]
+    mean = F.col("score_sum").cast("decimal(22, 6)") / F.col("txns")
+    return both.groupBy("tier").agg(*sums).withColumn("avg_risk_score", mean.cast("double"))
 
 
 def start_quality_monitor(
@@ -131,7 +162,7 @@ def stream_tier_summary(
     """Keep the tier summary, with its exact number of channels, current as transactions arrive."""
     columns = ("amount", "status", "channel")
     report = Report("live_tier_summary", FEED, start_tier_summary, summary_table, columns)
-    return report.run(spark, data_dir, output_dir, every)
+    return report.run(spark, data_dir, output_dir, every).drop("score_sum")
 
 
 def stream_quality_monitor(

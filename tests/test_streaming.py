@@ -9,9 +9,10 @@ from tallyworks.sources.tables import read_table, table_path
 from tallyworks.streaming.contracts import quarantine_table, stream_contract_registry
 from tallyworks.streaming.feeds import stream_table
 from tallyworks.streaming.runner import STATE_DEFAULTS, start
+from tallyworks.streaming.sales import days_at_stake, days_table
 from tallyworks.streaming.transactions import stream_quality_monitor
 from tests import awkward_data
-from tests.support import assert_matches_sql, bag, values
+from tests.support import assert_matches_sql, bag, scanned_rows, values
 
 FEEDS = {
     "stream_contract_registry": "contract_documents",
@@ -81,3 +82,14 @@ def test_a_stored_table_is_replayed_whole_in_several_batches(spark, small_dir, t
     assert len(sizes) == 4
     assert sum(sizes) == read_table(spark, small_dir, "customer_sales").count()
     assert not any(spark.conf.get(setting, None) for setting in STATE_DEFAULTS)
+
+
+@pytest.mark.parametrize("history_days", [35, 350])
+def test_an_on_time_batch_reads_only_the_latest_stored_days(spark, tmp_path, history_days):
+    days = days_table(spark, str(tmp_path))
+    keys = ["id % 500 AS customer_id", "DATE '2026-12-31' - int(id / 500) AS sale_day"]
+    figures = [f"1 AS {name}" for name in days.read().columns[2:]]
+    days.upsert(spark.range(0, 500 * history_days, numPartitions=1).selectExpr(*keys, *figures))
+    at_stake = days_at_stake(days, spark.range(500).selectExpr(*keys), before=1)
+    assert at_stake.count() == 500
+    assert scanned_rows(at_stake) <= 4000

@@ -9,19 +9,25 @@ from tallyworks.plans.loads.transactions import current_versions, merge_delivery
 from tallyworks.plans.transactions.versions import latest_versions
 from tallyworks.sinks import keyed
 from tallyworks.sinks.files import Files
+from tallyworks.sinks.writers import SEARCHED_PAGE_ROWS
 from tallyworks.sources.tables import read_transactions
-from tests.support import bag, data_files
+from tests.support import bag, data_files, scanned_rows
 
 SCHEMA = "id int, value string"
 
 
+def fold_early(monkeypatch, commits, share):
+    for name, value in {"FOLD_COMMITS": commits, "FOLD_SHARE": share, "GRACE_COMMITS": 1}.items():
+        monkeypatch.setattr(keyed, name, value)
+
+
 @pytest.fixture
 def stored(spark, tmp_path):
     return keyed.KeyedTable(spark, f"{tmp_path}/table", SCHEMA, ["id"])
 
 
 def test_upserts_behave_like_a_dictionary_in_bounded_space(table, stored, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed, "FULL_EVERY", 3)
+    fold_early(monkeypatch, commits=3, share=0.9)
     chance, expected = random.Random(2), {}
     for commit in range(10):
         changes = dict.fromkeys(chance.sample([None, *range(5)], commit % 4), f"v{commit}")
@@ -31,11 +37,13 @@ def test_upserts_behave_like_a_dictionary_in_bounded_space(table, stored, tmp_pa
 
     wanted = table([(None,), (1,), (1,), (77,)], "id int")
     assert bag(stored.read(matching=wanted)) == bag((key, expected[key]) for key in (None, 1))
-    assert len(list((tmp_path / "table").iterdir())) == 6
+    assert len(list((tmp_path / "table").iterdir())) <= 6
+    stored.export(f"{tmp_path}/plain")
+    assert bag(wanted.sparkSession.read.parquet(f"{tmp_path}/plain")) == bag(expected.items())
 
 
 def test_a_writer_never_removes_the_commits_of_another(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed, "FULL_EVERY", 1)
+    fold_early(monkeypatch, commits=1, share=1)
     for commits in ([0], [1, 2, 3]):
         writer = keyed.KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
         for commit in commits:
@@ -44,6 +52,25 @@ def test_a_writer_never_removes_the_commits_of_another(spark, table, tmp_path, m
     assert bag(writer.read()) == bag((commit, "kept") for commit in range(4))
 
 
+@pytest.mark.parametrize("history", [100_000, 1_000_000])
+def test_a_batch_with_a_stray_key_reads_little_of_any_history(spark, stored, history):
+    stored.upsert(spark.range(history).selectExpr("int(id) AS id", "'old' AS value"))
+    ids = spark.range(history - 500, history + 500).union(spark.range(7, 8))
+    batch = ids.selectExpr("int(id) AS id")
+    assert stored.read(matching=batch).count() == 501
+    assert 501 <= scanned_rows(stored.read(matching=batch)) <= 3 * SEARCHED_PAGE_ROWS
+
+
+def test_small_changes_never_rewrite_a_large_table(spark, table, stored, tmp_path):
+    stored.upsert(spark.range(100_000).selectExpr("int(id) AS id", "'old' AS value"))
+    for key in range(18):
+        stored.upsert(table([(key, "new")], SCHEMA))
+    assert sum(data_files(tmp_path).values()) < 100_100
+    commits_read = {path.split("/")[-2] for path in stored.read().inputFiles()}
+    assert len(commits_read) <= keyed.FOLD_COMMITS + 1
+    assert bag(stored.read().groupBy("value").count()) == bag([("new", 18), ("old", 99_982)])
+
+
 def test_a_repeated_commit_replaces_itself_and_a_gap_is_refused(table, stored):
     stored.upsert(table([(1, "kept")], SCHEMA), 0)
     stored.upsert(table([(2, "first try")], SCHEMA), 1)
