@@ -62,7 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
     sql.add_argument("--data-dir", required=True, help="folder of the input tables")
     sql.add_argument("--tables", nargs="+", choices=SCHEMAS, metavar="NAME", help="default: all")
 
-    load = _add_command(commands, "load", "Copy any Parquet table into a target.", _load)
+    load = _add_command(commands, "load", "Copy a Parquet location or a layer.name table.", _load)
     load.add_argument("source")
     load.add_argument("target")
     load.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="rows per file")

@@ -2,20 +2,22 @@
 
 import posixpath
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.quality import outside
 from tallyworks.operators.records import fill_defaults
-from tallyworks.session import fetch_list, run_together
-from tallyworks.sinks.loads import DEFAULT_BATCH_SIZE, DEFAULT_MODE, MODES, Load
+from tallyworks.session import run_together
+from tallyworks.sinks.batch_log import BatchLog
+from tallyworks.sinks.loads import DEFAULT_BATCH_SIZE, DEFAULT_MODE, LOADED, MODES, Load
 from tallyworks.sinks.workspace import new_folder, output_path
 from tallyworks.sources.tables import SCHEMAS, inline_table, read_table, table_path
 
 REQUEST_DEFAULTS = {"batch_size": DEFAULT_BATCH_SIZE, "mode": DEFAULT_MODE}
 LOADABLE_TABLES = ("customer_sales", "engineers", "vip_customers")
-LOADED = "loaded"
+REQUESTS_AT_ONCE = 1000
 
 # `layer.name`. Being this narrow also keeps a target from pointing outside the output folder.
 _TARGET_NAME = r"\A[a-z0-9_]+\.[a-z0-9_]+\z"
@@ -51,10 +53,12 @@ def run_requests(requests: DataFrame, data_dir: str, output: str) -> DataFrame:
         load = Load(source, target, request.batch_size, request.mode)
         return request.target_table, LOADED, load.run(spark, SCHEMAS[request.source_table]).count()
 
-    sound = fetch_list(vetted.where(F.col("outcome") == LOADED), "load requests")
-    done = run_together(spark, carry_out, sound)
-    counts = inline_table(spark, done, "target_table string, outcome string, target_rows bigint")
-    return vetted.join(counts, ["target_table", "outcome"], "left").select(
+    schema = "target_table string, outcome string, target_rows bigint"
+    log = BatchLog(spark, new_folder(spark, "load-counts"), schema)
+    sound = vetted.where(F.col("outcome") == LOADED).toLocalIterator()
+    for number, some in enumerate(iter(lambda: list(islice(sound, REQUESTS_AT_ONCE)), [])):
+        log.append(inline_table(spark, run_together(spark, carry_out, some), schema), number)
+    return vetted.join(log.read(), ["target_table", "outcome"], "left").select(
         *vetted.columns, "target_rows"
     )
 

@@ -1,14 +1,18 @@
 """Loading the sales table, and compacting what daily appends leave behind."""
 
-from pyspark.sql import DataFrame, SparkSession
+import posixpath
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.money import from_cents, to_cents
+from tallyworks.functions.money import from_cents, sum_cents, to_cents
+from tallyworks.session import run_together
 from tallyworks.sinks.balanced import DEFAULT_ROWS_PER_FILE
 from tallyworks.sinks.compaction import compact
 from tallyworks.sinks.loads import DEFAULT_BATCH_SIZE, DEFAULT_MODE, Load
 from tallyworks.sinks.workspace import new_folder, output_path
-from tallyworks.sources.tables import SCHEMAS, table_path
+from tallyworks.sources.tables import SCHEMAS, inline_table, table_path
 
 SALES_SCHEMA = SCHEMAS["customer_sales"]
 
@@ -18,15 +22,37 @@ def compact_sales(
 ) -> DataFrame:
     """Compact a sales table of monthly folders; report each month's rows, total and files."""
     layout = compact(spark, table, SALES_SCHEMA, "month", max_rows_per_file)
-    before = layout.select("month", F.col("files").alias("files_before"))
-    stored = spark.read.schema(f"{SALES_SCHEMA}, month string").parquet(table)
-    after = stored.groupBy("month").agg(
-        F.count("*").alias("row_count"),
-        from_cents(F.sum(to_cents("amount"))).alias("total"),
-        F.count_distinct("_metadata.file_name").alias("files_after"),
-    )
-    return after.join(before, "month").select(
-        "month", "row_count", "total", "files_before", "files_after"
+
+    def describe(before: Row) -> tuple:
+        folder = posixpath.join(table, f"month={before.month}")
+        stored = spark.read.schema(SALES_SCHEMA).parquet(folder)
+        total = from_cents(sum_cents(to_cents("amount")))
+        rows, total = stored.agg(F.count("*"), total).first()
+        return before.month, rows, total, before.files, len(stored.inputFiles())
+
+    months = run_together(spark, describe, layout.collect())
+    schema = "month string, row_count bigint, total double, files_before bigint, files_after bigint"
+    return inline_table(spark, months, schema)
+
+
+def move_sales(spark: SparkSession, loads: Sequence[Load]) -> DataFrame:
+    """Run loads between named sales tables in turn, and give each target's figures after its step.
+
+    A refused load changes nothing and does not stop the others.
+    """
+    steps = []
+    for step, load in enumerate(loads, 1):
+        outcome, figures = load.attempt(spark), (None, None, None)
+        if spark.catalog.tableExists(load.target):
+            total = F.zeroifnull(from_cents(sum_cents(to_cents("amount"))))
+            target = spark.table(load.target)
+            figures = target.agg(F.count("*"), F.count_distinct("sale_id"), total).first()
+        steps.append((step, load.source, load.target, load.mode, outcome, *figures))
+    return inline_table(
+        spark,
+        steps,
+        "step int, source_table string, target_table string, mode string, outcome string, "
+        "target_rows bigint, sales bigint, total double",
     )
 
 

@@ -8,7 +8,7 @@ from tallyworks.operators.distinct import count_different
 from tallyworks.plans.transactions.versions import latest_versions
 from tallyworks.sinks.balanced import DEFAULT_ROWS_PER_FILE, describe_layout, write_balanced
 from tallyworks.sinks.keyed import KeyedTable
-from tallyworks.sinks.resumable import ALL_UNITS, ResumableLoad
+from tallyworks.sinks.resumable import ResumableLoad
 from tallyworks.sinks.workspace import output_path
 from tallyworks.sources.tables import SCHEMAS, read_transactions
 
@@ -24,12 +24,9 @@ def write_monthly(
     return described.select("month", "row_count", "transactions", "files", "largest_file_rows")
 
 
-def monthly_load(
-    transactions: DataFrame, target: str, months_per_pass: int = ALL_UNITS
-) -> ResumableLoad:
+def monthly_load(transactions: DataFrame, target: str) -> ResumableLoad:
     """A load that appends the transactions one arrival month at a time."""
-    monthly = transactions.withColumn("load_month", month_label("ingested_at"))
-    return ResumableLoad(monthly, "load_month", target, months_per_pass)
+    return ResumableLoad(transactions, "ingested_at", target)
 
 
 def current_versions(spark: SparkSession, target: str) -> KeyedTable:
@@ -62,14 +59,11 @@ def transactions_balanced_write(
 
 
 def load_transaction_months(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    months_per_pass: int = ALL_UNITS,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append the months that ``monthly_transactions`` lacks, resuming a load that was stopped."""
+    """Append the arrivals that ``monthly_transactions`` lacks, resuming a load that was stopped."""
     target = output_path(spark, output_dir, "monthly_transactions")
-    load = monthly_load(read_transactions(spark, data_dir), target, months_per_pass)
+    load = monthly_load(read_transactions(spark, data_dir), target)
     load.run()
     return load.read()
 

@@ -6,15 +6,15 @@ rows.
 """
 
 import math
-from collections.abc import Mapping
-from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.session import fetch_list
+from tallyworks.operators.joins import attach
+from tallyworks.operators.windows import running_sum
+from tallyworks.sinks.workspace import materialize
 from tallyworks.sinks.writers import write_table
-from tallyworks.sources.tables import ROW_ID, inline_table
+from tallyworks.sources.tables import ROW_ID
 
 DEFAULT_ROWS_PER_FILE = 1_000_000
 # Rows are dealt by hash, so files are planned a little short of full to leave room for chance.
@@ -23,41 +23,40 @@ PLANNED_FILL = 0.95
 MAX_WRITERS = 50_000
 
 
-def planned_files(rows: int, max_rows_per_file: int) -> int:
+def planned_files(rows: Column, max_rows_per_file: int) -> Column:
     """How many files a folder of this many rows is given."""
-    if rows <= max_rows_per_file:
-        return 1
-    return math.ceil(rows / (max_rows_per_file * PLANNED_FILL))
+    several = F.ceil(rows / (max_rows_per_file * PLANNED_FILL))
+    return F.when(rows <= max_rows_per_file, 1).otherwise(several)
 
 
 def deal_to_writers(
-    df: DataFrame, by: str, max_rows_per_file: int, sizes: Mapping[Any, int] | None = None
+    df: DataFrame, by: str, max_rows_per_file: int, sizes: DataFrame | None = None
 ) -> DataFrame:
     """Repartition so that each task holds one value of ``by`` and about a file's worth of rows.
 
-    The rows of every value are counted first, unless the caller knows these ``sizes``. If the
-    table carries ``ROW_ID``, even identical rows of one input file are dealt out evenly.
+    The rows of every value are counted first, unless the caller has a table of these ``sizes``.
+    Values share tasks only if there are tens of thousands. If the table carries ``ROW_ID``, even
+    identical rows of one input file are dealt out evenly.
     """
     if max_rows_per_file < 1:
         raise ValueError(f"a file must be allowed at least one row, not {max_rows_per_file}")
-    sizes = sizes or dict(fetch_list(df.groupBy(by).count(), f"values of {by}"))
-    files_per_writer = math.ceil(sum(sizes.values()) / max_rows_per_file / MAX_WRITERS)
-    shares, writers = [], 0
-    for value, rows in sizes.items():
-        share = planned_files(rows, max_rows_per_file * files_per_writer)
-        shares.append((value, writers, share))
-        writers += share
+    sizes = materialize(df.groupBy(by).count(), "folder-sizes") if sizes is None else sizes
+    count = F.col("count")
+    files = sizes.agg(F.sum(planned_files(count, max_rows_per_file))).first()[0] or 1
+    share = planned_files(count, max_rows_per_file * math.ceil(files / MAX_WRITERS))
+    writers = min(files, 2 * MAX_WRITERS)
 
-    schema = f"_value {df.schema[by].dataType.simpleString()}, _first int, _share int"
-    plan = inline_table(df.sparkSession, shares, schema)
+    # As JSON, a null is a value like any other.
+    folder = F.to_json(F.struct(by)).alias("_folder")
+    first = running_sum(share, Window.orderBy(by)) - share
+    plan = sizes.select(folder, first.alias("_first"), share.alias("_share"))
     # The partition number also parts identical rows, and stays the same when a task is retried.
     lot = F.col(ROW_ID) if ROW_ID in df.columns else F.xxhash64(*df.columns, F.spark_partition_id())
-    writer = F.zeroifnull(F.col("_first") + F.pmod("_lot", "_share").cast("int"))
+    writer = F.zeroifnull((F.col("_first") + F.pmod("_lot", "_share")) % writers).cast("int")
     return (
-        df.withColumn("_lot", lot)
-        .join(F.broadcast(plan), F.col(by).eqNullSafe(F.col("_value")), "left")
+        attach(df.select("*", folder, lot.alias("_lot")), plan, "_folder")
         .select(*df.drop(ROW_ID).columns, writer.alias("_writer"))
-        .repartitionById(max(writers, 1), "_writer")
+        .repartitionById(writers, "_writer")
         .drop("_writer")
     )
 
@@ -67,7 +66,7 @@ def write_balanced(
     path: str,
     folders_by: str,
     max_rows_per_file: int = DEFAULT_ROWS_PER_FILE,
-    sizes: Mapping[Any, int] | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Write one folder per value, with no file empty or over the limit and few to spare."""
     dealt = deal_to_writers(df, folders_by, max_rows_per_file, sizes)

@@ -1,9 +1,10 @@
 """Replacing a table's many small files with few large ones, safely under a stop.
 
-A compaction works in ``<table>/_compaction/<id>``, which readers of the table ignore:
+Each folder is listed, rewritten and committed on its own, so nothing ever holds the file names of
+the whole table. Its work lies in ``<table>/_compaction/<id>/<folder>``, which readers ignore:
 
-1. The folders that need it are rewritten into ``new``. A stop here leaves the table untouched.
-2. The list of the files that were read is stored as ``pending``.
+1. The folder's rows are rewritten into ``new``. A stop here leaves the table untouched.
+2. The files that were read are stored as the table ``read``, and the work is marked ``pending``.
 3. The new files move into the table, and only then do the listed ones move out to ``replaced``.
    A stop here loses nothing, but rows show twice until :func:`finish_compactions` has run.
 
@@ -11,23 +12,17 @@ Files appended in the meantime are not on the list and stay. Replaced files are
 table's retention policy to clear.
 """
 
-import json
 import posixpath
 import uuid
-from collections.abc import Container
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.session import fetch_list, run_together
-from tallyworks.sinks.balanced import (
-    DEFAULT_ROWS_PER_FILE,
-    describe_layout,
-    planned_files,
-    write_balanced,
-)
+from tallyworks.session import run_together
+from tallyworks.sinks.balanced import DEFAULT_ROWS_PER_FILE, MAX_WRITERS, planned_files
 from tallyworks.sinks.files import Files
+from tallyworks.sinks.writers import write_table
 from tallyworks.sources.tables import inline_table
 
 _WORK = "_compaction"
@@ -46,57 +41,48 @@ def compact(
     column that the folders are named after. Run one compaction of a table at a time.
     """
     finish_compactions(spark, table)
-    stored = spark.read.schema(f"{schema}, {folders_by} string").parquet(table)
-    layout = describe_layout(stored, folders_by)
-    folders = fetch_list(layout, f"folders in {table}")
-    untidy = {
-        folder[folders_by]: folder.row_count
-        for folder in folders
-        if folder.files > planned_files(folder.row_count, max_rows_per_file)
-        or folder.largest_file_rows > max_rows_per_file
-    }
-    if untidy:
-        work = posixpath.join(table, _WORK, uuid.uuid4().hex)
-        rows = stored.where(F.col(folders_by).isin(*untidy))
-        write_balanced(rows, f"{work}/new", folders_by, max_rows_per_file, sizes=untidy)
-        files = Files(spark, table)
-        files.write_text(f"{work}/draft", json.dumps(_files_read(stored, untidy)))
-        files.move(f"{work}/draft", f"{work}/pending")
-        _swap(spark, table, work)
-    return inline_table(spark, folders, layout.schema)
+    files, run = Files(spark, table), posixpath.join(table, _WORK, uuid.uuid4().hex)
+
+    def tidy(folder: str) -> tuple[str, int, int, int]:
+        live, work = posixpath.join(table, folder), posixpath.join(run, folder)
+        stored = spark.read.schema(schema).parquet(live)
+        # The name is escaped as in an address, where a plus stands for itself.
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        listing, rows = stored.groupBy(name.alias("name")).count(), F.zeroifnull(F.sum("count"))
+        rows, count, largest, planned = listing.agg(
+            rows, F.count("*"), F.zeroifnull(F.max("count")), planned_files(rows, max_rows_per_file)
+        ).first()
+        if count > planned or largest > max_rows_per_file:
+            dealt = stored.repartition(min(planned, MAX_WRITERS))
+            write_table(dealt, f"{work}/new", max_rows_per_file=max_rows_per_file)
+            write_table(listing.select("name"), f"{work}/read")
+            files.publish_text(f"{work}/pending")
+            _swap(spark, live, work)
+        return unquote(folder.partition("=")[2]), rows, count, largest
+
+    folders = [name for name in files.names_in(table) if name.startswith(f"{folders_by}=")]
+    columns = f"{folders_by} string, row_count bigint, files bigint, largest_file_rows bigint"
+    return inline_table(spark, run_together(spark, tidy, folders), columns)
 
 
 def finish_compactions(spark: SparkSession, table: str) -> None:
-    """Complete any compaction of the table that stopped while it was moving files."""
+    """Complete the compaction of any folder that stopped while it was moving files."""
     files = Files(spark, table)
-    for name in files.names_in(posixpath.join(table, _WORK)):
-        work = posixpath.join(table, _WORK, name)
-        if files.exists(f"{work}/pending"):
-            _swap(spark, table, work)
-
-
-def _files_read(stored: DataFrame, values: Container[str]) -> dict[str, list[str]]:
-    """Folder name to file names, for the folders of ``values``."""
-    listing: dict[str, list[str]] = {}
-    for address in stored.inputFiles():
-        folder, name = map(unquote, address.split("/")[-2:])
-        if unquote(folder.partition("=")[2]) in values:
-            listing.setdefault(folder, []).append(name)
-    return listing
-
-
-def _swap(spark: SparkSession, table: str, work: str) -> None:
-    files = Files(spark, table)
-    listing = json.loads(files.read_text(f"{work}/pending"))
-
-    def swap_folder(folder: str) -> None:
-        live, new = posixpath.join(table, folder), f"{work}/new/{folder}"
-        for name in files.names_in(new):
-            files.move(f"{new}/{name}", f"{live}/{name}")
-        files.make_folder(f"{work}/replaced/{folder}")
-        for name in listing[folder]:
-            if files.exists(f"{live}/{name}"):
-                files.move(f"{live}/{name}", f"{work}/replaced/{folder}/{name}")
-
-    run_together(spark, swap_folder, listing)
+    for run in files.names_in(posixpath.join(table, _WORK)):
+        for folder in files.names_in(posixpath.join(table, _WORK, run)):
+            work = posixpath.join(table, _WORK, run, folder)
+            if files.exists(f"{work}/pending"):
+                _swap(spark, posixpath.join(table, folder), work)
+
+
+def _swap(spark: SparkSession, live: str, work: str) -> None:
+    files = Files(spark, live)
+    for name in files.names_in(f"{work}/new"):
+        if name.endswith(".parquet"):
+            files.move(f"{work}/new/{name}", f"{live}/{name}")
+    files.make_folder(f"{work}/replaced")
+    gone = set(files.names_in(f"{work}/replaced"))
+    for (name,) in spark.read.schema("name string").parquet(f"{work}/read").toLocalIterator():
+        if name not in gone:
+            files.move(f"{live}/{name}", f"{work}/replaced/{name}")
     files.move(f"{work}/pending", f"{work}/done")

@@ -1,24 +1,42 @@
 """Copying a table into a target, unchanged and in files of bounded size."""
 
+import posixpath
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallyworks.sinks.files import ensure_apart
+from tallyworks.sinks.files import Files, overlap
 
 DEFAULT_BATCH_SIZE = 10_000
 DEFAULT_MODE = "append"
 MODES = ("append", "overwrite")
+LOADED, MISSING_SOURCE, SAME_TABLE = "loaded", "missing_source", "same_table"
+
+_TABLE_NAME = re.compile(r"\w+\.(?!parquet\Z)\w+", re.ASCII)
+
+
+class RefusedLoad(ValueError):
+    """A load that was not started; ``outcome`` says why in a word."""
+
+    def __init__(self, outcome: str, reason: str) -> None:
+        super().__init__(reason)
+        self.outcome = outcome
 
 
 @dataclass(frozen=True)
 class Load:
-    """A load from one Parquet location to another, at most ``batch_size`` rows to a file."""
+    """A load from one table to another, at most ``batch_size`` rows to a file.
+
+    Each end is a table of the catalogue, written ``layer.name``, or else a Parquet location. A
+    named target that is missing is created, in ``<storage>/<layer>/<name>`` or in the warehouse.
+    """
 
     source: str
     target: str
     batch_size: int = DEFAULT_BATCH_SIZE
     mode: str = DEFAULT_MODE
+    storage: str | None = None
 
     def __post_init__(self) -> None:
         if self.batch_size < 1:
@@ -31,12 +49,61 @@ class Load:
     ) -> DataFrame:
         """Copy the source, or its rows that meet ``where``, and return the whole target.
 
-        Nothing is shuffled. A target that overlaps the source is refused before anything is
-        written, as an overwrite would destroy the rows it is about to read.
+        Nothing is shuffled. A missing source is refused before anything is written, and so is a
+        target that overlaps it, as an overwrite would destroy the rows it is about to read.
         """
-        ensure_apart(spark, self.source, self.target)
-        rows = (spark.read.schema(schema) if schema else spark.read).parquet(self.source)
+        self._vet(spark)
+        if _is_named(self.source):
+            rows = spark.table(self.source)
+        else:
+            rows = (spark.read.schema(schema) if schema else spark.read).parquet(self.source)
         if where is not None:
             rows = rows.where(where)
+        if _is_named(self.target):
+            return self._insert(rows)
         rows.write.option("maxRecordsPerFile", self.batch_size).parquet(self.target, self.mode)
         return spark.read.schema(rows.schema).parquet(self.target)
+
+    def attempt(self, spark: SparkSession) -> str:
+        """Run the load and return its outcome, so that a refusal need not stop other loads."""
+        try:
+            self.run(spark)
+        except RefusedLoad as refusal:
+            return refusal.outcome
+        return LOADED
+
+    def _vet(self, spark: SparkSession) -> None:
+        source, target = self.source, self.target
+        exists = spark.catalog.tableExists if _is_named(source) else Files(spark, source).exists
+        if not exists(source):
+            raise RefusedLoad(MISSING_SOURCE, f"the source {source} does not exist")
+        read, written = (self._location(spark, end) for end in (source, target))
+        if source.lower() == target.lower() or read and written and overlap(spark, read, written):
+            raise RefusedLoad(SAME_TABLE, f"target {target} overlaps its source {source}")
+
+    def _location(self, spark: SparkSession, end: str) -> str | None:
+        """Where the files of an end lie or will lie; none for a view or a new warehouse table."""
+        if not _is_named(end):
+            return end
+        if not spark.catalog.tableExists(end):
+            return self.storage and posixpath.join(self.storage, *end.split("."))
+        details = spark.sql(f"DESCRIBE TABLE EXTENDED {end} AS JSON")
+        return details.selectExpr("get_json_object(json_metadata, '$.location')").first()[0]
+
+    def _insert(self, rows: DataFrame) -> DataFrame:
+        spark, layer = rows.sparkSession, self.target.partition(".")[0]
+        if not spark.catalog.tableExists(self.target):
+            path = self._location(spark, self.target)
+            placed = "LOCATION :folder" if path else ""
+            arguments = {"folder": posixpath.dirname(path)} if path else None
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} {placed}", arguments)
+            spark.catalog.createTable(self.target, path, "parquet", rows.schema)
+        verb = "OVERWRITE" if self.mode == "overwrite" else "INTO"
+        options = f"WITH (maxRecordsPerFile = {self.batch_size}, partitionOverwriteMode = 'static')"
+        statement = f"INSERT {verb} {self.target} {options} BY NAME SELECT * FROM {{rows}}"
+        spark.sql(statement, rows=rows)
+        return spark.table(self.target)
+
+
+def _is_named(end: str) -> bool:
+    return bool(_TABLE_NAME.fullmatch(end))

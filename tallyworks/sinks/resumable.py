@@ -1,55 +1,89 @@
-"""Appending a table unit by unit, so that a stopped load resumes where it was.
+"""Appending a table month by month, so that a stopped load resumes where it was.
 
-All state lies in the target, in folders that readers ignore. ``_staged`` holds the units that
-are not published yet, split off together rather than by one scan of the source per unit.
-``_finished`` holds a marker for each unit that is complete.
+A *unit* is what one month of arrivals holds beyond its earlier units. It is read with a range
+filter, written as ``load_month=<month>/load_part=<n>`` and then recorded in ``_finished``, which
+readers ignore. A month that was still filling when it was loaded simply gets another unit later.
 """
 
+import json
 import posixpath
 from collections.abc import Callable
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.session import MAX_FETCHED_ROWS, fetch_list
+from tallyworks.functions.dates import month_label
 from tallyworks.sinks.files import Files
 from tallyworks.sinks.writers import write_table
+from tallyworks.sources.tables import inline_table
 
-ALL_UNITS = MAX_FETCHED_ROWS
-_READY = "_READY"
+MONTH, PART = "load_month", "load_part"
+
+
+@dataclass(frozen=True, order=True)
+class Unit:
+    """The ``rows`` of a month that arrived from ``earliest`` to ``latest``, both included."""
+
+    month: str
+    part: int
+    rows: int
+    earliest: str
+    latest: str
 
 
 class ResumableLoad:
-    """Loads ``rows`` into ``target``, one folder for each value of the column ``unit``.
-
-    Units are never-null labels that sort in load order and can name a folder, like ``2026-01``.
-    A unit is closed once it is staged: rows that reach the source for it later are not picked up.
-
-    One pass over the source stages all pending units. With ``units_per_pass`` there are more
-    passes, but a stop in the middle of one costs only its own units.
-    """
-
-    def __init__(
-        self, rows: DataFrame, unit: str, target: str, units_per_pass: int = ALL_UNITS
-    ) -> None:
-        if units_per_pass < 1:
-            raise ValueError(f"a pass must stage at least one unit, not {units_per_pass}")
-        self._rows, self._unit, self._target = rows, unit, target
-        self._units_per_pass = units_per_pass
+    """Loads ``rows`` into ``target`` by the month of the never-null timestamp ``arrival``."""
+
+    def __init__(self, rows: DataFrame, arrival: str, target: str) -> None:
+        self._rows, self._arrival, self._target = rows, arrival, target
         self._files = Files(rows.sparkSession, target)
-        self._staged = posixpath.join(target, "_staged")
         self._finished = posixpath.join(target, "_finished")
 
-    def finished_units(self) -> list[str]:
+    def finished_units(self) -> list[Unit]:
         """The units recorded as complete."""
-        return self._files.names_in(self._finished)
+        names = [name for name in self._files.names_in(self._finished) if name.endswith(".json")]
+        records = [self._files.read_text(posixpath.join(self._finished, name)) for name in names]
+        return sorted(Unit(**json.loads(record)) for record in records)
+
+    def pending_units(self) -> list[Unit]:
+        """What the source holds beyond the finished units, oldest first. The calendar bounds it.
 
-    def pending_units(self) -> list[str]:
-        """The source's other units, oldest first."""
-        units = fetch_list(self._rows.select(self._unit).distinct(), f"values of {self._unit}")
-        return sorted({unit for (unit,) in units} - set(self.finished_units()))
+        Finished units are never rewritten, so a source that has gained or lost rows within their
+        time is refused.
+        """
+        finished = self.finished_units()
+        latest = {unit.month: unit.latest for unit in finished}
+        closed = inline_table(self._rows.sparkSession, latest.items(), "month string, upto string")
+        arrival = F.col(self._arrival)
+        fresh = F.when(F.isnull("upto") | (arrival > self._moment(F.col("upto"))), arrival)
+        ends = [end(fresh).cast("string") for end in (F.min, F.max)]
+        months = (
+            self._rows.select(arrival, month_label(arrival).alias("month"))
+            .join(F.broadcast(closed), "month", "left")
+            .groupBy("month")
+            .agg(F.count("*"), F.count(fresh), *ends)
+        )
+        found = dict.fromkeys(latest, (0, 0)) | {row[0]: row[1:] for row in months.collect()}
+
+        pending = []
+        for month, (rows, new, *span) in sorted(found.items()):
+            loaded = [unit.rows for unit in finished if unit.month == month]
+            if rows - new != sum(loaded):
+                raise ValueError(
+                    f"{sum(loaded)} rows of {month} were loaded up to {latest[month]}, "
+                    f"but the source now holds {rows - new}"
+                )
+            if new:
+                pending.append(Unit(month, len(loaded), new, *span))
+        return pending
+
+    def rows_of(self, unit: Unit) -> DataFrame:
+        """The source rows of a unit. Their range reaches the scan."""
+        span = (self._moment(F.lit(end)) for end in (unit.earliest, unit.latest))
+        return self._rows.where(F.col(self._arrival).between(*span))
 
-    def run(self, confirm: Callable[[str, list[str]], bool] | None = None) -> list[str]:
+    def run(self, confirm: Callable[[Unit, list[Unit]], bool] | None = None) -> list[Unit]:
         """Load the pending units and return those that were finished.
 
         ``confirm`` gets each unit and the run's list of units, after the unit's rows are in the
@@ -57,36 +91,19 @@ class ResumableLoad:
         """
         self._files.make_folder(self._finished)
         pending = self.pending_units()
-        present = set(self._files.names_in(self._target))
-        absent = [unit for unit in pending if self._folder(unit) not in present]
         for position, unit in enumerate(pending):
-            folder = self._folder(unit)
-            destination = posixpath.join(self._target, folder)
-            if folder in present:
-                # Unrecorded, so it may be incomplete: it is replaced, not added to.
-                rows = self._rows.where(F.col(self._unit) == unit)
-                write_table(rows.drop(self._unit), destination)
-            else:
-                if not self._is_staged(unit):
-                    self._stage(absent[absent.index(unit) :][: self._units_per_pass])
-                self._files.move(posixpath.join(self._staged, folder), destination)
+            folder = posixpath.join(self._target, f"{MONTH}={unit.month}", f"{PART}={unit.part}")
+            write_table(self.rows_of(unit), folder)
             if confirm and not confirm(unit, pending):
                 return pending[:position]
-            self._files.write_text(posixpath.join(self._finished, unit))
+            record = posixpath.join(self._finished, f"{unit.month}.{unit.part}.json")
+            self._files.publish_text(record, json.dumps(asdict(unit)))
         return pending
 
     def read(self) -> DataFrame:
-        """The rows that are in the target."""
-        return self._rows.sparkSession.read.schema(self._rows.schema).parquet(self._target)
-
-    def _is_staged(self, unit: str) -> bool:
-        needed = (_READY, self._folder(unit))
-        return all(self._files.exists(posixpath.join(self._staged, name)) for name in needed)
-
-    def _stage(self, units: list[str]) -> None:
-        rows = self._rows.where(F.col(self._unit).isin(units))
-        write_table(rows, self._staged, folders_by=self._unit)
-        self._files.write_text(posixpath.join(self._staged, _READY))
+        """The rows that are in the target, with their month."""
+        schema = self._rows.withColumn(MONTH, month_label(self._arrival)).schema
+        return self._rows.sparkSession.read.schema(schema).parquet(self._target).drop(PART)
 
-    def _folder(self, unit: str) -> str:
-        return f"{self._unit}={unit}"
+    def _moment(self, text: Column) -> Column:
+        return text.cast(self._rows.schema[self._arrival].dataType)

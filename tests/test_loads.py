@@ -2,20 +2,21 @@
 
 import math
 from collections import defaultdict
-from pathlib import Path
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.functions.dates import arrived_before
 from tallyworks.plans.loads.requests import run_requests
 from tallyworks.plans.loads.sales import load_sales
 from tallyworks.plans.loads.transactions import monthly_load, transactions_balanced_write
+from tallyworks.sinks import balanced
 from tallyworks.sinks.balanced import write_balanced
 from tallyworks.sinks.loads import Load
-from tallyworks.sinks.resumable import ALL_UNITS
-from tallyworks.sources.tables import SCHEMAS, read_sales, read_table, read_transactions
+from tallyworks.sources.tables import SCHEMAS, read_sales, read_table, read_transactions, table_path
 from tests import awkward_data
-from tests.support import bag, data_files
+from tests.support import bag, data_files, partition_sizes, physical_plan
 
 
 def files_by_folder(table):
@@ -90,9 +91,10 @@ def test_balanced_files_whatever_the_split_and_skew(spark, tmp_path):
     assert_well_filled(folders["part=large"], 500)
 
 
-def test_outdated_sizes_lose_no_row_and_break_no_limit(spark, tmp_path):
+def test_outdated_sizes_lose_no_row_and_break_no_limit(spark, table, tmp_path):
+    sizes = table([(0, 1)], "part bigint, count bigint")
     rows = spark.range(90).withColumn("part", F.col("id") % 3)
-    assert bag(write_balanced(rows, str(tmp_path), "part", 20, sizes={0: 1})) == bag(rows)
+    assert bag(write_balanced(rows, str(tmp_path), "part", 20, sizes)) == bag(rows)
     assert max(data_files(tmp_path).values()) <= 20
 
 
@@ -114,25 +116,70 @@ def test_the_balanced_write_describes_what_it_stored(spark, any_dir, tmp_path):
     assert bag(stored.drop("month")) == bag(transactions)
 
 
-@pytest.mark.parametrize("per_pass", [2, ALL_UNITS])
 @pytest.mark.parametrize("stop_at", [0, 2, -1])
-def test_a_stopped_load_resumes_from_its_target_alone(
-    spark, awkward_dir, tmp_path, stop_at, per_pass
-):
+def test_a_stopped_load_resumes_from_its_target_alone(spark, awkward_dir, tmp_path, stop_at):
     transactions = read_transactions(spark, awkward_dir)
 
     def load():
-        return monthly_load(transactions, str(tmp_path), per_pass)
-
-    months = load().pending_units()
-    done = load().run(confirm=lambda month, _: month != months[stop_at])
-    assert done == load().finished_units() == months[:stop_at]
-    finished_files = {path for path in data_files(tmp_path) if path.parent.name[-7:] in done}
-    # The stopped month is left with a cut-off file, as after a crash in the middle of a copy.
-    for path in Path(tmp_path, f"load_month={months[stop_at]}").glob("*.parquet"):
+        return monthly_load(transactions, str(tmp_path))
+
+    units = load().pending_units()
+    done = load().run(confirm=lambda unit, _: unit != units[stop_at])
+    assert done == load().finished_units() == units[:stop_at]
+    written = {path: path.parents[1].name[-7:] for path in tmp_path.rglob("*.parquet")}
+    assert max(written.values()) == units[stop_at].month
+    finished_files = {path for path, month in written.items() if month < units[stop_at].month}
+    # The stopped month is left with cut-off files, as after a crash in the middle of a copy.
+    for path in written.keys() - finished_files:
         path.write_bytes(b"PAR1")
 
-    assert load().run() == months[stop_at:]
+    assert load().run() == units[stop_at:]
     assert finished_files <= data_files(tmp_path).keys()
     assert bag(load().read().drop("load_month")) == bag(transactions)
     assert load().run() == []
+
+
+def test_a_month_that_was_still_filling_gets_its_later_rows(spark, small_dir, tmp_path):
+    transactions = read_transactions(spark, small_dir)
+    monthly_load(transactions.where(arrived_before("2026-03-15")), str(tmp_path)).run()
+    first = data_files(tmp_path)
+    whole = monthly_load(transactions, str(tmp_path))
+    assert whole.run()[0].month == "2026-03"
+    assert first.items() < data_files(tmp_path).items()
+    assert bag(whole.read().drop("load_month")) == bag(transactions)
+
+    for changed in (transactions.union(transactions), transactions.where("month(ingested_at) > 2")):
+        with pytest.raises(ValueError, match="2026-01"):
+            monthly_load(changed, str(tmp_path)).run()
+
+
+def test_a_units_range_reaches_the_scan(spark, awkward_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    load = monthly_load(read_transactions(session, awkward_dir), str(tmp_path))
+    pushed = physical_plan(load.rows_of(load.pending_units()[1])).partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(ingested_at,2026-03" in pushed
+    assert "LessThanOrEqual(ingested_at,2026-03" in pushed
+
+
+def test_any_number_of_folders_can_be_planned(spark, monkeypatch):
+    monkeypatch.setattr(balanced, "MAX_WRITERS", 4)
+    assert sum(partition_sizes(balanced.deal_to_writers(spark.range(120_000), "id", 10))) == 120_000
+
+
+def test_loads_between_named_tables(spark, awkward_dir, tmp_path):
+    sales = bag(read_sales(spark, awkward_dir))
+    load = partial(Load, batch_size=100, storage=str(tmp_path))
+    Load(table_path(awkward_dir, "customer_sales"), "landed.sales").run(spark)
+    load("landed.sales", "refined.sales").run(spark)
+    first = data_files(tmp_path)
+    assert bag(load("landed.sales", "refined.sales").run(spark)) == sales + sales
+    assert first.items() < data_files(tmp_path).items()
+    assert max(data_files(tmp_path).values()) == 100
+
+    refusals = {"REFINED.Sales": "same_table", f"{tmp_path}/refined/sales": "same_table"}
+    for source, outcome in (refusals | {"landed.nothing": "missing_source"}).items():
+        assert load(source, "refined.sales", mode="overwrite").attempt(spark) == outcome
+    assert bag(spark.sql("SELECT * FROM refined.sales")) == sales + sales
+    assert bag(load("landed.sales", "refined.sales", mode="overwrite").run(spark)) == sales
+    assert max(data_files(tmp_path).values()) == 100

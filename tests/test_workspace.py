@@ -1,4 +1,4 @@
-"""Where intermediate tables go, and the helpers that run and fetch work."""
+"""Where intermediate tables go, and the helper that runs work side by side."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.session import fetch_list, run_together
+from tallyworks.session import run_together
 from tallyworks.sinks.files import OwnFolder
 from tallyworks.sinks.workspace import LoopState, new_folder
 
@@ -55,9 +55,3 @@ def test_all_actions_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, invert, range(20))
     assert len(seen) == 23
-
-
-def test_a_list_that_is_too_long_is_refused_and_not_cut(spark):
-    assert len(fetch_list(spark.range(3), "items", most=3)) == 3
-    with pytest.raises(ValueError, match="more than 3 items"):
-        fetch_list(spark.range(4), "items", most=3)
