@@ -1,22 +1,27 @@
 """Strict, type-preserving reading of JSON objects.
 
-``from_json`` is too forgiving for validation: it reads the number ``12`` into a string field and
-ignores whatever follows the first value. Here every JSON string, keys included, is tagged with a
-leading mark before parsing. Fields are then read as *tokens*: tagged text for a string, the JSON
-source for any other value, and null for a null or absent one. The other functions decode tokens.
+``from_json`` is too forgiving for validation: it reads the number ``12`` into a string field,
+rounds fractions to doubles and ignores whatever follows the first value. Here every JSON string,
+keys included, gets a leading mark before parsing, and every fraction is quoted with another. Fields
+are then read as *tokens*: marked text for a string, the JSON source for any other value, and null
+for a null or absent one. The other functions decode tokens.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from tallyworks.functions.columns import ColumnOrName
+from tallyworks.functions.columns import let
+from tallyworks.functions.json_outline import SAFE_LENGTH, SOURCE, TEXT, outlines
+from tallyworks.operators.projection import with_column_once
 
-_TAG = "#"
-# Possessive, and content with a missing closing quote, so any text is scanned exactly once.
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+# The patterns are possessive, and content with a missing closing quote, so they never backtrack.
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"?'
+_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,\]}])"
+_UP_TO_FRACTION = rf'\G((?:"{_STRING_REST}|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)({_FRACTION})'
+_MARKED = rf'"{SOURCE}([^"]*+)"|("){TEXT}({_STRING_REST})'
 _SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -25,47 +30,81 @@ _STRICT = {
 }
 
 
-def object_tokens(text: ColumnOrName, fields: Sequence[str]) -> Column:
-    """A struct of the tokens of top-level ``fields``; null unless the text is one JSON object.
+def with_object_tokens(df: DataFrame, text: str, fields: Sequence[str], output: str) -> DataFrame:
+    """Add a struct of the tokens of top-level ``fields``; null unless the text is one JSON object.
 
-    Other fields are ignored, and of a repeated field the last value counts.
+    Other fields are ignored, and of a repeated field the last value counts. Only a long text that
+    the JVM's parser refuses goes to Python, to tell a broken one from one beyond its limits.
     """
-    # The text is parsed as the first item of a list that ends in an untagged key, which no text
-    # can forge. That key comes second only if the text was exactly one value.
-    tagged = F.regexp_replace(text, _JSON_STRING, f'"{_TAG}$1')
-    envelope = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":""}]}'))
-    keys = [_TAG + field for field in fields]
-    item = StructType([StructField(key, StringType()) for key in [*keys, "end"]])
-    schema = StructType().add("items", ArrayType(item)).add("corrupt", StringType())
+    tokens = _object_tokens(_with_marks(F.col(text)), fields)
+    doubtful = F.when(F.octet_length(text) > SAFE_LENGTH, tokens.isNull()).otherwise(False)
+    outlined = df.where(doubtful).withColumn(output, F.arrow_udf(outlines, "string")(text))
+    reread = with_column_once(outlined, output, _object_tokens(F.col(output), fields))
+    return with_column_once(df.where(~doubtful), output, tokens).union(reread)
 
-    def unwrap(parsed: Column) -> Column:
-        document, closer = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
-        is_object = parsed["corrupt"].isNull() & document.isNotNull() & closer["end"].isNotNull()
-        return F.when(is_object, F.struct(*[document[_TAG + name].alias(name) for name in fields]))
 
-    # As the argument of a lambda the text is parsed once, instead of once for each mention.
-    return F.transform(F.array(F.from_json(envelope, schema, _STRICT)), unwrap)[0]
+def is_string(token: Column) -> Column:
+    """Whether the token is a JSON string. Never null."""
+    return token.startswith(TEXT).eqNullSafe(True)
 
 
 def string_value(token: Column) -> Column:
     """The decoded text of a JSON string; null for any other token."""
-    return F.when(token.startswith(_TAG), F.substr(token, F.lit(len(_TAG) + 1)))
+    return F.when(token.startswith(TEXT), _unmarked(token))
+
+
+def plain_value(token: Column) -> Column:
+    """The decoded text of a JSON string, and the JSON source of any other token."""
+    marked = token.startswith(TEXT) | token.startswith(SOURCE)
+    return F.when(marked, _unmarked(token)).otherwise(F.regexp_replace(token, _MARKED, "$1$2$3"))
 
 
 def integer_value(token: Column) -> Column:
-    """A 32-bit whole number written ``4``, ``4.0`` or ``"+4"``; null for any other token."""
-    number, text = token.try_cast("double"), string_value(token)
-    digits = F.when(text.rlike(_SIGNED_DIGITS), text)
-    return F.when(token.startswith(_TAG), digits.try_cast("int")).when(
-        number == F.rint(number), number.try_cast("int")
-    )
+    """A 32-bit whole number written ``4``, ``4.0`` or ``"+4"``; null for any other token.
+
+    A double only suggests the value. It counts if it has the very digits that were written.
+    """
+    text, literal = string_value(token), F.ltrim(token, F.lit(SOURCE))
+    suggested = literal.try_cast("double").try_cast("int")
+    exact = _significant_digits(literal) == _significant_digits(suggested.cast("string"))
+    return F.when(text.rlike(_SIGNED_DIGITS), text.try_cast("int")).when(exact, suggested)
 
 
 def is_array(token: Column) -> Column:
-    """Whether the token is a JSON array."""
+    """Whether the token of a top-level field is a JSON array."""
     return token.startswith("[")
 
 
 def array_tokens(token: Column) -> Column:
-    """The tokens of a JSON array's elements; null for any other token."""
+    """The tokens of the elements of a top-level field's array; null for any other token."""
     return F.from_json(F.when(is_array(token), token), "array<string>")
+
+
+def _with_marks(text: Column) -> Column:
+    marked = F.regexp_replace(text, f'"({_STRING_REST})', f'"{TEXT}$1')
+    quoted = F.regexp_replace(marked, _UP_TO_FRACTION, f'$1"{SOURCE}$2"')
+    return F.when(text.rlike("[0-9][.eE]"), quoted).otherwise(marked)
+
+
+def _object_tokens(marked: Column, fields: Sequence[str]) -> Column:
+    # The text is parsed as the first item of a list that ends in an unmarked key, which no text
+    # can forge. That key comes second only if the text was exactly one value.
+    envelope = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":""}]}'))
+    keys = [TEXT + field for field in fields]
+    item = StructType([StructField(key, StringType()) for key in [*keys, "end"]])
+    schema = StructType().add("items", ArrayType(item)).add("corrupt", StringType())
+
+    def unwrap(parsed: Column) -> Column:
+        document, closer = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
+        is_object = parsed["corrupt"].isNull() & document.isNotNull() & closer["end"].isNotNull()
+        return F.when(is_object, F.struct(*[document[TEXT + name].alias(name) for name in fields]))
+
+    return let(F.from_json(envelope, schema, _STRICT), unwrap)
+
+
+def _unmarked(token: Column) -> Column:
+    return F.substr(token, F.lit(2))
+
+
+def _significant_digits(number: Column) -> Column:
+    return F.btrim(F.regexp_replace(number, "[eE].*|[-.]", ""), F.lit("0"))

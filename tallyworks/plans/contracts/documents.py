@@ -8,8 +8,10 @@ from tallyworks.functions.strict_json import (
     array_tokens,
     integer_value,
     is_array,
-    object_tokens,
+    is_string,
+    plain_value,
     string_value,
+    with_object_tokens,
 )
 from tallyworks.operators.projection import on_every_core, with_column_once
 from tallyworks.operators.windows import with_predecessor
@@ -25,14 +27,16 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     """Add ``accepted``, ``errors`` and, for accepted documents only, the four typed fields.
 
     A payload that is not one strict JSON object is ``corrupt``. Otherwise each field has at most
-    one error. Entries of ``columns`` that are not text keep their place as nulls.
+    one error. An entry of ``columns`` that is not text is kept as its JSON source, and
+    ``column_is_text`` tells the two kinds apart.
     """
     tokens = F.col("tokens")
     typed = {
         "name": string_value(tokens["name"]),
         "owner": string_value(tokens["owner"]),
-        "sla_hours": integer_value(tokens["sla_hours"]),
-        "columns": F.transform(array_tokens(tokens["columns"]), string_value),
+        "sla_hours": F.col("sla"),
+        "columns": F.transform("entries", plain_value),
+        "column_is_text": F.transform("entries", is_string),
     }
     violations = {}
     for field in FIELDS:
@@ -46,7 +50,9 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 
     accepted = F.size("errors") == 0
     return (
-        with_column_once(documents, "tokens", object_tokens("payload", FIELDS))
+        with_object_tokens(documents, "payload", FIELDS, "tokens")
+        .transform(with_column_once, "sla", integer_value(tokens["sla_hours"]))
+        .withColumn("entries", array_tokens(tokens["columns"]))
         .withColumn("errors", errors)
         .select(
             *documents.columns,
@@ -78,7 +84,8 @@ def compare_versions(documents: DataFrame) -> DataFrame:
     A version is ``breaking`` if it drops a column or allows more time. A name with very many
     versions is spread over several tasks.
     """
-    column_set = F.sort_array(F.array_distinct(F.array_compact("columns"))).alias("columns")
+    names = F.zip_with("column_is_text", "columns", lambda is_text, entry: F.when(is_text, entry))
+    column_set = F.sort_array(F.array_distinct(F.array_compact(names))).alias("columns")
     accepted = parse_documents(documents).where("accepted")
     versions = accepted.select("document_id", "ingested_at", "name", "sla_hours", column_set)
     paired = with_predecessor(

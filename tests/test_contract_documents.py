@@ -3,9 +3,12 @@
 import json
 import random
 import re
+from decimal import Decimal
+from itertools import chain
 
 import pytest
 
+from tallyworks.functions.json_outline import outline
 from tallyworks.plans.contracts.documents import FIELDS, parse_documents
 
 SOUND = '{"name": "orders", "owner": "a \\"b\\"", "sla_hours": 4, "columns": ["id", 7, {"k": []}]}'
@@ -30,20 +33,42 @@ LAYOUTS = [
     SOUND[:-1] + ', "columns": []}',
     SOUND[:-1] + ', "columns": [null, [1], {"a": 1, "a": 2}]}',
     SOUND[:-1] + ', "extra": {"name": 1}, "end": "", "corrupt": 1}',
+    SOUND[:-1] + ', "columns": ["7", 7, true, 0.10, {"#": "=1", "n": [1e2, "\\"#"]}]}',
+    SOUND[:-1] + ", 1.5: 2}",
     SOUND[:-1] + ",}",
     SOUND[:-1] + " /* note */}",
     SOUND.replace("orders", 'long \\" ' * 50_000),
 ]
+NEARLY_WHOLE = ["4.0000000000000000001", "2147483647.00000001", "1e-400", "3.99999999999999999999"]
+SLA_SPELLINGS += [*NEARLY_WHOLE, "0.0", "0e9", "0.04e2", "1.5.5", "1."]
+SLA_SPELLINGS += ["4." + "0" * 1100, "7" * 1100]
+DEEP = "[" * 1100 + "]" * 1100
+BEYOND_LIMITS = [
+    SOUND[:-1] + f", {extra}}}{tail}"
+    for extra in (
+        '"big": ' + "9" * 1100,
+        f'"{"k" * 60_000}": true',
+        f'"other": {DEEP}, "columns": [1.50, "id", null, {{"a": [false]}}]',
+        f'"other": {DEEP[1:]}',
+        f'"other": {DEEP}, "sla_hours": [4]',
+        f'"other": {DEEP}, "sla_hours": true, "name": 7',
+    )
+    for tail in ("", " ", "x")
+]
 
 
 def refuse(constant):
     raise ValueError(constant)
 
 
+def read_exactly(text):
+    return json.loads(text, parse_constant=refuse, parse_float=Decimal, parse_int=Decimal)
+
+
 def whole_number(value):
     if isinstance(value, str) and re.fullmatch("[+-]?[0-9]+", value):
-        value = int(value)
-    if type(value) in (int, float) and -(2**31) <= value < 2**31 and value == int(value):
+        value = Decimal(value)
+    if isinstance(value, Decimal) and -(2**31) <= value < 2**31 and value == int(value):
         return int(value)
     return None
 
@@ -51,7 +76,7 @@ def whole_number(value):
 def verdict(payload):
     """Errors and typed fields, worked out one document at a time."""
     try:
-        document = json.loads(payload or "", parse_constant=refuse)
+        document = read_exactly(payload or "")
     except ValueError:
         document = None
     if not isinstance(document, dict):
@@ -69,7 +94,7 @@ def verdict(payload):
             errors.append("sla_hours must be above 0")
     if errors:
         return errors, None, None, None, None
-    return [], *typed[:3], [entry if isinstance(entry, str) else None for entry in typed[3]]
+    return [], *typed
 
 
 def damaged(count):
@@ -82,16 +107,36 @@ def damaged(count):
         yield "".join(characters)
 
 
-@pytest.mark.parametrize(
-    "payloads",
-    [LAYOUTS, [SOUND.replace("4", spelling) for spelling in SLA_SPELLINGS], list(damaged(3000))],
-    ids=["layouts", "numbers", "damaged"],
-)
-def test_documents_get_the_verdict_of_a_strict_parser(table, payloads):
-    documents = table([(payload,) for payload in payloads], "payload string")
+PAYLOADS = {
+    "layouts": LAYOUTS,
+    "numbers": [SOUND.replace("4", spelling) for spelling in SLA_SPELLINGS],
+    "damaged": list(damaged(3000)),
+    "beyond_limits": BEYOND_LIMITS,
+}
+
+
+@pytest.mark.parametrize("kind", PAYLOADS)
+def test_documents_get_the_verdict_of_a_strict_parser(table, kind):
+    documents = table([(payload,) for payload in PAYLOADS[kind]], "payload string")
     parsed = parse_documents(documents).collect()
 
-    assert len(parsed) == len(payloads)
-    for payload, accepted, *outcome in parsed:
-        assert tuple(outcome) == verdict(payload), payload
+    assert len(parsed) == len(PAYLOADS[kind])
+    for payload, accepted, *outcome, columns, is_text in parsed:
+        entries = columns and [
+            entry if text else read_exactly(entry or "null")
+            for entry, text in zip(columns, is_text, strict=True)
+        ]
+        assert (*outcome, entries) == verdict(payload), payload
         assert accepted == (outcome[0] == [])
+
+
+def test_a_deeply_nested_column_entry_is_kept(table):
+    deep = "[" * 50_000 + "]" * 50_000
+    documents = table([(SOUND[:-1] + f', "columns": ["id", {deep}]}}',)], "payload string")
+    assert parse_documents(documents).first().columns == ["id", deep]
+
+
+def test_the_second_reading_is_as_strict_as_the_first():
+    for payload in filter(None, chain(*PAYLOADS.values())):
+        is_object = (outline(payload) or "").startswith("{")
+        assert is_object == (verdict(payload)[0] != ["corrupt"]), payload
