@@ -6,7 +6,8 @@ takes about ten steps. Every step is written to the shared workspace, which keep
 means that a lost executor repeats part of one step at most.
 
 Only :func:`reachable_pairs` builds pairs, because they are its result. The others keep a table
-of about as many rows as the graph has links, whatever hubs and cycles it holds.
+of about as many rows as the graph has links, whatever hubs and cycles it holds. The price is that
+they do not double across hubs: a run of nodes with over ``BYPASS_LINKS`` links takes a step each.
 """
 
 from collections.abc import Callable
@@ -40,24 +41,25 @@ def reachable_pairs(links: DataFrame) -> DataFrame:
     """Every ``source``, ``target`` pair of different nodes on a path, with the fewest ``hops``.
 
     Once all pairs up to k hops are known, a shortest path of up to 2k hops is a pair of exactly
-    k hops followed by a known pair.
+    k hops followed by a known pair. Each step stores only the pairs that it adds.
     """
-    state = LoopState(links.sparkSession, "reachable-pairs")
     hops, reach = F.col("hops"), 1
-    pairs = links.select("source", "target", F.lit(1).alias("hops"))
+    pairs = added = materialize(links.select("source", "target", F.lit(1).alias("hops")), "pairs")
     while True:
-        pairs, counts = state.advance(pairs, farthest=F.count_if(hops == reach))
-        if not counts["farthest"]:
+        heads = added.where(hops == reach).select("source", F.col("target").alias("via"))
+        if heads.isEmpty():
             return pairs
-        heads = pairs.where(hops == reach).select("source", F.col("target").alias("via"))
         tails = pairs.withColumnRenamed("source", "via")
         longer = (
             joins.spread_join(heads, tails, "via", _junctions(heads, tails))
             .where(F.col("source") != F.col("target"))
-            .select("source", "target", (hops + reach).alias("hops"))
+            .groupBy("source", "target")
+            .agg((F.min(hops) + reach).alias("hops"))
         )
-        pairs = pairs.union(longer).groupBy("source", "target").agg(F.min(hops).alias("hops"))
-        reach *= 2
+        known = pairs.withColumnRenamed("hops", "known")
+        unknown = longer.join(known, ["source", "target"], "left").where(F.isnull("known"))
+        added = materialize(unknown.drop("known"), "pairs")
+        pairs, reach = pairs.union(added), 2 * reach
 
 
 def least_reachable(links: DataFrame, labels: DataFrame) -> DataFrame:

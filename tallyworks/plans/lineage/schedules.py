@@ -1,30 +1,16 @@
 """Flows that run too seldom for the products downstream of them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import ColumnOrName
-from tallyworks.operators.joins import hot_keys, spread_join
+from tallyworks.functions.schedules import hours_between_runs
+from tallyworks.operators.joins import attach, hot_keys, spread_join
 from tallyworks.operators.records import fill_defaults
 from tallyworks.plans.catalog.flows import FLOW_DEFAULTS
 from tallyworks.plans.lineage.analysis import PRODUCTION, inherit_slas, table_links
+from tallyworks.sinks.workspace import materialize
 from tallyworks.sources.tables import read_table
 
-# The longest wait between two runs, in hours, for a schedule word or a cron text of plain shape.
-WAITS = {
-    1: r"hourly|[0-9*/,-]+ \* \* \* \*",
-    24: r"daily|[0-9]+ [0-9]+ \* \* \*",
-    7 * 24: r"weekly|[0-9]+ [0-9]+ \* \* [0-7]",
-    31 * 24: r"monthly|[0-9]+ [0-9]+ ([1-9]|1[0-9]|2[0-8]) \* \*",
-}
-
-
-def hours_between_runs(schedule: ColumnOrName) -> Column:
-    """The longest wait under a schedule in any case or padding; null if it is not a known one."""
-    text = F.lower(F.trim(schedule))
-    waits = [F.when(text.rlike(rf"\A({shape})\z"), hours) for hours, shape in WAITS.items()]
-    return F.coalesce(*waits)
-
 
 def find_slow_flows(
     flows: DataFrame, products: DataFrame, environment: str = PRODUCTION
@@ -39,11 +25,13 @@ def find_slow_flows(
     in_use = fill_defaults(flows.where(F.col("environment") == environment), FLOW_DEFAULTS)
     distinct = in_use.select("name", "source", "target", "schedule").distinct()
     bound = spread_join(distinct, slas.dropna(), "target", hot_keys(in_use, "target"))
+    schedules = in_use.select("schedule").distinct()
+    waits = materialize(schedules.withColumn("wait_hours", hours_between_runs("schedule")), "waits")
 
     wait = F.col("wait_hours")
     finding = F.when(wait.isNull(), "unknown_schedule").otherwise("too_slow")
     return (
-        bound.withColumn("wait_hours", hours_between_runs("schedule"))
+        attach(bound, waits, "schedule")
         .where(F.coalesce(wait > F.col("sla_hours"), F.lit(True)))
         .select(*distinct.columns, wait, "sla_hours", finding.alias("finding"))
     )

@@ -1,22 +1,45 @@
 """Reading schedules, and holding flows to the SLAs downstream of them."""
 
-from tallyworks.plans.lineage.schedules import find_slow_flows, hours_between_runs
+from tallyworks.functions.schedules import hours_between_runs
+from tallyworks.plans.lineage.schedules import find_slow_flows, lineage_slow_flows
+from tallyworks.registry import expected_sql
 from tallyworks.sources.tables import SCHEMAS
-from tests.support import bag
-
-
-def test_only_plain_schedules_are_read(table):
-    waits = {
-        "hourly": 1,
-        "*/10 * * * *": 1,
-        " Daily ": 24,
-        "15 3 * * *": 24,
-        "0 6 * * 1": 168,
-        "0 6 28 * *": 744,
-        **dict.fromkeys([None, "", "paused", "daily\n", "0 6 31 * *", "0 */2 * * *", "* * * *"]),
+from tests import awkward_data
+from tests.support import assert_matches_sql, bag
+
+INVALID = ["99 99 * * *", "- * * * *", "*/0 * * * *", "5-1 * * * *", "0, * * * *", "0 6 30 2 *"]
+WAITS = {
+    "hourly": 1,
+    "*/10 * * * *": 1,
+    " Daily ": 24,
+    "15 3 * * *": 24,
+    "0 6 * * 1": 168,
+    "0 6 * * 7": 168,
+    "0 6 28 * *": 744,
+    "0 */2 * * *": 2,
+    "0 6 * * 1-5": 72,
+    "0 6,18 * * *": 12,
+    "0,30 9-17 * * *": 16,
+    "0 6 31 * *": 61 * 24,
+    "0 0 1 * 3": 168,
+    "0 0 29 2 *": 1461 * 24,
+    **dict.fromkeys([None, "", "paused", "daily\n", "* * * *", *INVALID]),
+}
+
+
+def test_the_longest_wait_of_a_schedule(table):
+    schedules = table([(text,) for text in WAITS], "schedule string")
+    assert dict(schedules.select("schedule", hours_between_runs("schedule")).collect()) == WAITS
+
+
+def test_every_kind_of_schedule_matches_the_sql(spark, tmp_path):
+    tables = {
+        "flow_definitions": [("flow", "a", "b", text, None, "prod") for text in WAITS],
+        "data_products": [("orders", "team", ["b"], 1)],
     }
-    schedules = table([(text,) for text in waits], "schedule string")
-    assert dict(schedules.select("schedule", hours_between_runs("schedule")).collect()) == waits
+    data_dir = awkward_data.write_folder(tmp_path, tables)
+    found = lineage_slow_flows(spark, data_dir)
+    assert_matches_sql(found, data_dir, expected_sql(lineage_slow_flows))
 
 
 def test_a_flow_is_held_to_the_sla_at_the_end_of_its_chain(table):
