@@ -33,7 +33,7 @@ def customer_profiles(sales: DataFrame) -> DataFrame:
     return roll_up(paid, "customer_id").select(
         "customer_id",
         F.col("txns").alias("total_txns"),
-        from_cents(F.col("cents") / F.col("txns")).alias("avg_amount"),
+        from_cents(F.col("cents").cast("double") / F.col("txns")).alias("avg_amount"),
     )
 
 
@@ -41,14 +41,12 @@ def learn_tiers(profiles: DataFrame, tiers: int = TIER_COUNT) -> DataFrame:
     """The model: each tier's centre and the standardisation, tiers rising with the mean sale."""
     means, scales = _standardisation(profiles)
     point = _point(means, scales)
-    cells = _pool(profiles, point, [F.floor(axis * CELLS_PER_DEVIATION) for axis in point])
-    if cells.count() < tiers:
-        cells = _pool(profiles, point, point)
+    cells = _pool(profiles, point)
     rows = []
     if not cells.isEmpty():
         centres = _best_centres(cells, tiers)
-        nearest = _nearest([F.col(axis) for axis in MEASURES], dict(enumerate(centres)))
-        clusters = cells.groupBy(nearest).agg(F.sum("spend") / F.sum("customers")).collect()
+        nearest = _nearest(point, dict(enumerate(centres)))
+        clusters = profiles.groupBy(nearest).avg("avg_amount").collect()
         by_spend = sorted(clusters, key=lambda cluster: (cluster[1], centres[cluster[0]]))
         rows = [(tier, centres[at], means, scales) for tier, (at, _) in enumerate(by_spend, 1)]
     return inline_table(profiles.sparkSession, rows, MODEL_SCHEMA)
@@ -90,14 +88,20 @@ def _point(means: Point, scales: Point) -> list[Column]:
     return [(F.log(measure) - mean) * scale for measure, mean, scale in axes]
 
 
-def _pool(profiles: DataFrame, point: list[Column], cell: list[Column]) -> DataFrame:
-    """One row per cell: its mean point, its customers and the sum of their mean sales."""
-    pooled = profiles.groupBy(*cell).agg(
+def _pool(profiles: DataFrame, point: list[Column]) -> DataFrame:
+    """One row per cell: its mean point and its customers.
+
+    The first and the last profile have cells of their own, so three different points always make
+    three cells, however close they lie.
+    """
+    profile = F.struct(*MEASURES)
+    ends = [profile == profiles.agg(end(profile)).scalar() for end in (F.min, F.max)]
+    cell = F.struct(*[F.floor(axis * CELLS_PER_DEVIATION) for axis in point], *ends)
+    pooled = profiles.withColumn("cell", cell).groupBy("cell").agg(
         *[F.mean(axis).alias(name) for name, axis in zip(MEASURES, point, strict=True)],
         F.count("*").alias("customers"),
-        F.sum("avg_amount").alias("spend"),
     )
-    return materialize(pooled.select(*MEASURES, "customers", "spend"), "customer-cells")
+    return materialize(pooled.drop("cell"), "customer-cells")
 
 
 def _best_centres(cells: DataFrame, tiers: int) -> list[Point]:

@@ -32,8 +32,6 @@ HASH_BUCKETS = 2**14
 # Strength of the pull of each weight towards zero, in rows. It tames rarely seen channels.
 SHRINKAGE = 4.0
 LEAST_PROBABILITY = 1e-6
-# Scores are compared to this many decimals when they are ranked for the ROC curve.
-ROC_DECIMALS = 4
 
 
 def settled(transactions: DataFrame) -> DataFrame:
@@ -86,12 +84,12 @@ def score(transactions: DataFrame, model_path: str) -> DataFrame:
 def measure_quality(cells: DataFrame, scores: list[str]) -> DataFrame:
     """Area under the ROC curve and mean squared error of each score column, over counted cells.
 
-    The window sees one row per rounded score, which is at most ``10 ** ROC_DECIMALS + 1``.
+    The window sees one row per distinct score, and there are no more of those than cells.
     """
     count, failed, value = F.col("count").cast("double"), F.col("failed"), F.col("value")
     levels = (
         cells.unpivot(["failed", "count"], scores, "score", "value")
-        .groupBy("score", F.round(value, ROC_DECIMALS).alias("level"))
+        .groupBy("score", value.alias("level"))
         .agg(
             F.sum(F.when(failed, count).otherwise(0)).alias("bad"),
             F.sum(F.when(failed, 0).otherwise(count)).alias("good"),

@@ -54,6 +54,11 @@ def test_the_learned_risk_beats_the_hand_set_score_on_held_out_rows(spark, mediu
         assert reported[name] == pytest.approx(exact, abs=1e-4)
 
 
+def test_tiny_scores_are_ranked_exactly(table):
+    cells = table([(True, 3, 4e-5), (False, 900, 1e-5)], "failed boolean, count int, rare double")
+    assert failure_risk.measure_quality(cells, ["rare"]).first().roc_auc == 1.0
+
+
 def test_the_stored_model_scores_without_training_or_status(trained):
     scored, folder = trained
     again = failure_risk.score(scored.select("amount", "channel"), f"{folder}/model")
@@ -105,7 +110,13 @@ def test_learned_tiers_are_tight_and_rise_with_spending(spark, medium_dir, tmp_p
 
 @pytest.mark.parametrize(
     ("amounts", "tiers"),
-    [([], []), ([5.0] * 3, [1] * 3), ([9.0, 5.0, 9.0], [2, 1, 2]), ([3.0, 99.0, 1.0], [2, 3, 1])],
+    [
+        ([], []),
+        ([5.0] * 3, [1] * 3),
+        ([9.0, 5.0, 9.0], [2, 1, 2]),
+        ([3.0, 99.0, 1.0], [2, 3, 1]),
+        ([500.0, 500.01, 1.0], [2, 3, 1]),
+    ],
 )
 def test_few_or_equal_customers_still_get_tiers(table, amounts, tiers):
     profiles = table([(n, 4, amount) for n, amount in enumerate(amounts)], PROFILE_SCHEMA)
