@@ -6,15 +6,25 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.dates import arrival_day, strict_date
+from tallyworks.functions.dates import strict_date
+from tallyworks.operators.joins import attach
 from tallyworks.plans.contracts.validation import valid_contracts
-from tallyworks.sources.tables import read_sales, read_table, read_transactions
+from tallyworks.sinks.workspace import materialize
+from tallyworks.sources.tables import read_table
 
 
-def count_delays(feed: DataFrame, event_day: Column) -> DataFrame:
-    """The ``rows`` that arrived so many full ``hours`` after the end of their day, if dated."""
-    hours = (F.datediff(arrival_day(), event_day) - 1).cast("bigint") * 24 + F.hour("ingested_at")
-    delays = feed.groupBy(hours.alias("hours")).agg(F.count("*").alias("rows"))
+def count_delays(feed: DataFrame, times: DataFrame, key: str, event_day: Column) -> DataFrame:
+    """The ``rows`` of a feed by the most whole ``hours`` that their delay exceeds.
+
+    The delay runs from the earliest of the event's logged ``times``, or else from the end of its
+    day; a row with neither is left out. A row that arrives just on a deadline is in time.
+    """
+    logged = materialize(times.groupBy(key).agg(F.min("occurred_at").alias("logged")), "times")
+    start = F.coalesce("logged", F.date_add("event_day", 1).cast("timestamp_ntz"))
+    exceeded = F.col("ingested_at") - start - F.expr("INTERVAL 1 MICROSECOND")
+    hours = F.floor(exceeded.cast("bigint") / 3600).alias("hours")
+    narrow = feed.select(key, "ingested_at", event_day.alias("event_day"))
+    delays = attach(narrow, logged, key).groupBy(hours).agg(F.count("*").alias("rows"))
     return delays.where(F.isnotnull("hours"))
 
 
@@ -52,9 +62,13 @@ def measure_lateness(contracts: DataFrame, delays: Mapping[str, DataFrame]) -> D
 
 def contract_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the transaction and sales feeds came too late for each SLA filed on them."""
-    transactions, sales = read_transactions(spark, data_dir), read_sales(spark, data_dir)
+    transaction_day = strict_date("transaction_date")
+    feeds = {
+        "raw_transactions": ("transaction_times", "transaction_id", transaction_day),
+        "customer_sales": ("sale_times", "sale_id", F.col("sale_date")),
+    }
     delays = {
-        "raw_transactions": count_delays(transactions, strict_date("transaction_date")),
-        "customer_sales": count_delays(sales, F.col("sale_date")),
+        name: count_delays(read_table(spark, data_dir, name), read_table(spark, data_dir, log), *by)
+        for name, (log, *by) in feeds.items()
     }
     return measure_lateness(read_table(spark, data_dir, "data_contracts"), delays)

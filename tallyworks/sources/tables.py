@@ -33,6 +33,8 @@ SCHEMAS = {
     "load_configs": "source_table string, target_table string, batch_size int, mode string",
     "data_contracts": "name string, owner string, sla_hours int, columns array<string>",
     "contract_documents": "document_id bigint, payload string, ingested_at timestamp_ntz",
+    "transaction_times": "transaction_id bigint, occurred_at timestamp_ntz",
+    "sale_times": "sale_id bigint, occurred_at timestamp_ntz",
 }
 
 ROW_ID = "_row_id"

@@ -78,6 +78,7 @@ def tables(seed=7):
     environments = [None, "dev", "prod", "prod", "prod", "Prod"]
     sources = [None, "unknown", "customer_sales", "engineers", "engineers", "vip_customers"]
     targets = [None, "a", "a.b\n", "A.b", "../a.b", "_a._b", *[f"gold.t{n}" for n in range(14)]]
+    event_times = [None, *[each - timedelta(hours=wait) for each in ARRIVALS for wait in (1, 4)]]
     modes = [None, "append", "overwrite", "Append"]
     return {
         "raw_transactions": rows(
@@ -111,6 +112,8 @@ def tables(seed=7):
         "load_configs": rows(40, sources, targets, [None, None, 0, 50, 10_000], modes),
         "data_contracts": rows(150, NAMES, [None, "", "team"], SLAS, lambda: some(COLUMN_NAMES)),
         "contract_documents": [(number, payload(), pick(ARRIVALS)) for number in range(800)],
+        "transaction_times": rows(150, range(320), event_times),
+        "sale_times": rows(30, range(70), event_times),
     }
 
 
