@@ -1,12 +1,12 @@
 """Caller-written Python rules as columns, for logic that built-in functions cannot express.
 
-Both kinds send only their input columns to Python, in Arrow batches, and rules of one kind share
-a single trip. Built-in expressions are fastest, batch rules come next and row rules last.
+Both kinds send only their input columns to Python, in Arrow batches, and all rules share a single
+trip. Built-in expressions are fastest, batch rules come next and row rules last.
 """
 
 import sys
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -36,34 +36,55 @@ class PythonRule(ABC):
     def column(self) -> Column:
         """The rule as an expression."""
 
+    def _arrow_type(self) -> pa.DataType:
+        kind = self.result_type
+        return to_arrow_type(DataType.fromDDL(kind) if isinstance(kind, str) else kind)
+
 
 class RowRule(PythonRule):
     """``function`` is called once per row with the values of ``inputs``; null is ``None``."""
 
     def column(self) -> Column:
-        function, kind = self.function, self.result_type
-        arrow_type = to_arrow_type(DataType.fromDDL(kind) if isinstance(kind, str) else kind)
+        function, arrow_type = self.function, self._arrow_type()
 
         def row_rule(*batches: pa.Array) -> pa.Array:
             return pa.array(list(map(function, *map(_python_values, batches))), arrow_type)
 
-        return F.arrow_udf(row_rule, kind)(*self.inputs)
+        return F.arrow_udf(row_rule, self.result_type)(*self.inputs)
 
 
 class BatchRule(PythonRule):
     """``function`` maps one pandas Series per input to as many results.
 
-    As always in pandas, a null number arrives as NaN. Batches are cut anywhere, so a result must
-    depend on its own row only.
+    Whole numbers always arrive as ``Int64`` and booleans as ``boolean``, with or without nulls in
+    the batch. A null fraction is NaN, both ways. Batches are cut anywhere, so a result must depend
+    on its own row only.
     """
 
     def column(self) -> Column:
-        function = self.function
+        function, arrow_type = self.function, self._arrow_type()
+
+        def batch_rule(*batches: pa.Array) -> pa.Array:
+            return pa.array(pd.Series(function(*map(_series, batches)))).cast(arrow_type)
+
+        return F.arrow_udf(batch_rule, self.result_type)(*self.inputs)
+
 
-        def batch_rule(*batches: pd.Series) -> pd.Series:
-            return pd.Series(function(*batches))
+def override_rules(defaults: Iterable[PythonRule], own: Iterable[PythonRule]) -> list[PythonRule]:
+    """The defaults, each replaced by an ``own`` rule for the same output; then the other ones."""
+    return list({rule.output: rule for rule in (*defaults, *own)}.values())
 
-        return F.pandas_udf(batch_rule, self.result_type)(*self.inputs)
+
+def rules_behind(
+    outputs: Iterable[str], rules: Sequence[PythonRule]
+) -> tuple[list[PythonRule], list[str]]:
+    """The rules that some columns depend on, and the columns of the table that all of it needs."""
+    needed, inputs = [], set(outputs)
+    for rule in reversed(rules):
+        if rule.output in inputs:
+            needed.insert(0, rule)
+            inputs = inputs - {rule.output} | set(rule.inputs)
+    return needed, sorted(inputs)
 
 
 def apply_rules(df: DataFrame, rules: Iterable[PythonRule]) -> DataFrame:
@@ -81,3 +102,13 @@ def _python_values(batch: pa.Array) -> Iterable:
     values = np.full(len(batch), None, dtype=object)
     values[np.asarray(batch.is_valid())] = np.asarray(batch.drop_null())
     return values
+
+
+def _series(batch: pa.Array) -> pd.Series:
+    """The batch in a pandas type that does not depend on whether it holds a null."""
+    if pa.types.is_nested(batch.type):
+        return pd.Series(batch.to_pylist(), dtype=object)
+    if pa.types.is_integer(batch.type):
+        batch = batch.cast(pa.int64())
+    nullable = {pa.int64(): pd.Int64Dtype(), pa.bool_(): pd.BooleanDtype()}
+    return batch.to_pandas(types_mapper=nullable.get)

@@ -1,6 +1,7 @@
 """What a job logs about its input before it starts."""
 
 import logging
+import sys
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +11,16 @@ logger = logging.getLogger("tallyworks")
 
 
 def log_input(name: str, table: DataFrame) -> None:
-    """Log a table's row count, which Parquet footers supply, and its first few rows."""
+    """Report a table's row count, which Parquet footers supply, and its first few rows.
+
+    The report goes to standard error unless logging has been set up. Then it is logged at INFO,
+    and not computed if that level is off.
+    """
+    if logger.hasHandlers() and not logger.isEnabledFor(logging.INFO):
+        return
     preview = "\n".join(f"  {row.asDict()}" for row in table.take(PREVIEW_ROWS))
-    logger.info("%s holds %d rows, beginning with:\n%s", name, table.count(), preview)
+    report = f"{name} holds {table.count()} rows, beginning with:\n{preview}"
+    if logger.hasHandlers():
+        logger.info(report)
+    else:
+        print(report, file=sys.stderr)

@@ -8,16 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.python_rules import PythonRule
-from tallyworks.plans.transactions.enrichment import base_columns
+from tallyworks.plans.transactions.enrichment import base_columns, enrich, enrich_with_rules
 from tallyworks.plans.transactions.scoring import completed
-from tallyworks.plans.transactions.tiers import summarize
-from tallyworks.plans.transactions.user_rules import BATCH_RULES, ROW_RULES
+from tallyworks.plans.transactions.tiers import summarize_enriched
+from tallyworks.plans.transactions.user_rules import BATCH_RISK, BATCH_RULES, ROW_RULES
 from tallyworks.sources.tables import inline_table, read_transactions
 
 RuleSets = Mapping[str, Sequence[PythonRule]]
 
 BASE = "base"
 PYTHON_RULE_SETS: RuleSets = {"row": ROW_RULES, "batch": BATCH_RULES}
+# For a fair race, the batch rules work out a score as the others do.
+TIMED_RULE_SETS: RuleSets = {"row": ROW_RULES, "batch": (*BATCH_RULES, BATCH_RISK)}
 TIMED_RUNS = 3
 
 
@@ -40,20 +42,21 @@ def count_disagreements(
 
 
 def time_rule_sets(
-    transactions: DataFrame, rule_sets: RuleSets = PYTHON_RULE_SETS, runs: int = TIMED_RUNS
+    transactions: DataFrame, rule_sets: RuleSets = TIMED_RULE_SETS, runs: int = TIMED_RUNS
 ) -> DataFrame:
     """Seconds that the tier summary takes under each rule set, and the slow-down from the base.
 
-    The rule sets take turns, so that a busy spell on the cluster hits them alike, and each run
-    plans its query afresh, so that none reuses a shuffle. The first run pays for start-up, which
-    ``best_seconds`` leaves out.
+    Every rule set grades every row. They take turns, so that a busy spell on the cluster hits them
+    alike, and each run plans its query afresh, so that none reuses a shuffle. The first run pays
+    for start-up, which ``best_seconds`` leaves out.
     """
     contenders = {BASE: None, **rule_sets}
     seconds = {name: [] for name in contenders}
     txns = {}
     for _ in range(runs):
         for name, rules in contenders.items():
-            summary = summarize(transactions, rules)
+            rows = enrich_with_rules(transactions, rules) if rules else enrich(transactions)
+            summary = summarize_enriched(rows)
             started = time.perf_counter()
             txns[name] = sum(tier.txns for tier in summary.collect())
             seconds[name].append(time.perf_counter() - started)

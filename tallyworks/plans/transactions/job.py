@@ -1,53 +1,99 @@
 """The transaction job: three enriched tables, the flagged table and their summary."""
 
 import posixpath
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators.python_rules import PythonRule, apply_rules, override_rules
 from tallyworks.plans.inspection import log_input
-from tallyworks.plans.transactions.comparison import BASE, PYTHON_RULE_SETS
-from tallyworks.plans.transactions.enrichment import enrich, enrich_with_rules, flag_revenue
-from tallyworks.plans.transactions.tiers import summarize_enriched
-from tallyworks.sinks.workspace import output_path
+from tallyworks.plans.transactions.comparison import BASE, RuleSets
+from tallyworks.plans.transactions.enrichment import base_columns, flag_revenue
+from tallyworks.plans.transactions.scoring import RECORD, completed
+from tallyworks.plans.transactions.tiers import mean_score
+from tallyworks.plans.transactions.user_rules import BATCH_RULES, ROW_RULES
+from tallyworks.sinks.workspace import materialize, output_path
 from tallyworks.sinks.writers import write_table, write_tables
 from tallyworks.sources.tables import read_transactions
 
 
 def transaction_report_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    row_rules: Sequence[PythonRule] = (),
+    batch_rules: Sequence[PythonRule] = (),
 ) -> DataFrame:
     """Store the transactions under all three rule sets and set their tier summaries together.
 
-    Replaces ``enriched_<rule set>``, ``flagged`` and ``summary`` in ``transaction_reports``.
+    Replaces ``enriched_<rule set>``, ``flagged`` and ``summary`` in ``transaction_reports``. A
+    caller's rule takes the place of the default one with the same output, or is added.
     """
     output = output_path(spark, output_dir, "transaction_reports")
-    transactions = read_transactions(spark, data_dir)
+    stored = store_reports(read_transactions(spark, data_dir), output, row_rules, batch_rules)
+    return stored["summary"]
+
+
+def store_reports(
+    transactions: DataFrame,
+    output: str,
+    row_rules: Sequence[PythonRule] = (),
+    batch_rules: Sequence[PythonRule] = (),
+) -> dict[str, DataFrame]:
+    """Write the job's five tables below ``output``, from two scans, and return them by name."""
     log_input("raw_transactions", transactions)
+    rule_sets = {
+        "row": override_rules(ROW_RULES, row_rules),
+        "batch": override_rules(BATCH_RULES, batch_rules),
+    }
+    graded = materialize(_under_every_rule_set(transactions, rule_sets), "graded-transactions")
+    names = [BASE, *rule_sets]
+    tables = {f"enriched_{name}": graded.select(*RECORD, f"{name}.*") for name in names}
+    stored = write_tables(tables | {"flagged": flag_revenue(transactions)}, output)
+    summary = _side_by_side(stack_rule_sets(stored, names))
+    return stored | {"summary": write_table(summary, posixpath.join(output, "summary"))}
 
-    tables = {f"enriched_{BASE}": enrich(transactions), "flagged": flag_revenue(transactions)}
-    for name, rules in PYTHON_RULE_SETS.items():
-        tables[f"enriched_{name}"] = enrich_with_rules(transactions, rules)
-    stored = write_tables(tables, output)
-
-    enriched = reduce(
-        lambda both, table: both.unionByName(table, allowMissingColumns=True),
-        [
-            stored[f"enriched_{name}"].withColumn("rule_set", F.lit(name))
-            for name in (BASE, *PYTHON_RULE_SETS)
-        ],
-    )
-    return write_table(_side_by_side(enriched), posixpath.join(output, "summary"))
+
+def stack_rule_sets(stored: Mapping[str, DataFrame], names: Sequence[str]) -> DataFrame:
+    """The enriched tables of some rule sets as one, told apart by ``rule_set``."""
+    tables = [stored[f"enriched_{name}"].withColumn("rule_set", F.lit(name)) for name in names]
+    return reduce(lambda both, table: both.unionByName(table, allowMissingColumns=True), tables)
+
+
+def _under_every_rule_set(transactions: DataFrame, rule_sets: RuleSets) -> DataFrame:
+    """The completed records with one struct of derived columns for each rule set."""
+    base = F.struct(*[value.alias(name) for name, value in base_columns().items()])
+    graded = completed(transactions).select(*RECORD, base.alias(BASE))
+    for name, rules in rule_sets.items():
+        outputs = [rule.output for rule in rules]
+        if clashing := sorted(set(outputs) & set(graded.columns)):
+            raise ValueError(f"the {name} rules must not replace the columns {clashing}")
+        graded = apply_rules(graded, rules).select(*graded.columns, F.struct(*outputs).alias(name))
+    return graded
 
 
 def _side_by_side(enriched: DataFrame) -> DataFrame:
-    """Keys are counted apart: two distinct counts in one aggregation would triple every row."""
-    group = F.struct("rule_set", "tier").alias("group")
-    keys = enriched.groupBy("rule_set", "tier").agg(F.count_distinct("row_key").alias("row_keys"))
-    return (
-        summarize_enriched(enriched, by=["rule_set"])
-        .withColumn("group", group)
-        .join(keys.select(group, F.nullifzero("row_keys").alias("row_keys")), "group")
-        .select("rule_set", "tier", "txns", "channels", "avg_risk_score", "row_keys")
+    """One read gives both distinct counts: each row counts once by channel and once by key."""
+    channel, key = (F.col(name).cast("string") for name in ("channel_norm", "row_key"))
+    values = F.posexplode(F.array(channel, key))
+    by_channel = F.col("kind") == 0
+    counted = (
+        enriched.select("rule_set", "tier", "risk_score", values.alias("kind", "value"))
+        .withColumn("risk_score", F.when(by_channel, F.col("risk_score").cast("double")))
+        .groupBy("rule_set", "tier", "kind", "value")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count("risk_score").alias("count"),
+            F.avg("risk_score").alias("risk_score"),
+        )
+    )
+    present = F.isnotnull("value")
+    return counted.groupBy("rule_set", "tier").agg(
+        F.sum(F.when(by_channel, F.col("rows"))).alias("txns"),
+        F.count_if(by_channel & present).alias("channels"),
+        mean_score(),
+        F.nullifzero(F.count_if(~by_channel & present)).alias("row_keys"),
     )

@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import ascii_letters
-from tallyworks.operators.python_rules import PythonRule
-from tallyworks.plans.transactions.enrichment import enrich_with_rules
+from tallyworks.operators.python_rules import PythonRule, apply_rules, rules_behind
 from tallyworks.plans.transactions.scoring import BASE_SCORING, Scoring, completed
 from tallyworks.plans.transactions.user_rules import BATCH_RULES, ROW_RULES
 from tallyworks.sources.tables import read_transactions
 
+SUMMARIZED = ("tier", "risk_score", "channel_norm")
+
 
 def tier_counts(transactions: DataFrame, scoring: Scoring = BASE_SCORING) -> DataFrame:
     """A ``count`` of completed transactions by tier, score and channel. Works on streams too.
@@ -22,29 +23,39 @@ def tier_counts(transactions: DataFrame, scoring: Scoring = BASE_SCORING) -> Dat
     return counts.withColumn("channel_norm", ascii_letters("channel"))
 
 
-def summarize_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def mean_score() -> Column:
+    """An aggregate: the mean of any ``risk_score``, weighted by ``count``.
+
+    It is held between the extremes, so rounding cannot move the mean of equal scores.
+    """
+    score, count = F.col("risk_score").cast("double"), F.col("count")
+    mean = F.try_divide(F.sum(score * count), F.sum(F.when(score.isNotNull(), count)))
+    return F.least(F.greatest(mean, F.min(score)), F.max(score)).alias("avg_risk_score")
+
+
+def summarize_counts(counts: DataFrame) -> DataFrame:
     """Per tier: the mean risk score if there is one, the rows and the distinct channels."""
     measures = [F.sum("count").alias("txns"), F.count_distinct("channel_norm").alias("channels")]
     if "risk_score" in counts.columns:
-        # Summed as decimals, so that the mean does not depend on the order of the rows.
-        score = F.col("risk_score").cast("decimal(22, 15)")
-        total = F.sum(score * F.col("count").cast("decimal(15, 0)")).cast("decimal(33, 15)")
-        scored = F.sum(F.when(score.isNotNull(), F.col("count")))
-        measures.insert(0, (total / scored).cast("double").alias("avg_risk_score"))
-    return counts.groupBy(*by, "tier").agg(*measures)
+        measures.insert(0, mean_score())
+    return counts.groupBy("tier").agg(*measures)
 
 
-def summarize_enriched(enriched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def summarize_enriched(enriched: DataFrame) -> DataFrame:
     """The summary of rows that have ``tier``, ``channel_norm`` and perhaps ``risk_score``."""
-    keys = [name for name in ("tier", "risk_score", "channel_norm") if name in enriched.columns]
-    return summarize_counts(enriched.groupBy(*by, *keys).count(), by)
+    keys = [name for name in SUMMARIZED if name in enriched.columns]
+    return summarize_counts(enriched.groupBy(*keys).count())
 
 
 def summarize(transactions: DataFrame, rules: Sequence[PythonRule] | None = None) -> DataFrame:
-    """The summary of raw transactions under the base rules, or under the caller's ``rules``."""
+    """The summary of raw transactions under the base rules, or under the caller's ``rules``.
+
+    Rows are counted by the inputs of the rules first, so Python sees each combination once.
+    """
     if rules is None:
         return summarize_counts(tier_counts(transactions))
-    return summarize_enriched(enrich_with_rules(transactions, rules))
+    needed, inputs = rules_behind({rule.output for rule in rules} & set(SUMMARIZED), rules)
+    return summarize_counts(apply_rules(completed(transactions).groupBy(*inputs).count(), needed))
 
 
 def tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:

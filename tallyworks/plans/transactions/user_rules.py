@@ -74,6 +74,12 @@ def tiers_of(amounts: pd.Series) -> pd.Series:
     return tiers.where(amounts > -np.inf, None)
 
 
+def risks_of(amounts: pd.Series, channels: pd.Series) -> np.ndarray:
+    """:func:`risk_of` for many transactions."""
+    exposed = (amounts > _BOUNDS[-1]) & (channels == RISKY_CHANNEL)
+    return np.select([exposed, amounts > _BOUNDS[0]], [HIGH_RISK, MEDIUM_RISK], LOW_RISK)
+
+
 def all_capitals_of(channels: pd.Series) -> pd.Series:
     """:func:`capitals_of` for many channels, cleaning each different one once. Null stays null."""
     codes, different = pd.factorize(channels)
@@ -92,3 +98,4 @@ BATCH_RULES = (
     BatchRule("tier", tiers_of, ("amount",)),
     BatchRule("channel_norm", all_capitals_of, ("channel",)),
 )
+BATCH_RISK = BatchRule("risk_score", risks_of, ("amount", "channel"), "double")

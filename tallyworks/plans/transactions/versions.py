@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators.joins import flag_members
 from tallyworks.operators.records import changed_fields, collapse_copies, keep_latest
 from tallyworks.plans.transactions.enrichment import enrich
 from tallyworks.plans.transactions.scoring import BASE_SCORING, COMPLETED, FAILED, RECORD
+from tallyworks.sinks.workspace import materialize
 from tallyworks.sources.tables import read_transactions
 
 # Among versions that arrived together, the smallest in these fields wins, nulls last.
@@ -20,18 +22,26 @@ def latest_versions(transactions: DataFrame, *then_by: str) -> DataFrame:
 def compare_revisions(transactions: DataFrame) -> DataFrame:
     """For each transaction that arrived more than once, what differs between first and latest.
 
-    Both ends come from one aggregation, which reduces a much repeated id before the shuffle.
+    The redelivered ids are found from two narrow columns, so only their records are shuffled. Both
+    ends then come from one aggregation, which reduces a much repeated id before the shuffle.
     """
     arrival = F.col("ingested_at")
     age = F.lit("1970-01-01").cast("timestamp_ntz") - arrival
-    ends = transactions.groupBy("transaction_id").agg(
-        F.count("*").alias("deliveries"),
-        (F.min(arrival) < F.max(arrival)).alias("redelivered"),
-        F.min(_sortable_version(arrival)).alias("first"),
-        F.min(_sortable_version(age)).alias("latest"),
+    again = (F.min(arrival) < F.max(arrival)).alias("again")
+    spans = transactions.groupBy("transaction_id").agg(again)
+    redelivered = materialize(spans.where("again").select("transaction_id"), "redelivered-ids")
+    flagged = flag_members(transactions, redelivered, "transaction_id", "redelivered")
+    ends = (
+        flagged.where("redelivered")
+        .groupBy("transaction_id")
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.min(_sortable_version(arrival)).alias("first"),
+            F.min(_sortable_version(age)).alias("latest"),
+        )
     )
     changes = changed_fields("first", "latest", RECORD[1:])
-    return ends.where("redelivered").select(
+    return ends.select(
         "transaction_id",
         "deliveries",
         (F.size(changes) == 0).alias("unchanged"),

@@ -27,9 +27,12 @@ def find_queries() -> dict[str, Query]:
 
 
 def options_of(query: Query) -> dict[str, Any]:
-    """The optional parameters of a query, with their defaults."""
-    parameters = inspect.signature(query).parameters.values()
-    return {each.name: each.default for each in parameters if each.default is not each.empty}
+    """The optional parameters of a query with their defaults. Keyword-only ones are for Python."""
+    return {
+        each.name: each.default
+        for each in inspect.signature(query).parameters.values()
+        if each.default is not each.empty and each.kind != each.KEYWORD_ONLY
+    }
 
 
 def expected_sql(query: Query) -> str | None:
@@ -39,5 +42,6 @@ def expected_sql(query: Query) -> str | None:
 
 
 def _is_query(function: Callable) -> bool:
-    needed = inspect.signature(function).parameters.keys() - options_of(function).keys()
+    parameters = inspect.signature(function).parameters.values()
+    needed = {each.name for each in parameters if each.default is each.empty}
     return needed == {"spark", "data_dir"} and not function.__name__.startswith("_")

@@ -92,6 +92,41 @@ def test_the_mean_of_equal_scores_is_that_score(table):
     assert sorted(values(tiers.summarize_counts(counts), "avg_risk_score")) == [0.1, 0.9]
 
 
+@pytest.mark.parametrize("scale", [2e7, 1e-17])
+def test_a_callers_scores_of_any_size_are_averaged(odd, scale):
+    rules = [
+        RowRule("tier", lambda status: status, ("status",)),
+        RowRule("channel_norm", lambda tier: tier, ("tier",)),
+        RowRule("risk_score", lambda number: number * scale, ("transaction_id",), "double"),
+    ]
+    assert tiers.summarize(odd, rules).first().avg_risk_score / scale == pytest.approx(3)
+
+
+def test_the_summary_calls_a_rule_once_per_distinct_input(spark, odd):
+    calls = spark.sparkContext.accumulator(0)
+    rules = [
+        RowRule("tier", lambda customer: calls.add(1), ("customer_id",)),
+        RowRule("channel_norm", lambda status: status, ("status",)),
+        RowRule("row_key", lambda number: calls.add(100), ("transaction_id",)),
+    ]
+    assert bag(tiers.summarize(odd, rules)) == bag([(None, len(ODD_ROWS), 1)])
+    assert calls.value == 3
+
+
+@pytest.mark.parametrize("batches", [1, len(ODD_ROWS)])
+def test_whole_numbers_reach_a_batch_rule_exactly_beside_nulls(odd, batches):
+    batched = odd.repartitionById(batches, odd.transaction_id.cast("int"))
+    rule = BatchRule("text", lambda ids: ids.astype("string"), ("customer_id",))
+    expected = [(customer and str(customer),) for customer, *_ in ODD_ROWS]
+    assert added(enrichment.enrich_with_rules(batched, [rule])) == expected
+
+
+def test_the_timed_rule_sets_do_equal_work(spark):
+    clean, timed = generate_transactions(spark, 10_000), comparison.TIMED_RULE_SETS
+    assert all({rule.output for rule in rules} >= set(tiers.SUMMARIZED) for rules in timed.values())
+    assert comparison.count_disagreements(clean, timed).isEmpty()
+
+
 def test_row_rules_get_plain_python_values(table):
     row = (2**53 + 1, math.nan, "é", True, datetime(2026, 1, 2), ["a", None])
     schema = "a bigint, b double, c string, d boolean, e timestamp_ntz, f array<string>"

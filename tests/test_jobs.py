@@ -3,17 +3,20 @@
 import logging
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tallyworks.operators.python_rules import RowRule
 from tallyworks.plans.catalog.job import catalog_publish_job
 from tallyworks.plans.contracts.documents import contract_json_intake
 from tallyworks.plans.engineers.roster import engineer_report_job, engineer_seniority
+from tallyworks.plans.inspection import log_input
 from tallyworks.plans.sales.job import REPORTS, sales_report_job
 from tallyworks.plans.sales.vip import vip_sales_split
 from tallyworks.plans.transactions.job import transaction_report_job
 from tallyworks.plans.transactions.layers import transactions_raw_to_gold
 from tallyworks.registry import expected_sql, find_queries
 from tallyworks.sources.tables import read_sales, read_table, read_transactions
-from tests.support import assert_matches_sql, bag, data_files, values
+from tests.support import assert_matches_sql, bag, data_files, physical_plan, values
 
 QUERIES = find_queries()
 
@@ -58,6 +61,38 @@ def test_the_transaction_job_stores_every_rule_set(rerun, awkward_dir):
         assert_matches_sql(result, awkward_dir, expected_sql(QUERIES[name]))
 
 
+def test_a_callers_rule_replaces_its_default_and_leaves_the_others(spark, awkward_dir, tmp_path):
+    rule = RowRule("tier", lambda status: status.upper(), ("status",))
+    summary = transaction_report_job(spark, awkward_dir, str(tmp_path), row_rules=[rule])
+    assert values(summary.where("rule_set = 'row'"), "tier") == ["COMPLETED"]
+    stored = spark.read.parquet(f"{tmp_path}/transaction_reports/enriched_row")
+    by_default = QUERIES["enrich_by_row_rules"](spark, awkward_dir)
+    assert bag(stored.drop("tier")) == bag(by_default.drop("tier"))
+
+
+@pytest.mark.parametrize(
+    ("job", "feed"),
+    [(sales_report_job, "customer_sales"), (transaction_report_job, "raw_transactions")],
+)
+def test_a_job_scans_its_feed_twice(spark, awkward_dir, monkeypatch, job, feed):
+    session, write, plans = spark.newSession(), DataFrameWriter.parquet, []
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    plans.append(physical_plan(job(session, awkward_dir)))
+    assert "".join(plans).count(f"{feed}.parquet") == 2
+
+
+def test_the_input_is_reported_also_without_logging(spark, capsys, monkeypatch):
+    monkeypatch.setattr(logging.getLogger("tallyworks"), "propagate", False)
+    log_input("numbers", spark.range(9))
+    assert "numbers holds 9 rows" in capsys.readouterr().err
+
+
 def test_the_catalogue_keeps_the_reasons_for_quarantine(rerun):
     stored = rerun(catalog_publish_job)
     assert all(values(stored("catalog/contracts_quarantined"), "errors"))
@@ -91,7 +126,8 @@ def test_a_split_leaves_nothing_behind_in_a_part_that_became_empty(
     vip_sales_split(spark, awkward_dir, str(tmp_path))
     assert {path.parent.name for path in data_files(tmp_path)} == {"segment=vip", "segment=regular"}
     assert vip_sales_split(spark, empty_dir, str(tmp_path)).isEmpty()
-    assert (tmp_path / "sales_segments" / "segment=vip").is_dir()
+    empty = spark.read.parquet(f"{tmp_path}/sales_segments/segment=vip")
+    assert empty.isEmpty() and empty.columns == read_sales(spark, empty_dir).columns
 
 
 def test_environments_are_kept_apart(spark, rerun, small_dir, awkward_dir, tmp_path):
