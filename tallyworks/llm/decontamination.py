@@ -28,7 +28,7 @@ def find_contamination(
     tolerance: Tolerance = Tolerance(),
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``contaminated``, the sorted ``item_ids`` and the fewest ``edits``.
+    """For every row: ``doc_id``, ``contaminated``, its sorted ``item_ids`` and fewest ``edits``.
 
     Case and the kind of white space are ignored. Null and empty texts match nothing, on either
     side. An item with a null id contaminates without being listed. Repeated rows each get their

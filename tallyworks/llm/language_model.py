@@ -263,7 +263,8 @@ def _share(side: int, turn: int, batches: Batches) -> Batches:
     tables = own[f"tables{turn}"] if turn else at_one_table(own["customers"]).tables
     for number, role in enumerate(ROLES):
         tokens = own[f"{role}_tokens"]
-        sums = [np.bincount(own[role], each).astype(np.int64) for each in (own["customers"], tables)]
+        counts = own["customers"], tables
+        sums = [np.bincount(own[role], each).astype(np.int64) for each in counts]
         homes = grid.homes_of(tokens.view(np.uint64), side)
         starts = arrays.run_starts(homes)
         records = np.column_stack([tokens, *sums]).ravel()
@@ -277,7 +278,9 @@ def _share(side: int, turn: int, batches: Batches) -> Batches:
         )
 
 
-def _total(side: int, sampler: Sampler, turn: int, before: Census | None, batches: Batches) -> Batches:
+def _total(
+    side: int, sampler: Sampler, turn: int, before: Census | None, batches: Batches
+) -> Batches:
     """Total the tokens of one home, seat them in the parent restaurant, and answer the senders.
 
     The parent's customers are the tables below it. They change with every iteration, so its chain
@@ -356,7 +359,7 @@ def _request(side: int, tasks: np.ndarray, batches: Batches) -> Batches:
 
 
 def _dish_values(own: dict, sampler: Sampler, samples: dict[int, Census]) -> tuple[np.ndarray, ...]:
-    """A cell's sorted pair hashes, and for each whether its word is known and its two logarithms."""
+    """A cell's sorted pair hashes; for each, whether its word is known, and its two logarithms."""
     context, word, mean = own["context"], own["word"], 0.0
     for turn, census in samples.items():
         dish = own["customers"], own[f"tables{turn}"]

@@ -32,7 +32,7 @@ _SPELLINGS = (
 )
 _TOKEN = re.compile(r"\d+(?:\.\d+)?|[^\W\d_]+")
 _FINDINGS = pa.struct(
-    [("licenses", pa.list_(pa.string())), ("category", pa.string()), ("sentences", pa.list_(pa.string()))]
+    {"licenses": pa.list_(pa.string()), "category": pa.string(), "sentences": pa.list_(pa.string())}
 )
 
 
@@ -66,7 +66,7 @@ def normalize(sentence: str) -> str:
 
 
 def known_sentences(text: str) -> Iterator[Sentence]:
-    """The known sentences of a text. Clauses that no full stop parts are found one after another."""
+    """The known sentences of a text, also several that no full stop parts."""
     for place, raw in enumerate(_SENTENCE_END.split(text.lower())):
         if not _CUE.search(raw):
             continue

@@ -45,7 +45,7 @@ class Mixture:
         return self.rows.join(sums, ROW, "left").fillna(0, "taken")
 
     def documents(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs``, whole, once for each time that the mix takes at least half of one."""
+        """The rows of ``docs``, whole, once for each time that the mix takes half or more."""
         times = F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times")
         wanted = self.taken().where(F.col("size") > 0).groupBy(*KEY).agg(times)
         joined = keyed_rows(docs, "source").join(wanted, KEY)
@@ -85,7 +85,7 @@ def mix_sources(
 
 
 def schedule(sources: DataFrame, block_words: int) -> DataFrame:
-    """Each ``slot`` of the mix with its ``source_number`` and the ``block`` of it that goes there."""
+    """Each ``slot`` of the mix with its ``source_number`` and that source's ``block``."""
     needed = _div(F.col("quota") + (block_words - 1), block_words)
     end = running_sum(needed, Window.orderBy("source_number"))
     shares = sources.where(F.col("quota") > 0).select(

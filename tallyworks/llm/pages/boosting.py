@@ -15,7 +15,7 @@ _FEATURE_SHARE = 0.6
 
 
 class Tree(NamedTuple):
-    """A complete tree: per level each node's feature and the threshold to exceed, then the leaves."""
+    """A complete tree: per level each node's feature and threshold, and then the leaves."""
 
     levels: list[tuple[np.ndarray, np.ndarray]]
     leaves: np.ndarray
@@ -47,13 +47,14 @@ def fit(
     random = np.random.default_rng(seed)
     shares = np.arange(_BINS) / (_BINS - 1)
     edges = np.quantile(features, shares, axis=1, method="lower").T
-    bins = np.array([np.searchsorted(*pair) for pair in zip(edges, features, strict=True)], np.uint8)
+    bins = np.array(list(map(np.searchsorted, edges, features)), np.uint8)
     grown, log_odds = [], np.zeros(len(labels))
     for _ in range(trees):
         rows = random.choice(len(labels), int(len(labels) * _ROW_SHARE) + 1, replace=False)
         used = random.choice(len(bins), int(len(bins) * _FEATURE_SHARE) + 1, replace=False)
         chance = logistic(log_odds[rows])
-        splits, leaves = _grow(bins[used][:, rows], labels[rows] - chance, chance * (1 - chance), depth)
+        residual, curvature = labels[rows] - chance, chance * (1 - chance)
+        splits, leaves = _grow(bins[used][:, rows], residual, curvature, depth)
         levels = [(used[feature], edges[used[feature], cut]) for feature, cut in splits]
         grown.append(Tree(levels, _LEARNING_RATE * leaves))
         log_odds += grown[-1].predict(features)

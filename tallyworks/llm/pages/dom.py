@@ -122,7 +122,7 @@ class _Reader:
         hints, hidden, marked = _read_attributes(attributes) if attributes else (0, False, False)
         if kind:
             self._end_run()
-            while (block := self._stack[self._blocks[-1]].tag) == "p" or block in _ENDS.get(tag, ()):
+            while self._stack[self._blocks[-1]].tag in ("p", *_ENDS.get(tag, ())):
                 self._close(self._blocks[-1])
         if tag in vocabulary.VOID_TAGS:
             return

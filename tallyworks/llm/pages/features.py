@@ -1,4 +1,4 @@
-"""What the classifier sees of a node: its markup, its subtree, its siblings and its surroundings."""
+"""What the classifier sees of a node: its markup, subtree, siblings and surroundings."""
 
 import numpy as np
 

@@ -42,7 +42,8 @@ class _Layout:
     def _article(self) -> str:
         plain = self._telling < 1
         blocks = [self._paragraph(40 if plain else 1)]
-        blocks += [self._block() for _ in range(self._random.choice([0, 1, 2, 4, 8, 25]) + 2 * plain)]
+        length = self._random.choice([0, 1, 2, 4, 8, 25]) + 2 * plain
+        blocks += [self._block() for _ in range(length)]
         if self._chance(0.2):
             groups = ["".join(blocks[at : at + 3]) for at in range(0, len(blocks), 3)]
             tag = "section" if plain else self._random.choice(["section", "div"])
@@ -56,10 +57,12 @@ class _Layout:
         if title and self._chance(0.2):
             title = self._part("header", "header", title)
         closing = self._some(0.15, self._footer, True) + self._some(0.15, self._comments, True)
-        return self._part(self._random.choice(["article"] * 3 + ["main"]), "content", title + body + closing)
+        tag = self._random.choice(["article"] * 3 + ["main"])
+        return self._part(tag, "content", title + body + closing)
 
     def _block(self) -> str:
-        kind = self._random.choices(["p", "h2", "ul", "blockquote", "pre", "table"], [24, 4, 2, 1, 1, 1])[0]
+        kinds = ["p", "h2", "ul", "blockquote", "pre", "table"]
+        (kind,) = self._random.choices(kinds, [24, 4, 2, 1, 1, 1])
         if kind == "p":
             return self._paragraph(1)
         if kind == "ul":
@@ -80,7 +83,8 @@ class _Layout:
     def _header(self) -> str:
         tag = self._random.choice(["div", "div", "p", "h1"])
         name = self._link(1, 3) if tag == "h1" else self._words(1, 4)
-        inner = f"<{tag}>{name}</{tag}>{self._some(0.5, self._blurb, 15)}{self._some(0.5, self._menu)}"
+        inner = f"<{tag}>{name}</{tag}>"
+        inner += self._some(0.5, self._blurb, 15) + self._some(0.5, self._menu)
         return self._part("header", "header", inner)
 
     def _menu(self) -> str:
@@ -100,7 +104,8 @@ class _Layout:
 
     def _notice(self, named: bool = False) -> str:
         tag = self._random.choice(["div", "div", "p"])
-        return self._part(tag, "notice", self._words(5, 45) + self._some(0.6, self._link, 1, 2), named)
+        inner = self._words(5, 45) + self._some(0.6, self._link, 1, 2)
+        return self._part(tag, "notice", inner, named)
 
     def _form(self, named: bool = True) -> str:
         return self._part("form", "notice", self._some(0.5, self._heading) + self._blurb(25), named)

@@ -34,12 +34,12 @@ HINT_WORDS = {
     "header": "header head masthead top",
     "navigation": "breadcrumb breadcrumbs crumbs links menu menubar nav navbar navigation pager "
     "pagination skip toolbar topbar topnav",
-    "margin": "aside bottom colophon complementary contentinfo copyright foot footer legal rail side "
-    "sidebar widget",
-    "advert": "ad ads adsbygoogle adslot adv advert advertisement advertising banner promo promotion "
-    "sponsor sponsored",
-    "notice": "alert alertdialog consent cookie cookies dialog disclaimer gdpr login modal newsletter "
-    "notice notification overlay paywall popup search signup subscribe",
+    "margin": "aside bottom colophon complementary contentinfo copyright foot footer legal rail "
+    "side sidebar widget",
+    "advert": "ad ads adsbygoogle adslot adv advert advertisement advertising banner promo "
+    "promotion sponsor sponsored",
+    "notice": "alert alertdialog consent cookie cookies dialog disclaimer gdpr login modal "
+    "newsletter notice notification overlay paywall popup search signup subscribe",
     "comments": "comment comments discussion disqus feedback replies reply respond responses",
     "extras": "byline more popular recommended related share sharing social tags teaser trending",
 }
@@ -48,7 +48,9 @@ FLAGS = ("text", *TAG_KINDS, *[f"{hint}_hint" for hint in HINT_WORDS])
 BIT = {name: 1 << place for place, name in enumerate(FLAGS)}
 BLOCK_BITS = {tag: BIT[kind] for kind, tags in TAG_KINDS.items() for tag in tags.split()}
 
-_WORD_BITS = {word: BIT[f"{hint}_hint"] for hint, each in HINT_WORDS.items() for word in each.split()}
+_WORD_BITS = {
+    word: BIT[f"{hint}_hint"] for hint, words in HINT_WORDS.items() for word in words.split()
+}
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 

@@ -149,7 +149,7 @@ class QGramIndex:
         return np.stack([bands >> 32, (bands & 2**32 - 1) * self._half_band - shift])
 
     def _align(self, text: np.ndarray, passage: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """The edit distance of each passage to the text, within the band that begins at ``start``."""
+        """The edit distance of each passage to the text, in the band that begins at ``start``."""
         length = self._length[self._passage_item[passage]]
         steps = np.arange(2 * self._half_band)[:, None]
         cost = np.zeros((len(steps), len(passage)), np.int64)

@@ -1,7 +1,7 @@
 """A quality classifier: a factorisation machine over hashed words, structure and metadata.
 
-Each structure statistic is a feature itself, and another by its order of magnitude. The interactions
-let the model learn, for example, that many symbols are fine beside some words and not others.
+Each structure statistic is a feature itself, and another by its order of magnitude. Through the
+interactions the model can learn that, say, many symbols are fine beside some words but not others.
 """
 
 from collections.abc import Iterator, Sequence
@@ -103,7 +103,8 @@ def features(texts: pa.Array, metadata: pa.Array) -> SparseRows:
     row = keys // FEATURES
 
     stutters = word_row[1:][(words[1:] == words[:-1]) & (word_row[1:] == word_row[:-1])]
-    of_words = [np.bincount(each, minlength=len(texts)) for each in (row, row[repeats == 1], stutters)]
+    distinct, single = row, row[repeats == 1]
+    of_words = [np.bincount(each, minlength=len(texts)) for each in (distinct, single, stutters)]
     shares = np.column_stack(
         [
             _class_counts(data, offsets) / np.maximum(np.diff(offsets), 1)[:, None],

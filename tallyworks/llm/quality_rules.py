@@ -6,13 +6,13 @@ rule if it lies far outside the quartiles of its own group. Unlike a cut at a fi
 this takes nothing from a group in which all documents are sound.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import labels_where
+from tallyworks.functions.columns import labels_where, let
 from tallyworks.llm import quantile_sketch
 from tallyworks.llm.corpus import KEY, WORD, key_columns, keyed_rows, whole_text
 from tallyworks.llm.steps import look_up, store
@@ -105,7 +105,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         return F.struct(*[value.cast("bigint").alias(name) for name, value in named.items()])
 
     words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    measured = _let(words, lambda words: _let(lines, lambda lines: counts(words, lines)))
+    measured = let(words, lambda words: let(lines, lambda lines: counts(words, lines)))
     narrow = docs.select("doc_id", *key_columns(*GROUP), *GROUP, "text")
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words
@@ -119,8 +119,10 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 def adaptive_limits(
     measures: DataFrame, rules: Sequence[Rule], reach: float, min_group: int
 ) -> DataFrame:
-    """Per language and source, the map ``limits`` from a rule's name to its ``low`` and ``high``."""
-    named = [F.struct(F.lit(rule.name).alias("rule"), rule.value().alias("value")) for rule in rules]
+    """Per language and source, the map ``limits`` from each rule to its ``low`` and ``high``."""
+    named = [
+        F.struct(F.lit(rule.name).alias("rule"), rule.value().alias("value")) for rule in rules
+    ]
     values = measures.where("NOT base_failed").select(*GROUP, F.inline(F.array(*named)))
     sketches = store(quantile_sketch.sketch(values, ["rule", *GROUP], "value"), "quality-sketches")
 
@@ -136,16 +138,12 @@ def adaptive_limits(
     quartiles = F.coalesce(*levels)
     least = F.coalesce(*[F.when(F.col("rule") == rule.name, rule.least_spread) for rule in rules])
     margin = reach * F.greatest(quartiles["q3"] - quartiles["q1"], least)
-    limit = F.struct((quartiles["q1"] - margin).alias("low"), (quartiles["q3"] + margin).alias("high"))
+    low, high = quartiles["q1"] - margin, quartiles["q3"] + margin
+    limit = F.struct(low.alias("low"), high.alias("high"))
     by_rule = F.map_from_entries(F.collect_list(F.struct("rule", limit)))
     return groups.groupBy(*GROUP).agg(by_rule.alias("limits"))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, however often and in whatever loop it is used."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs at least twice.
 
@@ -169,10 +167,11 @@ def _repeated_words(words: Column) -> Column:
         def positions(each: Column) -> Column:
             return F.sequence(each["start"], each["start"] + (REPEAT_WINDOW - 1))
 
-        return F.size(F.array_distinct(F.flatten(F.transform(F.filter(ordered, has_twin), positions))))
+        twins = F.filter(ordered, has_twin)
+        return F.size(F.array_distinct(F.flatten(F.transform(twins, positions))))
 
     return (
         F.when(windows < 2, 0)
         .when(F.size(F.array_distinct(F.transform(starts, hashed))) == windows, 0)
-        .otherwise(_let(F.sort_array(F.transform(starts, spelt)), covered))
+        .otherwise(let(F.sort_array(F.transform(starts, spelt)), covered))
     )

@@ -1,14 +1,14 @@
+-- What each document loses to 100-byte strings that occurred earlier, worked out byte by byte.
 WITH texts AS (
-    SELECT doc_id, encode(coalesce(text, '')) AS data, strlen(coalesce(text, '')) AS n_bytes
-    FROM documents
+    SELECT doc_id, encode(coalesce(text, '')) AS data, octet_length(data) AS n_bytes FROM documents
 ),
-places AS (
-    SELECT doc_id, n_bytes, data, unnest(range(n_bytes)) AS place FROM texts
+places AS MATERIALIZED (
+    SELECT doc_id, place, data[place + 1:place + 100] AS ahead
+    FROM (SELECT doc_id, data, unnest(range(n_bytes)) AS place FROM texts)
 ),
 windows AS (
-    SELECT doc_id, place, data[place + 1:place + 1] AS byte,
-        place + 100 <= n_bytes
-            AND row_number() OVER (PARTITION BY data[place + 1:place + 100] ORDER BY doc_id, place) > 1
+    SELECT doc_id, place, ahead[1:1] AS byte,
+        octet_length(ahead) = 100 AND row_number() OVER (PARTITION BY ahead ORDER BY doc_id, place) > 1
             AS repeated
     FROM places
 ),

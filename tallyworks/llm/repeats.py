@@ -130,7 +130,7 @@ def _earliest_copies(pieces: DataFrame) -> DataFrame:
 
 
 def _split_crowded(pieces: DataFrame, length: int) -> DataFrame:
-    """Where an anchor has too many pieces for a block, each of its windows becomes its own anchor."""
+    """Where an anchor has too many pieces for a block, each window becomes its own anchor."""
     sizes = pieces.groupBy("anchor").agg(F.sum(F.length("piece")).alias("bytes"))
     crowded = store(sizes.where(F.col("bytes") > CROWDED_BYTES), "crowded-anchors")
     flagged = flag_members(pieces, crowded, "anchor", "crowded")

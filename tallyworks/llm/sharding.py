@@ -52,7 +52,8 @@ def write_shuffled_shards(
         .join(_bucket_orders(keys.groupBy(bucket).count(), seed).hint("merge"), "bucket")
         .select("row", (F.col("offset") + F.get("places", "arrival")).alias("position"))
     )
-    placed = shuffled.withColumn("shard", F.expr(f"position * {shards} div {max(total, 1)}")).select(
+    shard = F.expr(f"position * {shards} div {max(total, 1)}")
+    placed = shuffled.withColumn("shard", shard).select(
         F.col("shard").cast("int"),
         F.expr(f"position - (shard * {total} + {shards - 1}) div {shards}").alias("slot"),
         "row",
@@ -95,10 +96,10 @@ def _other_columns() -> Column:
 def _bucket_orders(counts: DataFrame, seed: int) -> DataFrame:
     """Each bucket's ``offset`` in the whole order, and the ``places`` of its rows after that."""
     counts = store(counts, "bucket-sizes")
-    i = F.col("i")
+    i, last = F.col("i"), F.col("count").cast("int") - 1
     swaps = (
         counts.repartition("bucket")
-        .select("bucket", F.explode(F.sequence(F.lit(0), F.col("count").cast("int") - 1)).alias("i"))
+        .select("bucket", F.explode(F.sequence(F.lit(0), last)).alias("i"))
         .withColumn("j", F.pmod(F.xxhash64(F.lit(seed), "bucket", i), i + 1).cast("int"))
     )
     band = F.floor(F.col("bucket") / _BUCKETS_PER_BAND)

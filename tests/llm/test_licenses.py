@@ -13,16 +13,16 @@ BSD = """ * Copyright (c) 2001 Nobody. All rights reserved.
  * 1. Redistributions of source code must retain the above copyright notice.
  * 2. Redistributions in binary form must reproduce the above copyright notice.
 """
-ENDORSEMENT = " * 3. No name may be used to endorse or promote products derived\n * from this software."
+ENDORSEMENT = " * 3. No name may be used to endorse or promote products derived from this software."
 PERMISSION = "Permission is hereby granted, free of charge, to any person obtaining a copy of it. "
 NOTICE = "The above copyright notice and this permission notice shall be included in all copies. "
 CASES = {
     "Released under the MIT License.": ["MIT"],
     "LICENCED UNDER THE APACHE LICENCE, V. 2.0": ["Apache-2.0"],
     "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
-    "# You can modify it under the terms of the GNU Lesser General\n# Public License as published by"
-    " the Free Software Foundation; either version 2.1 of the License, or (at your option) any later"
-    " version.": ["LGPL-2.1-or-later"],
+    "# You can modify it under the terms of the GNU Lesser General\n# Public License as published"
+    " by the Free Software Foundation; either version 2.1 of the License, or (at your option) any"
+    " later version.": ["LGPL-2.1-or-later"],
     "Distributed under GPLv2+.": ["GPL-2.0-or-later"],
     "// SPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause"],
     "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],

@@ -41,7 +41,8 @@ def test_what_capped_sources_cannot_give_is_shared_again(mixture):
 
 def test_no_document_repeats_before_all_of_its_source_were_taken(mixture):
     spread = mixture.taken().groupBy("source").agg(F.min("taken"), F.max("taken"))
-    assert bag(spread) == bag([("big", 0, 40), ("mid", 80, 120), ("tiny", 120, 120), (None, 120, 120)])
+    expected = [("big", 0, 40), ("mid", 80, 120), ("tiny", 120, 120), (None, 120, 120)]
+    assert bag(spread) == bag(expected)
 
 
 def test_slots_are_full_and_every_stretch_has_the_proportions(mixture):
@@ -62,7 +63,8 @@ def test_the_plan_depends_on_the_seed_and_not_on_the_partitioning(docs, weights,
 
 @pytest.mark.parametrize("cells", [1, 2, 6, 89, 1000, 30_030])
 def test_the_golden_step_visits_every_cell(cells):
-    assert len({slot * step % cells for step in [golden_step(cells)] for slot in range(cells)}) == cells
+    step = golden_step(cells)
+    assert len({slot * step % cells for slot in range(cells)}) == cells
 
 
 def test_a_source_without_weight_gives_nothing(docs, table):

@@ -23,7 +23,8 @@ PAIRS = [
 def test_signatures_estimate_the_exact_similarity(pair):
     expected = plain.probability_jaccard(*map(plain.shingle_weights, pair))
     shingles = probminhash.weighted_shingles(pa.array(pair), 5)
-    assert probminhash.probability_jaccard(shingles.of(0), shingles.of(1)) == pytest.approx(expected)
+    exact = probminhash.probability_jaccard(shingles.of(0), shingles.of(1))
+    assert exact == pytest.approx(expected)
     one, other = probminhash.signatures(shingles, 4096)
     assert (one == other).mean() == pytest.approx(expected, abs=0.03)
 

@@ -17,24 +17,25 @@ A, B, C, NOISE = (prose(seed, 40).replace("\n", " ") for seed in range(4))
 LINKS = '<a href="/">Home</a> <a href="/news">News</a> <a href="/about">About us</a>'
 BODY = f"<h1>The title</h1><p>{A}</p><h2>Part</h2><p>{B}</p><p>Yes.</p><p>{C}</p>"
 ARTICLE = "\n".join(["The title", A, "Part", B, "Yes.", C])
+INSERTS = f'<div class="ad-slot">{NOISE}</div><form><p>Join us</p><input></form>'
 PAGES = {
     "bare": BODY,
-    "semantic": f"<header><p>Daily paper</p><nav>{LINKS}</nav></header><main><article>{BODY}</article>"
-    f"<aside><h3>More</h3><p>{NOISE}</p></aside></main><footer><p>{NOISE}</p></footer>",
+    "semantic": f"<header><p>Daily paper</p><nav>{LINKS}</nav></header><main><article>{BODY}"
+    f"</article><aside><h3>More</h3><p>{NOISE}</p></aside></main><footer><p>{NOISE}</p></footer>",
     "class names": f'<div id="cookie-banner"><p>{NOISE}</p></div><div class="topNav">{LINKS}</div>'
     f'<div class="post-body">{BODY}</div><div class="sidebar"><p>{NOISE}</p></div>',
-    "no clues": f"<div><div>{LINKS}</div><div>{BODY}</div><div><div>{LINKS}</div>2020 Nobody</div></div>",
+    "no clues": f"<div><div>{LINKS}</div><div>{BODY}</div><div><div>{LINKS}</div>2020 Nobody</div>",
     "long comments": f'<article>{BODY}</article><section id="comments"><h2>Comments</h2>'
     + f'<article class="comment"><p>{NOISE} {NOISE}</p></article>' * 30,
-    "comments inside": f'<article>{BODY}<div class="comments"><p>{NOISE}</p><p>{NOISE}</p></div></article>',
+    "comments inside": f'<article>{BODY}<div class="comments"><p>{NOISE}<p>{NOISE}</div></article>',
     "unnamed comments": f"<nav>{LINKS}</nav><article>{BODY}</article><section><h3>3 replies</h3>"
     + f"<div><b>Reader</b><p>{NOISE}</p></div>" * 3,
-    "inserts": "<article>"
-    + BODY.replace("<h2>", f'<div class="ad-slot">{NOISE}</div><form><p>Join us</p><input></form><h2>')
-    + f'<p class="share">{LINKS}</p><footer>Filed under news</footer></article>',
-    "wrapped in a form": f'<form><div class="menu">{LINKS}</div><div id="content">{BODY}</div></form>',
+    "inserts": f"<article>{BODY.replace('<h2>', INSERTS + '<h2>')}"
+    f'<p class="share">{LINKS}</p><footer>Filed under news</footer></article>',
+    "wrapped in a form": f'<form><div class="menu">{LINKS}</div><div id="content">{BODY}</div>',
     "layout table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>2020 Nobody {LINKS}</table>",
 }
+SCRAPS = '<p> </p> <div> </div> <li> <td> <b> </b> <a <!-- > " = x &'.split()
 
 
 def blocks(page):
@@ -48,7 +49,8 @@ def test_the_article_is_found(layout):
 
 def test_lists_quotes_and_tables_of_an_article_stay():
     extra = "<ul><li>one<li>two</ul><blockquote>said so</blockquote><table><tr><td>1<td>2</table>"
-    (text,) = main_texts(default_extractor(), [f"<nav>{LINKS}</nav><article>{BODY}{extra}</article>"])
+    page = f"<nav>{LINKS}</nav><article>{BODY}{extra}</article>"
+    (text,) = main_texts(default_extractor(), [page])
     assert text == f"{ARTICLE}\none\ntwo\nsaid so\n1\n2"
 
 
@@ -76,7 +78,7 @@ def test_markup_is_read_as_a_browser_would(page, expected):
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <b> </b> <a <!-- > \" = x &".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_a_tree(parts):
     forest = dom.parse(["".join(parts), "<p>next"])
     assert (forest.end <= forest.end[forest.parent]).all()

@@ -1,4 +1,3 @@
-import duckdb
 import pytest
 
 import corpus_pipeline
@@ -7,7 +6,7 @@ from tallyworks.llm.corpus import SCHEMAS, read_documents
 from tallyworks.registry import expected_sql
 from tallyworks.sources.tables import table_path
 from tests.llm.corpora import DOCUMENTS, document, edited, prose
-from tests.support import bag
+from tests.support import assert_matches_sql, bag
 
 ITEM = prose("item", 30)
 
@@ -43,10 +42,8 @@ def test_stages_take_odd_rows_and_empty_tables(spark, folder, odd_docs, no_docs,
 
 
 def test_repeated_passages_match_their_sql(spark, small_dir):
-    with duckdb.connect() as database:
-        database.read_parquet(table_path(small_dir, "documents")).create_view("documents")
-        expected = database.execute(expected_sql(queries.repeated_passages)).fetchall()
-    assert bag(queries.repeated_passages(spark, small_dir)) == bag(expected)
+    query = queries.repeated_passages
+    assert_matches_sql(query(spark, small_dir), small_dir, expected_sql(query))
 
 
 @pytest.mark.parametrize(

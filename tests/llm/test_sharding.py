@@ -35,7 +35,8 @@ def test_shards_are_even_gapless_shuffled_and_repeatable(corpus, tmp_path):
     for shard, slot in stored.select("shard", "slot").collect():
         slots[shard].append(slot)
     assert sorted(slots) == list(range(7))
-    assert {tuple(sorted(each)) for each in slots.values()} == {tuple(range(143)), tuple(range(144))}
+    assert set(map(len, slots.values())) == {143, 144}
+    assert all(sorted(each) == list(range(len(each))) for each in slots.values())
     assert bag(stored.select("row.*")) == bag(docs)
     trends = stored.agg(F.corr("row.doc_id", "shard"), F.corr("row.doc_id", "slot")).first()
     assert max(map(abs, trends)) < 0.1
@@ -46,7 +47,7 @@ def test_a_much_repeated_row_is_scattered(table, tmp_path, monkeypatch):
     monkeypatch.setattr(corpus_module, "_COPIES_PER_TASK", 64)
     docs = table([document(0, "again")] * 400 + [document(n, "") for n in range(1, 801)], DOCUMENTS)
     stored = write_shuffled_shards(docs, str(tmp_path / "shards"), 4, bucket_bytes=10_000)
-    copies = [count for _, count in stored.where("row.doc_id = 0").groupBy("shard").count().collect()]
+    copies = dict(stored.where("row.doc_id = 0").groupBy("shard").count().collect()).values()
     assert sum(copies) == 400 and max(copies) < 130
 
 
