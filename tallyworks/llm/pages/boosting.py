@@ -9,8 +9,9 @@ from tallyworks.llm.arrays import logistic
 
 _BINS = 32
 _LEARNING_RATE = 0.3
-_SMOOTHING = 2.0
-_ROW_SHARE = 0.3
+_SMOOTHING = 10.0
+_ROW_SHARE = 0.1
+_LEAST_ROW_SHARE = 0.02
 _FEATURE_SHARE = 0.6
 
 
@@ -43,18 +44,24 @@ class BoostedTrees:
 def fit(
     features: np.ndarray, labels: np.ndarray, *, trees: int, depth: int, seed: int = 0
 ) -> BoostedTrees:
-    """Minimise the log loss by Newton steps, each on a random share of examples and features."""
+    """Minimise the log loss by Newton steps, each on a random share of examples and features.
+
+    Examples are drawn in proportion to their error and weighted to make up for it, so that later
+    trees spend their time on the rare, hard ones.
+    """
     random = np.random.default_rng(seed)
     shares = np.arange(_BINS) / (_BINS - 1)
     edges = np.quantile(features, shares, axis=1, method="lower").T
     bins = np.array(list(map(np.searchsorted, edges, features)), np.uint8)
     grown, log_odds = [], np.zeros(len(labels))
     for _ in range(trees):
-        rows = random.choice(len(labels), int(len(labels) * _ROW_SHARE) + 1, replace=False)
+        chance = logistic(log_odds)
+        error = np.abs(labels - chance)
+        drawn = np.clip(_ROW_SHARE * error / max(error.mean(), 1e-12), _LEAST_ROW_SHARE, 1)
+        rows = np.flatnonzero(random.random(len(labels)) < drawn)
         used = random.choice(len(bins), int(len(bins) * _FEATURE_SHARE) + 1, replace=False)
-        chance = logistic(log_odds[rows])
-        residual, curvature = labels[rows] - chance, chance * (1 - chance)
-        splits, leaves = _grow(bins[used][:, rows], residual, curvature, depth)
+        residual, curvature = (np.array([labels - chance, chance * (1 - chance)]) / drawn)[:, rows]
+        splits, leaves = _grow(bins.take(rows, axis=1)[used], residual, curvature, depth)
         levels = [(used[feature], edges[used[feature], cut]) for feature, cut in splits]
         grown.append(Tree(levels, _LEARNING_RATE * leaves))
         log_odds += grown[-1].predict(features)

@@ -16,7 +16,7 @@ from tallyworks.llm.pages.features import node_features
 from tallyworks.llm.pages.layouts import marked_pages
 from tallyworks.operators.projection import on_every_core
 
-DEFAULT_TRAINING_PAGES = 1000
+DEFAULT_TRAINING_PAGES = 2500
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> DataFrame:
@@ -32,7 +32,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
     return on_every_core(narrow, "page_id").mapInArrow(extract, narrow.schema)
 
 
-def train_extractor(marked: Iterable[str], *, trees: int = 60, depth: int = 5) -> BoostedTrees:
+def train_extractor(marked: Iterable[str], *, trees: int = 60, depth: int = 6) -> BoostedTrees:
     """Learn which nodes hold main text, from pages that mark its blocks with ``data-main``."""
     forest = dom.parse(marked)
     holds_main_text = forest.below(forest.marked * forest.has("text")) > 0

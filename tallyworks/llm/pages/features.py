@@ -42,6 +42,11 @@ def node_features(forest: Forest) -> np.ndarray:
     # The depth at which the path to a node leaves the path to the core.
     fork = forest.above(holds_core)
     beside_core = ~holds_core
+    # The innermost element that holds both the core and a title, or else the core.
+    titled = holds_core & (titles > 0) | (node == core) & (titles[root] == 0)
+    story = np.maximum.reduceat(node * titled, roots)[page]
+    link_blocks = forest.below(own_prose < forest.link_chars) / np.maximum(blocks, 1)
+    loose_text = forest.has("text") & forest.has("box", "item", "article")[parent]
 
     columns = [
         *map(forest.has, FLAGS),
@@ -54,16 +59,21 @@ def node_features(forest: Forest) -> np.ndarray:
         prose / np.maximum(blocks, 1),
         prose / np.maximum(prose[root], 1),
         chars / np.maximum(chars[parent], 1),
-        (node - root) / (forest.end[root] - root),
         (node - parent) / (forest.end[parent] - parent),
         siblings,
         per_family(forest.has("paragraph")) / siblings,
+        per_family(forest.has("text")) / siblings,
+        forest.below(loose_text) / (blocks + 1),
+        link_blocks,
+        link_blocks[parent],
+        forest.above((link_blocks > 0.3) & (blocks > 1) & beside_core),
         chars[parent] / siblings,
         link_density[parent],
         link_density[parent[parent]],
         titles,
         holds_core,
         (core <= node) & (node < forest.end[core]),
+        (story <= node) & (node < forest.end[story]),
         node < core,
         depth[core] - fork,
         depth - fork,

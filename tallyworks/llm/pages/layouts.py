@@ -24,6 +24,13 @@ class _Layout:
         self._paragraph_tag = "div" if self._chance(0.12) else "p"
 
     def page(self) -> str:
+        if self._chance(0.05):
+            cells = self._links(2), self._article(wrapped=False), self._small_print()
+            return "<table><tr><td>{}<td>{}<tr><td>{}</table>".format(*cells)
+        if self._chance(0.08):
+            self._telling = 1
+            ends = self._some(0.5, self._menu), self._some(0.5, self._footer)
+            return self._article(wrapped=False).join(ends)
         middle = self._article() + self._some(0.4, self._comments) + self._some(0.3, self._related)
         if self._chance(0.4):
             middle = self._part("main", "content", self._some(0.3, self._menu) + middle)
@@ -39,13 +46,14 @@ class _Layout:
             page = f"<{tag}>{page}</{tag}>"
         return page
 
-    def _article(self) -> str:
+    def _article(self, wrapped: bool = True) -> str:
         plain = self._telling < 1
-        blocks = [self._paragraph(40 if plain else 1)]
-        length = self._random.choice([0, 1, 2, 4, 8, 25]) + 2 * plain
+        blocks = [self._paragraph(self._random.choice([8, 40]) if plain else 1)]
+        length = self._random.choice([0, 1, 2, 4, 8, 25]) + plain
         blocks += [self._block() for _ in range(length)]
         if self._chance(0.2):
-            groups = ["".join(blocks[at : at + 3]) for at in range(0, len(blocks), 3)]
+            size = self._count(1, 7)
+            groups = ["".join(blocks[at : at + size]) for at in range(0, len(blocks), size)]
             tag = "section" if plain else self._random.choice(["section", "div"])
             blocks = [f"<{tag}>{group}</{tag}>" for group in groups]
         for insert in (self._advert, self._related, self._form, self._notice, self._sidebar):
@@ -58,31 +66,35 @@ class _Layout:
             title = self._part("header", "header", title)
         closing = self._some(0.15, self._footer, True) + self._some(0.15, self._comments, True)
         tag = self._random.choice(["article"] * 3 + ["main"])
-        return self._part(tag, "content", title + body + closing)
+        inner = title + body + closing
+        return self._part(tag, "content", inner) if wrapped else inner
 
     def _block(self) -> str:
-        kinds = ["p", "h2", "ul", "blockquote", "pre", "table"]
-        (kind,) = self._random.choices(kinds, [24, 4, 2, 1, 1, 1])
+        kinds = ["p", "h2", "ul", "blockquote", "figure", "div", "pre", "table"]
+        (kind,) = self._random.choices(kinds, [24, 4, 2, 1, 1, 1, 1, 1])
         if kind == "p":
             return self._paragraph(1)
         if kind == "ul":
-            return f"<ul>{self._several(2, 6, self._main, 'li', 1, 20)}</ul>"
-        if kind == "blockquote":
-            return f"<blockquote>{self._paragraph(4)}</blockquote>"
+            return f"<ul>{self._several(1, 6, self._main, 'li', 1, 30)}</ul>"
+        if kind in ("blockquote", "figure", "div"):
+            return f"<{kind}>{self._paragraph(1)}</{kind}>"
         if kind == "table":
             rows = [self._several(2, 4, self._main, "td", 1, 6) for _ in range(self._count(1, 4))]
             return f"<table><tr>{'<tr>'.join(rows)}</table>"
         return self._main(kind, 1, 12)
 
     def _paragraph(self, least: int) -> str:
-        text = self._words(least, least + self._random.choice([3, 20, 60, 150, 600]))
+        text = self._words(least, least + self._random.choice([1, 3, 20, 60, 150, 400]))
         if self._chance(0.25):
             text += f" {self._link(1, 6)} {self._words(3, 20)}"
+        elif least == 1 and self._chance(0.1):
+            text = f"{self._link(1, 6)} {self._words(0, 2)}."
         return f"<{self._paragraph_tag} {MARK}>{text}</{self._paragraph_tag}>"
 
     def _header(self) -> str:
         tag = self._random.choice(["div", "div", "p", "h1"])
-        name = self._link(1, 3) if tag == "h1" else self._words(1, 4)
+        linked = self._chance(0.5) or tag == "h1" and self._telling < 1
+        name = self._link(1, 3) if linked else self._words(1, 4)
         inner = f"<{tag}>{name}</{tag}>"
         inner += self._some(0.5, self._blurb, 15) + self._some(0.5, self._menu)
         return self._part("header", "header", inner)
@@ -111,19 +123,26 @@ class _Layout:
         return self._part("form", "notice", self._some(0.5, self._heading) + self._blurb(25), named)
 
     def _footer(self, named: bool = False) -> str:
+        return self._part("footer", "margin", self._small_print(), named)
+
+    def _small_print(self) -> str:
         inner = self._random.choice([self._words(2, 30), self._several(1, 2, self._blurb, 30)])
-        return self._part("footer", "margin", inner + self._some(0.5, self._links, 2), named)
+        return f"{inner} {self._some(0.5, self._links, 2)}"
 
     def _comments(self, named: bool = False) -> str:
-        tag, longest = self._random.choice(["div", "li", "article"]), self._random.choice([20, 120])
+        tag, longest = self._random.choice(["div", "li", "article"]), self._random.choice([5, 20, 120])
+        line = self._random.choice(["div", "span"])
 
         def comment() -> str:
             author = self._link(1, 2) if self._chance(0.6) else self._words(1, 5)
-            return f"<{tag}><div>{author}</div>{self._blurb(longest)}</{tag}>"
+            return f"<{tag}><{line}>{author}</{line}>{self._blurb(longest)}</{tag}>"
 
         bare = self._telling == 1 and self._chance(0.3)
         inner = self._several(1, 7, self._blurb, longest) if bare else self._several(1, 7, comment)
-        return self._part("section", "comments", self._some(0.6, self._heading) + inner, named)
+        inner = self._some(0.6, self._heading) + inner
+        if not bare and self._chance(0.25):
+            return f"<div>{inner}</div>"
+        return self._part("section", "comments", inner, named)
 
     def _part(self, tag: str, hint: str, inner: str, named: bool = False) -> str:
         """Wrap a part in the style of this site. A ``named`` one is never left without a clue."""
@@ -145,7 +164,7 @@ class _Layout:
         return f"<h3>{self._words(1, 4)}</h3>"
 
     def _blurb(self, most: int) -> str:
-        return f"<p>{self._words(3, most)}</p>"
+        return f"<p>{self._words(1, most)}</p>"
 
     def _link(self, least: int, most: int) -> str:
         return f'<a href="/">{self._words(least, most)}</a>'
