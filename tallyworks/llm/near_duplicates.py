@@ -7,9 +7,10 @@ classes without comparing all pairs of a bucket:
 1. Equal texts become one node.
 2. Each node is compared with one other, the best connected in its buckets. This gathers a group of
    near copies of any size with one comparison per member.
-3. Only buckets that still hold several classes are looked at again. The weight of a text that no
-   other class shares bounds its similarity to all of them, which rules out texts that merely have
-   a passage in common. Every pair that this bound leaves open is compared, so no link is lost.
+3. Only the texts in buckets that still hold several groups are looked at again. With shingles in
+   order of rarity, the first one that two texts share bounds their similarity. The bound is worked
+   out per kind of text rather than per pair, and rules out texts that merely have a passage or an
+   original in common. Every pair that it leaves open is compared, so no link is lost.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays, probminhash
@@ -26,12 +27,14 @@ from tallyworks.llm.corpus import id_order, whole_text
 from tallyworks.llm.steps import Scratch, look_up, store
 from tallyworks.operators import graph, joins
 from tallyworks.operators.projection import on_every_core
-from tallyworks.operators.windows import top_per_group
+from tallyworks.operators.windows import running_sum, top_per_group
 
 Batches = Iterator[pa.RecordBatch]
 
 # A similarity that equals the threshold must not fall short of it through rounding.
 _ROUNDING = 1e-9
+# The pairs inside a larger group are ruled out as a whole, and those in a smaller one singly.
+_SMALL_GROUP = 8
 
 
 @dataclass(frozen=True)
@@ -109,6 +112,7 @@ class _Search:
         self, scratch: Scratch, similarity: Similarity, nodes: DataFrame, texts: DataFrame
     ) -> None:
         self._store, self._similarity = scratch.store, similarity
+        self._least = similarity.threshold - 2 * _ROUNDING
         entries = nodes.select("node", F.explode("buckets").alias("bucket"))
         sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
         self._entries = self._store(look_up(entries, sizes, "bucket"))
@@ -116,64 +120,49 @@ class _Search:
         wanted = self._store(nodes.select("node", "digest").join(reach, "node"))
         flagged = joins.flag_members(texts.select("digest", "text"), wanted, "digest", "wanted")
         distinct = top_per_group(flagged.where("wanted"), ["digest"], ["wanted"], 1)
-        self._suspects = self._store(distinct.join(wanted, "digest").select("node", "reach", "text"))
+        suspects = distinct.join(wanted, "digest").select("node", "reach", "text")
+        self._suspects = self._store(suspects)
 
     def links(self) -> DataFrame:
         """Verified ``source``, ``target`` pairs."""
-        spokes = self._store(self._pairs_with_hubs())
-        found = self._verify(spokes)
-        groups = _least_connected(found, self._suspects.select("node", F.col("node").alias("value")))
-        rest = self._pairs_across(groups).join(spokes, ["source", "target"], "left_anti")
-        return found.union(self._verify(self._store(rest)))
+        spokes = self._verify(self._store(self._pairs_with_hubs()))
+        grouped = self._entries.join(spokes.toDF("node", "hub"), "node", "left").select(
+            "node", "bucket", F.coalesce("hub", "node").alias("group")
+        )
+        unsettled = _in_several_groups(self._store(grouped), "bucket").select("node", "group")
+        openings = self._store(self._openings(self._store(unsettled.distinct())))
+        rest = _pairs_across(openings, self._least)
+        return spokes.union(self._verify(self._store(rest)))
 
     def _pairs_with_hubs(self) -> DataFrame:
         ranked = self._entries.join(self._suspects.select("node", "reach"), "node")
         hubs = ranked.groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("hub"))
-        best = look_up(self._entries, hubs, "bucket").groupBy("node").agg(F.max("hub").alias("hub"))
-        return _pairs(best, F.col("node"), F.col("hub.node"))
+        best = look_up(self._entries, hubs, "bucket").groupBy("node").agg(F.max("hub")["node"])
+        return best.toDF("source", "target").where("source != target")
 
-    def _pairs_across(self, groups: DataFrame) -> DataFrame:
-        """The pairs that share a bucket but no group, and that the bound does not rule out.
+    def _openings(self, nodes: DataFrame) -> DataFrame:
+        """The shingles that can be the rarest one that a text shares with a near copy elsewhere.
 
-        If a text's private weight is ``odds`` times its other weight, the similarity of two texts
-        is at most ``1 / (1 + the sum of their odds)``.
+        Each comes with its text's ``kind``: the shingles and the weight that are ``left`` from it
+        on, the total weight, and its group if that is a large one.
         """
-        limit = 1 / self._similarity.threshold - 1 + 2 * _ROUNDING
-        grouped = self._entries.join(groups, "node", "left").select(
-            "node", "bucket", F.coalesce("value", "node").alias("group")
-        )
-        mixed = self._store(_in_several_groups(self._store(grouped), "bucket"))
-        odds = self._private_odds(mixed.select("node", "group").distinct())
-        members = self._store(mixed.join(odds.where(F.col("odds") <= limit), "node"))
-
-        shares = members.groupBy("bucket", "group").count()
-        buckets = shares.groupBy("bucket").agg(
-            F.max_by("group", F.struct("count", "group")).alias("largest"),
-            F.sum("count").alias("members"),
-            (F.sum("count") - F.max("count")).alias("outsiders"),
-        )
-        buckets = self._store(buckets.where(F.col("outsiders") > 0))
-        outsiders = look_up(members, buckets, "bucket").where(F.col("group") != F.col("largest"))
-        others = members.select("bucket", F.struct("node", "group", "odds").alias("other"))
-        hot = joins.heaviest_keys(buckets, "bucket", F.col("outsiders"), F.col("members"))
-        still_open = (
-            joins.spread_join(outsiders, others, "bucket", hot)
-            .where("other.group = largest OR other.group < group")
-            .where(F.col("odds") + F.col("other.odds") <= limit)
+        sizes = nodes.groupBy("group").agg((F.count("*") > _SMALL_GROUP).alias("large"))
+        texts = self._suspects.select("node", "text").join(look_up(nodes, sizes, "group"), "node")
+        shingles = texts.select("node", "group", "large", "text").mapInArrow(
+            partial(_list_shingles, self._similarity.shingle_words),
+            "node bigint, group bigint, large boolean, shingle bigint, weight double, total double",
         )
-        return _pairs(still_open, F.col("node"), F.col("other.node"))
-
-    def _private_odds(self, nodes: DataFrame) -> DataFrame:
-        """Per node, the weight of the shingles found in its group alone, against its others."""
-        texts = self._suspects.join(nodes, "node").select("node", "group", "text")
-        shingles = self._store(
-            texts.mapInArrow(
-                partial(_list_shingles, self._similarity.shingle_words),
-                "node bigint, group bigint, shingle bigint, share double",
-            )
+        onward = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
+        kind = F.struct(
+            "shingle",
+            F.row_number().over(onward).alias("left"),
+            running_sum("weight", onward).alias("weight"),
+            "total",
+            F.when(F.col("large"), F.col("group")).alias("group"),
         )
-        common = _in_several_groups(shingles, "shingle")
-        return common.groupBy("node").agg((1 / F.sum("share") - 1).alias("odds"))
+        common = _in_several_groups(self._store(shingles), "shingle")
+        enough = F.col("kind.weight") >= self._least * F.col("kind.total")
+        return common.select("node", "group", kind.alias("kind")).where(enough)
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         texts = self._suspects.select("node", "text")
@@ -185,15 +174,37 @@ class _Search:
         return self._store(both.mapInArrow(similar, "source bigint, target bigint"))
 
 
-def _pairs(rows: DataFrame, one: Column, other: Column) -> DataFrame:
-    ends = F.least(one, other).alias("source"), F.greatest(one, other).alias("target")
-    return rows.where(one != other).select(*ends).distinct()
+def _pairs_across(openings: DataFrame, least: float) -> DataFrame:
+    """The pairs from different groups that the bound does not rule out.
+
+    If the common shingles are the shares s and t of the two texts' weights, their similarity is at
+    most ``1 / (1 / s + 1 / t - 1)``. A shingle that only one of them has left weighs at least 1.
+    """
+    one, other = F.col("one"), F.col("other")
+    common = F.least(one["left"], other["left"])
+    inverse_s, inverse_t = (
+        kind["total"] / (kind["weight"] - kind["left"] + common) for kind in (one, other)
+    )
+    kinds = openings.select("kind").distinct()
+    possible = (
+        kinds.toDF("one")
+        .join(kinds.toDF("other"), one["shingle"] == other["shingle"])
+        .where((one <= other) & F.coalesce(one["group"] != other["group"], F.lit(True)))
+        .where(inverse_s + inverse_t - 1 <= 1 / least)
+    )
+    pairs = possible.join(openings.toDF("a", "a_group", "one"), "one").join(
+        openings.toDF("b", "b_group", "other"), "other"
+    )
+    ends = F.least("a", "b").alias("source"), F.greatest("a", "b").alias("target")
+    return pairs.where("a_group != b_group").select(*ends).distinct()
 
 
 def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` also occurs with another ``group``."""
-    spread = rows.groupBy(key).agg((F.min("group") < F.max("group")).alias("several"))
-    return look_up(rows, spread.where("several").select(key), key)
+    """The rows whose ``key`` also occurs with another ``group``, and its number of ``holders``."""
+    spread = rows.groupBy(key).agg(
+        (F.min("group") < F.max("group")).alias("several"), F.count("*").alias("holders")
+    )
+    return look_up(rows, spread.where("several").drop("several"), key)
 
 
 def _least_connected(links: DataFrame, labels: DataFrame) -> DataFrame:
@@ -215,14 +226,10 @@ def _list_shingles(width: int, batches: Batches) -> Batches:
     for batch in arrays.slices(batches, "text"):
         hashes, weights, offsets = probminhash.weighted_shingles(batch["text"], width)
         row = arrays.owners(np.diff(offsets))
-        yield pa.record_batch(
-            {
-                "node": batch["node"].take(row),
-                "group": batch["group"].take(row),
-                "shingle": hashes.view(np.int64),
-                "share": weights / np.add.reduceat(weights, offsets[:-1])[row],
-            }
-        )
+        total = np.add.reduceat(weights, offsets[:-1])[row]
+        owner = batch.drop_columns("text").take(row)
+        names = [*owner.schema.names, "shingle", "weight", "total"]
+        yield pa.record_batch([*owner.columns, hashes.view(np.int64), weights, total], names)
 
 
 def _similar_pairs(similarity: Similarity, batches: Batches) -> Batches:
