@@ -1,6 +1,7 @@
 """Compaction must keep every row, wherever it is stopped."""
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tallyworks.sinks.compaction import compact
@@ -40,6 +41,25 @@ def test_only_untidy_folders_are_rewritten_and_only_once(spark, rows, folder):
     assert data_files(folder) == after
 
 
+def test_files_of_any_name_are_replaced(spark, rows, folder):
+    path = max(data_files(folder))
+    path.rename(path.with_name("a b+c%41.parquet"))
+    compact(spark, folder, SCHEMA, "part")
+    assert sorted(data_files(folder).values()) == [5, 55]
+
+
+def test_the_whole_table_is_never_listed_at_once(spark, folder, monkeypatch):
+    read, paths = DataFrameReader.parquet, []
+
+    def note_and_read(reader, path):
+        paths.append(path)
+        return read(reader, path)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", note_and_read)
+    compact(spark, folder, SCHEMA, "part")
+    assert paths and all("part=" in path for path in paths)
+
+
 def test_oversized_files_are_split(spark, rows, folder):
     compact(spark, folder, SCHEMA, "part", max_rows_per_file=8)
     assert max(data_files(folder).values()) <= 8
