@@ -14,7 +14,7 @@ from tallyworks.llm.corpus import KEY, keyed_rows, number_copies
 from tallyworks.llm.steps import releasing_shuffles, store, with_offset
 from tallyworks.sinks.writers import write_table
 
-BUCKET_BYTES = 4 * 2**20
+BUCKET_BYTES = 16 * 2**20
 # What a row counts for beside its text, so that a bucket of empty texts is bounded as well.
 _ROW_BYTES = 256
 _BUCKETS_PER_BAND = 4096
@@ -26,8 +26,9 @@ def write_shuffled_shards(
     """Write the folders ``<path>/shard=<n>`` and return their ``shard``, ``slot`` and ``row``.
 
     The shards' row counts are at most one apart, and ``slot`` numbers each from 0 in its shuffled
-    order. ``row`` is a struct of all input columns, whatever their names. The order depends on the
-    rows and the seed, not on their partitioning.
+    order. ``row`` is a struct of all input columns, whatever their names. Each bucket is one task
+    and one file of every shard that it reaches into, so a shard's files are in slot order by name.
+    The order depends on the rows, the seed and the size of a bucket, not on the partitioning.
 
     Every row is kept, also with a null id or text. Equal texts, and repeated rows too, scatter
     independently of each other. With fewer rows than shards, some shards have no folder.
@@ -41,15 +42,17 @@ def write_shuffled_shards(
     total, size, repeats = keys.agg(F.count("*"), F.sum("bytes"), F.max("copy")).first()
     buckets = max(math.ceil((size or 0) / bucket_bytes), 1)
     identity = [*KEY, "rest", "copy"]
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(buckets)).alias("bucket")
+    bucket = F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(buckets)).cast("int").alias("bucket")
 
     # Numbering the copies costs a shuffle of the texts, and gives only zeros if no row repeats.
     numbered = number_copies(rows) if repeats else rows.withColumn("copy", F.lit(0).cast("bigint"))
     arrival = F.row_number().over(Window.partitionBy("bucket").orderBy(*identity)) - 1
     scattered = numbered.withColumn("rest", _other_columns()).withColumn("bucket", bucket)
+    orders = _bucket_orders(keys.groupBy(bucket).count(), seed)
     shuffled = (
-        scattered.select("bucket", "row", arrival.alias("arrival"))
-        .join(_bucket_orders(keys.groupBy(bucket).count(), seed).hint("merge"), "bucket")
+        scattered.repartitionById(buckets, "bucket")
+        .select("bucket", "row", arrival.alias("arrival"))
+        .join(orders.repartitionById(buckets, "bucket").hint("merge"), "bucket")
         .select("row", (F.col("offset") + F.get("places", "arrival")).alias("position"))
     )
     shard = F.expr(f"position * {shards} div {max(total, 1)}")
@@ -75,7 +78,8 @@ def fisher_yates(swaps: DataFrame) -> DataFrame:
     landings = swaps.select("bucket", "i", "j", displaced_by.alias("displaced_by"))
     draws = swaps.where(j < i).groupBy("bucket", j.alias("i")).agg(F.min(i).alias("drawn_by"))
     step = F.struct(i, j, "displaced_by", F.coalesce("drawn_by", i).alias("onward"))
-    steps = landings.join(draws, ["bucket", "i"], "left").groupBy("bucket")
+    # Spark cannot see how many rows the bucket sizes were expanded to, and would broadcast them.
+    steps = landings.join(draws.hint("merge"), ["bucket", "i"], "left").groupBy("bucket")
     steps = steps.agg(F.sort_array(F.collect_list(step)).alias("steps"))
     places = F.aggregate(
         F.sequence(F.lit(0), F.ceil(F.log2(F.size("steps")))),
@@ -104,4 +108,4 @@ def _bucket_orders(counts: DataFrame, seed: int) -> DataFrame:
     )
     band = F.floor(F.col("bucket") / _BUCKETS_PER_BAND)
     offsets = with_offset(counts, F.col("count"), within=[], band=band, order_by=["bucket"])
-    return store(fisher_yates(swaps).join(offsets, "bucket"), "bucket-orders")
+    return store(fisher_yates(swaps).join(offsets.hint("merge"), "bucket"), "bucket-orders")

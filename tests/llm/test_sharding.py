@@ -2,6 +2,7 @@ from collections import defaultdict
 from itertools import product
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +39,9 @@ def test_shards_are_even_gapless_shuffled_and_repeatable(corpus, tmp_path):
     assert set(map(len, slots.values())) == {143, 144}
     assert all(sorted(each) == list(range(len(each))) for each in slots.values())
     assert bag(stored.select("row.*")) == bag(docs)
+    files = sorted((tmp_path / "first" / "shard=3").glob("*.parquet"))
+    in_files = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
+    assert len(files) > 1 and in_files == sorted(slots[3])
     trends = stored.agg(F.corr("row.doc_id", "shard"), F.corr("row.doc_id", "slot")).first()
     assert max(map(abs, trends)) < 0.1
     assert bag(shards(docs.repartition(3), "again")) == bag(stored) != bag(shards(docs, "other", 1))
