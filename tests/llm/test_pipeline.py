@@ -1,4 +1,7 @@
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from tallyworks.llm import queries
@@ -6,7 +9,8 @@ from tallyworks.llm.corpus import SCHEMAS, read_documents
 from tallyworks.registry import expected_sql
 from tallyworks.sources.tables import table_path
 from tests.llm.corpora import DOCUMENTS, document, edited, prose
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, bag, physical_plan
+from tests.test_lost_executors import lose_executors
 
 ITEM = prose("item", 30)
 
@@ -61,3 +65,30 @@ def test_repeated_passages_match_their_sql(spark, small_dir):
 def test_queries_give_one_row_per_document(spark, small_dir, query):
     ids = read_documents(spark, small_dir).select("doc_id")
     assert bag(query(spark, small_dir).select("doc_id")) == bag(ids)
+
+
+@pytest.mark.parametrize("query", [queries.repeated_passages, queries.language_model_scores])
+def test_losing_the_executors_after_every_step_changes_nothing(spark, folder, monkeypatch, query):
+    expected, write = bag(query(spark, folder)), DataFrameWriter.parquet
+
+    def write_then_lose(*arguments, **options):
+        write(*arguments, **options)
+        lose_executors(spark)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_then_lose)
+    assert bag(query(spark, folder)) == expected
+
+
+@pytest.mark.parametrize(
+    "query", [queries.source_mix, queries.quality_verdicts, queries.shuffled_shards]
+)
+def test_built_in_operators_run_no_python_and_no_cross_join(spark, folder, monkeypatch, query):
+    write, plans = DataFrameWriter.parquet, []
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    plans.append(physical_plan(query(spark, folder)))
+    assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", "".join(plans))
