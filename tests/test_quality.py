@@ -75,15 +75,17 @@ def test_the_gate_passes_exactly_the_tolerated_share(spark, table, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/verdicts").count() == 2
 
 
-def test_an_sla_runs_from_the_end_of_the_event_day(table):
-    day = date(2026, 1, 1)
-    arrivals = [datetime(2026, 1, 1, 9), datetime(2026, 1, 2, 3, 59, 59), datetime(2026, 1, 2, 4)]
-    rows = [*[(day, arrival) for arrival in arrivals], (None, arrivals[-1])]
-    delays = count_delays(table(rows, "day date, ingested_at timestamp_ntz"), F.col("day"))
+def test_an_sla_runs_from_the_logged_time_or_the_end_of_the_day_up_to_its_deadline(table):
+    day, deadline = date(2026, 1, 1), datetime(2026, 1, 2, 4)
+    arrivals = [datetime(2026, 1, 1, 9), deadline, deadline.replace(microsecond=1)]
+    rows = [*[(0, day, arrival) for arrival in arrivals], (0, None, deadline), (1, day, deadline)]
+    feed = table(rows, "id int, day date, ingested_at timestamp_ntz")
+    log = table([(0, None), (1, deadline), (1, arrivals[0])], "id int, occurred_at timestamp_ntz")
+    delays = count_delays(feed, log, "id", F.col("day"))
     demands = [("feed", "team", hours, []) for hours in (-1, 3, 4, 4, 5)]
     lateness = measure_lateness(table(demands, SCHEMAS["data_contracts"]), {"feed": delays})
     assert bag(lateness) == bag(
-        [("feed", 3, 1, 3, 2, 2 / 3), ("feed", 4, 2, 3, 1, 1 / 3), ("feed", 5, 1, 3, 0, 0)]
+        [("feed", 3, 1, 4, 3, 3 / 4), ("feed", 4, 2, 4, 2, 2 / 4), ("feed", 5, 1, 4, 1, 1 / 4)]
     )
 
 
