@@ -48,7 +48,7 @@ def write_shuffled_shards(
     numbered = number_copies(rows) if repeats else rows.withColumn("copy", F.lit(0).cast("bigint"))
     arrival = F.row_number().over(Window.partitionBy("bucket").orderBy(*identity)) - 1
     scattered = numbered.withColumn("rest", _other_columns()).withColumn("bucket", bucket)
-    orders = _bucket_orders(keys.groupBy(bucket).count(), seed)
+    orders = _bucket_orders(keys.groupBy(bucket).count(), buckets, seed)
     shuffled = (
         scattered.repartitionById(buckets, "bucket")
         .select("bucket", "row", arrival.alias("arrival"))
@@ -74,13 +74,23 @@ def fisher_yates(swaps: DataFrame) -> DataFrame:
     that is drawn in turn. Pointer doubling finds the ends of all these chains together.
     """
     i, j = F.col("i"), F.col("j")
-    displaced_by = F.lead(i).over(Window.partitionBy("bucket", "j").orderBy(i))
-    landings = swaps.select("bucket", "i", "j", displaced_by.alias("displaced_by"))
-    draws = swaps.where(j < i).groupBy("bucket", j.alias("i")).agg(F.min(i).alias("drawn_by"))
-    step = F.struct(i, j, "displaced_by", F.coalesce("drawn_by", i).alias("onward"))
-    # Spark cannot see how many rows the bucket sizes were expanded to, and would broadcast them.
-    steps = landings.join(draws.hint("merge"), ["bucket", "i"], "left").groupBy("bucket")
-    steps = steps.agg(F.sort_array(F.collect_list(step)).alias("steps"))
+    same_draw = Window.partitionBy("bucket", "j").orderBy(i)
+    earlier = F.lag(i).over(same_draw)
+    linked = swaps.withColumns(
+        {"displaced_by": F.lead(i).over(same_draw), "first": F.coalesce(earlier, j) == j}
+    )
+    # A position leads onward to the first later step that draws it, or else to itself.
+    own = F.struct(i, j, "displaced_by", i.alias("onward"))
+    blanks = [F.lit(None).alias(name) for name in ("j", "displaced_by")]
+    drawn = F.struct(j.alias("i"), *blanks, F.when(F.col("first"), i).alias("onward"))
+    fields = ["j", "displaced_by", "onward"]
+    steps = (
+        linked.select("bucket", F.inline(F.array(own, drawn)))
+        .groupBy("bucket", "i")
+        .agg(*[F.max(name).alias(name) for name in fields])
+        .groupBy("bucket")
+        .agg(F.sort_array(F.collect_list(F.struct("i", *fields))).alias("steps"))
+    )
     places = F.aggregate(
         F.sequence(F.lit(0), F.ceil(F.log2(F.size("steps")))),
         F.col("steps.onward").cast("array<int>"),
@@ -97,12 +107,12 @@ def _other_columns() -> Column:
     return F.xxhash64(F.col("row").dropFields("text").cast("string"))
 
 
-def _bucket_orders(counts: DataFrame, seed: int) -> DataFrame:
+def _bucket_orders(counts: DataFrame, buckets: int, seed: int) -> DataFrame:
     """Each bucket's ``offset`` in the whole order, and the ``places`` of its rows after that."""
     counts = store(counts, "bucket-sizes")
     i, last = F.col("i"), F.col("count").cast("int") - 1
     swaps = (
-        counts.repartition("bucket")
+        counts.repartitionById(buckets, "bucket")
         .select("bucket", F.explode(F.sequence(F.lit(0), last)).alias("i"))
         .withColumn("j", F.pmod(F.xxhash64(F.lit(seed), "bucket", i), i + 1).cast("int"))
     )
