@@ -22,7 +22,9 @@ ARRAYS_SCHEMA = "cell bigint, name string, part bigint, dtype string, data binar
 ROLES = ("context", "word")
 # The token that ends a text, and the context of its first word.
 END = np.uint64(0)
-_PART_VALUES = 2**12
+# So much text is tokenised at once, and what it sends to one cell travels as one row.
+BLOCK_BYTES = 2**22
+_PART_VALUES = 2**13
 
 
 class Bigrams(NamedTuple):

@@ -10,53 +10,21 @@ the burn-in each such iteration is a sample, and a token's probability is the me
 """
 
 import math
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
-from itertools import chain
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm import arrays
-from tallyworks.llm import bigram_grid as grid
-from tallyworks.llm.bigram_grid import ARRAYS_SCHEMA, ROLES, Batches
-from tallyworks.llm.corpus import KEY, KEY_SCHEMA, WORD, key_columns, whole_text
-from tallyworks.llm.seating import Prior, Seating, at_one_table, resample
+from tallyworks.llm import arrays, bigram_scoring, bigram_training
+from tallyworks.llm.bigram_grid import ARRAYS_SCHEMA, Batches
+from tallyworks.llm.bigram_scoring import SUMS
+from tallyworks.llm.bigram_training import Census, Sampler
+from tallyworks.llm.corpus import KEY, KEY_SCHEMA, key_columns, whole_text
 from tallyworks.llm.steps import Scratch, store
 from tallyworks.operators.projection import on_every_core
-
-_BLOCK_BYTES = 2**22
-_MERGED_AT_ONCE = 2**21
-# Logarithms are summed as whole multiples of this, so the order of summing does not matter.
-_UNIT = 2.0**-30
-_SUMS = ("tokens", "known", "base", "score")
-_COUNTED = np.dtype([("context", "u8"), ("word", "u8"), ("customers", "i8")])
-_RUN = np.dtype([("doc", "i8"), ("variant", "i4"), ("tokens", "i4")])
-
-
-@dataclass(frozen=True)
-class Sampler:
-    """The priors of the two levels, and how long the chain runs, in iterations of ``sweeps``."""
-
-    contexts: Prior = Prior(discount=0.85, strength=20.0)
-    parent: Prior = Prior(discount=0.6, strength=20.0)
-    burn_in: int = 1
-    samples: int = 2
-    sweeps: int = 2
-    seed: int = 0
-
-
-class Census(NamedTuple):
-    """Training tokens, distinct ones among them, and the tables of the contexts and the parent."""
-
-    tokens: int = 0
-    vocabulary: int = 0
-    tables: int = 0
-    parent_tables: int = 0
+from tallyworks.sources.tables import inline_table
 
 
 def score_documents(
@@ -65,7 +33,7 @@ def score_documents(
     sampler: Sampler = Sampler(),
     *,
     cell_bytes: int = 2**24,
-    passes: int = 3,
+    passes: int = 2,
 ) -> DataFrame:
     """Learn from the rows that are not ``held_out``, and score all rows.
 
@@ -81,56 +49,56 @@ def score_documents(
     """
     held = F.coalesce(held_out, F.lit(True)).alias("held_out")
     texts = on_every_core(docs.select("doc_id", *key_columns(), held, whole_text()), "doc")
-    n_tokens = F.regexp_count("text", F.lit(WORD)).cast("bigint") + 1
-    sized = texts.withColumns({"n_tokens": n_tokens, "bytes": F.octet_length("text") + 1})
-    rows = store(sized.drop("text"), "token-counts")
+    rows = store(texts.withColumn("bytes", F.octet_length("text") + 1).drop("text"), "text-sizes")
     size = rows.agg(F.sum("bytes")).first()[0] or 1
 
     with Scratch(docs.sparkSession, "language-model") as scratch:
         model = _Model(scratch, texts, math.ceil(math.sqrt(size / cell_bytes)), sampler)
         turns = range(min(passes, model.cells))
         sums = _union(scratch.store(model.score(texts, turn, passes)) for turn in turns)
-        sums = store(_summed(sums), "log-probabilities")
+        sums = store(sums.groupBy(*KEY).sum(*SUMS).toDF(*KEY, *SUMS), "log-probabilities")
 
-    copies = F.expr("tokens div n_tokens")
-    score = F.col("score") / copies * _UNIT
+    # Repeated rows were summed together.
+    once = {name: F.expr(f"{name} div count") for name in SUMS}
+    sums = sums.join(rows.groupBy(*KEY).count(), KEY).withColumns(once)
+    score = F.col("score") * bigram_scoring.UNIT
     return rows.join(sums, KEY).select(
         "doc_id",
         "held_out",
-        "n_tokens",
-        F.call_function("div", "known", copies).alias("n_known"),
+        F.col("tokens").alias("n_tokens"),
+        F.col("known").alias("n_known"),
         F.lit(model.census[0].tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base") / copies * _UNIT).alias("base_score"),
+        (F.col("base") * bigram_scoring.UNIT).alias("base_score"),
         score.alias("score"),
-        F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity"),
+        F.pow(F.lit(10.0), -score / F.col("tokens")).alias("perplexity"),
     )
 
 
 class _Model:
-    """The stored dishes and samples. The name of an array ends in the iteration that made it."""
+    """The stored arrays of all cells and iterations, and the ``census`` of each iteration."""
 
     def __init__(self, scratch: Scratch, texts: DataFrame, side: int, sampler: Sampler) -> None:
         self._scratch, self._side, self._sampler, self.cells = scratch, side, sampler, side**2
-        counted = texts.mapInArrow(partial(_count, side), "cell bigint, load bigint, data binary")
-        dishes = self._in_cells(_gather, counted)
+        counted = texts.mapInArrow(
+            partial(bigram_training.count, side),
+            "cell bigint, load bigint, context binary, word binary, customers binary",
+        )
+        dishes = seats = self._in_cells(partial(bigram_training.gather, side), counted)
         self._loads = _fetch(dishes, "load")
-        self._arrays, self.census = [dishes], {}
+        self._stored, self.census, state = [dishes], {}, []
 
-        state = []
         for turn in range(sampler.burn_in + sampler.samples + 1):
             before = self.census.get(turn - 1)
-            seats = []
             if before:
-                seats = [self._in_cells(partial(_reseat, sampler, turn, before), dishes, *state)]
-            tables = [each.where(F.col("name") == f"tables{turn}") for each in seats]
-            shares = self._by_cell(dishes, *tables).mapInArrow(
-                partial(_share, side, turn), "cell bigint, sender bigint, role int, data binary"
-            )
-            totals = self._in_cells(partial(_total, side, sampler, turn, before), shares)
+                needed = _named([dishes, *state], bigram_training.reseat_inputs(turn))
+                reseat = partial(bigram_training.reseat, sampler, turn, before)
+                seats = self._in_cells(reseat, needed)
+            sent = _named([dishes, seats] if turn else [dishes], bigram_training.total_inputs(turn))
+            totals = self._in_cells(partial(bigram_training.total, sampler, turn, before), sent)
             self.census[turn] = Census(*map(sum, zip(*_fetch(totals, "census").values())))
-            state = [*seats, totals]
-            if turn > sampler.burn_in:
-                self._arrays += [*tables, totals]
+            state = [seats, totals] if turn else [totals]
+            if turn == 0 or turn > sampler.burn_in:
+                self._stored += state
 
     def score(self, texts: DataFrame, turn: int, passes: int) -> DataFrame:
         """Per document, the sums over its tokens in the cells of one pass.
@@ -138,258 +106,43 @@ class _Model:
         A cell that is asked far more than the average is copied, and its requests are dealt out.
         """
         loads = np.array([self._loads.get(cell, [0])[0] for cell in range(self.cells)])
-        copies = np.ceil(loads / max(2 * loads.mean(), 1)).astype(np.int64)
+        copies = np.ceil(loads / max(1.5 * loads.mean(), 1)).astype(np.int64)
         copies[np.arange(self.cells) % passes != turn] = 0
-        tasks = arrays.offsets_of(copies)
-        model = _union(self._arrays).where(F.col("cell") % passes == turn)
-        model = model.mapInArrow(partial(_copy_to, tasks), f"{ARRAYS_SCHEMA}, task bigint")
+        served = arrays.owners(copies).tolist()
+        tasks = inline_table(texts.sparkSession, enumerate(served), "task int, cell bigint")
+
+        samples = {turn: self.census[turn] for turn in self.census if turn > self._sampler.burn_in}
+        model = _named(self._stored, bigram_scoring.answer_inputs(samples))
         requests = texts.mapInArrow(
-            partial(_request, self._side, tasks), "task bigint, pairs binary, runs binary"
+            partial(bigram_scoring.request, self._side, copies),
+            "task int, block bigint, pairs binary, runs binary",
         )
-        samples = {turn: self.census[turn] for turn in self.census if turn > self._sampler.burn_in}
         answers = (
-            model.unionByName(requests, allowMissingColumns=True)
-            .repartitionById(max(int(tasks[-1]), 1), F.col("task").cast("int"))
+            model.join(F.broadcast(tasks), "cell")
+            .unionByName(requests, allowMissingColumns=True)
+            .repartitionById(max(len(served), 1), "task")
             .sortWithinPartitions(F.isnull("cell"))
             .mapInArrow(
-                partial(_answer, self._sampler, samples),
-                ", ".join([KEY_SCHEMA, *[f"{name} bigint" for name in _SUMS]]),
+                partial(bigram_scoring.answer, self._sampler, samples), "block bigint, sums binary"
             )
         )
-        return _summed(answers)
-
-    def _by_cell(self, *tables: DataFrame) -> DataFrame:
-        return _union(tables).repartitionById(self.cells, F.col("cell").cast("int"))
+        schema = ", ".join([KEY_SCHEMA, *[f"{name} bigint" for name in SUMS]])
+        return answers.repartition("block").mapInArrow(bigram_scoring.add_up, schema)
 
-    def _in_cells(self, work: Callable[[Batches], Batches], *tables: DataFrame) -> DataFrame:
-        return self._scratch.store(self._by_cell(*tables).mapInArrow(work, ARRAYS_SCHEMA))
+    def _in_cells(self, work: Callable[[Batches], Batches], rows: DataFrame) -> DataFrame:
+        by_cell = rows.repartitionById(self.cells, F.col("cell").cast("int"))
+        return self._scratch.store(by_cell.mapInArrow(work, ARRAYS_SCHEMA))
 
 
 def _union(tables: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda one, other: one.union(other), tables)
+    return reduce(DataFrame.union, tables)
 
 
-def _summed(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*KEY).agg(*[F.sum(name).alias(name) for name in _SUMS])
+def _named(tables: Iterable[DataFrame], names: Sequence[str]) -> DataFrame:
+    return _union(tables).where(F.col("name").isin(*names))
 
 
 def _fetch(stored: DataFrame, name: str) -> dict[int, list[int]]:
     """An array of a few numbers from every cell."""
-    rows = stored.where(F.col("name") == name).collect()
+    rows = _named([stored], [name]).collect()
     return {row.cell: np.frombuffer(row.data, row.dtype).tolist() for row in rows}
-
-
-def _combined(counted: np.ndarray) -> np.ndarray:
-    """One record per distinct bigram, with the customers of all its records."""
-    pairs = grid.pair_hashes(counted["context"], counted["word"])
-    order = np.argsort(pairs)
-    starts = arrays.run_starts(pairs[order])
-    distinct = counted.take(order[starts])
-    distinct["customers"] = np.add.reduceat(counted["customers"][order], starts)
-    return distinct
-
-
-def _count(side: int, batches: Batches) -> Batches:
-    """Send each block's distinct bigrams to their cells. Held-out ones bring no customer."""
-    for batch in arrays.slices(batches, "text", _BLOCK_BYTES):
-        context, word, row = grid.bigrams(batch["text"])
-        learnt = ~batch["held_out"].to_numpy(zero_copy_only=False)[row]
-        counted = _combined(np.rec.fromarrays([context, word, learnt], _COUNTED).view(np.ndarray))
-        cells = grid.cells_of(counted["context"], counted["word"], side)
-        order = np.argsort(cells, kind="stable")
-        cuts = np.append(arrays.run_starts(cells[order]), len(order))
-        cell, load = np.unique(grid.cells_of(context, word, side).astype(int), return_counts=True)
-        data = arrays.binary_column(counted.take(order), cuts)
-        yield pa.record_batch({"cell": cell, "load": load, "data": data})
-
-
-def _gather(batches: Batches) -> Batches:
-    """A cell's sorted tokens in each role, and its dishes as pairs of places among them."""
-    cell, load, parts = None, 0, []
-    for batch in arrays.slices(batches, "data", _BLOCK_BYTES):
-        cell, load = batch["cell"][0].as_py(), load + batch["load"].to_numpy().sum()
-        parts.append(arrays.flat_bytes(batch["data"])[0].view(_COUNTED))
-        if sum(map(len, parts[1:])) > max(len(parts[0]), _MERGED_AT_ONCE):
-            parts = [_combined(np.concatenate(parts))]
-    if not parts:
-        return
-    counted = _combined(np.concatenate(parts))
-    contexts, context = np.unique(counted["context"], return_inverse=True)
-    words, word = np.unique(counted["word"], return_inverse=True)
-    order = np.argsort(context * len(words) + word)
-    yield from grid.pack(
-        cell,
-        context_tokens=contexts,
-        word_tokens=words,
-        context=context[order],
-        word=word[order],
-        customers=counted["customers"][order],
-        load=np.array([load]),
-    )
-
-
-def _parent_probabilities(own: dict, sampler: Sampler, turn: int, census: Census) -> np.ndarray:
-    """What the unigram restaurant gives the word of each of a cell's dishes."""
-    dish = own[f"word_tables{turn}"], own[f"parent_tables{turn}"]
-    restaurant = census.tables, census.parent_tables
-    return sampler.parent.predict(dish, restaurant, 1 / (census.vocabulary + 1))[own["word"]]
-
-
-def _reseat(sampler: Sampler, turn: int, before: Census, batches: Batches) -> Batches:
-    cell, own = grid.unpack(batches)
-    if "customers" not in own:
-        return
-    last = turn - 1
-    seating = at_one_table(own["customers"])
-    if last:
-        seating = Seating(own[f"tables{last}"], own[f"sizes{last}"])
-    tables, sizes = resample(
-        seating,
-        own["context"],
-        own[f"context_tables{last}"],
-        _parent_probabilities(own, sampler, last, before),
-        sampler.contexts,
-        sampler.sweeps,
-        np.random.default_rng([sampler.seed, turn, cell, 1]),
-    )
-    yield from grid.pack(cell, **{f"tables{turn}": tables, f"sizes{turn}": sizes})
-
-
-def _share(side: int, turn: int, batches: Batches) -> Batches:
-    """Send the customers and tables that a cell has of each token to the token's home."""
-    cell, own = grid.unpack(batches)
-    if not own:
-        return
-    tables = own[f"tables{turn}"] if turn else at_one_table(own["customers"]).tables
-    for number, role in enumerate(ROLES):
-        tokens = own[f"{role}_tokens"]
-        counts = own["customers"], tables
-        sums = [np.bincount(own[role], each).astype(np.int64) for each in counts]
-        homes = grid.homes_of(tokens.view(np.uint64), side)
-        starts = arrays.run_starts(homes)
-        records = np.column_stack([tokens, *sums]).ravel()
-        yield pa.record_batch(
-            {
-                "cell": homes[starts],
-                "sender": np.full(len(starts), cell),
-                "role": np.full(len(starts), number, np.int32),
-                "data": arrays.binary_column(records, 3 * np.append(starts, len(tokens))),
-            }
-        )
-
-
-def _total(
-    side: int, sampler: Sampler, turn: int, before: Census | None, batches: Batches
-) -> Batches:
-    """Total the tokens of one home, seat them in the parent restaurant, and answer the senders.
-
-    The parent's customers are the tables below it. They change with every iteration, so its chain
-    starts anew each time.
-    """
-    if not (received := list(batches)):
-        return
-    shares = pa.concat_batches(received).sort_by("role")
-    home, senders = shares["cell"][0].as_py(), shares["sender"].to_numpy()
-    data, offsets = arrays.flat_bytes(shares["data"])
-    (tokens, customers, tables), cuts = data.view(np.int64).reshape(-1, 3).T, offsets // 24
-    distinct, token = np.unique(tokens, return_inverse=True)
-    first_word = np.searchsorted(shares["role"].to_numpy(), 1)
-
-    for role, low, high in zip(ROLES, (0, first_word), (first_word, len(shares)), strict=True):
-        sent = slice(cuts[low], cuts[high])
-        totals = {
-            f"{role}_{name}": np.bincount(token[sent], values[sent], len(distinct)).astype(np.int64)
-            for name, values in (("customers", customers), ("tables", tables))
-        }
-        if role == "word":
-            random = np.random.default_rng([sampler.seed, turn, home, 2])
-            totals["parent_tables"] = _seat_parent(totals["word_tables"], sampler, before, random)
-            seen, below, above = totals.values()
-            census = Census(seen.sum(), np.count_nonzero(seen), below.sum(), above.sum())
-            yield from grid.pack(home, census=np.array(census))
-        for name, values in totals.items():
-            own_cuts = cuts[low : high + 1] - cuts[low]
-            answer = values[token[sent]]
-            yield grid.pack_parts(f"{name}{turn}", answer, own_cuts, senders[low:high], home % side)
-
-
-def _seat_parent(
-    customers: np.ndarray, sampler: Sampler, before: Census | None, random: np.random.Generator
-) -> np.ndarray:
-    seating = at_one_table(customers)
-    if not before:
-        return seating.tables
-    uniform = np.full(len(customers), 1 / (before.vocabulary + 1))
-    restaurant, all_tables = np.zeros_like(customers), np.array([before.parent_tables])
-    return resample(
-        seating, restaurant, all_tables, uniform, sampler.parent, sampler.sweeps, random
-    ).tables
-
-
-def _copy_to(tasks: np.ndarray, batches: Batches) -> Batches:
-    for batch in batches:
-        cells = batch["cell"].to_numpy()
-        first, copies = tasks[cells], np.diff(tasks)[cells]
-        for copy in range(copies.max(initial=0)):
-            yield batch.append_column("task", pa.array(first + copy)).filter(copies > copy)
-
-
-def _request(side: int, tasks: np.ndarray, batches: Batches) -> Batches:
-    """Send each block's bigrams to one of the ``tasks`` of their cell, in runs per document."""
-    copies = np.diff(tasks)
-    for batch in arrays.slices(batches, "text", _BLOCK_BYTES):
-        context, word, row = grid.bigrams(batch["text"])
-        cells = grid.cells_of(context, word, side)
-        asked = np.flatnonzero(copies[cells])
-        asked = asked[np.argsort(cells[asked], kind="stable")]
-        cells, row = cells[asked].astype(np.int64), row[asked]
-        starts, run_starts = arrays.run_starts(cells), arrays.run_starts(cells * len(batch) + row)
-        cuts = np.append(starts, len(asked))
-        docs, variants = (batch[name].to_numpy() for name in KEY)
-        lengths = np.diff(run_starts, append=len(asked))
-        runs = np.rec.fromarrays([docs[row[run_starts]], variants[row[run_starts]], lengths], _RUN)
-        lot = int(arrays.mix(docs.view(np.uint64)).sum() >> 1)
-        yield pa.record_batch(
-            {
-                "task": tasks[cells[starts]] + lot % copies[cells[starts]],
-                "pairs": arrays.binary_column(grid.pair_hashes(context[asked], word[asked]), cuts),
-                "runs": arrays.binary_column(runs, np.searchsorted(run_starts, cuts)),
-            }
-        )
-
-
-def _dish_values(own: dict, sampler: Sampler, samples: dict[int, Census]) -> tuple[np.ndarray, ...]:
-    """A cell's sorted pair hashes; for each, whether its word is known, and its two logarithms."""
-    context, word, mean = own["context"], own["word"], 0.0
-    for turn, census in samples.items():
-        dish = own["customers"], own[f"tables{turn}"]
-        restaurant = own[f"context_customers{turn}"][context], own[f"context_tables{turn}"][context]
-        parent = _parent_probabilities(own, sampler, turn, census)
-        mean += sampler.contexts.predict(dish, restaurant, parent) / len(samples)
-    seen = own[f"word_customers{turn}"][word]
-    base = (seen + 1) / (census.tokens + census.vocabulary + 1)
-    logarithms = [np.rint(np.log10(each) / _UNIT).astype(np.int64) for each in (base, mean)]
-    pairs = grid.pair_hashes(*[own[f"{role}_tokens"].view(np.uint64)[own[role]] for role in ROLES])
-    order = np.argsort(pairs)
-    return pairs[order], np.column_stack([seen > 0, *logarithms])[order]
-
-
-def _answer(sampler: Sampler, samples: dict[int, Census], batches: Batches) -> Batches:
-    """Read a cell's model, which comes first, and then sum each run of the requests."""
-    model = []
-    for batch in batches:
-        model.append(batch.filter(batch["cell"].is_valid()))
-        if batch["cell"].null_count:
-            break
-    else:
-        return
-    pairs, values = _dish_values(grid.unpack(model)[1], sampler, samples)
-    requests = chain([batch.slice(len(model[-1]))], batches)
-    for request in arrays.slices(requests, "pairs", _BLOCK_BYTES):
-        asked = arrays.flat_bytes(request["pairs"])[0].view(np.uint64)
-        runs = arrays.flat_bytes(request["runs"])[0].view(_RUN)
-        distinct, place = np.unique(asked, return_inverse=True)
-        found = values.take(np.searchsorted(pairs, distinct)[place], axis=0)
-        sums = np.add.reduceat(found, arrays.offsets_of(runs["tokens"])[:-1]).T
-        columns = [runs["doc"], runs["variant"], runs["tokens"].astype(np.int64), *sums]
-        yield pa.record_batch(list(map(np.ascontiguousarray, columns)), [*KEY, *_SUMS])
