@@ -21,9 +21,9 @@ GENERATORS = {"customer_sales": generate_sales, "raw_transactions": generate_tra
 Action = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, queries: dict[str, Query] | None = None) -> None:
     """Run one command, then preview, explain or save the table that it gives."""
-    chosen = build_parser().parse_args(arguments)
+    chosen = build_parser(queries).parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallyworks").setLevel(logging.INFO)
     spark = build_session(run_name(chosen), chosen.master, dict(chosen.conf))
@@ -42,14 +42,14 @@ def run_name(chosen: argparse.Namespace) -> str:
     return f"[{chosen.environment}] {name}" if "environment" in chosen else name
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: dict[str, Query] | None = None) -> argparse.ArgumentParser:
     """The parser for all commands. Each query's optional parameters become its options."""
     parser = argparse.ArgumentParser(prog="tallyworks", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
     run = commands.add_parser("run", help="Run a report, a job or a stream by name.")
     names = run.add_subparsers(dest="name", metavar="NAME", required=True)
-    for name, query in find_queries().items():
+    for name, query in (queries or find_queries()).items():
         command = _add_command(names, name, inspect.getdoc(query), _running(query))
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         for option, default in options_of(query).items():

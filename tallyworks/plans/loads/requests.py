@@ -17,6 +17,7 @@ from tallyworks.sources.tables import SCHEMAS, inline_table, read_table, table_p
 
 REQUEST_DEFAULTS = {"batch_size": DEFAULT_BATCH_SIZE, "mode": DEFAULT_MODE}
 LOADABLE_TABLES = ("customer_sales", "engineers", "vip_customers")
+FOLDERS, TABLES = "folders", "tables"
 REQUESTS_AT_ONCE = 1000
 
 # `layer.name`. Being this narrow also keeps a target from pointing outside the output folder.
@@ -39,18 +40,24 @@ def vet_requests(requests: DataFrame, sources: Sequence[str] = LOADABLE_TABLES)
     return fill_defaults(requests, REQUEST_DEFAULTS).distinct().withColumn("outcome", outcome)
 
 
-def run_requests(requests: DataFrame, data_dir: str, output: str) -> DataFrame:
+def run_requests(
+    requests: DataFrame, data_dir: str, output: str, targets: str = FOLDERS
+) -> DataFrame:
     """Vet all requests, then load the sound ones into ``<output>/<layer>/<name>``.
 
-    Returns every request with its outcome and, if it was loaded, the rows now in its target.
+    Returns every request with its outcome and, if it was loaded, the rows now in its target. If the
+    ``targets`` are ``tables``, each is also that table of the catalogue, wherever it already lies.
     """
+    if targets not in (FOLDERS, TABLES):
+        raise ValueError(f"targets must be {FOLDERS} or {TABLES}, not {targets!r}")
     spark = requests.sparkSession
     vetted = vet_requests(requests)
 
     def carry_out(request: Row) -> tuple[str, str, int]:
         source = table_path(data_dir, request.source_table)
-        target = posixpath.join(output, *request.target_table.split("."))
-        load = Load(source, target, request.batch_size, request.mode)
+        folder = posixpath.join(output, *request.target_table.split("."))
+        target = request.target_table if targets == TABLES else folder
+        load = Load(source, target, request.batch_size, request.mode, storage=output)
         return request.target_table, LOADED, load.run(spark, SCHEMAS[request.source_table]).count()
 
     schema = "target_table string, outcome string, target_rows bigint"
@@ -64,11 +71,12 @@ def run_requests(requests: DataFrame, data_dir: str, output: str) -> DataFrame:
 
 
 def load_requested_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, targets: str = FOLDERS
 ) -> DataFrame:
     """Carry out the sound requests in ``load_configs`` and say why the others cannot run."""
     requests = read_table(spark, data_dir, "load_configs")
-    return run_requests(requests, data_dir, output_path(spark, output_dir, "loaded_tables"))
+    output = output_path(spark, output_dir, "loaded_tables")
+    return run_requests(requests, data_dir, output, targets)
 
 
 def config_driven_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -19,13 +20,19 @@ def find_queries() -> dict[str, Query]:
     queries = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == found.name and _is_query(function):
-                    queries[name] = function
+            queries |= queries_in(importlib.import_module(found.name))
     return dict(sorted(queries.items()))
 
 
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The queries that one module defines."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_query(function)
+    }
+
+
 def options_of(query: Query) -> dict[str, Any]:
     """The optional parameters of a query with their defaults. Keyword-only ones are for Python."""
     return {

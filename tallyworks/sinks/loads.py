@@ -54,7 +54,7 @@ class Load:
         """
         self._vet(spark)
         if _is_named(self.source):
-            rows = spark.table(self.source)
+            rows = spark.table(_quoted(self.source))
         else:
             rows = (spark.read.schema(schema) if schema else spark.read).parquet(self.source)
         if where is not None:
@@ -74,8 +74,7 @@ class Load:
 
     def _vet(self, spark: SparkSession) -> None:
         source, target = self.source, self.target
-        exists = spark.catalog.tableExists if _is_named(source) else Files(spark, source).exists
-        if not exists(source):
+        if not _exists(spark, source):
             raise RefusedLoad(MISSING_SOURCE, f"the source {source} does not exist")
         read, written = (self._location(spark, end) for end in (source, target))
         if source.lower() == target.lower() or read and written and overlap(spark, read, written):
@@ -85,25 +84,36 @@ class Load:
         """Where the files of an end lie or will lie; none for a view or a new warehouse table."""
         if not _is_named(end):
             return end
-        if not spark.catalog.tableExists(end):
+        if not _exists(spark, end):
             return self.storage and posixpath.join(self.storage, *end.split("."))
-        details = spark.sql(f"DESCRIBE TABLE EXTENDED {end} AS JSON")
+        details = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(end)} AS JSON")
         return details.selectExpr("get_json_object(json_metadata, '$.location')").first()[0]
 
     def _insert(self, rows: DataFrame) -> DataFrame:
-        spark, layer = rows.sparkSession, self.target.partition(".")[0]
-        if not spark.catalog.tableExists(self.target):
+        spark, target = rows.sparkSession, _quoted(self.target)
+        if not _exists(spark, self.target):
+            layer = target.partition(".")[0]
             path = self._location(spark, self.target)
             placed = "LOCATION :folder" if path else ""
             arguments = {"folder": posixpath.dirname(path)} if path else None
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} {placed}", arguments)
-            spark.catalog.createTable(self.target, path, "parquet", rows.schema)
+            spark.catalog.createTable(target, path, "parquet", rows.schema)
         verb = "OVERWRITE" if self.mode == "overwrite" else "INTO"
         options = f"WITH (maxRecordsPerFile = {self.batch_size}, partitionOverwriteMode = 'static')"
-        statement = f"INSERT {verb} {self.target} {options} BY NAME SELECT * FROM {{rows}}"
+        statement = f"INSERT {verb} {target} {options} BY NAME SELECT * FROM {{rows}}"
         spark.sql(statement, rows=rows)
-        return spark.table(self.target)
+        return spark.table(target)
 
 
 def _is_named(end: str) -> bool:
     return bool(_TABLE_NAME.fullmatch(end))
+
+
+def _quoted(name: str) -> str:
+    return ".".join(f"`{part}`" for part in name.split("."))
+
+
+def _exists(spark: SparkSession, end: str) -> bool:
+    if _is_named(end):
+        return spark.catalog.tableExists(_quoted(end))
+    return Files(spark, end).exists(end)

@@ -80,6 +80,13 @@ def test_refused_requests_write_nothing_and_stop_nothing(spark, table, awkward_d
     assert bag(loaded) == bag(read_table(spark, awkward_dir, "engineers"))
 
 
+def test_requested_targets_can_be_tables_that_sql_names(spark, table, awkward_dir, tmp_path):
+    requests = table([("engineers", "asked.2026", None, None)], SCHEMAS["load_configs"])
+    run_requests(requests, awkward_dir, str(tmp_path), targets="tables")
+    loaded = spark.sql("SELECT * FROM asked.`2026`")
+    assert bag(loaded) == bag(read_table(spark, awkward_dir, "engineers"))
+
+
 def test_balanced_files_whatever_the_split_and_skew(spark, tmp_path):
     number = F.col("id")
     part = F.when(number < 4000, "large").when(number < 4500, "full").when(number < 4503, "tiny")
