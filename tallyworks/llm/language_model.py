@@ -117,6 +117,7 @@ class _Model:
             partial(bigram_scoring.request, self._side, copies),
             "task int, block bigint, pairs binary, runs binary",
         )
+        # What is broadcast is one row for each task of the next stage.
         answers = (
             model.join(F.broadcast(tasks), "cell")
             .unionByName(requests, allowMissingColumns=True)

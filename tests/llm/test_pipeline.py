@@ -1,4 +1,5 @@
 import re
+import runpy
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -92,3 +93,9 @@ def test_built_in_operators_run_no_python_and_no_cross_join(spark, folder, monke
     monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
     plans.append(physical_plan(query(spark, folder)))
     assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", "".join(plans))
+
+
+def test_the_command_line_runs_a_corpus_query(folder, monkeypatch, capsys):
+    monkeypatch.setattr("sys.argv", ["llm", "run", "document_licenses", "--data-dir", folder])
+    runpy.run_module("tallyworks.llm", run_name="__main__")
+    assert "category" in capsys.readouterr().out
