@@ -130,7 +130,8 @@ class _Layout:
         return f"{inner} {self._some(0.5, self._links, 2)}"
 
     def _comments(self, named: bool = False) -> str:
-        tag, longest = self._random.choice(["div", "li", "article"]), self._random.choice([5, 20, 120])
+        tag = self._random.choice(["div", "li", "article"])
+        longest = self._random.choice([5, 20, 120])
         line = self._random.choice(["div", "span"])
 
         def comment() -> str:

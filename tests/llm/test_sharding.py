@@ -3,7 +3,6 @@ from itertools import product
 from random import Random
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.llm import corpus as corpus_module
