@@ -39,6 +39,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit("")).alias("text")
 
 
+def readable_text(column: str = "text") -> Column:
+    """Like :func:`whole_text`, for work on characters: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(column, F.lit(""))).alias("text")
+
+
 def id_order() -> Column:
     """``doc_id`` as a number that is never null and sorts a missing id last."""
     return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID))

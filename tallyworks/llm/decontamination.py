@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays
-from tallyworks.llm.corpus import KEY, KEY_SCHEMA, key_columns, keyed_rows, whole_text
+from tallyworks.llm.corpus import KEY, KEY_SCHEMA, key_columns, keyed_rows, readable_text
 from tallyworks.llm.qgram_filter import QGramIndex, Tolerance
 from tallyworks.llm.steps import store, with_offset
 from tallyworks.operators.projection import on_every_core
@@ -54,7 +54,7 @@ def drop_contaminated(
 def _leaks(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_chars: int
 ) -> DataFrame:
-    texts = on_every_core(docs.select(*key_columns(), whole_text()), "doc")
+    texts = on_every_core(docs.select(*key_columns(), readable_text()), "doc")
     found = []
     for items in _blocks(benchmark, block_chars):
         index = QGramIndex(items["text"].combine_chunks(), tolerance)
@@ -68,7 +68,7 @@ def _leaks(
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
     """The distinct items, fetched one block at a time."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text()).distinct()
+    items = benchmark.select(F.col("item_id").cast("bigint"), readable_text()).distinct()
     band, order = F.hash("text") % 64, ["text", "item_id"]
     placed = with_offset(items, F.length("text"), within=[], band=band, order_by=order)
     items = store(placed.withColumn("block", F.floor(F.col("offset") / block_chars)), "benchmark")

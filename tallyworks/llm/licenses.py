@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.corpus import whole_text
+from tallyworks.llm.corpus import readable_text
 from tallyworks.llm.license_rules import CATEGORIES, CUES, RULES, SENTENCES, LicenseRule
 
 # How many sentences apart two parts of one licence may stand.
@@ -54,7 +54,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     Other columns are ignored, and an empty table gives an empty result.
     """
     schema = "licenses array<string>, category string, sentences array<string>"
-    found = F.arrow_udf(_scan, schema)(whole_text())
+    found = F.arrow_udf(_scan, schema)(readable_text())
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 

@@ -7,9 +7,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays
+from tallyworks.llm.corpus import readable_text
 from tallyworks.llm.pages import boosting, dom
 from tallyworks.llm.pages.boosting import BoostedTrees
 from tallyworks.llm.pages.features import node_features
@@ -27,7 +27,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
     as it goes. Pages are handled one by one, so repeated rows and null ids or addresses pass
     through. Other columns are ignored, and an empty table gives an empty result.
     """
-    narrow = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("text"))
+    narrow = pages.select("page_id", "url", readable_text("html"))
     extract = partial(_extract, model or default_extractor())
     return on_every_core(narrow, "page_id").mapInArrow(extract, narrow.schema)
 
