@@ -35,7 +35,7 @@ Batches = Iterator[pa.RecordBatch]
 # A block of the suffix array holds about this many bytes, and then the rest of its last anchor.
 BLOCK_BYTES = 2**17
 # The windows of an anchor with more bytes of distinct pieces are dealt out one by one.
-CROWDED_BYTES = 2**20
+CROWDED_BYTES = 2**18
 MAX_WINDOW_BYTES = 2**15
 _STRIDE = 2**15
 _POSITION = np.uint64(2**16 - 1)
