@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays, probminhash
-from tallyworks.llm.corpus import id_order, whole_text
-from tallyworks.llm.steps import Scratch, look_up, store
-from tallyworks.operators import graph, joins
+from tallyworks.llm.components import connected_components
+from tallyworks.llm.corpus import id_order, readable_text, whole_text
+from tallyworks.llm.steps import Scratch, hot_keys, look_up, store
+from tallyworks.operators import joins
 from tallyworks.operators.projection import on_every_core
 from tallyworks.operators.windows import running_sum, top_per_group
 
@@ -80,7 +81,7 @@ def _digest() -> Column:
 
 def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """The ``digest`` of every row, and per digest its ``class_id`` and whether it ``leads``."""
-    texts = docs.select(F.col("doc_id").cast("bigint"), _digest(), whole_text())
+    texts = docs.select(F.col("doc_id").cast("bigint"), _digest(), readable_text())
     signed = on_every_core(texts, "doc_id").mapInArrow(
         partial(_sign, similarity), "doc_id bigint, digest binary, buckets array<bigint>"
     )
@@ -95,9 +96,11 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
         )
         links = _Search(scratch, similarity, nodes, texts).links()
         rank = F.struct(id_order().alias("doc"), "digest", "doc_id")
-        leaders = _least_connected(links, nodes.select("node", rank.alias("value")))
-        leader = F.coalesce("value", rank)
-        classes = nodes.join(leaders, "node", "left").select(
+        ranks = nodes.select("node", rank.alias("rank"))
+        linked = scratch.store(connected_components(scratch, links).join(ranks, "node"))
+        firsts = scratch.store(linked.groupBy("root").agg(F.min("rank").alias("leader")))
+        leader = F.coalesce("leader", rank)
+        classes = nodes.join(look_up(linked, firsts, "root"), "node", "left").select(
             "digest",
             leader["doc_id"].alias("class_id"),
             (leader["digest"] == F.col("digest")).alias("leads"),
@@ -115,7 +118,7 @@ class _Search:
         self._least = similarity.threshold - 2 * _ROUNDING
         entries = nodes.select("node", F.explode("buckets").alias("bucket"))
         sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
-        self._entries = self._store(look_up(entries, sizes, "bucket"))
+        self._entries = self._store(look_up(entries, self._store(sizes), "bucket"))
         reach = self._entries.groupBy("node").agg(F.sum("count").alias("reach"))
         wanted = self._store(nodes.select("node", "digest").join(reach, "node"))
         flagged = joins.flag_members(texts.select("digest", "text"), wanted, "digest", "wanted")
@@ -129,7 +132,7 @@ class _Search:
         grouped = self._entries.join(spokes.toDF("node", "hub"), "node", "left").select(
             "node", "bucket", F.coalesce("hub", "node").alias("group")
         )
-        unsettled = _in_several_groups(self._store(grouped), "bucket").select("node", "group")
+        unsettled = self._in_several_groups(grouped, "bucket").select("node", "group")
         openings = self._store(self._openings(self._store(unsettled.distinct())))
         rest = _pairs_across(openings, self._least)
         return spokes.union(self._verify(self._store(rest)))
@@ -137,7 +140,8 @@ class _Search:
     def _pairs_with_hubs(self) -> DataFrame:
         ranked = self._entries.join(self._suspects.select("node", "reach"), "node")
         hubs = ranked.groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("hub"))
-        best = look_up(self._entries, hubs, "bucket").groupBy("node").agg(F.max("hub")["node"])
+        offered = look_up(self._entries, self._store(hubs), "bucket")
+        best = offered.groupBy("node").agg(F.max("hub")["node"])
         return best.toDF("source", "target").where("source != target")
 
     def _openings(self, nodes: DataFrame) -> DataFrame:
@@ -146,7 +150,8 @@ class _Search:
         Each comes with its text's ``kind``: the shingles and the weight that are ``left`` from it
         on, the total weight, and its group if that is a large one.
         """
-        sizes = nodes.groupBy("group").agg((F.count("*") > _SMALL_GROUP).alias("large"))
+        large = (F.count("*") > _SMALL_GROUP).alias("large")
+        sizes = self._store(nodes.groupBy("group").agg(large))
         texts = self._suspects.select("node", "text").join(look_up(nodes, sizes, "group"), "node")
         shingles = texts.select("node", "group", "large", "text").mapInArrow(
             partial(_list_shingles, self._similarity.shingle_words),
@@ -160,15 +165,23 @@ class _Search:
             "total",
             F.when(F.col("large"), F.col("group")).alias("group"),
         )
-        common = _in_several_groups(self._store(shingles), "shingle")
+        common = self._in_several_groups(shingles, "shingle")
         enough = F.col("kind.weight") >= self._least * F.col("kind.total")
         return common.select("node", "group", kind.alias("kind")).where(enough)
 
+    def _in_several_groups(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` also occurs with another ``group``, with all its ``holders``."""
+        rows = self._store(rows)
+        spread = rows.groupBy(key).agg(
+            (F.min("group") < F.max("group")).alias("several"), F.count("*").alias("holders")
+        )
+        return look_up(rows, self._store(spread.where("several").drop("several")), key)
+
     def _verify(self, pairs: DataFrame) -> DataFrame:
         texts = self._suspects.select("node", "text")
         both = pairs
         for end in ("source", "target"):
-            hot = joins.hot_keys(pairs, end)
+            hot = hot_keys(pairs, end)
             both = joins.spread_join(both, texts.toDF(end, f"{end}_text"), end, hot)
         similar = partial(_similar_pairs, self._similarity)
         return self._store(both.mapInArrow(similar, "source bigint, target bigint"))
@@ -199,20 +212,6 @@ def _pairs_across(openings: DataFrame, least: float) -> DataFrame:
     return pairs.where("a_group != b_group").select(*ends).distinct()
 
 
-def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` also occurs with another ``group``, and its number of ``holders``."""
-    spread = rows.groupBy(key).agg(
-        (F.min("group") < F.max("group")).alias("several"), F.count("*").alias("holders")
-    )
-    return look_up(rows, spread.where("several").drop("several"), key)
-
-
-def _least_connected(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """For each linked ``node``, the least ``value`` in its connected component."""
-    linked = labels.join(graph.nodes_of(links), "node", "left_semi")
-    return graph.least_reachable(links.union(graph.reverse(links)), linked)
-
-
 def _sign(similarity: Similarity, batches: Batches) -> Batches:
     slots = similarity.bands * similarity.slots_per_band
     for batch in arrays.slices(batches, "text", arrays.SLICE_BYTES // 4, rows=512):

@@ -44,8 +44,17 @@ class Scratch:
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join to a ``table`` with one row per key; the hot keys of ``rows`` are salted."""
-    return joins.spread_join(rows, table, key, joins.hot_keys(rows, key), how)
+    """Join to a stored ``table`` with one row per key, whatever the skew of ``rows``.
+
+    The hottest keys are salted. Spark splits the partitions of warm ones, which it could not do if
+    the table were aggregated in the same stage.
+    """
+    return joins.spread_join(rows, table, key, hot_keys(rows, key), how)
+
+
+def hot_keys(rows: DataFrame, key: str) -> joins.HotKeys:
+    """The keys to salt. A table too small to have any is not sampled."""
+    return joins.hot_keys(rows, key) if rows.count() > joins.HOT_KEY_ROWS else {}
 
 
 def with_offset(

@@ -1,8 +1,13 @@
+from itertools import pairwise
+from random import Random
+
 import pyarrow as pa
 import pytest
 
 from tallyworks.llm import probminhash
+from tallyworks.llm.components import connected_components
 from tallyworks.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from tallyworks.llm.steps import Scratch
 from tallyworks.operators import joins
 from tests.llm import plain
 from tests.llm.corpora import edited, prose
@@ -50,6 +55,15 @@ def test_classes_match_brute_force(corpus, monkeypatch, hot_key_rows):
     assert dict(near_duplicate_classes(corpus(texts)).collect()) == expected
 
 
+def test_components_of_a_long_chain_and_a_hub(spark, table):
+    chain = Random(0).sample(range(300), 300)
+    links = [*pairwise(chain), *[(999, leaf) for leaf in range(500, 600)], (700, 701), (701, 700)]
+    with Scratch(spark, "test") as scratch:
+        found = connected_components(scratch, table(links, "source int, target int")).collect()
+    hub = dict.fromkeys([*range(500, 600), 999], 500)
+    assert dict(found) == dict.fromkeys(chain, 0) | hub | {700: 700, 701: 700}
+
+
 def test_the_threshold_itself_links(corpus):
     first, second = (prose(seed, 104).split() for seed in "ab")
     texts = [" ".join(words) for words in (first, first[:84], second, second[:83])]
