@@ -7,14 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.python_rules import PythonRule, apply_rules, override_rules
+from tallyworks.operators.python_rules import PythonRule, override_rules
 from tallyworks.plans.inspection import log_input
-from tallyworks.plans.transactions.comparison import BASE, RuleSets
-from tallyworks.plans.transactions.enrichment import base_columns, flag_revenue
-from tallyworks.plans.transactions.scoring import RECORD, completed
+from tallyworks.plans.transactions.comparison import BASE
+from tallyworks.plans.transactions.enrichment import enrich, enrich_with_rules, flag_revenue
 from tallyworks.plans.transactions.tiers import mean_score
 from tallyworks.plans.transactions.user_rules import BATCH_RULES, ROW_RULES
-from tallyworks.sinks.workspace import materialize, output_path
+from tallyworks.sinks.workspace import output_path
 from tallyworks.sinks.writers import write_table, write_tables
 from tallyworks.sources.tables import read_transactions
 
@@ -49,11 +48,13 @@ def store_reports(
         "row": override_rules(ROW_RULES, row_rules),
         "batch": override_rules(BATCH_RULES, batch_rules),
     }
-    graded = materialize(_under_every_rule_set(transactions, rule_sets), "graded-transactions")
-    names = [BASE, *rule_sets]
-    tables = {f"enriched_{name}": graded.select(*RECORD, f"{name}.*") for name in names}
-    stored = write_tables(tables | {"flagged": flag_revenue(transactions)}, output)
-    summary = _side_by_side(stack_rule_sets(stored, names))
+    scanned = {f"enriched_{BASE}": enrich(transactions), "flagged": flag_revenue(transactions)}
+    stored = write_tables(scanned, output)
+    # The stored base table holds just the completed records, which is all that the rules need.
+    base = stored[f"enriched_{BASE}"]
+    ruled = {f"enriched_{name}": enrich_with_rules(base, each) for name, each in rule_sets.items()}
+    stored |= write_tables(ruled, output)
+    summary = _side_by_side(stack_rule_sets(stored, [BASE, *rule_sets]))
     return stored | {"summary": write_table(summary, posixpath.join(output, "summary"))}
 
 
@@ -63,18 +64,6 @@ def stack_rule_sets(stored: Mapping[str, DataFrame], names: Sequence[str]) -> Da
     return reduce(lambda both, table: both.unionByName(table, allowMissingColumns=True), tables)
 
 
-def _under_every_rule_set(transactions: DataFrame, rule_sets: RuleSets) -> DataFrame:
-    """The completed records with one struct of derived columns for each rule set."""
-    base = F.struct(*[value.alias(name) for name, value in base_columns().items()])
-    graded = completed(transactions).select(*RECORD, base.alias(BASE))
-    for name, rules in rule_sets.items():
-        outputs = [rule.output for rule in rules]
-        if clashing := sorted(set(outputs) & set(graded.columns)):
-            raise ValueError(f"the {name} rules must not replace the columns {clashing}")
-        graded = apply_rules(graded, rules).select(*graded.columns, F.struct(*outputs).alias(name))
-    return graded
-
-
 def _side_by_side(enriched: DataFrame) -> DataFrame:
     """One read gives both distinct counts: each row counts once by channel and once by key."""
     channel, key = (F.col(name).cast("string") for name in ("channel_norm", "row_key"))
