@@ -15,6 +15,7 @@ from tallyworks.sinks.workspace import materialize, output_path
 from tallyworks.sinks.writers import write_table
 from tallyworks.sources.tables import register_views
 
+SEPARATE, SHARED = "separate", "shared"
 # Each report, and the column whose sum stands for it in a reconciliation.
 REPORTS = {
     "top_sales_days": "daily_total",
@@ -27,31 +28,34 @@ REPORTS = {
 
 
 def sales_report_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scans: str = SEPARATE
 ) -> DataFrame:
     """Store the six sales reports and give the size and control total of each.
 
     Each report replaces ``sales_reports/<report>``. The two inputs stay registered as SQL views
-    for follow-up questions. Five reports come from one stored roll-up by customer and day, so the
-    sales are scanned twice.
+    for follow-up questions. With ``scans="shared"``, five reports come from one stored roll-up and
+    the sales are scanned twice instead of six times. That pays where reading is slow or metered,
+    or where customers buy many times a day.
     """
+    if scans not in (SEPARATE, SHARED):
+        raise ValueError(f"scans must be {SEPARATE} or {SHARED}, not {scans!r}")
     output = output_path(spark, output_dir, "sales_reports")
     sales, vips = register_views(spark, data_dir, ["customer_sales", "vip_customers"])
     log_input("customer_sales", sales)
 
-    # The other sales are only ever counted by customer, so their days are not kept apart.
-    done = is_completed().eqNullSafe(True)
-    day = F.when(done, F.col("sale_day")).alias("sale_day")
-    summed = roll_up(with_measures(sales), "customer_id", day, done.alias("completed"))
-    summed = materialize(summed, "daily-sales")
-    completed = summed.where("completed")
+    measured = with_measures(sales).withColumn("completed", is_completed())
+    if scans == SHARED:
+        # The other sales are only ever counted by customer, so their days are not kept apart.
+        day = F.when(F.col("completed"), F.col("sale_day")).alias("sale_day")
+        measured = materialize(roll_up(measured, "customer_id", day, "completed"), "daily-sales")
+    completed = measured.where("completed")
     reports = {
         "top_sales_days": lambda: days.best_days(completed),
         "running_total_first20": lambda: running.first_running_totals(sales),
         "customer_total_ranks": lambda: customers.rank_customers(completed),
         "active_customers": lambda: customers.list_active(completed),
-        "vip_customer_txns": lambda: vip.count_listed(summed, vips),
-        "non_vip_customer_txns": lambda: vip.count_unlisted(summed, vips),
+        "vip_customer_txns": lambda: vip.count_listed(measured, vips),
+        "non_vip_customer_txns": lambda: vip.count_unlisted(measured, vips),
     }
 
     def publish(name: str) -> DataFrame:

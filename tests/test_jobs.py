@@ -71,10 +71,13 @@ def test_a_callers_rule_replaces_its_default_and_leaves_the_others(spark, awkwar
 
 
 @pytest.mark.parametrize(
-    ("job", "feed"),
-    [(sales_report_job, "customer_sales"), (transaction_report_job, "raw_transactions")],
+    ("job", "settings", "feed"),
+    [
+        (sales_report_job, {"scans": "shared"}, "customer_sales"),
+        (transaction_report_job, {}, "raw_transactions"),
+    ],
 )
-def test_a_job_scans_its_feed_twice(spark, awkward_dir, monkeypatch, job, feed):
+def test_a_job_scans_its_feed_twice(spark, awkward_dir, monkeypatch, job, settings, feed):
     session, write, plans = spark.newSession(), DataFrameWriter.parquet, []
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
 
@@ -83,8 +86,9 @@ def test_a_job_scans_its_feed_twice(spark, awkward_dir, monkeypatch, job, feed):
         write(writer, *arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
-    plans.append(physical_plan(job(session, awkward_dir)))
-    assert "".join(plans).count(f"{feed}.parquet") == 2
+    result = job(session, awkward_dir, **settings)
+    assert "".join([*plans, physical_plan(result)]).count(f"{feed}.parquet") == 2
+    assert_matches_sql(result, awkward_dir, expected_sql(job))
 
 
 def test_the_input_is_reported_also_without_logging(spark, capsys, monkeypatch):
