@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import ascii_letters
-from tallyworks.operators.python_rules import PythonRule, apply_rules, rules_behind
+from tallyworks.operators.python_rules import PythonRule, RowRule, apply_rules, rules_behind
 from tallyworks.plans.transactions.scoring import BASE_SCORING, Scoring, completed
 from tallyworks.plans.transactions.user_rules import BATCH_RULES, ROW_RULES
 from tallyworks.sources.tables import read_transactions
@@ -50,10 +50,13 @@ def summarize_enriched(enriched: DataFrame) -> DataFrame:
 def summarize(transactions: DataFrame, rules: Sequence[PythonRule] | None = None) -> DataFrame:
     """The summary of raw transactions under the base rules, or under the caller's ``rules``.
 
-    Rows are counted by the inputs of the rules first, so Python sees each combination once.
+    For row rules, rows are counted by the rules' inputs first, so Python sees each combination
+    once. Batch rules cost less than that count.
     """
     if rules is None:
         return summarize_counts(tier_counts(transactions))
+    if not any(isinstance(rule, RowRule) for rule in rules):
+        return summarize_enriched(apply_rules(completed(transactions), rules))
     needed, inputs = rules_behind({rule.output for rule in rules} & set(SUMMARIZED), rules)
     return summarize_counts(apply_rules(completed(transactions).groupBy(*inputs).count(), needed))
 
