@@ -61,6 +61,9 @@ def main_texts(model: BoostedTrees, pages: Iterable[str]) -> list[str]:
     """The main text of each of a batch of pages."""
     forest = dom.parse(pages)
     kept = decode(forest, model.log_odds(node_features(forest)))
+    # A page of nothing but links has no article, however it scores.
+    is_prose = np.array(list(map(len, forest.texts))) > 2 * forest.link_chars
+    kept &= forest.above(forest.below(is_prose)) > 0
     blocks = np.flatnonzero(kept & forest.has("text"))
     lines = [forest.texts[block] for block in blocks]
     cuts = [*np.searchsorted(blocks, forest.roots), len(blocks)]
