@@ -7,9 +7,9 @@ CATEGORIES = ("public_domain", "permissive", "copyleft", "unknown", "restricted"
 
 # Patterns are written for normalised sentences: lower case, no punctuation, "version 2" for "v2.0".
 _GRANT = (
-    r"(?:(?:licensed|released|distributed|published|available|provided|modify it) under"
-    r"|subject to|governed by|license identifier|^license)"
-    r"(?: the terms(?: and conditions)? of)?(?: the| an?)?"
+    r"(?:(?:licensed|released|distributed|published|available|provided) under"
+    r"|modify (?:it|this document) under|subject to|governed by|license identifier|^license)"
+    r"(?: the terms(?: and conditions)? of)?(?: both| either(?: of)?)?(?: the| an?)?"
 )
 _VERSION = r"(?: license)?(?: version)?(?: (?P<version>\d(?:\.\d)?))?"
 _GNU_VERSION = (
@@ -17,44 +17,65 @@ _GNU_VERSION = (
     + _VERSION
     + r"(?: of the license)?(?P<later> or(?: at your option)?(?: any)? later)?"
 )
-_CC = rf"{_GRANT} (?:cc by|creative commons (?:attribution|by))"
+_CC = "(?:cc by|creative commons (?:attribution|by))"
 _NC, _SA, _ND = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", r"(?:nd|no ?deriv\w+)"
 
+# The identifiers of grants, with the ways in which each licence is named.
+NAMES = {
+    "agpl_grant": rf"(?:gnu )?(?:affero general public license|agpl){_GNU_VERSION}",
+    "lgpl_grant": rf"(?:gnu )?(?:(?:lesser|library) general public license|lgpl){_GNU_VERSION}",
+    "gpl_grant": rf"(?:gnu )?(?:general public license|gpl){_GNU_VERSION}",
+    "gfdl_grant": rf"(?:gnu )?(?:free documentation license|g?fdl){_GNU_VERSION}",
+    "apache_grant": rf"apache(?: software)?{_VERSION}",
+    "mpl_grant": rf"(?:mozilla public license|mpl){_VERSION}",
+    "epl_grant": rf"(?:eclipse public license|epl){_VERSION}",
+    "eupl_grant": rf"(?:european union public license|eupl){_VERSION}",
+    "cddl_grant": rf"(?:common development and distribution license|cddl){_VERSION}",
+    "odbl_grant": rf"(?:open database license|odbl){_VERSION}",
+    "sspl_grant": rf"(?:server side public license|sspl){_VERSION}",
+    "busl_grant": rf"(?:business source license|busl){_VERSION}",
+    "boost_grant": r"boost software license(?: version 1)?|bsl 1(?!\.)",
+    "zlib_grant": "zlib",
+    "mit0_grant": "mit (?:0|no attribution)",
+    "mit_grant": "mit",
+    "isc_grant": "isc",
+    "bsd3_grant": "bsd 3 clause|(?:3 clause|new|modified) bsd",
+    "bsd2_grant": "bsd 2 clause|(?:2 clause|simplified) bsd",
+    "bsd_grant": "bsd",
+    "cc_by_nc_sa_grant": rf"{_CC} {_NC} {_SA}{_VERSION}",
+    "cc_by_nc_nd_grant": rf"{_CC} {_NC} {_ND}{_VERSION}",
+    "cc_by_nc_grant": rf"{_CC} {_NC}{_VERSION}",
+    "cc_by_nd_grant": rf"{_CC} {_ND}{_VERSION}",
+    "cc_by_sa_grant": rf"{_CC} {_SA}{_VERSION}",
+    "cc_by_grant": rf"{_CC}{_VERSION}",
+    "cc0_grant": "(?:cc 0|creative commons (?:zero|cc 0))(?: 1)?",
+    "unlicense_grant": "unlicense",
+}
+
+# What leads from one name to the next where a grant lists several.
+AND_OR = (
+    r"(?: licenses?)?(?: only)?(?: with(?: \w+){1,3} (?:exception|note)(?: [\d.]+)?)?"
+    r"(?P<joined> and or| and| or)?(?: at your option)?(?: under)?(?: the terms of)?(?: the| an?)?"
+)
+
 # Sentence identifiers with the wording that marks them. Of two that start together, the first wins.
 SENTENCES = {
     "denial": rf"(?:not|never|no longer)(?: be| been)? {_GRANT}",
-    "agpl_grant": rf"{_GRANT} (?:gnu )?(?:affero general public license|agpl){_GNU_VERSION}",
-    "lgpl_grant": (
-        rf"{_GRANT} (?:gnu )?(?:(?:lesser|library) general public license|lgpl){_GNU_VERSION}"
-    ),
-    "gpl_grant": rf"{_GRANT} (?:gnu )?(?:general public license|gpl){_GNU_VERSION}",
+    **{identifier: rf"{_GRANT} (?:{name})" for identifier, name in NAMES.items()},
     "gnu_no_warranty": "distributed in the hope that it will be useful but without any warranty",
-    "apache_grant": rf"{_GRANT} apache(?: software)?{_VERSION}",
     "apache_copy": "you may obtain a copy of the license at",
-    "mpl_grant": rf"{_GRANT} (?:mozilla public license|mpl){_VERSION}",
-    "epl_grant": rf"{_GRANT} (?:eclipse public license|epl){_VERSION}",
-    "mit_grant": rf"{_GRANT} mit",
     "mit_permission": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "copyright notice and this permission notice shall be included in all copies",
-    "isc_grant": rf"{_GRANT} isc",
     "isc_permission": "permission to use copy modify and (?:or )?distribute this software for any",
-    "bsd3_grant": rf"{_GRANT} (?:bsd 3 clause|(?:3 clause|new|modified) bsd)",
-    "bsd2_grant": rf"{_GRANT} (?:bsd 2 clause|(?:2 clause|simplified) bsd)",
-    "bsd_grant": rf"{_GRANT} bsd",
     "bsd_permission": "redistribution and use in source and binary forms with or without",
     "bsd_source": "redistributions of source code must retain the",
     "bsd_binary": "redistributions in binary form must reproduce the",
     "bsd_advertising": "all advertising materials mentioning features or use of this software",
     "bsd_endorsement": "be used to endorse or promote products derived from this software",
+    "zlib_permission": "permission is granted to anyone to use this software for any purpose",
+    "zlib_origin": "origin of this software must not be misrepresented",
     "as_is": r"software is provided(?: \w+){0,12} as is",
-    "cc_by_nc_sa_grant": rf"{_CC} {_NC} {_SA}{_VERSION}",
-    "cc_by_nc_nd_grant": rf"{_CC} {_NC} {_ND}{_VERSION}",
-    "cc_by_nc_grant": rf"{_CC} {_NC}{_VERSION}",
-    "cc_by_nd_grant": rf"{_CC} {_ND}{_VERSION}",
-    "cc_by_sa_grant": rf"{_CC} {_SA}{_VERSION}",
-    "cc_by_grant": rf"{_CC}{_VERSION}",
-    "cc0_grant": rf"{_GRANT} (?:cc 0|creative commons (?:zero|cc 0))",
-    "unlicense_grant": rf"{_GRANT} unlicense|free and unencumbered software released into",
+    "unlicense_release": "free and unencumbered software released into",
     "dedication": "(?:released|dedicated|placed|work is) (?:in|into|to) the public domain",
     "other_grant": "licensed under|license identifier",
     "rights_reserved": "all rights reserved",
@@ -63,7 +84,7 @@ SENTENCES = {
 # Every sentence above has one of these words, so a text or sentence without any is skipped.
 CUES = (
     r"licen[sc]e|rights|permission|distribut|domain|software|warranty"
-    r"|(?:released|published|available|provided|it)\W+under|subject\W+to|governed"
+    r"|(?:released|published|available|provided|it|document)\W+under|subject\W+to|governed"
 )
 
 
@@ -88,7 +109,11 @@ RULES = (
     LicenseRule("BSD", "permissive", "bsd_grant"),
     LicenseRule("MIT", "permissive", "mit_permission mit_notice as_is?"),
     LicenseRule("MIT-0", "permissive", "mit_permission as_is"),
+    LicenseRule("MIT-0", "permissive", "mit0_grant"),
     LicenseRule("MIT", "permissive", "mit_grant"),
+    LicenseRule("Zlib", "permissive", "zlib_permission zlib_origin"),
+    LicenseRule("Zlib", "permissive", "zlib_grant"),
+    LicenseRule("BSL-1.0", "permissive", "boost_grant"),
     LicenseRule("ISC", "permissive", "isc_permission as_is"),
     LicenseRule("ISC", "permissive", "isc_grant"),
     LicenseRule("Apache", "permissive", "apache_grant apache_copy?"),
@@ -97,6 +122,12 @@ RULES = (
     LicenseRule("GPL", "copyleft", "gpl_grant gnu_no_warranty?"),
     LicenseRule("MPL", "copyleft", "mpl_grant"),
     LicenseRule("EPL", "copyleft", "epl_grant"),
+    LicenseRule("EUPL", "copyleft", "eupl_grant"),
+    LicenseRule("CDDL", "copyleft", "cddl_grant"),
+    LicenseRule("GFDL", "copyleft", "gfdl_grant"),
+    LicenseRule("ODbL", "copyleft", "odbl_grant"),
+    LicenseRule("SSPL", "restricted", "sspl_grant"),
+    LicenseRule("BUSL", "restricted", "busl_grant"),
     LicenseRule("CC-BY-NC-SA", "restricted", "cc_by_nc_sa_grant"),
     LicenseRule("CC-BY-NC-ND", "restricted", "cc_by_nc_nd_grant"),
     LicenseRule("CC-BY-NC", "restricted", "cc_by_nc_grant"),
@@ -105,10 +136,12 @@ RULES = (
     LicenseRule("CC-BY", "permissive", "cc_by_grant"),
     LicenseRule("CC0-1.0", "public_domain", "cc0_grant"),
     LicenseRule("Unlicense", "public_domain", "unlicense_grant"),
+    LicenseRule("Unlicense", "public_domain", "unlicense_release"),
     LicenseRule("Public-Domain", "public_domain", "dedication"),
     LicenseRule("Unknown", "unknown", "other_grant"),
     LicenseRule("Unknown", "unknown", "bsd_permission"),
     LicenseRule("Unknown", "unknown", "mit_permission"),
     LicenseRule("Unknown", "unknown", "isc_permission"),
+    LicenseRule("Unknown", "unknown", "zlib_permission"),
     LicenseRule("All-Rights-Reserved", "proprietary", "rights_reserved"),
 )

@@ -16,7 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.corpus import readable_text
-from tallyworks.llm.license_rules import CATEGORIES, CUES, RULES, SENTENCES, LicenseRule
+from tallyworks.llm.license_rules import (
+    AND_OR,
+    CATEGORIES,
+    CUES,
+    NAMES,
+    RULES,
+    SENTENCES,
+    LicenseRule,
+)
 
 # How many sentences apart two parts of one licence may stand.
 MAX_DISTANCE = 4
@@ -24,6 +32,7 @@ MAX_DISTANCE = 4
 _SENTENCE_END = re.compile(r"(?<!\bv)(?<!\bver)[.!?](?=\s)|\n[^\w\n]*\n")
 _CUE = re.compile(CUES)
 _PATTERNS = {name: re.compile(rf"\b(?:{pattern})\b") for name, pattern in SENTENCES.items()}
+_LISTED = {name: re.compile(rf"{AND_OR} (?:{pattern})\b") for name, pattern in NAMES.items()}
 _SPELLINGS = (
     (re.compile("licenc"), "licens"),
     (re.compile(r"(?:\b|(?<=pl))v(?:er)?\.? ?(?=\d)"), " version "),
@@ -48,10 +57,12 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """For every row: ``doc_id``, its ``licenses``, their ``category`` and the known ``sentences``.
 
     Licences are listed once each, in the order of the text, and ``category`` is that of the most
-    restrictive. A grant that fits no rule is ``Unknown``, and one that is denied counts for
-    nothing. A text without a licence, also a null or empty one, has empty lists and the category
-    ``none``. Rows are scanned one by one, without a shuffle, so repeats and null ids pass through.
-    Other columns are ignored, and an empty table gives an empty result.
+    restrictive, also where a grant offers a choice of several. A grant that fits no rule is
+    ``Unknown``, and one that is denied counts for nothing.
+
+    A text without a licence, also a null or empty one, has empty lists and the category ``none``.
+    Rows are scanned one by one, without a shuffle, so repeats and null ids pass through. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     schema = "licenses array<string>, category string, sentences array<string>"
     found = F.arrow_udf(_scan, schema)(readable_text())
@@ -75,7 +86,7 @@ def known_sentences(text: str) -> Iterator[Sentence]:
         for hit, name in sorted(found, key=lambda pair: pair[0].start()):
             if hit.start() >= reached:
                 reached = hit.end()
-                yield Sentence(place, name, _suffix(**hit.groupdict()))
+                yield from _with_listed(Sentence(place, name, _suffix(hit)), hit)
 
 
 def match_rules(sentences: list[Sentence]) -> Iterator[tuple[str, str]]:
@@ -89,7 +100,26 @@ def match_rules(sentences: list[Sentence]) -> Iterator[tuple[str, str]]:
         start = end
 
 
-def _suffix(version: str | None = None, later: str | None = None) -> str:
+def _with_listed(known: Sentence, hit: re.Match) -> Iterator[Sentence]:
+    """A sentence, and a grant for each further licence that it goes on to name.
+
+    A name that is repeated without "and" or "or" is the abbreviation of the one before it.
+    """
+    while known.identifier in NAMES:
+        following = ((name, each.match(hit.string, hit.end())) for name, each in _LISTED.items())
+        name, hit = next((pair for pair in following if pair[1]), (None, None))
+        if not hit:
+            break
+        if name == known.identifier and not hit["joined"]:
+            known = known._replace(suffix=known.suffix or _suffix(hit))
+        else:
+            yield known
+            known = Sentence(known.place, name, _suffix(hit))
+    yield known
+
+
+def _suffix(hit: re.Match) -> str:
+    version, later = map(hit.groupdict().get, ("version", "later"))
     return (f"-{float(version)}" if version else "") + ("-or-later" if later else "")
 
 

@@ -28,6 +28,19 @@ CASES = {
     "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
     "Available under a Creative Commons Attribution-ShareAlike 3.0 License.": ["CC-BY-SA-3.0"],
     "Published under CC0.": ["CC0-1.0"],
+    "SPDX-License-Identifier: MIT AND GPL-3.0-only": ["MIT", "GPL-3.0"],
+    "SPDX-License-Identifier: (GPL-2.0-or-later OR MIT-0)": ["GPL-2.0-or-later", "MIT-0"],
+    "SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception OR BSL-1.0": ["Apache-2.0", "BSL-1.0"],
+    "Licensed under either of CC0-1.0, ISC or the EUPL 1.2.": ["CC0-1.0", "ISC", "EUPL-1.2"],
+    "Licensed under the GNU General Public License (GPL), version 2.": ["GPL-2.0"],
+    "Released under the MIT License and tested with zlib.": ["MIT"],
+    "This is not licensed under the MIT License or the GPL.": [],
+    "You may copy and/or modify this document under the terms of the GNU Free Documentation"
+    " License, Version 1.3 or any later version.": ["GFDL-1.3-or-later"],
+    "Use is governed by the Business Source License 1.1.": ["BUSL-1.1"],
+    "Permission is granted to anyone to use this software for any purpose: 1. The origin of this"
+    " software must not be misrepresented.": ["Zlib"],
+    "This is free and unencumbered software released into the public domain.": ["Unlicense"],
     BSD: ["BSD-2-Clause"],
     BSD + ENDORSEMENT: ["BSD-3-Clause"],
     BSD + "Filler. " * 9 + ENDORSEMENT: ["BSD-2-Clause"],
@@ -55,6 +68,12 @@ def test_the_most_restrictive_licence_gives_the_category(corpus):
     )
 
 
+def test_a_later_name_of_a_grant_counts_for_the_category(corpus):
+    text = "SPDX-License-Identifier: " + "MIT AND " * 5000 + "AGPL-3.0-only"
+    found = scan_licenses(corpus([text])).first()
+    assert (found.licenses, found.category) == (["MIT", "AGPL-3.0"], "copyleft")
+
+
 @pytest.mark.parametrize("rule", RULES, ids=lambda rule: rule.name)
 def test_rules_name_known_sentences(rule):
     assert {name.rstrip("?") for name in rule.sentences.split()} <= SENTENCES.keys()
