@@ -5,10 +5,21 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import ColumnOrName, let
 
-# The schedule words, as cron texts.
-WORDS = {"hourly": "0 * * * *", "daily": "0 0 * * *", "weekly": "0 0 * * 0", "monthly": "0 0 1 * *"}
+# The schedule words, as cron texts. Cron itself writes them with a leading "@".
+WORDS = {
+    "hourly": "0 * * * *",
+    "daily": "0 0 * * *",
+    "weekly": "0 0 * * 0",
+    "monthly": "0 0 1 * *",
+    "yearly": "0 0 1 1 *",
+}
 # The least and greatest minute, hour, day of the month, month and weekday. Sunday is 0 or 7.
 FIELD_RANGES = ((0, 59), (0, 23), (1, 31), (1, 12), (0, 7))
+# The names that the month and the weekday field take, from the field's least value on.
+FIELD_NAMES = {
+    3: ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"),
+    4: ("sun", "mon", "tue", "wed", "thu", "fri", "sat"),
+}
 # Weekdays and leap years repeat after 28 years; some more cover the wait across that border.
 _CALENDAR_DAYS = 33 * 365
 _TERM = r"\A(?:\*|([0-9]{1,4})(?:-([0-9]{1,4}))?)(?:/([0-9]{1,4}))?\z"
@@ -16,14 +27,14 @@ _DAY_MINUTES = 24 * 60
 
 
 def hours_between_runs(schedule: ColumnOrName) -> Column:
-    """The longest wait in started hours, for a schedule word or a numeric cron text.
+    """The longest wait in started hours, for a schedule word or a cron text.
 
     Case and padding do not matter. Null if the text is neither, or names a day that never comes.
     This walks a calendar, so apply it to distinct schedules.
     """
     text = F.lower(F.trim(schedule))
-    cron = F.coalesce(*[F.when(text == word, meaning) for word, meaning in WORDS.items()], text)
-    fields = F.split(cron, " +")
+    meanings = [F.when(text.isin(word, f"@{word}"), cron) for word, cron in WORDS.items()]
+    fields = F.split(F.coalesce(*meanings, text), " +")
     ranges = F.array(*[F.array(F.lit(low), F.lit(high)) for low, high in FIELD_RANGES])
 
     def longest_wait(values: Column) -> Column:
@@ -36,7 +47,19 @@ def hours_between_runs(schedule: ColumnOrName) -> Column:
     def if_valid(values: Column) -> Column:
         return F.when(F.forall(values, F.isnotnull), longest_wait(values).cast("int"))
 
-    return F.when(F.size(fields) == 5, let(F.zip_with(fields, ranges, _field_values), if_valid))
+    chosen = F.zip_with(F.transform(fields, _in_numbers), ranges, _field_values)
+    return F.when(F.size(fields) == 5, let(chosen, if_valid))
+
+
+def _in_numbers(field: Column, position: Column) -> Column:
+    """The field at this position, with numbers in place of its names."""
+    readings = []
+    for at, names in FIELD_NAMES.items():
+        numeric = field
+        for number, name in enumerate(names, FIELD_RANGES[at][0]):
+            numeric = F.regexp_replace(numeric, rf"(?<!/)\b{name}\b", str(number))
+        readings.append(F.when(position == at, numeric))
+    return F.coalesce(*readings, field)
 
 
 def _field_values(field: Column, allowed: Column) -> Column:

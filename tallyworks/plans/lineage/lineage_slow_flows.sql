@@ -16,33 +16,42 @@ crons AS (
     SELECT DISTINCT
         schedule,
         regexp_split_to_array(
-            CASE lower(trim(schedule, ' '))
+            CASE regexp_replace(lower(trim(schedule, ' ')), '^@', '')
                 WHEN 'hourly' THEN '0 * * * *'
                 WHEN 'daily' THEN '0 0 * * *'
                 WHEN 'weekly' THEN '0 0 * * 0'
                 WHEN 'monthly' THEN '0 0 1 * *'
-                ELSE trim(schedule, ' ')
+                WHEN 'yearly' THEN '0 0 1 1 *'
+                ELSE lower(trim(schedule, ' '))
             END,
             ' +'
         ) AS fields
     FROM flows
 ),
 terms AS (
-    SELECT schedule, field, bottom, top, unnest(string_split(fields[field], ',')) AS term
-    FROM crons, (VALUES (1, 0, 59), (2, 0, 23), (3, 1, 31), (4, 1, 12), (5, 0, 7)) _(field, bottom, top)
+    SELECT schedule, field, bottom, top, names, unnest(string_split(fields[field], ',')) AS term
+    FROM crons, (
+        VALUES
+            (1, 0, 59, []),
+            (2, 0, 23, []),
+            (3, 1, 31, []),
+            (4, 1, 12, string_split('jan feb mar apr may jun jul aug sep oct nov dec', ' ')),
+            (5, 0, 7, string_split('sun mon tue wed thu fri sat', ' '))
+    ) _(field, bottom, top, names)
     WHERE len(fields) = 5
 ),
 spans AS (
     SELECT
         schedule,
         field,
-        try_cast(regexp_extract(term, '^[0-9]+') AS INT) AS written,
-        coalesce(written, bottom) AS low,
-        coalesce(
-            try_cast(regexp_extract(term, '-([0-9]+)', 1) AS INT), if('/' IN term, top, written), top
-        ) AS high,
+        [
+            coalesce(try_cast(bound AS INT), bottom + list_position(names, bound) - 1, -1)
+            FOR bound IN regexp_extract_all(split_part(term, '/', 1), '[0-9a-z]+')
+        ] AS written,
+        coalesce(written[1], bottom) AS low,
+        coalesce(written[2], if('/' IN term, top, written[1]), top) AS high,
         coalesce(try_cast(regexp_extract(term, '/([0-9]+)', 1) AS INT), 1) AS step,
-        term SIMILAR TO '([*]|[0-9]{1,4}(-[0-9]{1,4})?)(/[0-9]{1,4})?'
+        term SIMILAR TO '([*]|([0-9]{1,4}|[a-z]+)(-([0-9]{1,4}|[a-z]+))?)(/[0-9]{1,4})?'
             AND low BETWEEN bottom AND high AND high <= top AND step > 0 AS sound
     FROM terms
     QUALIFY bool_and(sound) OVER (PARTITION BY schedule)

@@ -8,6 +8,7 @@ from tests import awkward_data
 from tests.support import assert_matches_sql, bag
 
 INVALID = ["99 99 * * *", "- * * * *", "*/0 * * * *", "5-1 * * * *", "0, * * * *", "0 6 30 2 *"]
+MISNAMED = ["0 6 * MON *", "0 6 * * JAN", "0 6 * * MONDAY", "0 6 * * */TUE", "@reboot"]
 WAITS = {
     "hourly": 1,
     "*/10 * * * *": 1,
@@ -23,7 +24,13 @@ WAITS = {
     "0 6 31 * *": 61 * 24,
     "0 0 1 * 3": 168,
     "0 0 29 2 *": 1461 * 24,
-    **dict.fromkeys([None, "", "paused", "daily\n", "* * * *", *INVALID]),
+    "0 6 * * MON-FRI": 72,
+    "0 6 * * sun,Wed": 96,
+    "0 6 * * 1-fri/2": 72,
+    "0 0 1 JAN,JUL *": 184 * 24,
+    "@weekly": 168,
+    "@yearly": 366 * 24,
+    **dict.fromkeys([None, "", "paused", "daily\n", "* * * *", *INVALID, *MISNAMED]),
 }
 
 
