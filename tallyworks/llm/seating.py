@@ -4,6 +4,7 @@ A *dish* is a word in one restaurant, and its *customers* are the word's occurre
 at one or more tables, and every table sends one customer on to the parent restaurant.
 """
 
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,6 +14,8 @@ from tallyworks.llm import arrays
 
 # One step reseats every eighth customer, so a sweep of eight steps reseats each once on average.
 STEPS_PER_SWEEP = 8
+# So many customers can be seated in few enough ways to list them all.
+SMALL_DISH = 16
 _DRAWS_PER_DISH = 2**16
 
 
@@ -54,29 +57,106 @@ def resample(
     prior: Prior,
     sweeps: int,
     random: np.random.Generator,
+    small_dish: int = SMALL_DISH,
 ) -> Seating:
     """Run Gibbs sweeps over dishes with the given ``restaurant`` and ``parent`` probability.
 
-    ``all_tables`` counts each restaurant's tables, including those that other tasks hold.
+    ``all_tables`` counts each restaurant's tables, including those that other tasks hold. A sweep
+    reseats the customers of the larger dishes a few at a time. It then reseats each dish of up to
+    ``small_dish`` customers as one block, given the tables that all other dishes have by then.
     """
+    bounds = arrays.offsets_of(seating.tables)
+    customers = np.diff(arrays.offsets_of(seating.sizes)[bounds])
     # A lone customer has no choice, and most dishes have no more.
-    dish = arrays.owners(seating.tables)
-    free = np.bincount(dish, seating.sizes, len(restaurant)) > 1
-    if not free.any():
-        return seating
-    moving = Seating(seating.tables[free], seating.sizes[free[dish]])
-    restaurant, parent = restaurant[free], parent[free]
-    elsewhere = all_tables - np.bincount(restaurant, moving.tables, len(all_tables))
-    for _ in range(sweeps * STEPS_PER_SWEEP):
-        moving = _step(moving, restaurant, elsewhere, parent, prior, random)
-
+    small = np.flatnonzero((customers > 1) & (customers <= small_dish))
+    large = np.flatnonzero(customers > small_dish)
     tables = seating.tables.copy()
-    tables[free] = moving.tables
-    sizes = np.ones(tables.sum(), np.int64)
-    sizes[np.repeat(free, tables)] = moving.sizes
+    moving = Seating(tables[large], seating.sizes[arrays.ranges(bounds[large], tables[large])])
+    hosts, host = np.unique(restaurant[large], return_inverse=True)
+    few = customers[small]
+    layouts = _Layouts(prior.discount, int(few.max(initial=1)))
+
+    def per_restaurant(dishes: np.ndarray) -> np.ndarray:
+        return np.bincount(restaurant[dishes], tables[dishes], len(all_tables))
+
+    fixed = all_tables - per_restaurant(small) - per_restaurant(large)
+    for _ in range(sweeps):
+        elsewhere = fixed + per_restaurant(small)
+        for _ in range(STEPS_PER_SWEEP if len(large) else 0):
+            moving = _step(moving, host, elsewhere[hosts], parent[large], prior, random)
+        tables[large] = moving.tables
+        others = (elsewhere + per_restaurant(large))[restaurant[small]] - tables[small]
+        tables[small] = _draw_tables(layouts, few, others, parent[small], prior, random)
+
+    bounds = arrays.offsets_of(tables)
+    sizes = np.ones(bounds[-1], np.int64)
+    sizes[arrays.ranges(bounds[large], tables[large])] = moving.sizes
+    drawn = _draw_sizes(layouts, few, tables[small], random)
+    sizes[arrays.ranges(bounds[small], tables[small])] = drawn
     return Seating(tables, sizes)
 
 
+class _Layouts:
+    """Every way to seat up to ``most`` customers, as one row of table ``sizes`` each.
+
+    The layouts of n customers at t tables begin at row ``first[n, t]``. Their total ``weight`` is a
+    generalised Stirling number, and ``ladder`` climbs by each one's share of it from ``first`` on.
+    """
+
+    def __init__(self, discount: float, most: int) -> None:
+        groups = defaultdict(Counter, {(1, 1): Counter({(1,): 1.0})})
+        self.weight = np.zeros((most + 1, most + 1))
+        self.first = np.zeros((most + 1, most + 1), np.int64)
+        rows, ladder = [], []
+        for n in range(1, most + 1):
+            for t in range(1, n + 1):
+                running = np.cumsum(list(groups[n, t].values()))
+                self.weight[n, t], self.first[n, t] = running[-1], len(rows)
+                ladder.extend(len(rows) + running / running[-1])
+                for sizes, weight in groups[n, t].items():
+                    rows.append(sizes + (0,) * (most - t))
+                    groups[n + 1, t + 1][(1, *sizes)] += weight
+                    for at, size in enumerate(sizes):
+                        joined = tuple(sorted((*sizes[:at], size + 1, *sizes[at + 1 :])))
+                        groups[n + 1, t][joined] += weight * (size - discount)
+        self.sizes, self.ladder = np.array(rows, np.int8), np.array(ladder)
+
+
+def _draw_tables(
+    layouts: _Layouts,
+    customers: np.ndarray,
+    others: np.ndarray,
+    parent: np.ndarray,
+    prior: Prior,
+    random: np.random.Generator,
+) -> np.ndarray:
+    """Each dish's number of tables, from its exact law given the ``others`` in its restaurant.
+
+    Each number replaces the choice so far with its share of all the weight up to it.
+    """
+    tables, dish = np.ones(len(customers), np.int64), np.arange(len(customers))
+    opening, total = np.ones(len(customers)), layouts.weight[customers, 1]
+    for count in range(2, len(layouts.weight)):
+        enough = np.flatnonzero(customers[dish] >= count)
+        dish = dish[enough]
+        of_new = (prior.strength + prior.discount * (others[dish] + count - 1)) * parent[dish]
+        opening = opening[enough] * of_new
+        weight = opening * layouts.weight[customers[dish], count]
+        total = total[enough] + weight
+        tables[dish[random.random(len(dish)) * total < weight]] = count
+    return tables
+
+
+def _draw_sizes(
+    layouts: _Layouts, customers: np.ndarray, tables: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """How the customers of each dish share its tables, dish by dish."""
+    first = layouts.first[customers, tables]
+    drawn = np.searchsorted(layouts.ladder, first + random.random(len(first)))
+    sizes = layouts.sizes[np.maximum(drawn, first)]
+    return sizes[sizes > 0]
+
+
 def _step(
     seating: Seating,
     restaurant: np.ndarray,

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.llm.language_model import Sampler, score_documents
-from tallyworks.llm.seating import Prior, at_one_table, resample
+from tallyworks.llm.seating import SMALL_DISH, Prior, at_one_table, resample
 from tests.llm.corpora import odd_documents, prose
 from tests.llm.plain import words_of
 from tests.support import bag
@@ -33,8 +33,13 @@ def texts():
     return [f"{prose(n % 50, n % 30)} Of THE Été" + " again" * 40 * (n % 3) for n in range(120)]
 
 
-def test_the_chain_reaches_the_exact_posterior():
-    prior, customers, parent, chains = Prior(0.5, 2.0), 6, 0.4, 20_000
+@pytest.mark.parametrize(
+    ("customers", "small_dish", "sweeps"),
+    [(6, 1, 25), (6, SMALL_DISH, 25), (2, SMALL_DISH, 1), (SMALL_DISH, SMALL_DISH, 1)],
+    ids=["customer by customer", "as a block", "a pair in one sweep", "a full block in one sweep"],
+)
+def test_the_chain_reaches_the_exact_posterior(customers, small_dish, sweeps):
+    prior, parent, chains = Prior(0.5, 2.0), 0.4, 20_000
     # The chance of each number of tables, summed over all orders in which they can be opened.
     exact = np.array([1.0] + [0.0] * customers)
     for seated in range(customers):
@@ -45,9 +50,32 @@ def test_the_chain_reaches_the_exact_posterior():
     start = at_one_table(np.full(chains, customers))
     random = np.random.default_rng(0)
     ones = np.ones(chains)
-    tables, sizes = resample(start, np.arange(chains), ones, parent * ones, prior, 25, random)
+    tables, sizes = resample(
+        start, np.arange(chains), ones, parent * ones, prior, sweeps, random, small_dish
+    )
     assert (np.add.reduceat(sizes, np.cumsum(tables) - tables) == customers).all()
-    assert np.bincount(tables, minlength=7) / chains == pytest.approx(exact / exact.sum(), abs=0.01)
+    shares = np.bincount(tables, minlength=customers + 1) / chains
+    assert shares == pytest.approx(exact / exact.sum(), abs=0.01)
+
+
+def test_blocks_and_single_customers_give_the_same_table_sizes():
+    def mean_tables_by_size(small_dish, chains=20_000):
+        start, ones = at_one_table(np.full(chains, 8)), np.ones(chains)
+        chain = Prior(0.5, 2.0), 25, np.random.default_rng(1), small_dish
+        seating = resample(start, np.arange(chains), ones, ones / 3, *chain)
+        return np.bincount(seating.sizes) / chains
+
+    assert mean_tables_by_size(SMALL_DISH) == pytest.approx(mean_tables_by_size(1), abs=0.03)
+
+
+@pytest.mark.parametrize("customers", [[], [0, 1], [2, 3], [500], [0, 17, 1, 16, 900, 2, 0]])
+def test_every_customer_keeps_a_seat_at_their_own_dish(customers):
+    customers = np.array(customers, np.int64)
+    start, restaurant = at_one_table(customers), np.zeros_like(customers)
+    given = restaurant, np.array([start.tables.sum()]), restaurant + 0.1
+    tables, sizes = resample(start, *given, Prior(0.8, 5.0), 3, np.random.default_rng(2))
+    dish = np.repeat(np.arange(len(customers)), tables)
+    assert (sizes > 0).all() and (np.bincount(dish, sizes, len(customers)) == customers).all()
 
 
 def test_a_grid_of_cells_equals_a_plain_model_before_any_sweep(corpus, texts):
