@@ -80,6 +80,6 @@ def _search(
     index: QGramIndex, item_ids: pa.Array, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in arrays.slices(batches, "text", arrays.SLICE_BYTES // 2, rows=2048):
-        row, item, _, edits = index.search(batch["text"])
+        row, item, edits = index.search(batch["text"])
         found = batch.select(KEY).take(row).append_column("item_id", item_ids.take(item))
         yield found.append_column("edits", pa.array(edits.astype(np.int32)))

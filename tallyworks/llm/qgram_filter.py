@@ -2,10 +2,12 @@
 
 If a passage of m characters matches a text with k edits, they share at least ``m + 1 - q(k + 1)``
 q-grams, all on k + 1 neighbouring diagonals of the alignment matrix. So shared q-grams are counted
-in bands of diagonals that overlap by half, and only a band that reaches the bound is aligned. No
-match within the edit budget is missed.
+in bands of diagonals that overlap by half, in a window of one passage that slides along each band.
+Only where the window reaches the bound is its passage aligned. No match within the edit budget is
+missed, wherever in the item it begins.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -17,6 +19,7 @@ import pyarrow.compute as pc
 from tallyworks.llm import arrays
 
 _HITS_AT_ONCE = 2**19
+_ALIGNED_AT_ONCE = 2**12
 _COUNTERS = 2**20
 # Lies between two texts, and equals no character.
 _GAP = 2**32 - 1
@@ -26,20 +29,19 @@ _GAP = 2**32 - 1
 class Tolerance:
     """What counts as a copy of an item.
 
-    An item is cut into passages of ``passage_chars``, one every ``stride`` characters and one at
-    its end; a shorter item is one passage. A copy of any passage counts, with edits in up to
-    ``edit_share`` of its characters. An item of under ``min_chars`` is too short to be evidence.
+    Any ``passage_chars`` consecutive characters of an item are a passage; a shorter item is one
+    passage. A copy of any passage counts, with edits in up to ``edit_share`` of its characters. An
+    item of under ``min_chars`` is too short to be evidence.
     """
 
     passage_chars: int = 80
-    stride: int = 20
     edit_share: float = 0.08
     q: int = 9
     min_chars: int = 20
 
     def __post_init__(self) -> None:
-        if not (self.q <= self.min_chars <= self.passage_chars >= self.stride > 0):
-            raise ValueError("min_chars must lie from q to passage_chars, and stride not above it")
+        if not 0 < self.q <= self.min_chars <= self.passage_chars:
+            raise ValueError("min_chars must lie from q to passage_chars")
 
     def edits(self, length: np.ndarray | int) -> np.ndarray:
         """The edit budget of a passage: its share, but never enough to destroy every q-gram."""
@@ -52,11 +54,10 @@ class Tolerance:
 
 
 class Matches(NamedTuple):
-    """Verified copies: the ``row`` of the text, the ``item``, its ``passage`` and the ``edits``."""
+    """Verified copies: the ``row`` of the text, the ``item`` and the ``edits``."""
 
     row: np.ndarray
     item: np.ndarray
-    passage: np.ndarray
     edits: np.ndarray
 
 
@@ -84,11 +85,7 @@ class QGramIndex:
 
         self._length = np.minimum(sizes, tolerance.passage_chars)
         self._needed = tolerance.shared_grams(self._length)
-        last_start = sizes - self._length
-        counts = np.where(sizes, -(-last_start // tolerance.stride) + 1, 0)
-        self._passage_item = item = arrays.owners(counts)
-        strides = arrays.ranges(np.zeros_like(counts), counts) * tolerance.stride
-        self._passage_start = offsets[item] + np.minimum(strides, last_start[item])
+        self._first_start, self._last_start = offsets[:-1], offsets[:-1] + sizes - self._length
 
         grams = np.maximum(sizes - tolerance.q + 1, 0)
         places = arrays.ranges(offsets[:-1], grams)
@@ -102,20 +99,23 @@ class QGramIndex:
         self._slot_start, self._is_used = arrays.offsets_of(filled).astype(np.int32), filled > 0
 
     def search(self, texts: pa.Array) -> Matches:
-        """All copies of passages in the texts. One that lies in two bands is listed twice."""
+        """Each text and item that share a passage, in order, with the fewest edits of any."""
         codes, offsets = normalized(texts)
         gap = self._tolerance.passage_chars + 2 * self._half_band
         text = np.insert(codes, np.repeat(offsets, gap), _GAP)
-        passage, diagonal = self._candidates(text, gap)
-        item, start = self._passage_item[passage], diagonal + self._passage_start[passage]
-        edits = self._align(text, passage, start)
-        row = np.searchsorted(offsets + gap * np.arange(len(offsets)), start, "right") - 1
-        good = edits <= self._tolerance.edits(self._length[item])
-        return Matches(row[good], item[good], passage[good], edits[good])
-
-    def _candidates(self, text: np.ndarray, overlap: int) -> np.ndarray:
-        """Each passage and the first diagonal of a band in which it reaches the lemma's bound.
-
+        row_starts = offsets + gap * np.arange(len(offsets))
+        found = [np.empty((3, 0), np.int64)]
+        for item, passage, start in self._candidates(text, gap):
+            edits = self._align(text, passage, self._length[item], start)
+            row = np.searchsorted(row_starts, start, "right") - 1
+            good = edits <= self._tolerance.edits(self._length[item])
+            found.append(_closest(np.stack([row, item, edits])[:, good]))
+        return Matches(*_closest(np.concatenate(found, axis=1)))
+
+    def _candidates(self, text: np.ndarray, overlap: int) -> Iterator[np.ndarray]:
+        """Lots of passages that reach the lemma's bound in a band.
+
+        Each is given by its item, its start among the items, and where the band starts in the text.
         A text with very many hits is taken in overlapping stretches, which bounds the memory.
         """
         slots = (arrays.window_hashes(text, self._tolerance.q) >> self._shift).view(np.int64)
@@ -123,14 +123,14 @@ class QGramIndex:
         first = self._slot_start[slots[at]]
         counts = self._slot_start[slots[at] + 1] - first
         cuts = arrays.run_starts(np.cumsum(counts) // _HITS_AT_ONCE)
-        found = [np.empty((2, 0), np.int64)]
         for low, high in pairwise([*cuts, len(at)]):
             own = slice(low, high + overlap)
             gram = arrays.ranges(first[own], counts[own])
-            found.append(self._full_bands(gram, np.repeat(at[own], counts[own])))
-        return np.concatenate(found, axis=1)
+            full = self._full_windows(gram, np.repeat(at[own], counts[own]))
+            for lot in range(0, full.shape[1], _ALIGNED_AT_ONCE):
+                yield full[:, lot : lot + _ALIGNED_AT_ONCE]
 
-    def _full_bands(self, gram: np.ndarray, at: np.ndarray) -> np.ndarray:
+    def _full_windows(self, gram: np.ndarray, at: np.ndarray) -> np.ndarray:
         place, item, shift = self._place[gram], self._item[gram], len(self._codes)
         half = (at - place + shift) // self._half_band
         # Counting per item in shared counters can only count too many, and rules out most hits.
@@ -138,24 +138,44 @@ class QGramIndex:
         counts = np.bincount(counter, minlength=_COUNTERS)
         beside = np.maximum(counts[counter - 1], counts[(counter + 1) % _COUNTERS])
         likely = np.flatnonzero(counts[counter] + beside >= self._needed[item])
-        place, half = place[likely], half[likely]
-
-        ends = self._passage_start + self._length[self._passage_item]
-        first = np.searchsorted(ends, place + self._tolerance.q)
-        holding = np.maximum(np.searchsorted(self._passage_start, place, "right") - first, 0)
-        cells = arrays.ranges(first, holding) << 32 | np.repeat(half, holding)
-        bands, shared = np.unique(np.concatenate([cells, cells - 1]), return_counts=True)
-        bands = bands[shared >= self._needed[self._passage_item[bands >> 32]]]
-        return np.stack([bands >> 32, (bands & 2**32 - 1) * self._half_band - shift])
 
-    def _align(self, text: np.ndarray, passage: np.ndarray, start: np.ndarray) -> np.ndarray:
+        # A hit lies in two bands. Its cells are sorted by band, and within that by place.
+        cells = half[likely] << 32 | place[likely]
+        cells = np.concatenate([cells, cells - 2**32])
+        cells, source = np.unique(cells, return_index=True)
+        item, band = np.tile(item[likely], 2)[source], cells >> 32 << 32
+
+        # The windows from low to high hold a hit and enough of those that follow it.
+        closing = np.arange(len(cells)) + self._needed[item] - 1
+        low = cells.take(closing, mode="clip") + self._tolerance.q - self._length[item]
+        low = np.maximum(low, band + self._first_start[item])
+        high = np.minimum(cells, band + self._last_start[item])
+        full = (closing < len(cells)) & (low <= high)
+        item, low, high = item[full], low[full], high[full]
+        low[1:] = np.maximum(low[1:], high[:-1] + 1)
+
+        band, passage = np.divmod(arrays.ranges(low, high - low + 1), 2**32)
+        start = passage + band * self._half_band - shift
+        return np.stack([np.repeat(item, high - low + 1), passage, start])
+
+    def _align(
+        self, text: np.ndarray, passage: np.ndarray, length: np.ndarray, start: np.ndarray
+    ) -> np.ndarray:
         """The edit distance of each passage to the text, in the band that begins at ``start``."""
-        length = self._length[self._passage_item[passage]]
-        steps = np.arange(2 * self._half_band)[:, None]
-        cost = np.zeros((len(steps), len(passage)), np.int64)
-        for done in range(length.max(initial=0)):
-            wanted = self._codes.take(self._passage_start[passage] + done, mode="clip")
-            row = cost + (text.take(start + done + steps, mode="clip") != wanted)
+        width = 2 * self._half_band
+        seen = text.take(start + np.arange(length.max() + width)[:, None], mode="clip")
+        cost = np.zeros((width, len(passage)), np.int32)
+        for done in range(length.max()):
+            wanted = self._codes.take(passage + done, mode="clip")
+            row = cost + (seen[done : done + width] != wanted)
             row[:-1] = np.minimum(row[:-1], cost[1:] + 1)
-            cost = np.where(done < length, np.minimum.accumulate(row - steps) + steps, cost)
+            for above, below in pairwise(row):
+                np.minimum(below, above + 1, out=below)
+            cost = np.where(done < length, row, cost)
         return cost.min(axis=0)
+
+
+def _closest(matches: np.ndarray) -> np.ndarray:
+    """Of columns of row, item and edits, the one with the fewest edits for each row and item."""
+    matches = matches[:, np.lexsort(matches[::-1])]
+    return matches[:, arrays.run_starts(matches[0] << 32 | matches[1])]

@@ -26,7 +26,7 @@ def damaged(text, edits, random):
 def test_the_filter_loses_no_match_within_the_budget(monkeypatch, hits_at_once):
     monkeypatch.setattr(qgram_filter, "_HITS_AT_ONCE", hits_at_once)
     random = Random(hits_at_once)
-    tolerance = Tolerance(passage_chars=30, stride=10, edit_share=0.12, q=5, min_chars=12)
+    tolerance = Tolerance(passage_chars=30, edit_share=0.12, q=5, min_chars=12)
 
     def noise(size):
         return "".join(random.choices("abcd", k=size))
@@ -38,7 +38,7 @@ def test_the_filter_loses_no_match_within_the_budget(monkeypatch, hits_at_once):
     ]
     expected = {}
     for number, item in enumerate(items):
-        for start in {*range(0, len(item) - 30, 10), max(len(item) - 30, 0)}:
+        for start in range(max(len(item) - 30, 0) + 1):
             passage = item[start : start + 30]
             for row, text in enumerate(texts):
                 if (edits := fewest_edits(passage, text)) <= tolerance.edits(len(passage)):
@@ -49,6 +49,42 @@ def test_the_filter_loses_no_match_within_the_budget(monkeypatch, hits_at_once):
     assert 50 < len(expected) < len(texts)
 
 
+@pytest.mark.parametrize("hits_at_once", [2**19, 50])
+def test_partial_quotes_match_brute_force_over_all_starts(monkeypatch, hits_at_once):
+    monkeypatch.setattr(qgram_filter, "_HITS_AT_ONCE", hits_at_once)
+    random = Random(hits_at_once)
+    tolerance = Tolerance(passage_chars=30, edit_share=0.12, q=5, min_chars=12)
+    items = ["".join(random.choices("abcd", k=size)) for size in (70, 55)] + ["abc" * 15]
+    # Some excerpts run from one item into the next, which no passage may do.
+    excerpts = ["".join(items)[start : start + 31] for start in range(0, 140, 2)]
+    texts = [damaged(excerpt, random.randint(0, 4), random) for excerpt in excerpts]
+    expected = []
+    for row, text in enumerate(texts):
+        for number, item in enumerate(items):
+            edits = min(fewest_edits(item[at : at + 30], text) for at in range(len(item) - 29))
+            if edits <= tolerance.edits(30):
+                expected.append((row, number, edits))
+    matches = QGramIndex(pa.array(items), tolerance).search(pa.array(texts))
+    assert list(zip(matches.row, matches.item, matches.edits, strict=True)) == expected
+    assert 20 < len(expected) < len(texts)
+
+
+def test_a_quote_is_found_wherever_it_begins_in_the_item(corpus, table):
+    item = "".join(Random(0).choices("abcdefghijklmnop", k=200))
+
+    def quote(start, edits):
+        """80 characters of the item, with made-up errors that each spoil nine q-grams."""
+        spoilt = range(8, 9 * edits, 9)
+        return "".join("_" if at in spoilt else item[start + at] for at in range(80))
+
+    cases = [(start, edits) for start in range(121) for edits in (0, 6, 7)]
+    docs, benchmark = corpus([quote(*case) for case in cases]), table([(1, item)], BENCHMARK)
+    expected = [(row, edits if edits <= 6 else None) for row, (_, edits) in enumerate(cases)]
+    assert bag(find_contamination(docs, benchmark).select("doc_id", "edits")) == bag(expected)
+    clean = [(row,) for row, edits in expected if edits is None]
+    assert bag(drop_contaminated(docs, benchmark).select("doc_id")) == bag(clean)
+
+
 @pytest.mark.parametrize("block_chars", [10**6, 300])
 def test_whole_partial_and_changed_quotes_are_found(corpus, table, block_chars):
     items = [prose(f"item {n}", 40) for n in range(3)]
