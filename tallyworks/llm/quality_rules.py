@@ -30,7 +30,9 @@ class Rule:
     """A limit on the ratio of two measures, from above or from ``both_sides``.
 
     ``least_spread`` stands in for a smaller distance between the quartiles, which is zero where
-    most documents score alike.
+    most documents score alike. One name or address moves the ratio of a short text far, so the
+    limits of a text widen by ``leeway`` divided by its words. With ``log_scale``, for a ratio that
+    is never zero, all of this applies to its logarithm, which keeps the lower limit above zero.
     """
 
     name: str
@@ -38,17 +40,24 @@ class Rule:
     per: str
     least_spread: float
     both_sides: bool = False
+    leeway: float = 0.0
+    log_scale: bool = False
 
     def value(self) -> Column:
         """The ratio; null for a document without words."""
         return F.try_divide(self.count, self.per)
 
+    def scaled(self, ratio: Column) -> Column:
+        """A ratio on the scale of the rule's limits."""
+        return F.log(ratio) if self.log_scale else ratio
+
 
 RULES = (
     Rule("symbols", "n_symbols", "n_words", 0.03),
-    Rule("capitals", "n_capitals", "word_chars", 0.06),
+    Rule("capitals", "n_capitals", "word_chars", 0.003, leeway=4.0),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", 0.1),
-    Rule("word_length", "word_chars", "n_words", 1.0, both_sides=True),
+    # The least spread is one bin of the sketch, which cannot tell closer quartiles apart.
+    Rule("word_length", "word_chars", "n_words", 0.02, both_sides=True, leeway=6.0, log_scale=True),
 )
 
 
@@ -60,7 +69,8 @@ def judge_quality(
     The base rules reject a text of under 10 words, or with over 20% of them in repeated windows.
     All other documents set the thresholds, ``reach`` times the distance between the quartiles
     beyond them. A group of under ``min_group`` such documents uses the merged sketch of its
-    language, and if that is too small as well, that of the corpus.
+    language, and if that is too small as well, that of the corpus. Other languages are only a
+    rough guide, so in that case every text gets the leeway of one of 10 words.
 
     Null and empty texts have no words and fail the base rules. Null is a language or source like
     any other. A value on a threshold passes. Repeated rows each count and each get a verdict.
@@ -72,8 +82,11 @@ def judge_quality(
     joined = look_up(measures.select("*", group), limits.select(group, "limits"), "group", "left")
 
     def fails(rule: Rule) -> Column:
-        limit, value = F.col("limits")[rule.name], rule.value()
-        return (value > limit["high"]) | (F.lit(rule.both_sides) & (value < limit["low"]))
+        limit, value = F.col("limits")[rule.name], rule.scaled(rule.value())
+        words = F.when(limit["borrowed"], MIN_WORDS).otherwise(F.col("n_words"))
+        leeway = rule.leeway / F.greatest(words, F.lit(MIN_WORDS))
+        low, high = limit["low"] - leeway, limit["high"] + leeway
+        return (value > high) | (F.lit(rule.both_sides) & (value < low))
 
     failed = labels_where({rule.name: fails(rule) for rule in rules}).alias("failed_rules")
     kept = ~F.col("base_failed") & (F.size("failed_rules") == 0)
@@ -119,7 +132,10 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 def adaptive_limits(
     measures: DataFrame, rules: Sequence[Rule], reach: float, min_group: int
 ) -> DataFrame:
-    """Per language and source, the map ``limits`` from each rule to its ``low`` and ``high``."""
+    """Per language and source, the map ``limits`` from each rule to its ``low`` and ``high``.
+
+    Both are on the rule's scale and without leeway. ``borrowed`` marks those of the whole corpus.
+    """
     named = [
         F.struct(F.lit(rule.name).alias("rule"), rule.value().alias("value")) for rule in rules
     ]
@@ -136,10 +152,14 @@ def adaptive_limits(
         groups = groups.join(found, F.struct(*by) == F.col("scope"), "left").drop("scope")
 
     quartiles = F.coalesce(*levels)
-    least = F.coalesce(*[F.when(F.col("rule") == rule.name, rule.least_spread) for rule in rules])
-    margin = reach * F.greatest(quartiles["q3"] - quartiles["q1"], least)
-    low, high = quartiles["q1"] - margin, quartiles["q3"] + margin
-    limit = F.struct(low.alias("low"), high.alias("high"))
+    borrowed = F.coalesce("own", "language").isNull().alias("borrowed")
+
+    def limit_of(rule: Rule) -> Column:
+        q1, q3 = rule.scaled(quartiles["q1"]), rule.scaled(quartiles["q3"])
+        margin = reach * F.greatest(q3 - q1, F.lit(rule.least_spread))
+        return F.struct((q1 - margin).alias("low"), (q3 + margin).alias("high"), borrowed)
+
+    limit = F.coalesce(*[F.when(F.col("rule") == rule.name, limit_of(rule)) for rule in rules])
     by_rule = F.map_from_entries(F.collect_list(F.struct("rule", limit)))
     return groups.groupBy(*GROUP).agg(by_rule.alias("limits"))
 

@@ -56,6 +56,45 @@ def test_thresholds_follow_the_group_and_fall_back_for_small_ones(table):
     }
 
 
+def rejections(table, rows):
+    verdicts = judge_quality(table(rows, DOCUMENTS), min_group=30)
+    return dict(verdicts.where("NOT kept").select("doc_id", "failed_rules").collect())
+
+
+def test_letter_spaced_text_fails_the_lower_word_length_limit(table):
+    def spaced(letters):
+        # Made-up junk: a blank after every letter.
+        return " ".join(Random(letters).choices("abcdefghijklmnopqrstuvwxyz", k=letters))
+
+    rows = [document(n, prose(n, 200)) for n in range(40)]
+    rows += [document(100, spaced(10)), document(101, spaced(300))]
+    assert rejections(table, rows) == {100: ["word_length"], 101: ["word_length"]}
+
+
+def test_the_spread_of_a_group_sets_its_limits(table):
+    def text(seed, capitalised, lengthened):
+        words = prose(seed, 1000).split()
+        words[:capitalised] = [word.capitalize() for word in words[:capitalised]]
+        words[:lengthened] = [word + "ssssss" for word in words[:lengthened]]
+        return " ".join(words)
+
+    rows = [document(n, text(n, 100, 200), source="even") for n in range(40)]
+    rows += [document(40 + n, text(n, 5 * n, 10 * n), source="varied") for n in range(40)]
+    for first, source in [(100, "even"), (200, "varied")]:
+        rows += [document(first, text(0, 450, 200), source=source)]
+        rows += [document(first + 1, text(0, 100, 750), source=source)]
+    assert rejections(table, rows) == {100: ["capitals"], 101: ["word_length"]}
+
+
+def test_short_texts_and_rare_languages_get_leeway(table):
+    rows = [document(n, prose(n, 1000)) for n in range(40)]
+    rows += [document(100, prose(0, 7) + " Licensed under CC BY-NC 4.0.")]
+    rows += [document(101, prose(1, 10) + " " + "x" * 40)]
+    longer_words = prose(2, 1000).replace(" ", "nen ")
+    rows += [document(102, longer_words, lang="xx"), document(103, longer_words)]
+    assert rejections(table, rows) == {103: ["word_length"]}
+
+
 def test_odd_rows(odd_docs):
     expected = [(row[0], *text_measures(row[1])) for row in odd_documents()]
     assert bag(judge_quality(odd_docs).select("doc_id", *COUNTS)) == bag(expected)
