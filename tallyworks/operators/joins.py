@@ -9,7 +9,15 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructType,
+    VariantType,
+)
 
 from tallyworks.functions.columns import any_of
 from tallyworks.sources.tables import inline_table
@@ -125,7 +133,7 @@ def spread_join(
     """An inner or left join in which the ``hot`` keys are salted.
 
     On one side their rows are dealt out into pieces, and on the other copied to each piece. The
-    result is that of the plain join for any choice of ``hot``.
+    result is that of the plain join for any choice of ``hot``, and for columns of any type.
     """
     if how != "inner" and (how != "left" or any(pieces > 1 for _, pieces in hot.values())):
         raise ValueError(f"copied rows would show in this {how} join")
@@ -135,8 +143,9 @@ def spread_join(
     plan = inline_table(left.sparkSession, [(value, *cut) for value, cut in hot.items()], schema)
 
     def salted(df: DataFrame, own_pieces: str, other_pieces: str) -> DataFrame:
+        hashable = [field.name for field in df.schema if _can_hash(field.dataType)]
         # The partition number also parts identical rows, and stays the same in a retried task.
-        piece = F.pmod(F.hash(*df.columns, "_partition"), own_pieces)
+        piece = F.pmod(F.hash(*hashable, "_partition"), own_pieces)
         return (
             df.withColumn("_partition", F.spark_partition_id())
             .join(F.broadcast(plan), F.col(key).eqNullSafe(F.col("_hot")), "left")
@@ -150,6 +159,15 @@ def spread_join(
     return left.join(right, [key, "_salt"], how).drop("_salt")
 
 
+def _can_hash(kind: DataType) -> bool:
+    """Spark refuses to hash a map or a variant, however deeply it is nested."""
+    if isinstance(kind, StructType):
+        return all(_can_hash(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _can_hash(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)
+
+
 def _fit_to_broadcast(df: DataFrame, key: str) -> Column:
     """An aggregate: whether the table's keys are few and short enough."""
     return _within_limits(*_extent(df, key))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 import corpus_pipeline
 from tallyworks.llm import queries
 from tallyworks.llm.corpus import SCHEMAS, read_documents
+from tallyworks.operators import joins
 from tallyworks.registry import expected_sql
 from tallyworks.sources.tables import table_path
 from tests.llm.corpora import DOCUMENTS, document, edited, prose
@@ -36,6 +37,13 @@ def test_every_decision_reaches_the_shards(spark, folder):
     assert result.select("shard", "slot").distinct().count() == 60
 
 
+def test_the_joins_of_a_large_corpus_give_the_same_shards(spark, folder, monkeypatch):
+    expected = bag(corpus_pipeline.run(spark, folder))
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 0)
+    assert bag(corpus_pipeline.run(spark, folder)) == expected
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_empty_tables(spark, folder, odd_docs, no_docs, name, stage):
     assert stage(spark, no_docs, folder).isEmpty()

@@ -80,6 +80,18 @@ def test_hot_keys_are_found_and_spread(shuffling, monkeypatch):
     assert max(sizes) < sum(sizes) / 7
 
 
+@pytest.mark.parametrize(
+    "payload", ["map('n', id)", "array(struct(map('n', id) AS inner))", "parse_json(string(id))"]
+)
+def test_a_spread_join_carries_columns_that_cannot_be_hashed(shuffling, payload):
+    left = skewed(shuffling, 3000).selectExpr("*", f"{payload} AS own")
+    right = shuffling.range(5).selectExpr("id AS key", f"{payload} AS found")
+    joined = joins.spread_join(left, right, "key", {0: (32, 1), None: (32, 1)}, "left")
+    spelt = F.to_json(F.struct("id", "key", "own", "found"))
+    assert bag(joined.select(spelt)) == bag(left.join(right, "key", "left").select(spelt))
+    assert max(partition_sizes(joined)) < 500
+
+
 def test_the_larger_side_of_each_key_is_cut_and_the_smaller_copied(shuffling, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
     rows = [("fan_in", 3000, 2), ("fan_out", 2, 3000), ("dead_end", 2000, 0), ("small", 9, 9)]
