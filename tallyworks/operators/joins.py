@@ -35,6 +35,8 @@ _SAMPLED_ROWS_PER_HOT_KEY = 200
 _PIECES_AT_THRESHOLD = 4
 # Keys this close to the median share its range.
 _NEAR_KEYS = 1024
+# Whole numbers that differ only in so many last bits form a block.
+_BLOCK_BITS = 10
 
 
 def semi_join(df: DataFrame, members: DataFrame, key: str) -> DataFrame:
@@ -74,11 +76,12 @@ def key_filter(keys: DataFrame, *, exact: bool = True) -> Callable[[DataFrame],
     numbers get a range for each order of magnitude of their distance from the median, so a stray
     id does not drag in everything between itself and the others. The rest is matched by broadcast
     if the keys are few, and otherwise by shuffle; here null does match null. A caller about to
-    shuffle the rows anyway can do without ``exact``, and then gets the whole ranges.
+    shuffle the rows anyway can do without ``exact``. It then gets the whole ranges, or just the
+    blocks of whole numbers that hold a key if those are few enough to broadcast.
     """
     ((name, kind),) = keys.dtypes
     key, band = F.col(name), F.isnull(name)
-    if isinstance(keys.schema[name].dataType, IntegralType):
+    if whole_numbers := isinstance(keys.schema[name].dataType, IntegralType):
         distance = key.cast("double") - (keys.agg(F.percentile_approx(key, 0.5)).first()[0] or 0)
         band = F.signum(distance) * F.floor(F.log2(F.abs(distance) / _NEAR_KEYS + 1))
     # The ends are fetched as text, which keeps Python's time zone away from them.
@@ -90,12 +93,17 @@ def key_filter(keys: DataFrame, *, exact: bool = True) -> Callable[[DataFrame],
         for _, low, high, *_ in bands
     )
     few = _within_limits(sum(each.rows for each in bands), sum(each.bytes for each in bands))
+    matched = key
+    if whole_numbers and not (few or exact):
+        matched = F.shiftright(key, _BLOCK_BITS)
+        few = keys.agg(F.approx_count_distinct(matched)).first()[0] <= BROADCAST_KEYS
+        wanted = keys.select(matched).distinct()
     wanted = (F.broadcast(wanted) if few else wanted).toDF("_wanted")
 
     def narrow(stored: DataFrame) -> DataFrame:
         in_range = stored.where(covered)
         if few or exact:
-            return in_range.join(wanted, key.eqNullSafe(F.col("_wanted")), "left_semi")
+            return in_range.join(wanted, matched.eqNullSafe(F.col("_wanted")), "left_semi")
         return in_range
 
     return narrow

@@ -2,14 +2,18 @@
 
 One row is stored per transaction and arrival time, also if it repeats the state before it: a
 delivery that comes out of order may fall between the two and turn the repeat into a change. Only
-the rows that open a version have a ``version``.
+the rows that open a version have a ``version``. A row that takes the place of a stored one is
+marked ``replaces``, so that a reader need not compare all the others.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators.records import keep_latest, unseen_records
-from tallyworks.operators.windows import with_predecessor
+from tallyworks.functions.columns import all_of
+from tallyworks.operators import joins
+from tallyworks.operators.windows import running_sum, top_per_group, with_predecessor
 from tallyworks.plans.transactions.scoring import RECORD
 from tallyworks.plans.transactions.versions import TIE_BREAK
 from tallyworks.sinks.keyed import KeyedTable
@@ -18,7 +22,12 @@ from tallyworks.sources.tables import SCHEMAS, read_transactions
 
 ID, *FIELDS = RECORD
 KEYS = [ID, "ingested_at"]
-HISTORY_SCHEMA = f"{SCHEMAS['raw_transactions']}, version bigint, valid_to timestamp_ntz"
+HISTORY_SCHEMA = (
+    f"{SCHEMAS['raw_transactions']}, version bigint, valid_to timestamp_ntz, replaces boolean"
+)
+ROWS_PER_TASK = 1_000_000
+# The keys of at most this many replaced rows take some tens of MB as a broadcast.
+BROADCAST_REPLACEMENTS = 500_000
 
 
 class TransactionHistory:
@@ -28,15 +37,36 @@ class TransactionHistory:
         self._table = KeyedTable(spark, path, HISTORY_SCHEMA, KEYS)
 
     def merge(self, delivery: DataFrame) -> None:
-        """Take in a delivery, in any order. Only changed rows are written, so none on a replay."""
-        stored = materialize(self._table.read(matching=delivery.select(ID)), "known-states")
-        both = delivery.unionByName(stored.select(*delivery.columns))
-        states = materialize(keep_latest(both, KEYS, "ingested_at", TIE_BREAK), "states")
-        self._table.upsert(unseen_records(number_versions(states).select(*stored.columns), stored))
+        """Take in a delivery, in any order. Only changed rows are written, so none on a replay.
+
+        The delivered and the stored rows of a transaction meet in one shuffle. Only a transaction
+        with too many rows for one task takes further steps, which spread it over several.
+        """
+        stored = self._table.read_versions(delivery.select(ID), commit_as="_commit")
+        rows = (
+            stored.drop("replaces")
+            .withColumnsRenamed({"version": "_stored_version", "valid_to": "_stored_valid_to"})
+            .unionByName(delivery.select(*KEYS, *FIELDS), allowMissingColumns=True)
+        )
+        count = rows.count()
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(count / ROWS_PER_TASK))
+        hot = list(joins.hot_keys(rows, ID)) if count > joins.HOT_KEY_ROWS else []
+        is_hot = F.when(F.isnull(ID), None in hot).otherwise(F.col(ID).isin(hot).eqNullSafe(True))
+
+        revised = _number_in_place(_choose_states(rows.where(~is_hot).repartition(tasks, ID)))
+        if hot:
+            few = top_per_group(rows.where(is_hot), [*KEYS, "_commit"], _precedence(), 1, "_place")
+            states = materialize(_choose_states(few.drop("_place")), "states")
+            revised = revised.unionByName(number_versions(states))
+        unchanged = F.isnotnull("_commit") & all_of(
+            F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in ("version", "valid_to")
+        )
+        self._table.upsert(revised.where(~unchanged))
 
     def versions(self) -> DataFrame:
         """Every version with the time in which it held; the current one has no ``valid_to``."""
-        opening = self._table.read().where(F.isnotnull("version"))
+        opening = self._current_rows().where(F.isnotnull("version"))
         valid_from = F.col("ingested_at").alias("valid_from")
         return opening.select(ID, "version", *FIELDS, valid_from, "valid_to")
 
@@ -46,6 +76,15 @@ class TransactionHistory:
         ended = (F.col("valid_to") <= then).eqNullSafe(True)
         return self.versions().where((F.col("valid_from") <= then) & ~ended)
 
+    def _current_rows(self) -> DataFrame:
+        rows = self._table.read_versions(commit_as="_commit")
+        # A row that was stored without the mark may have replaced another as well.
+        newer = rows.where("replaces IS NOT FALSE").select(F.struct(*KEYS, "_commit").alias("_new"))
+        if newer.count() <= BROADCAST_REPLACEMENTS:
+            newer = F.broadcast(newer)
+        same_key = all_of(F.col(name).eqNullSafe(F.col("_new")[name]) for name in KEYS)
+        return rows.join(newer, same_key & (F.col("_commit") < F.col("_new._commit")), "left_anti")
+
 
 def number_versions(states: DataFrame) -> DataFrame:
     """Give ``version`` and ``valid_to`` to the states that differ from the one before them.
@@ -82,3 +121,32 @@ def record_transaction_history(
     history = TransactionHistory(spark, output_path(spark, output_dir, "transaction_history"))
     history.merge(read_transactions(spark, data_dir))
     return history.as_of(as_of) if as_of else history.versions()
+
+
+def _precedence() -> list[Column]:
+    """The smallest state first; among equal ones the latest stored, and a delivered one last."""
+    return [*map(F.asc_nulls_last, TIE_BREAK), F.desc_nulls_last("_commit")]
+
+
+def _choose_states(rows: DataFrame) -> DataFrame:
+    """One row per transaction and arrival time, with ``replaces`` if one is stored already.
+
+    A stored state only ever gives way to an equal or smaller one, so a replaced row never wins.
+    """
+    rivals = Window.partitionBy(*KEYS).orderBy(*_precedence())
+    all_rivals = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = rows.withColumns(
+        {"_place": F.row_number().over(rivals), "replaces": F.count("_commit").over(all_rivals) > 0}
+    )
+    return ranked.where(F.col("_place") == 1).drop("_place")
+
+
+def _number_in_place(states: DataFrame) -> DataFrame:
+    """:func:`number_versions` without a shuffle, for states that are partitioned by transaction."""
+    in_turn, state = Window.partitionBy(ID).orderBy("ingested_at"), F.struct(*FIELDS)
+    marked = states.withColumn("_opens", ~state.eqNullSafe(F.lag(state).over(in_turn)))
+    opens = F.col("_opens") & all_of(map(F.isnotnull, KEYS))
+    version = running_sum(F.col("_opens").cast("int"), in_turn)
+    valid_to = F.expr("lead(if(_opens, ingested_at, NULL)) IGNORE NULLS").over(in_turn)
+    periods = {"version": F.when(opens, version), "valid_to": F.when(opens, valid_to)}
+    return marked.withColumns(periods).drop("_opens")

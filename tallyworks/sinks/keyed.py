@@ -77,12 +77,20 @@ class KeyedTable:
         same_key = all_of(F.col(name).eqNullSafe(F.col("_key")[name]) for name in self._keys)
         return full.join(changed, same_key, "left_anti").union(self._newest(changes))
 
-    def read_versions(self, matching: DataFrame) -> DataFrame:
-        """At least the current rows of these keys, without a shuffle.
+    def read_versions(
+        self, matching: DataFrame | None = None, commit_as: str | None = None
+    ) -> DataFrame:
+        """At least the current rows of these keys, or of all, without a shuffle.
 
-        Rows that they replaced, and rows of other keys, may come with them.
+        Rows that they replaced, and all rows of some other keys, may come with them. ``commit_as``
+        names a column for each row's commit number; a key's current row has its highest.
         """
-        return reduce(DataFrame.union, self._parts(self._sizes(None), matching, exact=False))
+        commits = list(self._sizes(None))
+        parts = self._parts(commits, matching, exact=False)
+        if commit_as:
+            numbered = zip(parts, commits or [0], strict=True)
+            parts = [part.withColumn(commit_as, F.lit(commit)) for part, commit in numbered]
+        return reduce(DataFrame.union, parts)
 
     def export(self, path: str) -> DataFrame:
         """Write the current rows as a plain Parquet table, for readers without this library."""

@@ -1,12 +1,20 @@
 """The transaction history under deliveries in any order."""
 
+from datetime import datetime
+from random import Random
+
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from tallyworks.operators import joins
 from tallyworks.plans.transactions.history import TransactionHistory, record_transaction_history
 from tallyworks.plans.transactions.scoring import RECORD
 from tallyworks.plans.transactions.versions import latest_versions
 from tallyworks.registry import expected_sql
+from tallyworks.sinks.keyed import KeyedTable
 from tallyworks.sources.tables import SCHEMAS, read_transactions
-from tests.awkward_data import ARRIVALS
-from tests.support import assert_matches_sql, bag, data_files
+from tests.awkward_data import ARRIVALS, write_folder
+from tests.support import assert_matches_sql, bag, data_files, physical_plan
 
 
 def test_order_and_replays_do_not_show_and_any_moment_can_be_read(spark, awkward_dir, tmp_path):
@@ -34,3 +42,61 @@ def test_a_late_state_turns_a_repeat_into_a_version(spark, table, tmp_path):
     assert bag(history.versions().select("version", "status", "valid_to")) == bag(
         [(1, "pending", ARRIVALS[1]), (2, "failed", ARRIVALS[2]), (3, "pending", None)]
     )
+
+
+def test_a_merge_shuffles_and_writes_once_and_reading_shuffles_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    write, plans = DataFrameWriter.parquet, []
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    history = TransactionHistory(spark, str(tmp_path))
+    for part in (0, 1, 0):
+        history.merge(read_transactions(spark, awkward_dir).where(f"hash(amount) & 1 = {part}"))
+    assert len(plans) == 3
+    for plan in plans:
+        assert plan.partition("BroadcastExchange")[0].count("Exchange") == 1
+    assert "Exchange hashpartitioning" not in physical_plan(history.versions())
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_rival_states_and_long_histories_match_the_sql(spark, table, tmp_path, monkeypatch, large):
+    if large:
+        monkeypatch.setattr(joins, "HOT_KEY_ROWS", 40)
+        monkeypatch.setattr("tallyworks.plans.transactions.history.BROADCAST_REPLACEMENTS", 0)
+    random = Random(0)
+
+    def state(transaction):
+        amount, status = random.choice([None, 5.0, float("nan")]), random.choice([None, "failed"])
+        arrival = datetime(2026, 1, random.randint(1, 6 if transaction else 30))
+        return (transaction, None, amount, status, None, None, arrival)
+
+    rows = [state(random.choice([0, random.randint(1, 25)])) for _ in range(360)]
+    history = TransactionHistory(spark, f"{tmp_path}/history")
+    for part in (0, 1, 2):
+        history.merge(table(rows[part::3], SCHEMAS["raw_transactions"]))
+    written = sum(data_files(tmp_path).values())
+    history.merge(table(rows, SCHEMAS["raw_transactions"]))
+    assert sum(data_files(tmp_path).values()) == written
+    folder = write_folder(tmp_path, {"raw_transactions": rows})
+    assert_matches_sql(history.versions(), folder, expected_sql(record_transaction_history))
+
+
+def test_a_history_stored_without_marks_is_read_and_continued(spark, table, tmp_path):
+    def state(status, at):
+        return (1, None, 5.0, status, None, None, ARRIVALS[at])
+
+    schema = f"{SCHEMAS['raw_transactions']}, version bigint, valid_to timestamp_ntz"
+    unmarked = KeyedTable(spark, str(tmp_path), schema, ["transaction_id", "ingested_at"])
+    unmarked.upsert(table([(*state("pending", 0), 1, None)], schema))
+    closed = [(*state("pending", 0), 1, ARRIVALS[1]), (*state("failed", 1), 2, None)]
+    unmarked.upsert(table(closed, schema))
+    history = TransactionHistory(spark, str(tmp_path))
+    history.merge(table([state("completed", 2)], SCHEMAS["raw_transactions"]))
+    assert bag(history.versions().select("version", "status", "valid_to")) == bag(
+        [(1, "pending", ARRIVALS[1]), (2, "failed", ARRIVALS[2]), (3, "completed", None)]
+    )

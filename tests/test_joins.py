@@ -131,6 +131,15 @@ def test_a_key_filter_broadcasts_only_within_both_limits(shuffling, monkeypatch,
     assert stored.transform(joins.key_filter(keys.limit(0))).isEmpty()
 
 
+def test_a_rough_filter_of_many_keys_leaves_out_the_gaps_between_them(shuffling, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 200)
+    stored = shuffling.range(-200_000, 200_000).selectExpr("nullif(id, 1) AS id")
+    keys = stored.where("id IS NULL OR pmod(id, 10000) < 10")
+    roughly = stored.transform(joins.key_filter(keys, exact=False))
+    assert not bag(keys) - bag(roughly)
+    assert roughly.count() < 45_000
+
+
 def test_a_key_filter_hands_its_range_to_the_scan(shuffling, tmp_path):
     shuffling.conf.set("spark.sql.maxMetadataStringLength", "1000")
     stored = write_table(shuffling.range(100), str(tmp_path))
