@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tallyworks.functions.columns import labels_where, let
 from tallyworks.llm import quantile_sketch
 from tallyworks.llm.corpus import KEY, WORD, key_columns, keyed_rows, whole_text
-from tallyworks.llm.steps import look_up, store
+from tallyworks.llm.steps import store
+from tallyworks.operators.joins import attach
 from tallyworks.operators.projection import with_column_once
 
 GROUP = ("lang", "source")
@@ -23,6 +24,8 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 SYMBOL = "[#*$%&|<>]"
+# About what the name and the limits of one rule take in a row.
+_BYTES_PER_RULE = 80
 
 
 @dataclass(frozen=True)
@@ -79,7 +82,8 @@ def judge_quality(
     measures = store(measure_texts(docs), "text-measures")
     limits = store(adaptive_limits(measures, rules, reach, min_group), "quality-limits")
     group = F.to_json(F.struct(*GROUP)).alias("group")
-    joined = look_up(measures.select("*", group), limits.select(group, "limits"), "group", "left")
+    rows, per_group = measures.select("*", group), limits.select(group, "limits")
+    joined = attach(rows, per_group, "group", row_bytes=_BYTES_PER_RULE * len(rules))
 
     def fails(rule: Rule) -> Column:
         limit, value = F.col("limits")[rule.name], rule.scaled(rule.value())

@@ -27,7 +27,7 @@ HotKeys = Mapping[Any, tuple[int, int]]
 
 # A member list of at most this many numeric keys takes some tens of MB as a broadcast.
 BROADCAST_KEYS = 2_000_000
-# Keys of text must also stay within this many bytes.
+# Keys of text, and wide rows, must also stay within this many bytes.
 BROADCAST_TEXT_BYTES = 32 * 2**20
 # A key is hot beyond this many rows.
 HOT_KEY_ROWS = 500_000
@@ -52,13 +52,13 @@ def anti_join(df: DataFrame, members: DataFrame, key: str) -> DataFrame:
     return df.join(_distinct_keys(members, key), key, "left_anti")
 
 
-def attach(df: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
-    """Left join to a table with one narrow row per key.
+def attach(df: DataFrame, per_key: DataFrame, key: str, *, row_bytes: int = 0) -> DataFrame:
+    """Left join to a table with one row per key, narrow or of ``row_bytes`` beside the key.
 
     A short table is broadcast, and the rows do not move. A long one is joined by shuffle with
     the hot keys of ``df`` spread out.
     """
-    if per_key.agg(_fit_to_broadcast(per_key, key)).first()[0]:
+    if per_key.agg(_fit_to_broadcast(per_key, key, row_bytes)).first()[0]:
         return df.join(F.broadcast(per_key), key, "left")
     return spread_join(df, per_key, key, hot_keys(df, key), "left")
 
@@ -176,9 +176,10 @@ def _can_hash(kind: DataType) -> bool:
     return not isinstance(kind, MapType | VariantType)
 
 
-def _fit_to_broadcast(df: DataFrame, key: str) -> Column:
-    """An aggregate: whether the table's keys are few and short enough."""
-    return _within_limits(*_extent(df, key))
+def _fit_to_broadcast(df: DataFrame, key: str, row_bytes: int) -> Column:
+    """An aggregate: whether the table's rows are few and short enough."""
+    rows, key_bytes = _extent(df, key)
+    return _within_limits(rows, key_bytes + rows * row_bytes)
 
 
 def _extent(df: DataFrame, key: str) -> tuple[Column, Column]:
