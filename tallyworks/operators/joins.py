transaction_history_job: plan a merge in fewer passes

Symptom: Merging a delivery read it up to nine times and the stored history three times.
Evidence: On 4M transactions the job read 92,049,078 rows in 38 scans and 45 stages; the row count, the search for hot ids and the merge each derived the delivery's ids anew.
Fix: Take the median and the number of id blocks in one pass, store a large delivery's blocks once in the workspace, and count rows by buckets of ids, so hot ids are only searched for when there can be one.
Effect: at 1 GB of input CPU 1063 -> 923 s, shuffle 2.80 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 9.64 -> 6.19 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3979 -> 3677 s, shuffle 17.45 -> 17.46 GB, spill 0.00 -> 0.00 GB, read 61.94 -> 40.81 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 847 -> 847 MB; with hot keys, at 1 GB of input CPU 1019 -> 960 s, shuffle 2.82 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 9.60 -> 6.16 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 from tallyworks.functions.columns import any_of
+from tallyworks.sinks.workspace import materialize
 from tallyworks.sources.tables import inline_table
 
 # For each hot key, the pieces that its left and its right rows are cut into. One of them is 1.
@@ -69,7 +70,9 @@ def flag_members(df: DataFrame, members: DataFrame, key: str, flag: str) -> Data
     return attach(df, marked, key).select(*df.columns, F.isnotnull(flag).alias(flag))
 
 
-def key_filter(keys: DataFrame, *, exact: bool = True) -> Callable[[DataFrame], DataFrame]:
+def key_filter(
+    keys: DataFrame, *, exact: bool = True, reused: bool = False
+) -> Callable[[DataFrame], DataFrame]:
     """A step that narrows a stored table to the values of the one-column table ``keys``.
 
     Ranges that cover the keys reach the scan, which skips the files and pages outside them. Whole
@@ -78,26 +81,33 @@ def key_filter(keys: DataFrame, *, exact: bool = True) -> Callable[[DataFrame],
     if the keys are few, and otherwise by shuffle; here null does match null. A caller about to
     shuffle the rows anyway can do without ``exact``. It then gets the whole ranges, or just the
     blocks of whole numbers that hold a key if those are few enough to broadcast.
+
+    If the result is ``reused`` in several actions, those blocks are stored in the workspace, so
+    that neither the ranges nor any of the actions read ``keys`` again.
     """
     ((name, kind),) = keys.dtypes
-    key, band = F.col(name), F.isnull(name)
-    if whole_numbers := isinstance(keys.schema[name].dataType, IntegralType):
-        distance = key.cast("double") - (keys.agg(F.percentile_approx(key, 0.5)).first()[0] or 0)
+    key, band, by_block = F.col(name), F.isnull(name), False
+    if isinstance(keys.schema[name].dataType, IntegralType):
+        choice = F.lit(False) if exact else _only_blocks_fit(key)
+        median, by_block = keys.agg(F.percentile_approx(key, 0.5), choice).first()
+        distance = key.cast("double") - (median or 0)
         band = F.signum(distance) * F.floor(F.log2(F.abs(distance) / _NEAR_KEYS + 1))
+    matched, last = (_block(key) if by_block else key), key
+    if by_block and reused:
+        blocks = keys.groupBy(matched.alias("_block"))
+        keys = materialize(blocks.agg(F.min(key).alias(name), F.max(key).alias("_last")), "blocks")
+        wanted, last = keys.select("_block"), F.col("_last")
+    else:
+        wanted = keys.select(matched).distinct()
     # The ends are fetched as text, which keeps Python's time zone away from them.
-    ends = [end(key).cast("string") for end in (F.min, F.max)]
-    wanted = keys.distinct()
+    ends = [end.cast("string") for end in (F.min(key), F.max(last))]
     bands = (wanted if exact else keys).groupBy(band).agg(*ends, *_extent(keys, name)).collect()
     covered = any_of(
         key.isNull() if low is None else key.between(F.lit(low).cast(kind), F.lit(high).cast(kind))
         for _, low, high, *_ in bands
     )
-    few = _within_limits(sum(each.rows for each in bands), sum(each.bytes for each in bands))
-    matched = key
-    if whole_numbers and not (few or exact):
-        matched = F.shiftright(key, _BLOCK_BITS)
-        few = keys.agg(F.approx_count_distinct(matched)).first()[0] <= BROADCAST_KEYS
-        wanted = keys.select(matched).distinct()
+    rows, text_bytes = sum(each.rows for each in bands), sum(each.bytes for each in bands)
+    few = by_block or _within_limits(rows, text_bytes)
     wanted = (F.broadcast(wanted) if few else wanted).toDF("_wanted")
 
     def narrow(stored: DataFrame) -> DataFrame:
@@ -176,6 +186,16 @@ def _can_hash(kind: DataType) -> bool:
     return not isinstance(kind, MapType | VariantType)
 
 
+def _block(key: Column) -> Column:
+    return F.shiftright(key, _BLOCK_BITS)
+
+
+def _only_blocks_fit(key: Column) -> Column:
+    """An aggregate: whether whole numbers are too many to broadcast, but their blocks are not."""
+    blocks = F.approx_count_distinct(_block(key))
+    return (F.count("*") > BROADCAST_KEYS) & (blocks <= BROADCAST_KEYS)
+
+
 def _fit_to_broadcast(df: DataFrame, key: str, row_bytes: int) -> Column:
     """An aggregate: whether the table's rows are few and short enough."""
     rows, key_bytes = _extent(df, key)

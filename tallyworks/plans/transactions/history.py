@@ -26,6 +26,8 @@ HISTORY_SCHEMA = (
     f"{SCHEMAS['raw_transactions']}, version bigint, valid_to timestamp_ntz, replaces boolean"
 )
 ROWS_PER_TASK = 1_000_000
+# Rows are counted in so many buckets of ids. If no bucket is large, no transaction is.
+COUNTED_BUCKETS = 4096
 # The keys of at most this many replaced rows take some tens of MB as a broadcast.
 BROADCAST_REPLACEMENTS = 500_000
 
@@ -42,16 +44,16 @@ class TransactionHistory:
         The delivered and the stored rows of a transaction meet in one shuffle. Only a transaction
         with too many rows for one task takes further steps, which spread it over several.
         """
-        stored = self._table.read_versions(delivery.select(ID), commit_as="_commit")
+        stored = self._table.read_versions(delivery.select(ID), commit_as="_commit", reused=True)
         rows = (
             stored.drop("replaces")
             .withColumnsRenamed({"version": "_stored_version", "valid_to": "_stored_valid_to"})
             .unionByName(delivery.select(*KEYS, *FIELDS), allowMissingColumns=True)
         )
-        count = rows.count()
+        count, most_per_id = _count_rows(rows)
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = max(cores, math.ceil(count / ROWS_PER_TASK))
-        hot = list(joins.hot_keys(rows, ID)) if count > joins.HOT_KEY_ROWS else []
+        hot = list(joins.hot_keys(rows, ID)) if most_per_id > joins.HOT_KEY_ROWS else []
         is_hot = F.when(F.isnull(ID), None in hot).otherwise(F.col(ID).isin(hot).eqNullSafe(True))
 
         revised = _number_in_place(_choose_states(rows.where(~is_hot).repartition(tasks, ID)))
@@ -123,6 +125,13 @@ def record_transaction_history(
     return history.as_of(as_of) if as_of else history.versions()
 
 
+def _count_rows(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and a bound on those of any one transaction, from one scan."""
+    buckets = rows.groupBy(F.pmod(F.hash(ID), F.lit(COUNTED_BUCKETS))).count()
+    sizes = [size for _, size in buckets.collect()]
+    return sum(sizes), max(sizes, default=0)
+
+
 def _precedence() -> list[Column]:
     """The smallest state first; among equal ones the latest stored, and a delivered one last."""
     return [*map(F.asc_nulls_last, TIE_BREAK), F.desc_nulls_last("_commit")]

@@ -78,15 +78,16 @@ class KeyedTable:
         return full.join(changed, same_key, "left_anti").union(self._newest(changes))
 
     def read_versions(
-        self, matching: DataFrame | None = None, commit_as: str | None = None
+        self, matching: DataFrame | None = None, commit_as: str | None = None, reused: bool = False
     ) -> DataFrame:
         """At least the current rows of these keys, or of all, without a shuffle.
 
         Rows that they replaced, and all rows of some other keys, may come with them. ``commit_as``
-        names a column for each row's commit number; a key's current row has its highest.
+        names a column for each row's commit number; a key's current row has its highest. For
+        ``reused``, see :func:`key_filter`.
         """
         commits = list(self._sizes(None))
-        parts = self._parts(commits, matching, exact=False)
+        parts = self._parts(commits, matching, exact=False, reused=reused)
         if commit_as:
             numbered = zip(parts, commits or [0], strict=True)
             parts = [part.withColumn(commit_as, F.lit(commit)) for part, commit in numbered]
@@ -128,13 +129,13 @@ class KeyedTable:
         return dict(json.loads(self._files.read_text(self._marker(end - 1)))) if end else {}
 
     def _parts(
-        self, commits: Collection[int], matching: DataFrame | None = None, exact: bool = True
+        self, commits: Collection[int], matching: DataFrame | None = None, **how: bool
     ) -> list[DataFrame]:
         if not commits:
             return [self._empty]
         reader = self._spark.read.schema(self._empty.schema)
         parts = [reader.parquet(self._folder(commit)) for commit in commits]
-        return parts if matching is None else list(map(key_filter(matching, exact=exact), parts))
+        return parts if matching is None else list(map(key_filter(matching, **how), parts))
 
     def _newest(self, parts: Sequence[DataFrame]) -> DataFrame:
         """Each key's row from the last part that has one."""

@@ -1,6 +1,7 @@
 """Helpers for comparing results."""
 
 import math
+import uuid
 from collections import Counter
 from pathlib import Path
 
@@ -92,3 +93,18 @@ def scanned_rows(df):
 
     df.collect()
     return below(df._jdf.queryExecution().executedPlan())
+
+
+def rows_read(spark, action):
+    """Call ``action``, and count the rows that all of its Spark jobs read from files."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = engine.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)

@@ -12,9 +12,10 @@ from tallyworks.plans.transactions.scoring import RECORD
 from tallyworks.plans.transactions.versions import latest_versions
 from tallyworks.registry import expected_sql
 from tallyworks.sinks.keyed import KeyedTable
+from tallyworks.sinks.writers import write_table
 from tallyworks.sources.tables import SCHEMAS, read_transactions
 from tests.awkward_data import ARRIVALS, write_folder
-from tests.support import assert_matches_sql, bag, data_files, physical_plan
+from tests.support import assert_matches_sql, bag, data_files, physical_plan, rows_read
 
 
 def test_order_and_replays_do_not_show_and_any_moment_can_be_read(spark, awkward_dir, tmp_path):
@@ -63,6 +64,48 @@ def test_a_merge_shuffles_and_writes_once_and_reading_shuffles_nothing(
     assert "Exchange hashpartitioning" not in physical_plan(history.versions())
 
 
+def test_a_large_delivery_is_read_four_times_and_the_history_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 100)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
+    states = spark.range(5000).selectExpr(
+        "id AS transaction_id", "'pending' AS status", "TIMESTAMP_NTZ '2026-01-01' AS ingested_at"
+    )
+    write_table(states, f"{tmp_path}/raw_transactions.parquet")
+    delivery = read_transactions(spark, str(tmp_path))
+    history = TransactionHistory(spark, f"{tmp_path}/history")
+    assert rows_read(spark, lambda: history.merge(delivery)) == 2 * 5000
+    assert rows_read(spark, lambda: history.merge(delivery)) // 5000 == 4 + 2
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_null_keys_repeats_and_empty_deliveries_open_no_version(
+    spark, table, tmp_path, monkeypatch, large
+):
+    if large:
+        monkeypatch.setattr(joins, "BROADCAST_KEYS", 10)
+        monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+    ids = [-(2**63), -1, 0, 1023, 1024, 2**63 - 1]
+
+    def delivery(transactions, status, arrival):
+        rows = [(each, None, None, status, None, None, arrival) for each in transactions]
+        return table(rows, SCHEMAS["raw_transactions"])
+
+    def assert_periods(*periods):
+        versions = history.versions().select("transaction_id", "version", "status", "valid_to")
+        assert bag(versions) == bag((each, *period) for each in ids for period in periods)
+
+    history = TransactionHistory(spark, str(tmp_path))
+    history.merge(delivery([], None, None))
+    history.merge(delivery([*ids, None] * 2, "pending", ARRIVALS[0]))
+    history.merge(delivery(ids * 2 + [None] * 30, None, ARRIVALS[1]))
+    history.merge(delivery([], None, None))
+    assert_periods((1, "pending", ARRIVALS[1]), (2, None, None))
+
+    # A state without an arrival time takes the first number, but is not shown.
+    history.merge(delivery(ids * 2, "failed", None))
+    assert_periods((2, "pending", ARRIVALS[1]), (3, None, None))
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_rival_states_and_long_histories_match_the_sql(spark, table, tmp_path, monkeypatch, large):
     if large:

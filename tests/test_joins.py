@@ -140,6 +140,16 @@ def test_a_rough_filter_of_many_keys_leaves_out_the_gaps_between_them(shuffling,
     assert roughly.count() < 45_000
 
 
+def test_a_reused_filter_keeps_every_key_without_reading_it_again(shuffling, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 200)
+    stored = shuffling.range(-50_000, 50_000).selectExpr("nullif(id, 1) AS id")
+    keys = write_table(stored.where("id IS NULL OR pmod(id, 10000) < 1500"), str(tmp_path))
+    roughly = stored.transform(joins.key_filter(keys, exact=False, reused=True))
+    assert not set(keys.inputFiles()) & set(roughly.inputFiles())
+    assert not bag(keys) - bag(roughly)
+    assert roughly.count() < 30_000
+
+
 def test_a_key_filter_hands_its_range_to_the_scan(shuffling, tmp_path):
     shuffling.conf.set("spark.sql.maxMetadataStringLength", "1000")
     stored = write_table(shuffling.range(100), str(tmp_path))
