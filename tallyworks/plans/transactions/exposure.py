@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.text import KEY_SEPARATOR, UNKNOWN
 from tallyworks.operators.python_rules import BatchRule, RowRule
-from tallyworks.plans.transactions.job import stack_rule_sets, store_reports
+from tallyworks.plans.transactions.job import store_reports
 from tallyworks.plans.transactions.scoring import BASE_SCORING
 from tallyworks.sinks.workspace import output_path
 from tallyworks.sources.tables import read_transactions
@@ -72,24 +72,17 @@ EXPOSURE_BATCH_RULES = (
 )
 
 
-def tier_moves(enriched: DataFrame) -> DataFrame:
-    """Per rule set, the transactions that go from each base tier to each tier of its own."""
-    groups = ["rule_set", "base_tier", "tier"]
+def tier_moves(tiers: DataFrame) -> DataFrame:
+    """Per rule set, the transactions that go from each base tier to each tier of its own.
+
+    ``tiers`` is the table of that name which :func:`store_reports` gives.
+    """
+    labels = BASE_SCORING.tiers.labels
+    keys = F.coalesce(*[F.when(F.col("base_tier") == label, F.col(label)) for label in labels])
     return (
-        enriched.withColumn("base_tier", BASE_SCORING.tier())
-        .groupBy(*groups, "row_key")
-        .agg(
-            F.count("*").alias("txns"),
-            F.count("risk_score").alias("scored"),
-            F.sum("risk_score").alias("score"),
-        )
-        .groupBy(*groups)
-        .agg(
-            F.sum("txns").alias("txns"),
-            F.try_divide(F.sum("score"), F.sum("scored")).alias("avg_risk_score"),
-            F.count("row_key").alias("row_keys"),
-            F.min("row_key").alias("first_key"),
-        )
+        tiers.select("rule_set", "tier", *labels, F.inline("base_tiers"))
+        .withColumn("keys", keys)
+        .select("rule_set", "base_tier", "tier", "txns", "avg_risk_score", "keys.*")
     )
 
 
@@ -102,5 +95,7 @@ def caller_rules_job(
     """
     output = output_path(spark, output_dir, "exposure_reports")
     transactions = read_transactions(spark, data_dir)
-    stored = store_reports(transactions, output, EXPOSURE_ROW_RULES, EXPOSURE_BATCH_RULES)
-    return tier_moves(stack_rule_sets(stored, ["row", "batch"]))
+    stored = store_reports(
+        transactions, output, EXPOSURE_ROW_RULES, EXPOSURE_BATCH_RULES, by_base_tier=True
+    )
+    return tier_moves(stored["tiers"].where(F.col("rule_set").isin("row", "batch")))

@@ -1,22 +1,29 @@
 """The transaction job: three enriched tables, the flagged table and their summary."""
 
 import posixpath
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.python_rules import PythonRule, override_rules
 from tallyworks.plans.inspection import log_input
 from tallyworks.plans.transactions.comparison import BASE
 from tallyworks.plans.transactions.enrichment import enrich, enrich_with_rules, flag_revenue
+from tallyworks.plans.transactions.scoring import BASE_SCORING
 from tallyworks.plans.transactions.tiers import mean_score
 from tallyworks.plans.transactions.user_rules import BATCH_RULES, ROW_RULES
-from tallyworks.sinks.workspace import output_path
+from tallyworks.sinks.workspace import materialize, output_path
 from tallyworks.sinks.writers import write_table, write_tables
 from tallyworks.sources.tables import read_transactions
 
+_TIER = ("rule_set", "tier")
+_SUMMARY = (*_TIER, "txns", "channels", "avg_risk_score", "row_keys")
+_BY_CHANNEL, _BY_KEY, _BY_BASE_TIER = range(3)
+# One key can occur in several base tiers, so each of them has a flag of its own.
+_BASE_TIER_FLAGS = {tier: 1 << level for level, tier in enumerate(BASE_SCORING.tiers.labels)}
+
 
 def transaction_report_job(
     spark: SparkSession,
@@ -41,8 +48,15 @@ def store_reports(
     output: str,
     row_rules: Sequence[PythonRule] = (),
     batch_rules: Sequence[PythonRule] = (),
+    *,
+    by_base_tier: bool = False,
 ) -> dict[str, DataFrame]:
-    """Write the job's five tables below ``output``, from two scans, and return them by name."""
+    """Write the job's five tables below ``output``, from two scans, and return them by name.
+
+    With ``by_base_tier``, the pass that gives the summary also gives ``tiers``, a workspace table.
+    To each row of the summary it adds the list ``base_tiers``, with ``txns`` and ``avg_risk_score``
+    per ``base_tier``, and a column for each base tier with its ``row_keys`` and ``first_key``.
+    """
     log_input("raw_transactions", transactions)
     rule_sets = {
         "row": override_rules(ROW_RULES, row_rules),
@@ -54,7 +68,10 @@ def store_reports(
     base = stored[f"enriched_{BASE}"]
     ruled = {f"enriched_{name}": enrich_with_rules(base, each) for name, each in rule_sets.items()}
     stored |= write_tables(ruled, output)
-    summary = _side_by_side(stack_rule_sets(stored, [BASE, *rule_sets]))
+    tiers = _side_by_side(stack_rule_sets(stored, [BASE, *rule_sets]), by_base_tier)
+    if by_base_tier:
+        tiers = stored["tiers"] = materialize(tiers, "tiers")
+    summary = tiers.select(*_SUMMARY)
     return stored | {"summary": write_table(summary, posixpath.join(output, "summary"))}
 
 
@@ -64,25 +81,52 @@ def stack_rule_sets(stored: Mapping[str, DataFrame], names: Sequence[str]) -> Da
     return reduce(lambda both, table: both.unionByName(table, allowMissingColumns=True), tables)
 
 
-def _side_by_side(enriched: DataFrame) -> DataFrame:
-    """One read gives both distinct counts: each row counts once by channel and once by key."""
-    channel, key = (F.col(name).cast("string") for name in ("channel_norm", "row_key"))
-    values = F.posexplode(F.array(channel, key))
-    by_channel = F.col("kind") == 0
+def _side_by_side(enriched: DataFrame, by_base_tier: bool = False) -> DataFrame:
+    """One read gives both distinct counts: each row counts once by channel and once by key.
+
+    For the figures ``by_base_tier``, it counts a third time by its base tier, and each key notes
+    the base tiers in which it occurs. So they need no shuffle of the keys of their own.
+    """
+    values = [F.col(name).cast("string") for name in ("channel_norm", "row_key")]
+    if by_base_tier:
+        values.append(F.col("base_tier"))
+    by_channel, by_key = F.col("kind") == _BY_CHANNEL, F.col("kind") == _BY_KEY
+    flags = [F.when(F.col("base_tier") == tier, flag) for tier, flag in _BASE_TIER_FLAGS.items()]
     counted = (
-        enriched.select("rule_set", "tier", "risk_score", values.alias("kind", "value"))
-        .withColumn("risk_score", F.when(by_channel, F.col("risk_score").cast("double")))
-        .groupBy("rule_set", "tier", "kind", "value")
+        enriched.withColumn("base_tier", BASE_SCORING.tier())
+        .withColumn("flag", F.coalesce(*flags))
+        .select(*_TIER, "risk_score", "flag", F.posexplode(F.array(values)).alias("kind", "value"))
+        .withColumn("risk_score", F.when(~by_key, F.col("risk_score").cast("double")))
+        .groupBy(*_TIER, "kind", "value")
         .agg(
             F.count("*").alias("rows"),
             F.count("risk_score").alias("count"),
-            F.avg("risk_score").alias("risk_score"),
+            F.try_divide(F.sum("risk_score"), F.count("risk_score")).alias("risk_score"),
+            F.bit_or("flag").alias("flags"),
         )
     )
     present = F.isnotnull("value")
-    return counted.groupBy("rule_set", "tier").agg(
+    return counted.groupBy(*_TIER).agg(
         F.sum(F.when(by_channel, F.col("rows"))).alias("txns"),
         F.count_if(by_channel & present).alias("channels"),
-        mean_score(),
-        F.nullifzero(F.count_if(~by_channel & present)).alias("row_keys"),
+        mean_score(F.when(by_channel, F.col("risk_score"))),
+        F.nullifzero(F.count_if(by_key & present)).alias("row_keys"),
+        *(_base_tier_figures() if by_base_tier else ()),
+    )
+
+
+def _base_tier_figures() -> Iterator[Column]:
+    """Aggregates for a tier: the totals of the base tiers that occur, and the keys of each.
+
+    Beside a collected list, Spark finds the smallest text by hashing instead of sorting all keys.
+    """
+    totals = F.struct(
+        F.col("value").alias("base_tier"),
+        F.col("rows").alias("txns"),
+        F.col("risk_score").alias("avg_risk_score"),
     )
+    yield F.collect_list(F.when(F.col("kind") == _BY_BASE_TIER, totals)).alias("base_tiers")
+    for tier, flag in _BASE_TIER_FLAGS.items():
+        in_tier = F.col("flags").bitwiseAND(flag) > 0
+        key = F.when((F.col("kind") == _BY_KEY) & in_tier, F.col("value"))
+        yield F.struct(F.count(key).alias("row_keys"), F.min(key).alias("first_key")).alias(tier)

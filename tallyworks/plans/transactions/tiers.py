@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.columns import ColumnOrName, as_column
 from tallyworks.functions.text import ascii_letters
 from tallyworks.operators.python_rules import PythonRule, RowRule, apply_rules, rules_behind
 from tallyworks.plans.transactions.scoring import BASE_SCORING, Scoring, completed
@@ -23,12 +24,12 @@ def tier_counts(transactions: DataFrame, scoring: Scoring = BASE_SCORING) -> Dat
     return counts.withColumn("channel_norm", ascii_letters("channel"))
 
 
-def mean_score() -> Column:
+def mean_score(risk_score: ColumnOrName = "risk_score") -> Column:
     """An aggregate: the mean of any ``risk_score``, weighted by ``count``.
 
     It is held between the extremes, so rounding cannot move the mean of equal scores.
     """
-    score, count = F.col("risk_score").cast("double"), F.col("count")
+    score, count = as_column(risk_score).cast("double"), F.col("count")
     mean = F.try_divide(F.sum(score * count), F.sum(F.when(score.isNotNull(), count)))
     return F.least(F.greatest(mean, F.min(score)), F.max(score)).alias("avg_risk_score")
 
