@@ -10,7 +10,7 @@ from tallyworks.functions.money import from_cents, sum_cents, to_cents
 from tallyworks.session import run_together
 from tallyworks.sinks.balanced import DEFAULT_ROWS_PER_FILE
 from tallyworks.sinks.compaction import compact
-from tallyworks.sinks.loads import DEFAULT_BATCH_SIZE, DEFAULT_MODE, Load
+from tallyworks.sinks.loads import DEFAULT_BATCH_SIZE, DEFAULT_MODE, LOADED, Load
 from tallyworks.sinks.workspace import new_folder, output_path
 from tallyworks.sources.tables import SCHEMAS, inline_table, table_path
 
@@ -38,16 +38,18 @@ def compact_sales(
 def move_sales(spark: SparkSession, loads: Sequence[Load]) -> DataFrame:
     """Run loads between named sales tables in turn, and give each target's figures after its step.
 
-    A refused load changes nothing and does not stop the others.
+    A refused load changes nothing and does not stop the others. Its target is read only if that
+    has not been done since the last load that may have changed it.
     """
-    steps = []
+    steps, figures = [], {}
     for step, load in enumerate(loads, 1):
-        outcome, figures = load.attempt(spark), (None, None, None)
-        if spark.catalog.tableExists(load.target):
-            total = F.zeroifnull(from_cents(sum_cents(to_cents("amount"))))
-            target = spark.table(load.target)
-            figures = target.agg(F.count("*"), F.count_distinct("sale_id"), total).first()
-        steps.append((step, load.source, load.target, load.mode, outcome, *figures))
+        outcome = load.attempt(spark)
+        if outcome == LOADED:
+            needed = figures.keys() & {later.target for later in loads[step:]}
+            figures = {name: figures[name] for name in needed if not load.may_change(spark, name)}
+        if load.target not in figures:
+            figures[load.target] = _read_figures(spark, load.target)
+        steps.append((step, load.source, load.target, load.mode, outcome, *figures[load.target]))
     return inline_table(
         spark,
         steps,
@@ -74,3 +76,11 @@ def sales_load_append(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = new_folder(spark, "load-rehearsal")
     load_sales(spark, data_dir, output_dir)
     return load_sales(spark, data_dir, output_dir)
+
+
+def _read_figures(spark: SparkSession, table: str) -> tuple:
+    """The rows, different sales and total of a named table; nulls if there is no such table."""
+    if not spark.catalog.tableExists(table):
+        return None, None, None
+    total = F.zeroifnull(from_cents(sum_cents(to_cents("amount"))))
+    return spark.table(table).agg(F.count("*"), F.count_distinct("sale_id"), total).first()

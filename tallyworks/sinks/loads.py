@@ -1,5 +1,6 @@
 """Copying a table into a target, unchanged and in files of bounded size."""
 
+import json
 import posixpath
 import re
 from dataclasses import dataclass
@@ -72,6 +73,11 @@ class Load:
             return refusal.outcome
         return LOADED
 
+    def may_change(self, spark: SparkSession, table: str) -> bool:
+        """Whether the load can show in a table: one that shares its target's files, or a view."""
+        written, other = (self._location(spark, end) for end in (self.target, table))
+        return not (written and other) or overlap(spark, written, other)
+
     def _vet(self, spark: SparkSession) -> None:
         source, target = self.source, self.target
         if not _exists(spark, source):
@@ -87,7 +93,7 @@ class Load:
         if not _exists(spark, end):
             return self.storage and posixpath.join(self.storage, *end.split("."))
         details = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(end)} AS JSON")
-        return details.selectExpr("get_json_object(json_metadata, '$.location')").first()[0]
+        return json.loads(details.first().json_metadata).get("location")
 
     def _insert(self, rows: DataFrame) -> DataFrame:
         spark, target = rows.sparkSession, _quoted(self.target)

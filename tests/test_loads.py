@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import arrived_before
 from tallyworks.plans.loads.requests import run_requests
-from tallyworks.plans.loads.sales import load_sales
+from tallyworks.plans.loads.sales import load_sales, move_sales
 from tallyworks.plans.loads.transactions import monthly_load, transactions_balanced_write
 from tallyworks.sinks import balanced
 from tallyworks.sinks.balanced import write_balanced
 from tallyworks.sinks.loads import Load
 from tallyworks.sources.tables import SCHEMAS, read_sales, read_table, read_transactions, table_path
 from tests import awkward_data
-from tests.support import bag, data_files, partition_sizes, physical_plan
+from tests.support import bag, data_files, partition_sizes, physical_plan, rows_read
 
 
 def files_by_folder(table):
@@ -190,3 +190,37 @@ def test_loads_between_named_tables(spark, awkward_dir, tmp_path):
     assert bag(spark.sql("SELECT * FROM refined.sales")) == sales + sales
     assert bag(load("landed.sales", "refined.sales", mode="overwrite").run(spark)) == sales
     assert max(data_files(tmp_path).values()) == 100
+
+
+def test_refused_loads_do_not_read_an_unchanged_target_again(spark, awkward_dir, tmp_path):
+    sales, load = read_sales(spark, awkward_dir).count(), partial(Load, storage=str(tmp_path))
+    load(table_path(awkward_dir, "customer_sales"), "quiet.raw").run(spark)
+    loads = [
+        load("quiet.raw", "quiet.silver"),
+        load("quiet.raw", "quiet.gold"),
+        load("quiet.silver", "quiet.silver"),
+        load("quiet.missing", "quiet.gold"),
+    ]
+    assert rows_read(spark, lambda: move_sales(spark, loads)) == 4 * sales
+
+
+def test_a_refused_load_reports_changes_made_under_another_name(spark, table, tmp_path):
+    rows = [(1, 2.5), (1, 2.5), (None, 1.0), (2, None), (3, math.nan)]
+    table(rows, "sale_id bigint, amount double").write.parquet(source := f"{tmp_path}/source")
+    table([], "sale_id bigint, amount double").write.parquet(empty := f"{tmp_path}/empty")
+    load = partial(Load, storage=str(tmp_path))
+    load(source, "aliased.sales").run(spark)
+    spark.sql("CREATE VIEW aliased.viewed AS SELECT * FROM aliased.sales")
+    once, twice = (5, 3, 6.0), (10, 3, 12.0)
+    steps = [
+        (load("aliased.missing", "aliased.sales"), once),
+        (load("aliased.missing", "aliased.viewed"), once),
+        (load("aliased.missing", "aliased.later"), (None, None, None)),
+        (load(source, "ALIASED.Sales"), twice),
+        (load(empty, "ALIASED.Later"), (0, 0, 0.0)),
+        (load("aliased.missing", "aliased.sales"), twice),
+        (load("aliased.missing", "aliased.viewed"), twice),
+        (load("aliased.missing", "aliased.later"), (0, 0, 0.0)),
+    ]
+    report = move_sales(spark, [each for each, _ in steps]).orderBy("step")
+    assert [row[-3:] for row in report.collect()] == [figures for _, figures in steps]
